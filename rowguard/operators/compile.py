@@ -1,0 +1,127 @@
+"""From rules to policies: one row filter per table and principal."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rowguard.functions.hashing import list_literal, policy_hash
+from rowguard.functions.naming import normalize_principal, policy_name
+from rowguard.functions.rule_text import (
+    all_filled,
+    and_conditions,
+    atoms_by_header,
+    condition_pairs,
+    or_rules,
+    render_atom,
+    rule_atoms,
+)
+from rowguard.operators.joins import lookup_join, total_before
+from rowguard.schemas import GRANT_KEY, POLICY_COLUMNS, TABLE_KEY, rule_cells
+from rowguard.sources.sheets import Sheets
+
+
+def number_rules(sheets: Sheets) -> DataFrame:
+    """Merge the files of one delivery into a rules table; `rule_no` counts from 1 by path, then by row."""
+    sizes = sheets.files.filter("n_rules > 0").select("file_path", "n_rules")
+    offsets = total_before(sizes, "file_path", "n_rules", "rules_before").drop("n_rules")
+    rule_no = (F.col("rules_before") + F.col("row_no")).alias("rule_no")
+    return lookup_join(sheets.rules, offsets, ["file_path"]).select(rule_no, *rule_cells(sheets.n_pairs))
+
+
+def filter_complete_keys(rules: DataFrame, keys: Sequence[str] = tuple(GRANT_KEY)) -> DataFrame:
+    """The rules in which none of the keys is null or empty."""
+    return rules.filter(all_filled(keys))
+
+
+def filter_existing_tables(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """The rules or policies whose table is listed in `tables`."""
+    return lookup_join(rows, tables.select(*TABLE_KEY), TABLE_KEY, "left_semi").select(*rows.columns)
+
+
+def unpivot_conditions(rules: DataFrame) -> DataFrame:
+    """One row per rule and pair with at least one cell. `atom` is null for a half-filled pair."""
+    pairs = [
+        F.struct(F.lit(pair_no).alias("pair_no"), dimension.alias("dimension"), condition.alias("condicion"))
+        for pair_no, (dimension, condition) in enumerate(condition_pairs(rules.columns), 1)
+    ]
+    return (
+        rules.select("rule_no", F.inline(F.array(*pairs)))
+        .dropna(how="all", subset=["dimension", "condicion"])
+        .withColumn("atom", render_atom("dimension", "condicion"))
+    )
+
+
+def filter_complete_pairs(pairs: DataFrame) -> DataFrame:
+    """The unpivoted pairs that have both cells."""
+    return pairs.dropna(subset=["dimension", "condicion"])
+
+
+def drop_empty_rules(rules: DataFrame) -> DataFrame:
+    """The rules with at least one atom. A blank rule grants nothing; it never means all rows."""
+    return rules.filter(F.coalesce(*(render_atom(*pair) for pair in condition_pairs(rules.columns))).isNotNull())
+
+
+def with_rule_text(rules: DataFrame) -> DataFrame:
+    """Add `atoms` and `rule_text` to the rules that have any, and give `usuario` its prefix."""
+    return (
+        drop_empty_rules(rules)
+        .withColumns({"usuario": normalize_principal(F.col("usuario")), "atoms": rule_atoms(rules.columns)})
+        .withColumn("rule_text", and_conditions("atoms"))
+    )
+
+
+def effective_rules(rules: DataFrame, tables: DataFrame) -> DataFrame:
+    """The rules that end up in a policy, with their `atoms` and `rule_text`."""
+    return with_rule_text(filter_existing_tables(filter_complete_keys(rules), tables))
+
+
+def _filter_in_sheet_order(rule_text: Column) -> Column:
+    """Aggregate a group's rule texts into its filter. What is gathered is the one string that is returned."""
+    numbered = F.when(rule_text.isNotNull(), F.struct("rule_no", rule_text.alias("text")))
+    return or_rules(F.sort_array(F.collect_list(numbered))["text"]).alias("condiciones")
+
+
+def compile_policies(rules: DataFrame, tables: DataFrame) -> DataFrame:
+    """One named, fingerprinted policy per table and principal: the OR of their rules in sheet order.
+
+    A user written with and without `user:` is one principal. Text is not checked; see `validate_rules`.
+    """
+    return (
+        effective_rules(rules, tables)
+        .groupBy(*GRANT_KEY)
+        .agg(_filter_in_sheet_order(F.col("rule_text")))
+        .withColumn("policy_name", policy_name(*GRANT_KEY))
+        .select(*POLICY_COLUMNS, policy_hash("proyecto", "dataset", "usuario", "condiciones").alias("hash_id"))
+    )
+
+
+def compile_legacy_policies(rules: DataFrame, tables: DataFrame) -> DataFrame:
+    """Policies as early logs hold them, for comparing with those logs.
+
+    Each spelling of a user (`written_user`) has its own policy, and `hash_id` covers only the atoms of the last
+    rule, even a blank one. An edit to an earlier rule therefore keeps the hash.
+    """
+    rule_text = F.when(F.size("atoms") > 0, and_conditions("atoms"))
+    last_rule_hash = policy_hash("proyecto", "dataset", "usuario", list_literal(F.col("last_atoms")))
+    return (
+        filter_existing_tables(filter_complete_keys(rules), tables)
+        .withColumn("atoms", rule_atoms(rules.columns))
+        .groupBy(*TABLE_KEY, F.col("usuario").alias("written_user"))
+        .agg(_filter_in_sheet_order(rule_text), F.max_by("atoms", "rule_no").alias("last_atoms"))
+        .filter(F.col("condiciones") != "")
+        .withColumn("usuario", normalize_principal(F.col("written_user")))
+        .withColumn("policy_name", policy_name(*GRANT_KEY))
+        .select(*TABLE_KEY, "written_user", "usuario", "policy_name", "condiciones", last_rule_hash.alias("hash_id"))
+    )
+
+
+def compile_wide_records(records: DataFrame) -> DataFrame:
+    """Rule texts for the output of `read_wide_sheets`, where every file has its own set of pairs."""
+    return (
+        records.withColumn("atoms", atoms_by_header(F.col("header"), F.col("cells")))
+        .select("file_path", "row_no", F.size("atoms").alias("n_atoms"), and_conditions("atoms").alias("rule_text"))
+        .filter("n_atoms > 0")
+    )

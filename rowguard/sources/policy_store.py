@@ -1,0 +1,70 @@
+"""The four tables of one site: rules, catalog, audit log and change table."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowguard.operators.audit import audit_records, deprecate_audit
+from rowguard.schemas import AUDIT_SCHEMA, CATALOG_SCHEMA, CHANGES_SCHEMA, rules_schema
+from rowguard.sources.store import Change, Snapshot, Store
+
+RULES = "rules"
+CATALOG = "catalog"
+AUDIT = "audit"
+CHANGES = "changes"
+
+_LAST_BATCH = "last_batch_id"
+_DEPRECATED_BELOW = "deprecated_below"
+
+
+class PolicyStore(Store):
+    """A store whose tables have the policy schemas."""
+
+    def create(self, rules: str | None = None, catalog: str | None = None, audit: str | None = None) -> PolicyStore:
+        """Create the tables that are missing, empty or from the given Parquet paths. Existing tables keep their rows."""
+        change = self.begin()
+        existing = set(change.schemas)
+        change.ensure(RULES, rules_schema(), rules)
+        change.ensure(CATALOG, CATALOG_SCHEMA, catalog)
+        change.ensure(AUDIT, AUDIT_SCHEMA, audit)
+        change.ensure(CHANGES, CHANGES_SCHEMA)
+        if set(change.schemas) != existing:
+            change.commit()
+        return self
+
+    def rules(self) -> DataFrame:
+        """The sheet that was loaded last."""
+        return self.read(RULES)
+
+    def catalog(self) -> DataFrame:
+        """The policies in force."""
+        return self.read(CATALOG)
+
+    def audit(self) -> DataFrame:
+        """Every finished batch. Deprecation is applied here, on reading, so that it never rewrites the log."""
+        snapshot = self.snapshot()
+        return deprecate_audit(snapshot.read(AUDIT), snapshot.notes.get(_DEPRECATED_BELOW))
+
+    def changes(self) -> DataFrame:
+        """The latest change report."""
+        return self.read(CHANGES)
+
+
+def last_batch_id(snapshot: Snapshot) -> int:
+    """The highest batch so far, empty ones included; 0 if there is none. A log that cannot be read raises."""
+    noted = F.lit(snapshot.notes.get(_LAST_BATCH)).cast("bigint")
+    return snapshot.read(AUDIT).agg(F.coalesce(F.greatest(F.max("batch_id"), noted), F.lit(0))).first()[0]
+
+
+def log_batch(change: Change, policies: DataFrame, batch_id: int, run_at: datetime) -> DataFrame:
+    """Add compiled policies to the audit log as one batch."""
+    change.notes[_LAST_BATCH] = batch_id
+    return change.append(AUDIT, audit_records(policies, batch_id, run_at))
+
+
+def deprecate_below(change: Change, batch_id: int) -> None:
+    """Make every batch below this one read as deprecated."""
+    change.notes[_DEPRECATED_BELOW] = batch_id
