@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.naming import normalize_principal
 from rowguard.operators import enforce
+from rowguard.operators.compile import filter_existing_tables
 from rowguard.operators.entitlements import total_of
 from rowguard.operators.validate import usable_rules
 from rowguard.plans.views import PrincipalSession
@@ -64,11 +65,13 @@ def secure_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def secure_adhoc_sql(
     spark: SparkSession, data_dir: str, statement: str = CREDIT_REPORT, principal: str = employee("nerea")
 ) -> DataFrame:
-    """Run a caller's query as a principal. Only the markets and the protected tables that exist can be named."""
+    """Run a caller's query as a principal. It may name only the invoices, accounts and markets.
+
+    Policies count only while the warehouse lists their table.
+    """
     company = Company(spark, data_dir)
-    tables = company["warehouse_tables"]
-    registered = (table for table in (INVOICES, ACCOUNTS) if not tables.filter(table.matches()).isEmpty())
-    return PrincipalSession(company.registry(*registered), company["live_policies"], principal).sql(statement)
+    policies = filter_existing_tables(company["live_policies"], company["warehouse_tables"])
+    return PrincipalSession(company.registry(INVOICES, ACCOUNTS), policies, principal).sql(statement)
 
 
 def secure_read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ class InboxWatcher:
     def _on_arrival(self, change: Change, files: DataFrame) -> None:
         outcomes = change.notes.setdefault(_DELIVERIES, {})
         settled = max((day for day, outcome in outcomes.items() if outcome != _WAITING), default="")
-        arrived = Sheets(change.append(_ARRIVALS, read_sheets(files, self.options.n_pairs).parsed).rows).files
+        arrived = Sheets(change.append(_ARRIVALS, read_sheets(files, self.options.n_pairs).parsed)).files
         days = [row.delivery.isoformat() for row in arrived.select("delivery").distinct().collect()]
         if any(day <= settled for day in days):
             change.append(LATE_FILES, arrived.filter(F.col("delivery") <= date.fromisoformat(settled)))
