@@ -13,24 +13,6 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def positions(items: Column, wanted: Callable[[Column, Column], Column]) -> Column:
-    """The zero-based positions of the items for which `wanted(item, position)` is true."""
-    return F.array_compact(F.transform(items, lambda item, at: F.when(wanted(item, at), at)))
-
-
-def split_runs(items: Column, key: Callable[[Column], Column]) -> Column:
-    """Cut an array into its runs of neighbours with the same `key`, in one pass."""
-    starts = positions(items, lambda item, at: (at == 0) | (key(item) != key(F.get(items, at - 1))))
-
-    def slices(cuts: Column) -> Column:
-        def run(start: Column, at: Column) -> Column:
-            return F.slice(items, start + 1, F.coalesce(F.get(cuts, at + 1), F.size(items)) - start)
-
-        return F.transform(cuts, run)
-
-    return bind(starts, slices)
-
-
 def step_lookup(value: Column, bounds: Sequence[int], results: Sequence[Column]) -> Column:
     """The result for the greatest bound at or below `value`, by binary search; null if there is none.
 

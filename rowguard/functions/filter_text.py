@@ -55,8 +55,9 @@ def blank_literals(atom: Column) -> Column:
     """
     blanked = F.regexp_replace(atom, _QUOTED, "''")
     blanked = F.regexp_replace(blanked, r"(?<![\w.])-?\d{1,18}(?:(\.)\d{1,18})?(?![\w.])", "0$1")
-    blanked = F.regexp_replace(F.lower(blanked), r"\s++", " ")
-    blanked = F.trim(F.regexp_replace(blanked, r" ?([(),]|[=<>!]++) ?", "$1"))
+    blanked = F.trim(F.regexp_replace(ascii_lower(blanked), r"\s++", " "))
+    # Spaces beside punctuation mean nothing, except between two signs: `< =` is not `<=`.
+    blanked = F.regexp_replace(blanked, r"(?<=[(),]) |(?<=[=<>!]) (?![=<>!])|(?<=[\w']) (?=[(),=<>!])", "")
     blanked = F.regexp_replace(blanked, r"\bin\((''|0\.?)(?:,\1)*+\)", "in($1)")
 
     def if_safe(text: Column) -> Column:

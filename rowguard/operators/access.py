@@ -11,7 +11,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowguard.functions.arrays import split_runs
 from rowguard.functions.hashing import group_digest, row_digest
 from rowguard.operators.filter_index import MATCHES, FilterIndex, explode_once
 from rowguard.operators.joins import lookup_join, unique_number
@@ -81,17 +80,36 @@ class Access:
         matched = explode_once(self._by_slot.tag(rows), MATCHES, AUDIENCE)
         return matched.withColumn(AUDIENCE, _audience_of(F.col(AUDIENCE))).drop(MATCHES)
 
-    def audiences(self, rows: DataFrame) -> DataFrame:
-        """Each row once, with the sorted array of the audiences that see it."""
-        seen_by = F.sort_array(F.transform(MATCHES, lambda filter_id: _audience_of(filter_id)))
-        return self._by_slot.tag(rows).withColumn(AUDIENCE, seen_by).drop(MATCHES)
+    def viewer_sets(self, rows: DataFrame) -> DataFrame:
+        """How many rows (`n`) are seen by exactly each sorted array of `audiences`."""
+        sets = self._by_slot.tag(rows).groupBy(F.sort_array(MATCHES).alias(MATCHES)).agg(F.count("*").alias("n"))
+        return sets.select(F.transform(MATCHES, _audience_of).alias("audiences"), "n")
 
     def visible_by_slot(self, rows: DataFrame) -> DataFrame:
         """Like `visible`, for grants with slots: `SLOTS` lists, in order, those that are true for the row."""
-        tagged = self._by_slot.tag(rows).withColumn(MATCHES, F.sort_array(MATCHES))
-        matched = explode_once(tagged, split_runs(F.col(MATCHES), _audience_of), SLOTS).drop(MATCHES)
-        slots = F.transform(SLOTS, lambda filter_id: _low_part(filter_id).cast("int"))
-        return matched.withColumns({AUDIENCE: _audience_of(F.col(SLOTS)[0]), SLOTS: slots})
+        at, audience = F.col("_at"), F.col(AUDIENCE)
+
+        def is_same(offset: int) -> Column:
+            return _audience_of(F.get(MATCHES, at + offset)).eqNullSafe(audience)
+
+        def next_slots(count: int) -> Column:
+            return F.array(*(_low_part(F.get(MATCHES, at + offset)) for offset in range(count)))
+
+        # Sorting puts an audience's matches side by side. There are nearly always one or two, which need no lambda.
+        slots = (
+            F.when(~is_same(1), next_slots(1))
+            .when(~is_same(2), next_slots(2))
+            .otherwise(F.transform(F.filter(MATCHES, lambda match: _audience_of(match) == audience), _low_part))
+        )
+        return (
+            self._by_slot.tag(rows)
+            .withColumn(MATCHES, F.sort_array(MATCHES))
+            .select("*", F.posexplode_outer(MATCHES).alias("_at", AUDIENCE))
+            .withColumn(AUDIENCE, _audience_of(audience))
+            .filter(audience.isNotNull() & ~is_same(-1))
+            .withColumn(SLOTS, slots)
+            .drop(MATCHES, "_at")
+        )
 
     def movements(self, rows: DataFrame) -> DataFrame:
         """Each row once per audience that sees it before or after, with `movement`: `gained`, `lost` or `kept`."""

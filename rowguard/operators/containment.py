@@ -5,22 +5,25 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType
 
-from rowguard.functions.containment import allows_more
+from rowguard.functions.containment import compare_filters
 from rowguard.operators.history import policy_edits
 from rowguard.operators.joins import lookup_join
-from rowguard.operators.validate import spark_type_name
+from rowguard.operators.validate import invalid_filters, spark_type_name
 from rowguard.schemas import GRANT_KEY, TABLE_KEY
+from rowguard.session import materialize, spread
+
+_SIDES = {"before": "condiciones_before", "after": "condiciones_after"}
 
 
 def policy_containment(audit: DataFrame, tables: DataFrame) -> DataFrame:
     """Every edit with `gains`, `loses` and a `verdict`: `widened`, `narrowed`, `kept`, `shifted` or `unknown`.
 
     `gains` says whether some possible row is allowed only after the edit, and `loses` whether one was allowed only
-    before. Each is null where the answer depends on a function, a subquery or a column that no longer exists.
+    before. Each is null where the answer depends on a function, a subquery or a column that no longer exists. An
+    invalid filter allows nothing.
     """
-    before, after = F.col("condiciones_before"), F.col("condiciones_after")
     gains, loses = F.col("gains"), F.col("loses")
     verdict = (
         F.when(gains & loses, "shifted")
@@ -29,19 +32,26 @@ def policy_containment(audit: DataFrame, tables: DataFrame) -> DataFrame:
         .when(~gains & ~loses, "kept")
         .otherwise("unknown")
     )
+    edits = materialize(policy_edits(audit))
+    invalid = invalid_filters(edits.withColumn("condiciones", F.explode(F.array(*_SIDES.values()))), tables)
+    edits = spread(edits)
+    for side, text in _SIDES.items():
+        edits = lookup_join(edits, invalid.withColumnRenamed("condiciones", text), [*TABLE_KEY, text], "left")
+        edits = edits.withColumn(side, F.nvl2("faulty_part", F.lit("FALSE"), text)).drop("faulty_part")
     return (
-        lookup_join(policy_edits(audit), tables, TABLE_KEY, "left")
-        .withColumns({"gains": _allows_more(after, before), "loses": _allows_more(before, after)})
-        .select("batch_id", *GRANT_KEY, before, after, gains, loses, verdict.alias("verdict"))
+        lookup_join(edits, tables, TABLE_KEY, "left")
+        .withColumn("answers", _compare("before", "after", "table_columns"))
+        .withColumns({"gains": F.col("answers")[0], "loses": F.col("answers")[1]})
+        .select("batch_id", *GRANT_KEY, *_SIDES.values(), gains, loses, verdict.alias("verdict"))
     )
 
 
-def _allows_more(one: Column, other: Column) -> Column:
-    def decide(ones, others, schemas):
-        cases = zip(ones.to_pylist(), others.to_pylist(), map(_column_types, schemas.to_pylist()))
-        return pa.array([allows_more(*case) for case in cases], pa.bool_())
+def _compare(before: str, after: str, table_columns: str) -> Column:
+    def decide(befores, afters, schemas):
+        cases = zip(befores.to_pylist(), afters.to_pylist(), map(_column_types, schemas.to_pylist()))
+        return pa.array([compare_filters(*case) for case in cases], pa.list_(pa.bool_()))
 
-    return F.arrow_udf(decide, BooleanType())(one, other, "table_columns")
+    return F.arrow_udf(decide, ArrayType(BooleanType()))(before, after, table_columns)
 
 
 def _column_types(columns: list[dict] | None) -> dict[str, str]:

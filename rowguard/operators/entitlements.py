@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowguard.operators.access import AUDIENCE, Access
 from rowguard.operators.history import SKETCH_BITS
 from rowguard.operators.joins import lookup_join
+from rowguard.session import materialize
 
 _AUDIENCES_PER_BLOCK = 256
 
@@ -93,8 +94,7 @@ def access_overlap(rows: DataFrame, access: Access) -> DataFrame:
     Pairs are the result itself, so they are formed as late as possible: rows with the same viewers are counted
     first, principals with the same filters stay together until the end, and pairs are summed map-side.
     """
-    seen_by = access.audiences(rows).groupBy(F.col(AUDIENCE).alias("audiences")).agg(F.count("*").alias("n"))
-    shared = _shared_rows(seen_by)
+    shared = materialize(_shared_rows(access.viewer_sets(rows)))
     sizes = shared.filter("one = other")
     for side in ("one", "other"):
         shared = lookup_join(shared, sizes.select(side, F.col("n_shared").alias(f"n_{side}")), [side])
@@ -140,7 +140,8 @@ def access_impact(rows: DataFrame, before: DataFrame, after: DataFrame) -> DataF
 def entitlement_changes(rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per principal and row `gained` or `lost`. Only principals whose filter texts differ are evaluated."""
     old, new = (grants.select("usuario", "condiciones") for grants in (before, after))
-    edited = old.subtract(new).union(new.subtract(old)).select("usuario").distinct()
+    on_one_side = old.distinct().union(new.distinct()).groupBy("usuario", "condiciones").count().filter("count = 1")
+    edited = materialize(on_one_side.select("usuario").distinct())
     old, new = (lookup_join(grants, edited, ["usuario"], "left_semi") for grants in (old, new))
     access = Access.comparing(old, new, rows)
     return access.to_holders(access.movements(rows).filter(F.col("movement") != "kept"))

@@ -12,6 +12,7 @@ into it. The table is not shuffled while the clauses fit in a broadcast.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -26,7 +27,7 @@ from rowguard.functions.arrays import step_lookup
 from rowguard.functions.clauses import VERBATIM, may_hold_subquery, split_filter
 from rowguard.operators.joins import lookup_join
 from rowguard.operators.predicates import Comparison, Shape, literal_text, resolve_shapes
-from rowguard.session import Limit, empty_frame, materialize
+from rowguard.session import Limit, empty_frame, materialize, spread
 
 MATCHES = "_matches"
 
@@ -62,11 +63,11 @@ class _Lookup:
             return step_lookup(test.shape, list(self.comparisons), results).cast("boolean")
 
         keyed = rows.withColumns({"_key": self.key, **outside})
-        passing = F.filter("_clauses", lambda clause: F.forall(clause.tests, holds))
+        passing = F.filter("_clauses", lambda clause: F.forall(clause.tests, holds))["filter_id"]
         return (
             lookup_join(keyed, self.clauses, ["_key"], "left", self.n_bytes)
-            .withColumn(name, F.coalesce(passing["filter_id"], F.array()))
-            .drop("_key", "_clauses", *outside)
+            .withColumn(name, F.coalesce(F.concat("_certain", passing), F.array()))
+            .drop("_key", "_certain", "_clauses", *outside)
         )
 
 
@@ -89,6 +90,7 @@ class FilterIndex:
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add `MATCHES`: the distinct ids of the filters that are true for the row. Every row stays, once."""
+        rows = spread(rows) if self._lookups else rows
         found = [f"_found_{number}" for number in range(len(self._lookups))]
         for lookup, name in zip(self._lookups, found):
             rows = lookup.tag(rows, name)
@@ -213,7 +215,7 @@ def _group_sizes(clauses: DataFrame) -> list[Row]:
 
 def _lane(value_type: str) -> str:
     """The field of a filed test that holds literals of this type."""
-    return "as_" + value_type.partition("(")[0]
+    return "as_" + re.sub(r"\W", "_", value_type)
 
 
 def _lookups(clauses: DataFrame, group: Row, comparisons: dict[int, Comparison]) -> Iterator[_Lookup]:
@@ -243,6 +245,9 @@ def _lookups(clauses: DataFrame, group: Row, comparisons: dict[int, Comparison])
         F.struct("filter_id", F.transform("tests", typed).alias("tests")).alias("clause"),
         F.pmod(F.xxhash64("filter_id", "tests"), F.lit(n_parts)).alias("part"),
     )
+    is_certain = F.size("clause.tests") == 0
+    certain = F.collect_set(F.when(is_certain, F.col("clause.filter_id"))).alias("_certain")
+    conditional = F.collect_set(F.when(~is_certain, F.col("clause"))).alias("_clauses")
     for part in range(n_parts):
-        filed = entries.filter(F.col("part") == part).groupBy("_key").agg(F.collect_set("clause").alias("_clauses"))
+        filed = entries.filter(F.col("part") == part).groupBy("_key").agg(certain, conditional)
         yield _Lookup(row_key, filed, group.n_bytes, remaining)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.filter_text import allowed_values, alternatives, ascii_lower, mentioned_words, plain_column
+from rowguard.functions.naming import normalize_principal
 from rowguard.functions.rule_text import condition_pairs, render_atom
 from rowguard.operators.compile import effective_rules
 from rowguard.operators.joins import lookup_join
@@ -80,7 +81,8 @@ def equality_grants(rules: DataFrame, tables: DataFrame) -> DataFrame:
 def column_dependencies(catalog: DataFrame, tables: DataFrame) -> DataFrame:
     """Per column of every table, how many live policies and principals a rename or drop would affect."""
     mentions = (
-        catalog.select(*GRANT_KEY, F.explode(mentioned_words("condiciones")).alias("word"))
+        spread(catalog)
+        .select(*GRANT_KEY, F.explode(mentioned_words("condiciones")).alias("word"))
         .groupBy(*TABLE_KEY, "word")
         .agg(F.count("*").alias("n_policies"), F.countDistinct("usuario").alias("n_principals"))
     )
@@ -94,8 +96,23 @@ def column_dependencies(catalog: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
+def principal_variants(catalog: DataFrame) -> DataFrame:
+    """Principals that differ from their `canonical` form in case, stray spaces or a doubled prefix.
+
+    Names match exactly, so the person who was meant gets nothing from these policies. `canonical_has_policies` says
+    whether that person holds others under the proper name.
+    """
+    bare = F.regexp_replace(F.lower("usuario"), r"^(?:\s*user:)*\s*|\s+\z", "")
+    canonical = F.when(bare.startswith("group:"), bare).otherwise(normalize_principal(bare))
+    principals = catalog.groupBy("usuario").agg(F.count("*").alias("n_policies"))
+    known = principals.select(F.col("usuario").alias("canonical"), F.lit(True).alias("canonical_has_policies"))
+    variants = principals.withColumn("canonical", canonical).filter("usuario <> canonical")
+    found = lookup_join(variants, known, ["canonical"], "left").fillna(False)
+    return found.select("usuario", "canonical", "n_policies", "canonical_has_policies")
+
+
 def decompile_policies(catalog: DataFrame) -> DataFrame:
     """Live filters split back into their alternative rules, numbered from 1, ready to move into a sheet."""
     pieces = F.posexplode(alternatives(F.col("condiciones"))).alias("piece_no", "rule_text")
-    numbered = spread(catalog, *POLICY_KEY).select(*POLICY_KEY, "usuario", pieces)
+    numbered = spread(catalog).select(*POLICY_KEY, "usuario", pieces)
     return numbered.withColumn("piece_no", F.col("piece_no") + 1)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowguard.functions.clauses import VERBATIM
+from rowguard.functions.clauses import QUOTING, VERBATIM
 
 _THREADS = 16
 _THREAD_NAME = "rowguard-analysis"
@@ -97,7 +97,7 @@ class Comparison(NamedTuple):
 
 def literal_text(literal: Column) -> Column:
     """The value of a test's literal as text, without quotes and escapes."""
-    return F.regexp_replace(literal, r"(?s)\\(.)|'", "$1")
+    return F.regexp_replace(literal, QUOTING, "$1")
 
 
 def resolve_shapes(frame: DataFrame, shapes: Iterable[Shape]) -> dict[Shape, Comparison]:
@@ -116,7 +116,9 @@ def _typed(shape: Shape, operand_type: T.DataType | None) -> Comparison:
         return Comparison(*shape)
     value_type = _LITERAL_TYPES[kind]
     is_integral = isinstance(operand_type, T.IntegralType)
-    if kind == "text" and not op.endswith("LIKE"):
+    if kind == "text" and isinstance(operand_type, T.StringType):
+        value_type = operand_type.simpleString()
+    elif kind == "text" and not op.endswith("LIKE"):
         if isinstance(operand_type, T.NumericType):
             value_type = "bigint" if is_integral else "double"
         elif isinstance(operand_type, _READ_FROM_TEXT):

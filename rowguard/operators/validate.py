@@ -14,11 +14,12 @@ from rowguard.functions.arrays import bind
 from rowguard.functions.filter_text import blank_literals
 from rowguard.functions.hashing import row_digest
 from rowguard.functions.rule_text import all_filled, condition_pairs, render_atom, rule_atoms
-from rowguard.operators.compile import filter_complete_keys, with_rule_text
+from rowguard.operators.compile import filter_complete_keys, filter_existing_tables, with_rule_text
+from rowguard.operators.filter_index import clauses_of
 from rowguard.operators.joins import lookup_join
 from rowguard.operators.predicates import are_predicates
-from rowguard.schemas import GRANT_KEY, TABLE_KEY, TableName
-from rowguard.session import materialize
+from rowguard.schemas import GRANT_KEY, POLICY_KEY, TABLE_KEY, TableName
+from rowguard.session import materialize, spread
 
 OK = "ok"
 HALF_PAIR = "half_pair"
@@ -54,7 +55,8 @@ def validate_rules(rules: DataFrame, tables: DataFrame) -> DataFrame:
     * `ok`
     """
     pairs = condition_pairs(rules.columns)
-    invalid = invalid_atoms(rules, tables)
+    atoms = filter_complete_keys(rules).select(*TABLE_KEY, F.explode(rule_atoms(rules.columns)).alias("atom"))
+    invalid = invalid_atoms(atoms, tables)
     known = tables.select(*TABLE_KEY, F.lit(True).alias("_known"))
     checked = lookup_join(rules, known, TABLE_KEY, "left").withColumn("_invalid", F.lit(False))
     for pair in pairs:
@@ -83,20 +85,40 @@ def usable_rules(rules: DataFrame, tables: DataFrame, table: TableName) -> DataF
     )
 
 
-def invalid_atoms(rules: DataFrame, tables: DataFrame) -> DataFrame:
-    """The distinct table and `atom` combinations that Spark's analyzer refuses.
+def validate_policies(catalog: DataFrame, tables: DataFrame) -> DataFrame:
+    """Whether each live policy on a listed table `is_valid`. A hand edit or a dropped column can make it invalid."""
+    key = [*TABLE_KEY, "condiciones"]
+    checked = lookup_join(filter_existing_tables(catalog, tables), invalid_filters(catalog, tables), key, "left")
+    return checked.select(*POLICY_KEY, "usuario", F.col("faulty_part").isNull().alias("is_valid"), "faulty_part")
+
+
+def invalid_filters(policies: DataFrame, tables: DataFrame) -> DataFrame:
+    """The distinct `condiciones` per listed table that are invalid and so grant nothing, each with a `faulty_part`."""
+    test = F.col("test")
+    literals = F.when(test.kind != "", F.concat(F.lit("("), F.array_join(test.literals, ", "), F.lit(")")))
+    filters = spread(policies.select(*TABLE_KEY, "condiciones").distinct()).withColumn("digest", row_digest("condiciones"))
+    parts = materialize(
+        filters.withColumn("test", F.explode(F.flatten(clauses_of("condiciones")))).select(
+            *TABLE_KEY, "digest", F.concat_ws(" ", test.operand, F.nullif(test.op, F.lit("")), literals).alias("atom")
+        )
+    )
+    faulty = lookup_join(parts, invalid_atoms(parts.drop("digest"), tables), [*TABLE_KEY, "atom"], "left_semi")
+    first = faulty.groupBy(*TABLE_KEY, "digest").agg(F.min("atom").alias("faulty_part"))
+    return filters.join(first, [*TABLE_KEY, "digest"]).drop("digest")
+
+
+def invalid_atoms(atoms: DataFrame, tables: DataFrame) -> DataFrame:
+    """Of rows with a table and an `atom`, the distinct ones on listed tables that Spark's analyzer refuses.
 
     The analyzer does not run on executors, so they first reduce the atoms to *forms*: the text without its values,
     plus the types of the columns it names. More rules, users or tables bring no new forms, and one example stands
     for each.
     """
-    atoms = filter_complete_keys(rules).select(*TABLE_KEY, F.explode(rule_atoms(rules.columns)).alias("atom"))
-    cores = rules.sparkSession.sparkContext.defaultParallelism
-    distinct = atoms.distinct().repartition(cores, *TABLE_KEY, "atom")
-    formed = materialize(_with_form(lookup_join(distinct, tables, TABLE_KEY)))
+    spark = atoms.sparkSession
+    formed = materialize(_with_form(lookup_join(spread(atoms.distinct()), tables, TABLE_KEY)))
     examples = formed.groupBy("form").agg(F.min(F.struct("atom", "columns")).alias("example"))
-    refused = list(_refused_forms(rules.sparkSession, examples.toLocalIterator()))
-    forms = rules.sparkSession.createDataFrame(pa.table({"form": pa.array(refused, pa.string())}))
+    refused = list(_refused_forms(spark, examples.toLocalIterator()))
+    forms = spark.createDataFrame(pa.table({"form": pa.array(refused, pa.string())}))
     return lookup_join(formed.drop("columns"), forms, ["form"], "left_semi", sum(map(len, refused)))
 
 

@@ -15,9 +15,9 @@ from rowguard.session import configure, empty_frame
 
 Loader = Callable[[SparkSession], DataFrame]
 
-# Leaves of a query plan that read no stored data, and expressions that call into the JVM.
+# Leaves of a query plan that read no stored data, and nodes that run arbitrary code.
 _HARMLESS_LEAVES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
-_REFLECTION = {"CallMethodViaReflection", "TryReflect"}
+_RUNS_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation"}
 
 
 class StatementRefused(ValueError):
@@ -57,6 +57,7 @@ class PrincipalSession:
         The query is first analyzed where the registered names stand for tables without storage. Any stored data
         that is still in that plan came in some other way: a catalog table, a path, or a global view.
         """
+        statement = statement.rstrip("; \t\r\n")
         rehearsal = configure(self.spark.newSession())
         rehearsal.conf.set("spark.sql.runSQLOnFiles", "false")
         for name in self._names:
@@ -79,7 +80,7 @@ def _trespasses(node: object, is_plan: bool) -> Iterator[str]:
             yield from _trespasses(item, is_plan)
     elif isinstance(node, dict):
         kind = str(node.get("class")).rpartition(".")[2]
-        if kind in _REFLECTION or (is_plan and node.get("num-children") == 0 and kind not in _HARMLESS_LEAVES):
+        if kind in _RUNS_CODE or (is_plan and node.get("num-children") == 0 and kind not in _HARMLESS_LEAVES):
             yield kind
         if is_plan and kind == "View" and "database" in node["desc"]["identifier"]:
             yield "a view from outside the session"

@@ -11,7 +11,7 @@ from rowguard.operators.access import Access
 from rowguard.operators.compile import compile_policies
 from rowguard.operators.validate import usable_rules
 from rowguard.plans.views import Registry
-from rowguard.schemas import AUDIT_SCHEMA, CATALOG_SCHEMA, TableName, rules_schema
+from rowguard.schemas import AUDIT_SCHEMA, CATALOG_SCHEMA, TABLES_SCHEMA, TableName, rules_schema
 from rowguard.session import configure, scratch_folder
 from rowguard.sources.policy_store import PolicyStore
 from rowguard.sources.store import Store
@@ -26,8 +26,7 @@ RUN_AT = datetime(2025, 4, 6, tzinfo=timezone.utc)
 SCHEMAS = {
     "rule_files": "file_path STRING, delivery DATE, modified_at TIMESTAMP, content BINARY",
     "access_rules": rules_schema(),
-    "warehouse_tables": """proyecto STRING, dataset STRING, tabla STRING,
-        table_columns ARRAY<STRUCT<column_name: STRING, data_type: STRING>>""",
+    "warehouse_tables": TABLES_SCHEMA,
     "live_policies": CATALOG_SCHEMA,
     "policy_audit": AUDIT_SCHEMA,
     "read_requests": """request_id BIGINT, usuario STRING, proyecto STRING, dataset STRING, tabla STRING,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.functions.ddl import drop_ddl
-from rowguard.operators import catalog, inspection
+from rowguard.operators import catalog, inspection, validate
 from rowguard.plans import maintenance
 from rowguard.queries.company import RUN_AT, TIMESHEETS, Company
 from rowguard.schemas import POLICY_KEY
@@ -80,3 +80,14 @@ def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def decompile_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live filters split back into their alternative rules."""
     return inspection.decompile_policies(Company(spark, data_dir)["live_policies"])
+
+
+def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live policy on an existing table, with the part of its filter that is invalid there, if any."""
+    company = Company(spark, data_dir)
+    return validate.validate_policies(company["live_policies"], company["warehouse_tables"])
+
+
+def principal_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled principals, whose policies reach nobody."""
+    return inspection.principal_variants(Company(spark, data_dir)["live_policies"])

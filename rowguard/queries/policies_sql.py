@@ -81,3 +81,13 @@ COLUMN_DEPENDENCIES = rf"""
            count(DISTINCT usuario) FILTER (list_contains(words, lower(column_name))) AS n_principals
     FROM names LEFT JOIN worded USING ({TABLE}) WHERE column_name IS NOT NULL GROUP BY ALL
 """
+
+PRINCIPAL_VARIANTS = r"""
+    SELECT usuario, canonical, n_policies, canonical IN (SELECT usuario FROM live_policies) AS canonical_has_policies
+    FROM (
+        SELECT usuario, regexp_extract(lower(usuario), '(?s)^(?:\s|user:)*(.*?)\s*$', 1) AS bare,
+               if(bare LIKE 'group:%', bare, 'user:' || bare) AS canonical, count(*) AS n_policies
+        FROM live_policies GROUP BY usuario
+    )
+    WHERE usuario <> canonical
+"""

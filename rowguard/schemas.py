@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 TABLE_KEY = ["proyecto", "dataset", "tabla"]
 GRANT_KEY = [*TABLE_KEY, "usuario"]
@@ -77,3 +77,4 @@ def rules_schema(n_pairs: int = DEFAULT_PAIRS) -> StructType:
 CATALOG_SCHEMA = _schema(POLICY_COLUMNS)
 AUDIT_SCHEMA = _schema(AUDIT_COLUMNS)
 CHANGES_SCHEMA = _schema(CHANGE_COLUMNS)
+TABLES_SCHEMA = _schema(TABLE_KEY).add("table_columns", ArrayType(_schema(["column_name", "data_type"])))

@@ -26,10 +26,24 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rule text compresses well and is costly per row, so small shuffles are not merged into a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Many filters in one generated method would make it too long for the JVM to compile; such code is split instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default encoding, this one has statistics that let scans skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings that can only be made when a session starts. None affects a result.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
+# Spark gives a scan task at least this much, however many cores are idle.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 class Limit(Enum):
     """Sizes at which a job changes strategy. They are session settings, and no result depends on them."""
@@ -51,8 +65,7 @@ class Limit(Enum):
 
 def build_session(app_name: str = "rowguard", master: str | None = None, **settings: str) -> SparkSession:
     """Start a session, or join the running one, and apply `configure`."""
-    defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | settings)
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | settings)
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -91,10 +104,17 @@ def materialize_with_total(frame: DataFrame, amount: Column) -> tuple[DataFrame,
     return stored, stored.agg(F.sum(amount)).first()[0] or 0
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Use every core for costly work per row when the input is only a few files."""
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of a frame's size, the one by which it chooses to broadcast."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Use every core for costly work per row on a small input. A large input is never shuffled for this."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame.inputFiles()) >= cores else frame.repartition(cores, *keys)
+    if frame.isStreaming or 2 * estimated_bytes(frame) > cores * _SMALLEST_SPLIT_BYTES:
+        return frame
+    return frame.repartition(cores)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

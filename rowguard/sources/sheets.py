@@ -148,4 +148,4 @@ def _per_file(
         while chunk := list(islice(outputs, batch_size)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
-    return spread(files.select("file_path", "delivery", "content"), "file_path").mapInArrow(expand, schema)
+    return spread(files).select("file_path", "delivery", "content").mapInArrow(expand, schema)

@@ -1,4 +1,7 @@
-"""The first tab of one `.xlsx` workbook, as records."""
+"""The first tab of one `.xlsx` workbook, as records.
+
+XML tags are matched by their ending, `}name`, because the namespace differs between editions of the format.
+"""
 
 from __future__ import annotations
 
@@ -43,7 +46,7 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag.endswith(tag):
                 yield element
                 element.clear()
 
@@ -51,12 +54,12 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 def _first_tab(archive: zipfile.ZipFile) -> Iterator[dict[int, str]]:
     book = _links(archive, "")["officeDocument"]
     links = _links(archive, book)
-    tab_ids = [value for tab in _elements(archive, book, "sheet") for key, value in tab.items() if key.endswith("}id")]
+    tab_ids = [value for tab in _elements(archive, book, "}sheet") for key, value in tab.items() if key.endswith("}id")]
     strings = links.get("sharedStrings")
-    shared = [_text(item) for item in _elements(archive, strings, "si")] if strings else []
-    for row in _elements(archive, links[tab_ids[0]], "row"):
+    shared = [_text(item) for item in _elements(archive, strings, "}si")] if strings else []
+    for row in _elements(archive, links[tab_ids[0]], "}row"):
         values, column = {}, -1
-        for cell in row.iterfind("{*}c"):
+        for cell in row:
             column = _column(cell.attrib["r"]) if "r" in cell.attrib else column + 1
             if value := _value(cell, shared):
                 values[column] = value
@@ -71,13 +74,16 @@ def _column(address: str) -> int:
 
 
 def _value(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    if cell.get("t") == "inlineStr":
-        return "".join(_text(item) for item in cell.iterfind("{*}is"))
-    stored = cell.findtext("{*}v")
-    return shared[int(stored)] if stored and cell.get("t") == "s" else stored
+    for part in cell:
+        if part.tag.endswith("}is"):
+            return _text(part)
+        if part.tag.endswith("}v") and part.text:
+            return shared[int(part.text)] if cell.get("t") == "s" else part.text
+    return None
 
 
 def _text(item: ElementTree.Element) -> str:
     """Plain text and formatted runs, without phonetic guides."""
-    text = "".join(run.text or "" for run in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
+    runs = (node for part in item if not part.tag.endswith("}rPh") for node in part.iter())
+    text = "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)

@@ -76,6 +76,12 @@ class Tables:
         plans = self.db.execute(f"EXPLAIN (FORMAT JSON) FROM {source} WHERE {in_duckdb_dialect(text)}").fetchall()
         return not re.search(r"[^'] AS BOOLEAN", dict(plans)["logical_plan"])
 
+    def stand_in(self, table):
+        """A subquery with the registered columns of a warehouse table."""
+        types = {name: kind.replace("ARRAY<STRING>", "STRING[]") for name, kind in self.warehouse[table] if name}
+        columns = (f"NULL::{kind.translate(str.maketrans('<>:', '() '))} AS {name}" for name, kind in types.items())
+        return f"(SELECT 1, {', '.join(columns)})"
+
     def status(self, rule):
         if not all(rule[:4]):
             return "missing_key"
@@ -83,10 +89,7 @@ class Tables:
             return "unknown_table"
         if not atoms(rule):
             return "no_conditions"
-        types = {name: kind.replace("ARRAY<STRING>", "STRING[]") for name, kind in self.warehouse[rule[:3]] if name}
-        columns = (f"NULL::{kind.translate(str.maketrans('<>:', '() '))} AS {name}" for name, kind in types.items())
-        source = f"(SELECT {', '.join(columns)})"
-        if not all(self.is_valid(source, atom) for atom in atoms(rule)):
+        if not all(self.is_valid(self.stand_in(rule[:3]), atom) for atom in atoms(rule)):
             return "invalid_predicate"
         return "half_pair" if 1 in (rule[4:6].count(None), rule[6:8].count(None)) else "ok"
 
@@ -194,6 +197,10 @@ class InboxModel(Tables):
     def validate_rules(self):
         return [(row.rule_no, self.status(row[1:])) for row in self.rows("access_rules")]
 
+    def policy_validity(self):
+        listed = (policy for policy in self.rows("live_policies") if policy[:3] in self.warehouse)
+        return [(*p[:3], p.policy_name, p.usuario, self.is_valid(self.stand_in(p[:3]), p.condiciones)) for p in listed]
+
     def decompile_policies(self):
         for policy in self.rows("live_policies"):
             for numbered in enumerate(sheet_model.pieces(policy.condiciones), 1):

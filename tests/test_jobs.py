@@ -41,6 +41,10 @@ def test_check_rule_files(run, model):
     assert all(row.reason for row in verdicts.collect())
 
 
+def test_validate_policies(run, model):
+    assert_rows(run("validate_policies").drop("faulty_part"), model.policy_validity())
+
+
 def test_principal_extracts(run, model):
     manifest, expected = run("principal_extracts"), []
     for user, accounts in model.visible(ACCOUNTS).items():
