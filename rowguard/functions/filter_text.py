@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from rowguard.functions.arrays import bind
 
 _QUOTED = r"(?s:'(?:[^'\\]++|\\.)*+')"
+# Text in either kind of quotes; or else, in the group, a quote that is never closed.
+_ANY_QUOTED = rf"""{_QUOTED}|(?s:"(?:[^"\\]++|\\.)*+"|(').*)"""
 _QUOTED_TO_THE_END = r"(?s:'(?:[^'\\]++|\\.?)*+(?:'|\z))"
 _WORD = r"(?<![\w.])\w++"
 
@@ -51,9 +53,9 @@ def blank_literals(atom: Column) -> Column:
     """An atom in lower case with its compared values blanked: `Market IN ('A', 'B')` gives `market in ('')`.
 
     Atoms with the same result are valid or invalid together. The result is null where a value could matter, as in
-    a function's argument or a typed literal, and where the text has comments or other kinds of quotes.
+    a function's argument or a typed literal, and where the text has comments or unusual names.
     """
-    blanked = F.regexp_replace(atom, _QUOTED, "''")
+    blanked = F.regexp_replace(atom, _ANY_QUOTED, "''$1")
     blanked = F.regexp_replace(blanked, r"(?<![\w.])-?\d{1,18}(?:(\.)\d{1,18})?(?![\w.])", "0$1")
     blanked = F.trim(F.regexp_replace(ascii_lower(blanked), r"\s++", " "))
     # Spaces beside punctuation mean nothing, except between two signs: `< =` is not `<=`.
@@ -61,7 +63,7 @@ def blank_literals(atom: Column) -> Column:
     blanked = F.regexp_replace(blanked, r"\bin\((''|0\.?)(?:,\1)*+\)", "in($1)")
 
     def if_safe(text: Column) -> Column:
-        rest = F.regexp_replace(text, r"(?:[=<>]|\b(?:like|between|and) |\bin\()(?:''|0\b)", " ")
+        rest = F.regexp_replace(text, r"(?:[=<>]|\b(?:like|between|and) |\bin\()(?:'{3}\z|''|0\b)|`[a-z_]\w*+`", " ")
         return F.when(~rest.rlike(r"""['"`]|\b0\b|/\*|[^ -~]""") & ~atom.contains("--"), text)
 
     return bind(blanked, if_safe)

@@ -118,7 +118,8 @@ class Access:
 
     def with_viewer_count(self, rows: DataFrame) -> DataFrame:
         """Add `n_viewers`. Each filter's id carries the size of its audience, so this needs no shuffle."""
-        total = F.aggregate(MATCHES, F.lit(0).cast("bigint"), lambda so_far, filter_id: so_far + _low_part(filter_id))
+        # Using the matches twice keeps them in generated code; a lambda function would interpret its whole argument.
+        total = F.aggregate(MATCHES, F.size(MATCHES).cast("bigint"), lambda so_far, match: so_far + _low_part(match) - 1)
         return self._index("n_members").tag(rows).withColumn("n_viewers", total).drop(MATCHES)
 
     def to_holders(self, per_audience: DataFrame) -> DataFrame:

@@ -54,8 +54,8 @@ def installable(policies: DataFrame, order: Sequence[str] = ("usuario",)) -> Dat
 
 def upsert_policies(catalog: DataFrame, policies: DataFrame) -> DataFrame:
     """Create or replace each policy, and keep every other."""
-    incoming = installable(policies)
-    return catalog.join(incoming, POLICY_KEY, "left_anti").select(*POLICY_COLUMNS).union(incoming)
+    old, new = (rows.select(*POLICY_COLUMNS, F.lit(turn).alias("turn")) for turn, rows in enumerate([catalog, policies]))
+    return installable(old.union(new), ["turn", "usuario"])
 
 
 def name_collisions(policies: DataFrame) -> DataFrame:

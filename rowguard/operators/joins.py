@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowguard.functions.hashing import row_digest
 from rowguard.session import Limit, materialize
 
 _COPIES_PER_BLOCK = 10_000
 _NUMBERING_BUCKETS = 4096
+_CARRIED = pa.schema({"_range": pa.int32(), "_group": pa.string(), "_carried": pa.int64()})
 
 
 def lookup_join(
@@ -26,18 +29,24 @@ def lookup_join(
     return rows.join(F.broadcast(lookup) if fits else lookup.hint("rebalance"), list(on), how)
 
 
-def total_before(rows: DataFrame, order: str, amount: str, name: str) -> DataFrame:
-    """Add the sum of `amount` over all earlier rows, by the unique column `order`, without sorting in one task.
+def total_before(rows: DataFrame, order: str, amount: Column, name: str, per: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of `amount` over the earlier rows of each `per` group, by a column `order` that is unique in it.
 
-    Rows are cut into ranges. Only one subtotal per range is collected, and it offsets a window within the range.
+    A plain window would sort a whole group in one task. Here rows are cut into ranges of equal size, a window runs
+    within each range, and one subtotal per range is collected, for the group that may go on in the next.
     """
-    ranged = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
-    subtotals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
-    offsets = [0]
-    for range_no in range(max(subtotals, default=0)):
-        offsets.append(offsets[-1] + subtotals.get(range_no, 0))
-    within = F.sum(amount).over(Window.partitionBy("_range").orderBy(order)) - F.col(amount)
-    return ranged.withColumn(name, F.lit(offsets)[F.col("_range")] + within).drop("_range")
+    ranged = rows.withColumns({"_group": row_digest(*per), "_amount": amount}).repartitionByRange("_group", order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    subtotals = ranged.groupBy("_range", "_group").agg(F.sum("_amount").alias("subtotal"))
+    last_groups = subtotals.groupBy("_range").agg(F.max(F.struct("_group", "subtotal")))
+    carried, group, total = [], "", 0
+    for range_no, (last_group, subtotal) in sorted(last_groups.collect()):
+        carried.append({"_range": range_no, "_group": group, "_carried": total})
+        group, total = last_group, subtotal + (total if last_group == group else 0)
+    offsets = rows.sparkSession.createDataFrame(pa.Table.from_pylist(carried, _CARRIED))
+    within = F.sum("_amount").over(Window.partitionBy("_range", "_group").orderBy(order)) - F.col("_amount")
+    summed = ranged.withColumn(name, within).join(F.broadcast(offsets), ["_range", "_group"], "left")
+    return summed.select(*rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.hashing import row_digest
 from rowguard.functions.rule_text import and_conditions_enclosed
 from rowguard.operators.access import AUDIENCE, SLOTS, Access
 from rowguard.operators.entitlements import total_of
-from rowguard.operators.joins import lookup_join
+from rowguard.operators.joins import lookup_join, total_before
 from rowguard.session import materialize, materialize_with_total
 
 _RULE = [AUDIENCE, "slot"]
@@ -20,11 +20,9 @@ _PATTERN = [AUDIENCE, "pattern"]
 
 def _distinct_rules(rules: DataFrame) -> DataFrame:
     """Each principal's distinct rule texts, with a `slot` in sheet order, their first rule and their `copies`."""
-    return materialize(
-        rules.groupBy("usuario", F.col("rule_text").alias("condiciones"))
-        .agg(F.min("rule_no").alias("first_rule_no"), F.count("*").alias("copies"))
-        .withColumn("slot", F.row_number().over(Window.partitionBy("usuario").orderBy("first_rule_no")))
-    )
+    texts = rules.groupBy("usuario", F.col("rule_text").alias("condiciones"))
+    texts = texts.agg(F.min("rule_no").alias("first_rule_no"), F.count("*").alias("copies"))
+    return materialize(total_before(texts, "first_rule_no", F.lit(1), "slot", per=["usuario"]))
 
 
 def _patterns(rows: DataFrame, access: Access) -> DataFrame:
@@ -89,10 +87,10 @@ def greedy_rule_cover(rows: DataFrame, rules: DataFrame) -> DataFrame:
         picks.append(materialize(_unbeaten_rules(uncovered)))
         covered = lookup_join(uncovered, picks[-1], _RULE, "left_semi").select(*_PATTERN)
         uncovered, n_left = materialize_with_total(uncovered.join(covered, _PATTERN, "left_anti"), F.lit(1))
-    by_gain = Window.partitionBy(AUDIENCE).orderBy(F.desc("n_added"), "slot")
-    numbered = reduce(DataFrame.union, picks).withColumn("pick_no", F.row_number().over(by_gain))
-    chosen = access.to_holders(numbered).join(texts, ["usuario", "slot"])
-    return chosen.select("usuario", "pick_no", F.col("first_rule_no").alias("rule_no"), "n_added")
+    picked = reduce(DataFrame.union, picks).withColumn("turn", F.struct(-F.col("n_added"), "slot"))
+    chosen = access.to_holders(total_before(picked, "turn", F.lit(1), "n_earlier", per=[AUDIENCE]))
+    pick_no, rule_no = (F.col("n_earlier") + 1).cast("int").alias("pick_no"), F.col("first_rule_no").alias("rule_no")
+    return chosen.join(texts, ["usuario", "slot"]).select("usuario", pick_no, rule_no, "n_added")
 
 
 def _unbeaten_rules(uncovered: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +88,14 @@ class SyncReport:
         return f"batch {self.batch_id}: {self.n_policies} policies from {self.n_rules} rules"
 
 
+class Answer(NamedTuple):
+    """What a requested sync reports. A refused run has not `succeeded`, but has no `error`."""
+
+    succeeded: bool
+    message: str
+    error: Exception | None = None
+
+
 def latest_delivery(files: DataFrame) -> DataFrame:
     """The files of the newest delivery, whenever they were uploaded."""
     return files.filter(F.col("delivery") == files.agg(F.max("delivery")).first()[0])
@@ -118,16 +126,14 @@ def sync(
     return report
 
 
-def sync_on_request(
-    files: DataFrame, tables: DataFrame, store: PolicyStore, run_at: datetime | None = None
-) -> tuple[bool, str]:
-    """Sync and deprecate older batches, answering with success and a message instead of raising."""
+def sync_on_request(files: DataFrame, tables: DataFrame, store: PolicyStore, run_at: datetime | None = None) -> Answer:
+    """Sync and deprecate older batches, for a caller that wants an answer rather than an exception."""
     try:
         report = sync(files, tables, store, run_at, ON_REQUEST)
     except Exception as error:
         _log.exception("sync of %s failed", store.root)
-        return False, f"failed: {error}"
-    return not report.refusals, str(report)
+        return Answer(False, f"failed: {error}", error)
+    return Answer(not report.refusals, str(report))
 
 
 def load_rules(change: Change, sheets: Sheets) -> tuple[DataFrame, DataFrame]:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from rowguard.operators.catalog import planned_actions
 from rowguard.plans.sync import (
-    ON_REQUEST,
     SyncOptions,
     earliest_delivery,
     latest_delivery,
     preflight,
     prepare_sync,
     sync,
+    sync_on_request,
 )
 from rowguard.queries.company import RUN_AT, Company
 from rowguard.sources.policy_store import CATALOG, PolicyStore, last_batch_id
@@ -36,7 +36,9 @@ def sync_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-request sync; returns the whole log, with the new batch current and all others deprecated."""
     company = Company(spark, data_dir)
     site = company.site()
-    sync(company["rule_files"], company["warehouse_tables"], site, RUN_AT, ON_REQUEST)
+    answer = sync_on_request(company["rule_files"], company["warehouse_tables"], site, RUN_AT)
+    if answer.error:
+        raise answer.error
     return site.audit()
 
 

@@ -93,9 +93,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into shared storage, where it outlives any executor."""
-    _shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute `frame` once into a table on shared storage, where it outlives any executor.
+
+    Later steps read only the columns they need, and Spark plans their joins from the table's measured size. A
+    checkpoint would keep its plan's estimate, which is too low after an explode and too high after joins.
+    """
+    folder = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def materialize_with_total(frame: DataFrame, amount: Column) -> tuple[DataFrame, int]:

@@ -54,6 +54,7 @@ OTHER_ATOMS = [
     "substr(s, 1, 1) IN ('a', 'z')",
     "s LIKE '%_s'",
     's = "a"',
+    """`s` IN ("it's", 'b', "\\"")""",
     "s = 'it''s'",
     "s <> r'\\'",
     "d < DATE '2025-01-03'",

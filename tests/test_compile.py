@@ -117,9 +117,10 @@ def test_one_atom_is_judged_by_each_tables_own_types(spark):
 def test_judging_one_example_per_form_equals_judging_every_atom(spark):
     schemas = {SALES: "a INT, b INT, s STRING, t STRING, d DATE, `not` INT", STAFF: "a ARRAY<INT>, s STRUCT<a: INT>, `ñ b` INT"}
     frames = {name: spark.createDataFrame([], schema) for name, schema in schemas.items()}
-    dimensions = ["a", "B ", "s", "t", "d", "s.a", "not", "`ñ b`", "year(d)", "substr(s, 1)", "named_struct('x', a).x"]
+    dimensions = ["a", "B ", "`b`", "s", "t", "d", "s.a", "not", "`ñ b`", "year(d)", "substr(s, 1)", "named_struct('x', a).x"]
     conditions = ["= 1", "= -2", "=1 1", "= 1.5", "= 1e999", "<= 3", "< = 3", "= --1", "= 1 -- x", "= 'x'", "= 'x' y"]
     conditions += ["= DATE '2025-01-01'", "= DATE '2025-13-01'", "IN (1,2)", "IN (1,,2)", "IN (1, 'x')", '= "x"', "= a"]
+    conditions += ["= 'x", "= '' '", "= ''''", '= "x', '= "x" "y"', '= "it\'s"']
     cases = [(name, dimension, condition) for name in frames for dimension in dimensions for condition in conditions]
     verdicts = are_predicates([(frames[name], f"{dimension} {condition}") for name, dimension, condition in cases])
     sheet = rules(spark, *((*name, "u", *pair) for name, *pair in cases))

@@ -1,7 +1,6 @@
 """The properties of plans that matter on large and skewed data."""
 
 import random
-from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
@@ -83,12 +82,13 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, set
     assert "skew=true" in final_plan(joined.groupBy("country").sum())
 
 
-def test_running_totals_across_many_ranges(spark, setting):
+@pytest.mark.parametrize("per", [[], ["team"]], ids=["overall", "per group"])
+def test_running_totals_across_many_ranges(spark, setting, per):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = [(f"{key:04d}", key % 7) for key in range(500)]
-    frame = spark.createDataFrame(random.Random(1).sample(rows, len(rows)), "key STRING, n BIGINT")
-    totals = total_before(frame, "key", "n", "before")
-    assert_rows(totals, [(*row, before) for row, before in zip(rows, accumulate((n for _, n in rows), initial=0))])
+    rows = [(None if key % 2 else key % 9, key, key % 7) for key in random.Random(1).sample(range(500), 500)]
+    totals = total_before(spark.createDataFrame(rows, "team INT, key INT, n INT"), "key", F.col("n"), "before", per)
+    expected = [(*row, sum(n for team, key, n in rows if key < row[1] and (not per or team == row[0]))) for row in rows]
+    assert_rows(totals, expected)
     assert "SinglePartition" not in final_plan(totals)
 
 

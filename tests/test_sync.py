@@ -96,8 +96,8 @@ def test_an_interrupted_run_is_invisible_and_is_logged_once(spark, site, run):
 def test_an_unreadable_log_fails_the_run_rather_than_starting_again_at_one(spark, site, tmp_path):
     (tmp_path / "log.parquet").write_bytes(b"not parquet")
     site.create(audit=str(tmp_path / "log.parquet"))
-    succeeded, message = sync_on_request(inbox(spark, {"r.csv": csv_sheet(ANA)}), warehouse(spark), site)
-    assert not succeeded and message.startswith("failed")
+    answer = sync_on_request(inbox(spark, {"r.csv": csv_sheet(ANA)}), warehouse(spark), site)
+    assert not answer.succeeded and answer.error and answer.message.startswith("failed")
     assert users(site.catalog()) == []
 
 
