@@ -44,7 +44,8 @@ def render_atom(dimension: Column | str, condition: Column | str) -> Column:
 def rule_atoms(columns: Sequence[str]) -> Column:
     """The atoms of a row of the rules table, in column order."""
     # No atom is empty. Unlike `array_compact`, removing a placeholder stays in generated code.
-    return F.array_remove(F.array(*(F.coalesce(render_atom(*pair), F.lit("")) for pair in condition_pairs(columns))), "")
+    atoms = (F.coalesce(render_atom(*pair), F.lit("")) for pair in condition_pairs(columns))
+    return F.array_remove(F.array(*atoms), "")
 
 
 def atoms_by_header(header: Column, cells: Column) -> Column:

@@ -119,13 +119,17 @@ class Access:
     def with_viewer_count(self, rows: DataFrame) -> DataFrame:
         """Add `n_viewers`. Each filter's id carries the size of its audience, so this needs no shuffle."""
         # Using the matches twice keeps them in generated code; a lambda function would interpret its whole argument.
-        total = F.aggregate(MATCHES, F.size(MATCHES).cast("bigint"), lambda so_far, match: so_far + _low_part(match) - 1)
+        one_each = F.size(MATCHES).cast("bigint")
+        total = F.aggregate(MATCHES, one_each, lambda so_far, match: so_far + _low_part(match) - 1)
         return self._index("n_members").tag(rows).withColumn("n_viewers", total).drop(MATCHES)
 
-    def to_holders(self, per_audience: DataFrame) -> DataFrame:
-        """Repeat each row for every holder in its audience."""
-        expanded = lookup_join(per_audience, self.members, [AUDIENCE], lookup_bytes=self._members_bytes)
-        return expanded.drop(AUDIENCE)
+    def to_holders(self, per_audience: DataFrame, name: str | None = None) -> DataFrame:
+        """Repeat each row for every holder in its audience. `name` is for rows with a column like the holder's."""
+        name = name or self.holder
+        if name.lower() in map(str.lower, per_audience.columns):
+            raise ValueError(f"the rows already have a column {name!r}; choose another name for the holder")
+        members = self.members.withColumnRenamed(self.holder, name)
+        return lookup_join(per_audience, members, [AUDIENCE], lookup_bytes=self._members_bytes).drop(AUDIENCE)
 
     @cached_property
     def _by_slot(self) -> FilterIndex:

@@ -54,8 +54,9 @@ def installable(policies: DataFrame, order: Sequence[str] = ("usuario",)) -> Dat
 
 def upsert_policies(catalog: DataFrame, policies: DataFrame) -> DataFrame:
     """Create or replace each policy, and keep every other."""
-    old, new = (rows.select(*POLICY_COLUMNS, F.lit(turn).alias("turn")) for turn, rows in enumerate([catalog, policies]))
-    return installable(old.union(new), ["turn", "usuario"])
+    old = catalog.select(*POLICY_COLUMNS, F.lit(False).alias("is_new"))
+    new = policies.select(*POLICY_COLUMNS, F.lit(True).alias("is_new"))
+    return installable(old.union(new), ["is_new", "usuario"])
 
 
 def name_collisions(policies: DataFrame) -> DataFrame:

@@ -23,9 +23,9 @@ def for_every_holder(access: Access, per_audience: DataFrame) -> DataFrame:
     return lookup_join(access.members, per_audience, [AUDIENCE], "left").drop(AUDIENCE).fillna(0)
 
 
-def entitlements(rows: DataFrame, access: Access) -> DataFrame:
-    """One row per principal and stored row that they may see."""
-    return access.to_holders(access.visible(rows))
+def entitlements(rows: DataFrame, access: Access, principal: str = "usuario") -> DataFrame:
+    """One row per principal and stored row that they may see, with the `principal` column added."""
+    return access.to_holders(access.visible(rows), principal)
 
 
 def _per_entity(rows: DataFrame, access: Access, entity: str, amount: str) -> DataFrame:

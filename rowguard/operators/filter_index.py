@@ -34,8 +34,9 @@ MATCHES = "_matches"
 _CLAUSES_TYPE = "ARRAY<ARRAY<STRUCT<operand: STRING, op: STRING, kind: STRING, literals: ARRAY<STRING>>>>"
 # Shapes are numbered from 1. This stands for an invalid shape, and for the key of a clause that has no equality.
 _NO_SHAPE = 0
-# Room for offsets and null bits around each clause and each test.
-_OVERHEAD_BYTES = 96
+# Room for offsets, padding and null bits, when measuring clauses for a broadcast.
+_BYTES_PER_TEST = 96
+_BYTES_PER_LITERAL = 16
 
 
 @dataclass(frozen=True)
@@ -85,6 +86,7 @@ class FilterIndex:
         Filters that share an id are alternatives. A filter that is invalid over those columns matches nothing.
         """
         columns = empty_frame(rows.sparkSession, rows.schema)
+        filters = filters.dropna(subset=["condiciones"])
         few = _collect_if_few(filters)
         return cls(*_index(filters, columns)) if few is None else cls(_write_in(few, columns))
 
@@ -200,7 +202,8 @@ def _entries(clauses: DataFrame) -> DataFrame:
 def _group_sizes(clauses: DataFrame) -> list[Row]:
     """Per key shape: its entries, their bytes, the most under one value, and the shapes of the remaining tests."""
     literals = F.array_append(F.flatten(F.col("tests.literals")), F.col("literal"))
-    n_bytes = F.octet_length(F.array_join(literals, "")) + 16 * F.size(literals) + _OVERHEAD_BYTES * (F.size("tests") + 1)
+    overhead = _BYTES_PER_LITERAL * F.size(literals) + _BYTES_PER_TEST * (F.size("tests") + 1)
+    n_bytes = F.octet_length(F.array_join(literals, "")) + overhead
     shapes = F.array_sort(F.array_distinct(F.flatten(F.collect_set("shapes")))).alias("shapes")
     return sorted(
         _entries(clauses)

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from logging import LogRecord
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def _is_predicate(frame: DataFrame, text: str) -> bool:
     """Bare text refuses `a) OR (b`. Only text in parentheses refuses a trailing word, which could be an alias."""
     try:
         frame.filter(f"({text})").filter(text)
-    except AnalysisException:
+    except PySparkException:
         return False
     return True
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowguard.functions.arrays import step_lookup
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_LONGEST_UNROLLED_SEARCH = 64
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Timeline:
 
     def position(self, batch_id: Column) -> Column:
         """A batch's place among those present, from 0, so that a purged id leaves no gap."""
-        return step_lookup(batch_id, self.batch_ids, [F.lit(at) for at in range(len(self))]).cast("int")
+        return _last_reached(self.batch_ids, batch_id)
 
     def batch_id(self, position: Column) -> Column:
         """The id at a position; null outside the timeline."""
@@ -52,7 +53,7 @@ class Timeline:
     def in_force(self, instant: Column) -> Column:
         """The highest batch that had started by the instant; null before the first."""
         takeovers = self._takeovers()
-        return step_lookup(F.unix_micros(instant), list(takeovers), list(map(F.lit, takeovers.values()))).cast("bigint")
+        return _item(list(takeovers.values()), _last_reached(list(takeovers), F.unix_micros(instant)))
 
     def in_force_at(self, instant: datetime) -> int | None:
         """`in_force` for one instant. A time without a zone is taken as UTC."""
@@ -69,8 +70,20 @@ class Timeline:
 
 
 def _array(values: list[int]) -> Column:
-    return F.lit(values).cast("array<bigint>")
+    return F.expr(f"CAST(array({', '.join(map(str, values))}) AS ARRAY<BIGINT>)")
 
 
 def _item(values: list[int], position: Column) -> Column:
     return F.get(_array(values), position)
+
+
+def _last_reached(bounds: list[int], value: Column) -> Column:
+    """The position of the greatest bound at or below `value`, or null. A long list is searched in a loop."""
+    if len(bounds) <= _LONGEST_UNROLLED_SEARCH:
+        return step_lookup(value, bounds, [F.lit(at) for at in range(len(bounds))]).cast("int")
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(_item(bounds, at + step) <= value, at + step).otherwise(at)
+
+    halving = [1 << power for power in reversed(range(len(bounds).bit_length()))]
+    return F.aggregate(F.lit(halving), F.lit(-1), advance, lambda at: F.when(at >= 0, at))

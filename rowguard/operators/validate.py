@@ -96,7 +96,8 @@ def invalid_filters(policies: DataFrame, tables: DataFrame) -> DataFrame:
     """The distinct `condiciones` per listed table that are invalid and so grant nothing, each with a `faulty_part`."""
     test = F.col("test")
     literals = F.when(test.kind != "", F.concat(F.lit("("), F.array_join(test.literals, ", "), F.lit(")")))
-    filters = spread(policies.select(*TABLE_KEY, "condiciones").distinct()).withColumn("digest", row_digest("condiciones"))
+    filters = spread(policies.select(*TABLE_KEY, "condiciones").distinct())
+    filters = filters.withColumn("digest", row_digest("condiciones"))
     parts = materialize(
         filters.withColumn("test", F.explode(F.flatten(clauses_of("condiciones")))).select(
             *TABLE_KEY, "digest", F.concat_ws(" ", test.operand, F.nullif(test.op, F.lit("")), literals).alias("atom")

@@ -36,7 +36,8 @@ class EntitlementTable:
     def advance(self, audit: DataFrame, batch_id: int) -> DataFrame:
         """Bring the table to another batch and return the rows `gained` and `lost`. Repeating it moves nothing."""
         change = self._store.begin()
-        moved = entitlement_changes(self._rows, self._grants(audit, change.notes[_BATCH]), self._grants(audit, batch_id))
+        before, after = self._grants(audit, change.notes[_BATCH]), self._grants(audit, batch_id)
+        moved = entitlement_changes(self._rows, before, after)
         moved = change.replace(_MOVEMENTS, moved.select("usuario", "movement", *self._columns))
         sign = F.when(F.col("movement") == "gained", 1).otherwise(-1)
         self._pairs.merge(change, moved.withColumn("copies", sign))

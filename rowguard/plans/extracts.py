@@ -12,7 +12,7 @@ from rowguard.sources.store import Store
 
 EXTRACTS = "extracts"
 
-_OWNER = "principal"
+_OWNER = "extract_for"
 _READABLE_CHARS = 48
 
 
@@ -26,9 +26,10 @@ def write_extracts(store: Store, rows: DataFrame, access: Access, *measures: Col
     """Replace the store's extracts with one per principal who sees any row, and return the manifest.
 
     The manifest has a row for every principal with a policy: `usuario`, `n_rows`, the `measures` aggregated over
-    the extract as read back, and its `folder` within the new set. A large extract is written by many tasks.
+    the extract as read back, and its `folder` under the location of the store's `EXTRACTS` table. A large extract
+    is written by many tasks.
     """
-    owned = entitlements(rows, access).withColumn(_OWNER, _owner_key(F.col("usuario"))).drop("usuario")
+    owned = entitlements(rows, access, _OWNER).withColumn(_OWNER, _owner_key(F.col(_OWNER)))
     change = store.begin()
     written = change.replace(EXTRACTS, owned.hint("rebalance", _OWNER), partition_by=_OWNER)
     change.commit()

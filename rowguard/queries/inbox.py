@@ -65,7 +65,5 @@ def delivery_rule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that were added or removed between the last two deliveries."""
     files = Company(spark, data_dir)["rule_files"]
     days = [row.delivery for row in files.select("delivery").distinct().orderBy(F.desc("delivery")).take(2)]
-    after, before = (
-        read_sheets(files.filter(F.col("delivery").isin(day))).rules.select(*rule_cells()) for day in (days[:1], days[1:])
-    )
-    return rule_diff(before, after)
+    before, after = (read_sheets(files.filter(F.col("delivery").isin(day))).rules for day in (days[1:], days[:1]))
+    return rule_diff(before.select(*rule_cells()), after.select(*rule_cells()))

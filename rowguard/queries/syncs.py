@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.operators.catalog import planned_actions
@@ -90,13 +91,15 @@ def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     logged_before = last_batch_id(site.snapshot())
     replay = Replay(files, "modified_at", company.scratch("inbox"))
     for clock in replay.waves():
-        # A delivery stays open while any file of it is still to come.
-        to_come = None if clock is None else files.filter(F.col("modified_at") >= clock).agg(F.min("delivery")).first()[0]
-        watcher = InboxWatcher(site, company["warehouse_tables"], lambda first_open=to_come: first_open or date.max)
-        watcher.catch_up(replay.stream)
+        InboxWatcher(site, company["warehouse_tables"], partial(_first_open, files, clock)).catch_up(replay.stream)
     return site.audit().filter(F.col("batch_id") > logged_before)
 
 
+def _first_open(files: DataFrame, clock: Column | None) -> date:
+    """In a replay the future is known: a delivery stays open while any file of it is still to come."""
+    return files.filter(F.col("modified_at") >= clock).agg(F.min("delivery")).first()[0] or date.max
+
+
 def sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What syncing the loaded rules would create, replace, keep and drop."""
     company = Company(spark, data_dir)

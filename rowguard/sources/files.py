@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from rowguard.sources.filesystem import Folder
 
+UNDATED = date(1970, 1, 1)
+
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _DATED_FOLDER = r"(?:^|/)(\d{4}-\d{2}-\d{2})/"
 
@@ -22,17 +25,18 @@ _DATED_FOLDER = r"(?:^|/)(\d{4}-\d{2}-\d{2})/"
 def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Every file under `folder`, with its relative path.
 
-    A file belongs to the delivery that a `YYYY-MM-DD` folder on its path names, or else to the day it was modified.
-    Like all Spark file sources, this passes over empty files and names that start with `_` or `.`.
+    A file belongs to the delivery that a `YYYY-MM-DD` folder on its path names. All other files are one `UNDATED`
+    delivery, so a plain folder of sheets is read whole, and a stray file never outranks a real delivery. A stream
+    takes only dated files. Like all Spark file sources, this skips empty files and names that start with `_` or `.`.
     """
     root = Folder(spark, folder).path
     reader = spark.readStream if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
     file_path = F.substr("path", F.lit(len(root) + 2))
     named_day = F.regexp_extract(file_path, _DATED_FOLDER, 1).try_cast("date")
-    return files.select(
+    return (files.filter(named_day.isNotNull()) if streaming else files).select(
         file_path.alias("file_path"),
-        F.coalesce(named_day, F.to_date("modificationTime")).alias("delivery"),
+        F.coalesce(named_day, F.lit(UNDATED)).alias("delivery"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )

@@ -1,8 +1,8 @@
-"""A keyed table in a store that is updated without rewriting it each time."""
+"""Tables in a store that take many small updates without being rewritten each time."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,13 +12,29 @@ from rowguard.session import Limit
 from rowguard.sources.store import Change, Snapshot
 
 
+def append_and_compact(
+    change: Change, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Append `combine(rows)` and return it read back, keeping the table's parts few.
+
+    Parts are merged as digits carry in a counter: so many appends make one part, so many of those make a larger one,
+    and so on. A row is therefore rewritten only a few times in the life of the table.
+    """
+    written = change.append(table, combine(rows))
+    base = max(Limit.PARTS_BEFORE_COMPACTION.of(change.spark), 2)
+    count = change.notes[f"{table}.appends"] = change.notes.get(f"{table}.appends", 0) + 1
+    while count % base == 0:
+        change.compact(table, base, combine)
+        count //= base
+    return written
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """Updates are appended, and the rows of one key are combined on reading.
 
     `combine` names, for each value column, an aggregate that can be applied in any grouping: `sum`, `min` or `max`.
-    Keys whose combined row fails `keep` are gone. An update costs its own size; now and then the parts are rewritten
-    as one.
+    Keys whose combined row fails `keep` are gone.
     """
 
     name: str
@@ -32,9 +48,7 @@ class MergedTable:
 
     def merge(self, change: Change, updates: DataFrame) -> None:
         """Combine `updates` into the table."""
-        change.append(self.name, self._combined(updates))
-        if len(change.folders[self.name]) > Limit.PARTS_BEFORE_COMPACTION.of(change.spark):
-            change.replace(self.name, self.read(change))
+        append_and_compact(change, self.name, updates, self._combined)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         values = (F.call_function(aggregate, F.col(name)).alias(name) for name, aggregate in self.combine.items())

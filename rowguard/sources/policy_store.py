@@ -24,7 +24,7 @@ class PolicyStore(Store):
     """A store whose tables have the policy schemas."""
 
     def create(self, rules: str | None = None, catalog: str | None = None, audit: str | None = None) -> PolicyStore:
-        """Create the tables that are missing, empty or from the given Parquet paths. Existing tables keep their rows."""
+        """Create the missing tables, empty or from the given Parquet paths. Existing tables keep their rows."""
         change = self.begin()
         existing = set(change.schemas)
         change.ensure(RULES, rules_schema(), rules)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -26,9 +27,10 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass
 class Snapshot:
-    """The tables and notes of one version of a store."""
+    """The tables and notes of one version of a store. Its own folders are listed as `./...`, so it can be moved."""
 
     spark: SparkSession
+    root: str
     version: int = 0
     schemas: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
@@ -38,11 +40,18 @@ class Snapshot:
         """The rows of a table. Raises KeyError if the store has no such table."""
         return self._scan(StructType.fromJson(self.schemas[table]), self.folders[table])
 
+    def locations(self, table: str) -> list[str]:
+        """The folders that hold a table's files, for tools that read them directly."""
+        return [self._located(folder) for folder in self.folders[table]]
+
+    def _located(self, folder: str) -> str:
+        return self.root + folder[1:] if folder.startswith("./") else folder
+
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.parquet(*folders)
+        return reader.parquet(*map(self._located, folders))
 
 
 class Store:
@@ -57,7 +66,7 @@ class Store:
         """The latest version. Tables read from one snapshot agree with each other."""
         version = self._latest_version()
         content = json.loads(self._manifests.read_text(_manifest_name(version))) if version else {}
-        return Snapshot(self.spark, version, **content)
+        return Snapshot(self.spark, self.root, version, **content)
 
     def read(self, table: str) -> DataFrame:
         """The latest rows of a table."""
@@ -125,14 +134,20 @@ class Change(Snapshot):
         self.folders[table] = [*self.folders[table], folder]
         return written
 
+    def compact(self, table: str, n_parts: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the newest `n_parts` appends of a table as one, passing their rows through `combine`."""
+        older, newest = self.folders[table][:-n_parts], self.folders[table][-n_parts:]
+        folder, _ = self._write(table, combine(self._scan(StructType.fromJson(self.schemas[table]), newest)))
+        self.folders[table] = [*older, folder]
+
     def commit(self) -> None:
         """Show everything written so far to readers, at once."""
         self._store._publish(self)
         self.version += 1
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> tuple[str, DataFrame]:
-        folder = f"{self._store.root}/{table}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder, partitionBy=partition_by)
+        folder = f"./{table}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(self._located(folder), partitionBy=partition_by)
         return folder, self._scan(rows.schema, [folder])
 
 

@@ -12,8 +12,7 @@ from rowguard.operators.access import AUDIENCE, Access
 from rowguard.operators.enforce import secure_read, secure_read_on_arrival
 from rowguard.operators.entitlements import total_of
 from rowguard.schemas import TableName
-from rowguard.session import empty_frame
-from rowguard.sources.merged_table import MergedTable
+from rowguard.sources.merged_table import MergedTable, append_and_compact
 from rowguard.sources.store import Change, Store
 from rowguard.streaming.progress import update_store
 
@@ -40,7 +39,7 @@ def secure_stream_live(
     store.ensure(DELIVERED, stream.select(F.lit(0).cast("bigint").alias("batch_id"), "*").schema)
 
     def deliver(change: Change, rows: DataFrame) -> None:
-        change.append(DELIVERED, secure_read_on_arrival(rows, read_audit(), table, principal, arrival))
+        append_and_compact(change, DELIVERED, secure_read_on_arrival(rows, read_audit(), table, principal, arrival))
 
     return update_store(stream, store, DELIVERED, deliver)
 
@@ -51,10 +50,14 @@ def entitlements_stream(stream: DataFrame, access: Access, time: str, amount: st
     The totals live in the store rather than in stream state, so a row counts towards its day however late it is,
     and no watermark or executor memory is involved.
     """
+    visible = access.visible(stream).select(AUDIENCE, F.to_date(time).alias("day"), amount)
 
     def totals(rows: DataFrame) -> DataFrame:
-        days = access.visible(rows).groupBy(AUDIENCE, F.to_date(time).alias("day"))
-        return access.to_holders(days.agg(F.count("*").alias("n_rows"), total_of(amount).alias("total")))
+        days = rows.groupBy(AUDIENCE, "day").agg(F.count("*").alias("n_rows"), total_of(amount).alias("total"))
+        return access.to_holders(days)
 
-    store.ensure(DAILY_TOTALS.name, totals(empty_frame(stream.sparkSession, stream.schema)).schema)
-    return update_store(stream, store, DAILY_TOTALS.name, lambda change, rows: DAILY_TOTALS.merge(change, totals(rows)))
+    def add(change: Change, rows: DataFrame) -> None:
+        DAILY_TOTALS.merge(change, totals(rows))
+
+    store.ensure(DAILY_TOTALS.name, totals(visible).schema)
+    return update_store(visible, store, DAILY_TOTALS.name, add)

@@ -11,7 +11,7 @@ from rowguard.operators.joins import lookup_join
 from rowguard.operators.requests import authorize_requests
 from rowguard.operators.timeline import Timeline
 from rowguard.schemas import CURRENT, DEPRECATED, GRANT_KEY
-from rowguard.sources.merged_table import MergedTable
+from rowguard.sources.merged_table import MergedTable, append_and_compact
 from rowguard.sources.store import Change, Store
 from rowguard.streaming.progress import update_store
 
@@ -57,9 +57,11 @@ def alert_on_denied_reads(
     start = F.col("window_start")
 
     def recount(change: Change, rows: DataFrame) -> None:
-        denied = authorize_requests(rows, audit, timeline).filter(~F.col("granted"))
+        in_force = rows.select(timeline.in_force(F.col("requested_at"))).dropna().distinct().collect()
+        relevant = audit.filter(F.col("batch_id").isin([batch_id for (batch_id,) in in_force]))
+        denied = authorize_requests(rows, relevant, timeline).filter(~F.col("granted"))
         windowed = denied.withColumn("window_start", F.window("requested_at", window).start)
-        fresh = change.append(_DENIED, windowed.select(*_WINDOW_KEY, "request_id", "requested_at"))
+        fresh = append_and_compact(change, _DENIED, windowed.select(*_WINDOW_KEY, "request_id", "requested_at"))
         span = fresh.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(start))).first()
         if None in span:
             return

@@ -11,6 +11,7 @@ from tests.support.builders import write_tables
 from tests.support.model import Model
 
 BUILT = {"awkward": awkward.tables, "empty": dict}
+SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
 
 
 def pytest_addoption(parser):
@@ -28,8 +29,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
-    session = build_session("rowguard-tests", "local[*]", **settings)
+    session = build_session("rowguard-tests", "local[*]", **SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -39,7 +39,7 @@ ACCOUNT_TESTS = [
     ("opened_on", "< '2024-06-01'"),
     ("credit_cents", "IS NOT NULL"),
 ]
-OTHER_TESTS = [("score", "> 1"), ("Note", "= 'a\t ​\"'"), ("note", "IN ( 'x, y' ,-7 )"), ("note", "= ''")]
+OTHER_TESTS = [("score", "> 1"), ("Note", "= 'a\t\xa0\u200b\"'"), ("note", "IN ( 'x, y' ,-7 )"), ("note", "= ''")]
 INVALID_TESTS = [
     ("nope", "= 1"),
     ("account_id", "+ 1"),
@@ -117,8 +117,9 @@ def _audit(chance):
     """Batch 3 is purged, batch 5 starts after batch 6, and a late run reuses id 1."""
     pool = [(*policy, f"h{chance.randrange(90)}") for policy in _policies(chance, 120)]
     runs = [(1, at(1, 5)), (2, at(2, 1)), (4, at(2, 10)), (1, at(2, 12)), (6, at(3, 1)), (5, at(3, 5)), (7, at(3, 20))]
+    states = [None, "VIGENTE"]
     rows = [
-        (*policy[:6], start + timedelta(minutes=chance.randrange(3)), batch, policy[6], chance.choice([None, "VIGENTE"]))
+        (*policy[:6], start + timedelta(minutes=chance.randrange(3)), batch, policy[6], chance.choice(states))
         for batch, start in runs
         for policy in chance.sample(pool, 100)
     ]
@@ -131,7 +132,8 @@ def _requests(chance):
         start = chance.choice([at(1, 2), at(2, 1), at(3, 1, 23, 55), at(4, 1)])
         made = start + timedelta(minutes=chance.choice([0, 1, 2, 3, 4] * 9 + [-1, 5, 10]))
         table = chance.choice([*TABLES, (None, "billing", "invoices"), ("x", "y", "z")])
-        rows.append((request_id, chance.choice([*PRINCIPALS, None]), *table, made, made + timedelta(chance.randrange(90))))
+        user = chance.choice([*PRINCIPALS, None])
+        rows.append((request_id, user, *table, made, made + timedelta(chance.randrange(90))))
     return rows + chance.sample(rows, 90)
 
 

@@ -104,8 +104,8 @@ def workbook_of(rows_xml, shared_xml=""):
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
-    def links(*targets):
-        each = (f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+    def links(*ends):
+        each = (f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(ends))
         return f"<Relationships>{''.join(each)}</Relationships>"
 
     parts = {

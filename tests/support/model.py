@@ -255,7 +255,8 @@ class SyncModel(Tables):
         runs = [(day, policies) for day, rules in self.deliveries.items() if (policies := self.accepted(rules))]
         for number, (day, policies) in enumerate(runs, 1):
             state = "VIGENTE" if number == len(runs) else "DEPRECADO"
-            yield from ((*row[:6], datetime.combine(day, time()), self._last + number, row[6], state) for row in policies)
+            for policy in policies:
+                yield *policy[:6], datetime.combine(day, time()), self._last + number, policy[6], state
 
     def sync_preflight(self):
         for day, rules in self.deliveries.items():
@@ -298,7 +299,8 @@ class ReadModel(Tables):
 
     def secure_adhoc_sql(self):
         names = {row.market: row.market_name for row in self.rows("markets")}
-        billed = grouped((row for row in self._own("nerea") if row.amount_cents is not None), lambda row: row.account_id)
+        priced = [row for row in self._own("nerea") if row.amount_cents is not None]
+        billed = grouped(priced, lambda row: row.account_id)
         for name, accounts in grouped(self._own("nerea", ACCOUNTS), lambda account: names.get(account.market)).items():
             comparable = [a for a in accounts if a.account_id in billed and a.credit_cents is not None]
             yield name, len(accounts), sum(totals(billed[a.account_id])[1] > a.credit_cents for a in comparable)

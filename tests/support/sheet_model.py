@@ -11,7 +11,7 @@ from collections import defaultdict
 def csv_records(content):
     """All records, or None for a file that is not UTF-8 or ends inside quotes."""
     try:
-        text = content.decode("utf-8").removeprefix("﻿") + "\n"
+        text = content.decode("utf-8").removeprefix("\ufeff") + "\n"
     except UnicodeDecodeError:
         return None
     cell = re.compile(r'(?:"((?:[^"]|"")*)"|(?!")([^,\n]*?))(,|\r?\n)')

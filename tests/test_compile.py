@@ -46,7 +46,7 @@ def test_statements_escape_names(spark):
 
 
 def test_blank_and_incomplete_rules_grant_nothing(spark):
-    rows = [(*SALES, "a"), (*SALES, "a", "id"), (*SALES, "", "id", "> 0"), ("demo-1", "shop", "Sales", "a", "id", "> 0")]
+    rows = [(*SALES, "a"), (*SALES, "a", "id"), (*SALES, "", "id", "> 0"), (*SALES[:2], "Sales", "a", "id", "> 0")]
     assert compiled(spark, *rows).isEmpty()
 
 
@@ -76,7 +76,7 @@ def random_texts(pieces, count, longest):
 
 
 def test_list_literal_is_what_python_prints(spark):
-    texts = random_texts("a '\"\\\n\r\t\x00\x7f\xa0\xadñ ​😀\U000e0001", 500, 6)
+    texts = random_texts("a '\"\\\n\r\t\x00\x7f\xa0\xadñ\u2028\u200b\ue000😀\U000e0001", 500, 6)
     lists = [[], *([one, other] for one, other in zip(texts, texts[1:]))]
     frame = spark.createDataFrame([(items,) for items in lists], "items ARRAY<STRING>")
     assert_rows(frame.select(list_literal(F.col("items"))), [(repr(items),) for items in lists])
@@ -89,16 +89,16 @@ def test_alternatives_equal_a_scan_by_character(spark):
     assert_rows(frame.select("text", alternatives(F.col("text"))), [(text, sheet_model.pieces(text)) for text in texts])
 
 
+BROKEN = ["+ 1", "> 0 junk", "= 1) OR (1=1", "IN (1", "= 'x", "5", "", "= nope", "> sum(id)", "> 0;"]
+
+
 @pytest.mark.parametrize(
     "status, cases",
     {
         "missing_key": [(*SALES, None, "id", "> 0"), ("", "shop", "sales", "a", "nope", "> 0")],
         "unknown_table": [("demo-1", "shop", "sales ", "a")],
         "no_conditions": [(*SALES, "a"), (*SALES, "a", "id", None, None, "> 0")],
-        "invalid_predicate": [
-            (*SALES, "a", "id", condition, "id")
-            for condition in ("+ 1", "> 0 junk", "= 1) OR (1=1", "IN (1", "= 'x", "5", "", "= nope", "> sum(id)", "> 0;")
-        ],
+        "invalid_predicate": [(*SALES, "a", "id", condition, "id") for condition in BROKEN],
         "half_pair": [(*SALES, "a", "id", "> 0", None, "= 1")],
         "ok": [(*SALES, "a", "ID", "= 1 or id = 2", "lower(country) ", "= 'a) OR ('")],
     }.items(),
@@ -108,16 +108,20 @@ def test_statuses(spark, status, cases):
 
 
 def test_one_atom_is_judged_by_each_tables_own_types(spark):
-    kinds = {"BOOL": "ok", "boolean": "ok", "INT64": "invalid_predicate", "?": "invalid_predicate", None: "invalid_predicate"}
+    kinds = {"BOOL": "ok", "boolean": "ok"} | dict.fromkeys(["INT64", "?", None], "invalid_predicate")
     tables = table(spark, "warehouse_tables", [("p", "d", str(kind), [("x", kind)]) for kind in kinds])
     sheet = rules(spark, *(("p", "d", str(kind), "a", "x", "AND TRUE") for kind in kinds))
     assert_rows(validate_rules(sheet, tables).select("tabla", "status"), [(str(k), v) for k, v in kinds.items()])
 
 
 def test_judging_one_example_per_form_equals_judging_every_atom(spark):
-    schemas = {SALES: "a INT, b INT, s STRING, t STRING, d DATE, `not` INT", STAFF: "a ARRAY<INT>, s STRUCT<a: INT>, `ñ b` INT"}
+    schemas = {
+        SALES: "a INT, b INT, s STRING, t STRING, d DATE, `not` INT",
+        STAFF: "a ARRAY<INT>, s STRUCT<a: INT>, `ñ b` INT",
+    }
     frames = {name: spark.createDataFrame([], schema) for name, schema in schemas.items()}
-    dimensions = ["a", "B ", "`b`", "s", "t", "d", "s.a", "not", "`ñ b`", "year(d)", "substr(s, 1)", "named_struct('x', a).x"]
+    dimensions = ["a", "B ", "`b`", "s", "t", "d", "s.a", "not", "`ñ b`"]
+    dimensions += ["year(d)", "substr(s, 1)", "named_struct('x', a).x"]
     conditions = ["= 1", "= -2", "=1 1", "= 1.5", "= 1e999", "<= 3", "< = 3", "= --1", "= 1 -- x", "= 'x'", "= 'x' y"]
     conditions += ["= DATE '2025-01-01'", "= DATE '2025-13-01'", "IN (1,2)", "IN (1,,2)", "IN (1, 'x')", '= "x"', "= a"]
     conditions += ["= 'x", "= '' '", "= ''''", '= "x', '= "x" "y"', '= "it\'s"']

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowguard.operators.access import Access
 from rowguard.operators.enforce import secure_read
-from rowguard.operators.entitlements import policy_selectivity
+from rowguard.operators.entitlements import entitlements, policy_selectivity
 from rowguard.plans.entitlement_table import EntitlementTable
 from rowguard.plans.extracts import read_extract, write_extracts
 from rowguard.plans.views import PrincipalSession, Registry, StatementRefused
@@ -114,6 +114,15 @@ def test_rewritten_extracts_leave_none_for_a_revoked_principal(spark, sales, tmp
     assert (ids(read_extract(store, "a.b")), ids(read_extract(store, "A_b"))) == ([], [4])
 
 
+def test_a_protected_column_named_like_the_principal_is_not_mixed_up_with_it(spark, sales, tmp_path):
+    rows, store = sales.withColumnRenamed("country", "Usuario"), Store(spark, str(tmp_path))
+    access = Access.on_table(catalog(spark, ("ana", "usuario = 'BR'")), SALES, rows)
+    write_extracts(store, rows, access)
+    assert_rows(read_extract(store, "ana"), [(2, "BR")])
+    with pytest.raises(ValueError, match="another name"):
+        entitlements(rows, access)
+
+
 def test_stored_entitlements_follow_the_batches(spark, sales, tmp_path):
     logged = [(1, "ana", "id <= 2"), (1, "ben", "id = 3"), (1, "cruz", "id = 4"), (2, "ana", "id IN (2, 3)")]
     logged += [(2, "ben", "country = 'CL'"), (2, "dee", "id = 1")]

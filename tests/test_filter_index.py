@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from math import nan
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,11 +49,12 @@ def test_random_filters(spark, tag):
 def test_subqueries_nested_fields_and_other_types(spark, tag):
     spark.createDataFrame([("a",), ("a",), (None,)], "code STRING").createOrReplaceTempView("codes")
     rows = spark.createDataFrame(
-        [("a", ("x",), Decimal("1.10"), float("nan"), "A"), ("b", None, None, -0.0, "b"), (None, (None,), None, 0.1, None)],
+        [("a", ("x",), Decimal("1.10"), nan, "A"), ("b", None, None, -0.0, "b"), (None, (None,), None, 0.1, None)],
         "s STRING, c STRUCT<city: STRING>, m DECIMAL(9,2), f DOUBLE, `k y` STRING COLLATE UTF8_LCASE",
     )
     texts = ["s IN (SELECT code FROM codes)", "s NOT IN (SELECT code FROM codes)", "c.city = 'x' OR c IS NULL"]
-    texts += ["s = 'b' AND NOT EXISTS (SELECT 1 FROM codes WHERE code = s)", "m = 1.1", "m > 1", "f > 5", "f IN (0, 0.1)"]
+    texts += ["s = 'b' AND NOT EXISTS (SELECT 1 FROM codes WHERE code = s)"]
+    texts += ["m = 1.1", "m > 1", "f > 5", "f IN (0, 0.1)"]
     texts += ["NOT (f > 0 AND s IN (SELECT code FROM codes WHERE code > ''))", "`k y` = 'a'"]
     expected = [(row.s, number) for number, text in enumerate(texts) for row in rows.filter(text).collect()]
     assert_rows(tag(rows, texts).select("s", F.explode(MATCHES)), expected)

@@ -10,6 +10,7 @@ from rowguard.operators.access import Access
 from rowguard.operators.enforce import secure_read
 from rowguard.operators.entitlements import access_overlap, entitlements, visible_totals
 from rowguard.operators.joins import lookup_join, repeat_rows, total_before
+from rowguard.operators.timeline import Timeline
 from rowguard.queries import reads, steps
 from rowguard.session import scratch_folder
 from tests.support.builders import SALES, catalog
@@ -98,6 +99,14 @@ def test_rows_repeat_across_blocks(spark):
     assert_rows(repeat_rows(frame, F.col("n")).groupBy("n").count(), zip(counts, counts))
 
 
+def test_ten_years_of_daily_batches(spark):
+    days = range(3650)
+    timeline = Timeline([2 * day for day in days], [day * 86_400_000_000 for day in days])
+    in_force = timeline.in_force(F.timestamp_seconds(F.col("id") * 43_200))
+    found = spark.range(-1, 8000).withColumn("batch", in_force).withColumn("at", timeline.position(F.col("batch")))
+    assert_rows(found, [(-1, None, None), *((n, 2 * min(n // 2, 3649), min(n // 2, 3649)) for n in range(8000))])
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.sparkContext.getCheckpointDir())
 

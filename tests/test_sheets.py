@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from rowguard.plans.inbox import export_workbooks, quarantine_rejects, read_and_report
 from rowguard.schemas import sheet_header
 from rowguard.sources.csv_sheet import MalformedSheet, read_csv, write_csv
-from rowguard.sources.files import read_folder, write_folder
+from rowguard.sources.files import UNDATED, read_folder, write_folder
 from rowguard.sources.sheets import read_sheets, route_files
 from rowguard.sources.workbook import read_workbook
 from tests.support.builders import HEADER, SALES, csv_sheet, inbox, workbook, workbook_of
@@ -26,7 +26,7 @@ RULE = (*SALES, " añ@x ", "country", "IN ('a,b',\n'\"q\" \\')", None, None)
         (b"\xef\xbb\xbf\r\n\na,b\r\n\r\n", [["a", "b"]]),
         (b',"", \n""\n', [[None, None, " "], [None]]),
         (b'"a\r\n\nb","say ""x""",c\\,5" wide', [["a\r\n\nb", 'say "x"', "c\\", '5" wide']]),
-        (b"a\rb,\x00\xe2\x80\xa8\n", [["a\rb", "\x00 "]]),
+        (b"a\rb,\x00\xe2\x80\xa8\n", [["a\rb", "\x00\u2028"]]),
     ],
 )
 def test_csv_format(content, records):
@@ -101,8 +101,9 @@ def test_a_folder_gives_relative_paths_and_deliveries(spark, tmp_path):
     folder = tmp_path / "1999-01-01" / "in box"
     (folder / "2025-04-02").mkdir(parents=True)
     (folder / "2025-04-02" / "año 100%20.csv").write_bytes(b"x")
+    (folder / "stray.csv").write_bytes(b"y")
     files = read_folder(spark, str(folder)).drop("modified_at")
-    assert_rows(files, [("2025-04-02/año 100%20.csv", date(2025, 4, 2), b"x")])
+    assert_rows(files, [("2025-04-02/año 100%20.csv", date(2025, 4, 2), b"x"), ("stray.csv", UNDATED, b"y")])
 
 
 def test_written_files_stay_inside_their_folder(spark, tmp_path):

@@ -1,11 +1,13 @@
 """Stored tables change at once, and nothing is lost when a write fails."""
 
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowguard.session import Limit
-from rowguard.sources.merged_table import MergedTable
+from rowguard.sources.merged_table import MergedTable, append_and_compact
 from rowguard.sources.store import ConcurrentChange, Store
 from tests.support.compare import assert_rows
 
@@ -67,9 +69,22 @@ def test_the_latest_of_many_versions_is_found(store):
 
 
 def test_a_merged_table_combines_and_compacts(spark, store, setting):
-    setting(Limit.PARTS_BEFORE_COMPACTION.setting, 2)
+    setting(Limit.PARTS_BEFORE_COMPACTION.setting, 3)
     merged, change = MergedTable("m", ["k"], {"n": "sum", "top": "max"}, keep="n <> 0"), store.begin()
     for rows in ([("a", 1, 5), (None, 1, 1)], [("a", 2, 3), ("b", 1, 1)], [("b", -1, 1), (None, 1, 2)]):
         merged.merge(change, spark.createDataFrame(rows, "k STRING, n BIGINT, top INT"))
     assert_rows(merged.read(change), [("a", 3, 5), (None, 2, 2)])
     assert len(change.folders["m"]) == 1
+
+
+def test_parts_are_merged_like_the_digits_of_a_counter(spark, store, setting):
+    setting(Limit.PARTS_BEFORE_COMPACTION.setting, 2)
+    change = store.begin()
+    for count in range(1, 7):
+        append_and_compact(change, "log", spark.range(1))
+        assert (change.read("log").count(), len(change.folders["log"])) == (count, count.bit_count())
+
+
+def test_a_copy_of_a_store_reads_its_own_files(spark, store, tmp_path, tmp_path_factory):
+    copy = Store(spark, shutil.copytree(tmp_path, tmp_path_factory.mktemp("moved") / "store"))
+    assert sizes(copy.snapshot()) == (1, 1) and copy.snapshot().locations("a")[0].startswith(copy.root)

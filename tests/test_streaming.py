@@ -5,14 +5,15 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rowguard.operators.access import Access
 from rowguard.sources.files import read_folder
 from rowguard.sources.policy_store import PolicyStore
 from rowguard.sources.store import Store
 from rowguard.streaming import delivery, monitors
 from rowguard.streaming.inbox import LATE_FILES, InboxWatcher
 from rowguard.streaming.progress import drain, update_store
-from tests.support.builders import SALES, at, csv_sheet, table, warehouse, workbook
-from tests.support.compare import assert_rows
+from tests.support.builders import SALES, at, catalog, csv_sheet, table, warehouse, workbook
+from tests.support.compare import assert_rows, final_plan
 
 
 @pytest.fixture
@@ -51,6 +52,26 @@ def test_a_micro_batch_counts_once_wherever_it_failed(spark, store, arrive, comm
     assert store.read("rows").count() == 3
 
 
+def test_hot_keys_can_be_split_inside_a_micro_batch(spark, store, arrive):
+    def note(change, rows):
+        change.notes["plan"] = final_plan(rows.groupBy("id").count())
+
+    drain(update_store(arrive(spark.range(3)), store, "job", note))
+    assert store.snapshot().notes["plan"].startswith("AdaptiveSparkPlan")
+
+
+def test_policies_too_large_for_the_plan_are_joined_to_the_stream(spark, store, arrive, tmp_path):
+    rows = spark.createDataFrame([(n, at(1, 2)) for n in (1, 2, 2, 5000)], "id INT, made TIMESTAMP")
+    large = " OR ".join(f"(id = {2 * n} AND made >= '2025-01-01')" for n in range(1000))
+    policies, stream = catalog(spark, ("ana", large), ("ben", "id < 2")), arrive(rows)
+
+    drain(delivery.secure_stream(stream, policies, SALES, "ana", f"{tmp_path}/out", f"{tmp_path}/progress"))
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("id"), [(2,), (2,)])
+    drain(delivery.entitlements_stream(stream, Access.on_table(policies, SALES, stream), "made", "id", store))
+    day = date(2025, 1, 2)
+    assert_rows(delivery.DAILY_TOTALS.read(store.snapshot()), [("ana", day, 2, 4), ("ben", day, 1, 1)])
+
+
 def test_a_running_stream_picks_up_a_new_batch(spark, store, arrive):
     def sales(*rows):
         return arrive(spark.createDataFrame(rows, "id INT, arrived TIMESTAMP"))
