@@ -29,33 +29,26 @@ def rule_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 def redundant_rules(rules: DataFrame, tables: DataFrame) -> DataFrame:
     """Rules that can go because another of the same policy has fewer of their atoms, or the same ones earlier.
 
-    Each distinct set of atoms looks up its own few subsets, so the rules of a large policy are never paired with
-    each other. Rules with a bare OR are left alone, since they are not the AND of their atoms.
+    Each rule looks up the first rule that has one of its own few subsets of atoms, so the rules of a large policy are
+    never paired with each other. Rules with a bare OR are left alone, since they are not the AND of their atoms.
     """
     n_pairs = len(condition_pairs(rules.columns))
-    key = [*GRANT_KEY, "atoms"]
     plain = (
         effective_rules(rules, tables)
-        .filter(~F.exists("atoms", lambda atom: atom.rlike("(?i) OR ")))
+        .filter(~F.array_join("atoms", "|").rlike("(?i) OR "))
         .select("rule_no", *GRANT_KEY, F.sort_array(F.array_distinct("atoms")).alias("atoms"))
     )
-    sets = plain.groupBy(*key).agg(F.min("rule_no").alias("first_rule_no"))
+    firsts = plain.groupBy(*GRANT_KEY, F.col("atoms").alias("subset")).agg(F.min("rule_no").alias("first_rule_no"))
     picks = [at for size in range(1, n_pairs + 1) for at in combinations(range(n_pairs), size)]
-    subsets = F.array(*(F.array_compact(F.array(*(F.get("atoms", at) for at in pick))) for pick in picks))
-    is_smaller, first = F.size("subset") < F.size("atoms"), F.col("first_rule_no")
-    covers = (
-        lookup_join(
-            sets.select(*key, F.explode(F.array_distinct(subsets)).alias("subset")),
-            sets.withColumnRenamed("atoms", "subset"),
-            [*GRANT_KEY, "subset"],
-        )
-        .groupBy(*key)
-        .agg(F.min(F.when(is_smaller, first)).alias("wider"), F.min(F.when(~is_smaller, first)).alias("equal"))
+    subsets = (F.when(F.size("atoms") > pick[-1], F.array(*(F.get("atoms", at) for at in pick))) for pick in picks)
+    kind = F.when(F.bool_or(F.size("subset") < F.col("n_atoms")), "subsumed").otherwise("duplicate")
+    wanted = plain.withColumn("n_atoms", F.size("atoms")).withColumn("subset", F.explode(F.array(*subsets)))
+    return (
+        lookup_join(wanted, firsts, [*GRANT_KEY, "subset"])
+        .filter("first_rule_no <> rule_no")
+        .groupBy("rule_no")
+        .agg(kind.alias("kind"), F.min("first_rule_no").alias("covered_by"))
     )
-    kind = F.when(F.col("wider").isNotNull(), "subsumed").otherwise("duplicate")
-    covered_by = F.least("wider", F.nullif("equal", "rule_no"))
-    judged = lookup_join(plain, covers, key).select("rule_no", kind.alias("kind"), covered_by.alias("covered_by"))
-    return judged.dropna(subset=["covered_by"])
 
 
 def equality_grants(rules: DataFrame, tables: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowguard.functions.hashing import row_digest
 from rowguard.session import Limit, materialize
 
+_KEY_HASH = "_key_hash"
 _COPIES_PER_BLOCK = 10_000
 _NUMBERING_BUCKETS = 4096
 _CARRIED = pa.schema({"_range": pa.int32(), "_group": pa.string(), "_carried": pa.int64()})
@@ -22,11 +23,15 @@ def lookup_join(
     """Join `rows`, whose keys may be hot, with a lookup table of any size.
 
     A lookup whose measured `lookup_bytes` are within the limit is broadcast. Otherwise adaptive execution splits
-    hot partitions over many tasks. It can do so only when both sides come straight from a shuffle, which is not so
-    for a lookup that was just grouped by the join key; the rebalance restores that.
+    hot partitions over many tasks. It can do so only when both sides come straight from a shuffle, which a lookup that
+    was just grouped by the join key does not. Joining on a hash of the key as well restores that. Only text is
+    hashed, because equal values of two different types need not hash alike.
     """
-    fits = lookup_bytes is not None and lookup_bytes <= Limit.BROADCAST_BYTES.of(rows.sparkSession)
-    return rows.join(F.broadcast(lookup) if fits else lookup.hint("rebalance"), list(on), how)
+    if lookup_bytes is not None and lookup_bytes <= Limit.BROADCAST_BYTES.of(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    texts = [key for key in on if (key, "string") in rows.dtypes and (key, "string") in lookup.dtypes]
+    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(F.isnull(on[0]), *texts)) for side in (rows, lookup))
+    return left.join(right, [_KEY_HASH, *on], how).drop(_KEY_HASH)
 
 
 def total_before(rows: DataFrame, order: str, amount: Column, name: str, per: Sequence[str] = ()) -> DataFrame:

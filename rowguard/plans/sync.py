@@ -151,14 +151,15 @@ def prepare_sync(
 ) -> SyncReport:
     """Do every write of a sync. None is visible until the caller commits the change."""
     rules, rejected = load_rules(change, sheets)
-    statuses, (policies, n_policies, n_colliding), previous_id = concurrently(
+    statuses, (policies, n_policies, n_colliding), previous_id, sizes = concurrently(
         change.spark,
         lambda: {} if options.legacy else _report_problems(change, rules, tables),
         lambda: _compile(change, rules, tables, options),
         lambda: last_batch_id(change),
+        lambda: (rejected.count(), rules.count()),
     )
     n_invalid, n_half_pair = statuses.get(INVALID_PREDICATE, 0), statuses.get(HALF_PAIR, 0)
-    report = SyncReport(rejected.count(), rules.count(), n_invalid, n_half_pair, n_policies, n_colliding)
+    report = SyncReport(*sizes, n_invalid, n_half_pair, n_policies, n_colliding)
     if refusals := _refusals(report, options):
         return replace(report, refusals=refusals)
 
