@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.arrays import step_lookup
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _LONGEST_UNROLLED_SEARCH = 64
 
 
@@ -56,9 +56,13 @@ class Timeline:
         return _item(list(takeovers.values()), _last_reached(list(takeovers), F.unix_micros(instant)))
 
     def in_force_at(self, instant: datetime) -> int | None:
-        """`in_force` for one instant. A time without a zone is taken as UTC."""
-        micros = (instant.replace(tzinfo=instant.tzinfo or timezone.utc) - _EPOCH) // timedelta(microseconds=1)
-        return max((batch_id for batch_id, start in zip(self.batch_ids, self.starts) if start <= micros), default=None)
+        """`in_force` for one instant."""
+        return max(self.started_by(instant), default=None)
+
+    def started_by(self, instant: datetime) -> list[int]:
+        """The batches that started at or before an instant. A time without a zone is taken as UTC."""
+        micros = (instant.replace(tzinfo=instant.tzinfo or timezone.utc) - EPOCH) // timedelta(microseconds=1)
+        return [batch_id for batch_id, start in zip(self.batch_ids, self.starts) if start <= micros]
 
     def _takeovers(self) -> dict[int, int]:
         """By ascending time, the batch that comes into force. A late run with a low id never does."""

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowguard.operators.timeline import Timeline
 from rowguard.queries.company import INVOICES, Company, employee
 from rowguard.streaming import delivery, monitors
 from rowguard.streaming.progress import drain
@@ -31,8 +32,9 @@ def secure_stream_live_policies(spark: SparkSession, data_dir: str) -> DataFrame
     """The invoice stream as delivered to Nerea while the audit log grows alongside it."""
     company = Company(spark, data_dir)
     replay, store = _replay(company, "invoices"), company.new_store()
+    timeline = Timeline.of(company["policy_audit"])
     for clock in replay.waves():
-        logged = partial(company["policy_audit"].filter, F.lit(True) if clock is None else F.col("fecha") < clock)
+        logged = partial(company["policy_audit"].filter, F.col("batch_id").isin(timeline.started_by(clock)))
         drain(delivery.secure_stream_live(replay.stream, logged, INVOICES, employee("nerea"), "received_at", store))
     delivered = store.read(delivery.DELIVERED)
     return delivered.select("batch_id", "invoice_id", "market", "status", "amount_cents", "received_at")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowguard.operators.timeline import EPOCH
 from rowguard.sources.filesystem import Folder
 
+END_OF_TIME = datetime.max.replace(tzinfo=timezone.utc)
+
 
 class Replay:
     """All rows of a table, unchanged, as a file `stream` that fills in waves by their `arrival` time."""
@@ -19,21 +23,21 @@ class Replay:
         self._rows, self._arrival, self._folder = rows, arrival, landing.path
         self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(self._folder)
 
-    def waves(self, count: int = 2) -> Iterator[Column | None]:
+    def waves(self, count: int = 2) -> Iterator[datetime]:
         """Land one equal span of time per step, and yield the instant before which all rows have now landed.
 
-        The last wave takes everything that is left, and yields None.
+        The last wave takes everything that is left, and yields `END_OF_TIME`.
         """
         arrival = F.unix_micros(self._arrival)
         first, last = (micros or 0 for micros in self._rows.agg(F.min(arrival), F.max(arrival)).first())
         waiting = self._rows
         for wave in range(1, count):
-            clock = F.timestamp_micros(F.lit(first + (last - first) * wave // count))
+            clock = EPOCH + timedelta(microseconds=first + (last - first) * wave // count)
             self._land(waiting.filter(F.col(self._arrival) < clock))
             waiting = self._rows.filter((F.col(self._arrival) >= clock) | F.col(self._arrival).isNull())
             yield clock
         self._land(waiting)
-        yield None
+        yield END_OF_TIME
 
     def _land(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self._folder)

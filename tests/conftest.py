@@ -10,7 +10,7 @@ from tests.support import awkward
 from tests.support.builders import write_tables
 from tests.support.model import Model
 
-BUILT = {"awkward": awkward.tables, "empty": dict}
+BUILT = {"awkward": awkward.tables, "empty": lambda seed: {}}
 SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
 
 
@@ -20,6 +20,7 @@ def pytest_addoption(parser):
         default="sf0.01,awkward",
         help=f"what whole jobs are checked on: folders under TEST_DATA_DIR, or {' or '.join(BUILT)}",
     )
+    parser.addoption("--awkward-seed", type=int, default=7, help="which awkward company to build")
 
 
 def pytest_generate_tests(metafunc):
@@ -44,7 +45,8 @@ def model(request, data_root, tmp_path_factory):
     """A folder of tables together with the expected results on it."""
     if request.param not in BUILT:
         return Model(data_root / request.param)
-    return Model(write_tables(tmp_path_factory.mktemp(request.param), BUILT[request.param]()))
+    tables = BUILT[request.param](request.config.getoption("awkward_seed"))
+    return Model(write_tables(tmp_path_factory.mktemp(request.param), tables))
 
 
 @pytest.fixture

@@ -53,8 +53,8 @@ TESTS = {INVOICES: INVOICE_TESTS, ACCOUNTS: ACCOUNT_TESTS}
 TABLES = [INVOICES] * 6 + [ACCOUNTS] * 3 + [TIMESHEETS, ODD_TABLE, GONE_TABLE]
 
 
-def tables():
-    chance = random.Random(7)
+def tables(seed):
+    chance = random.Random(seed)
     return {
         "rule_files": _files(chance),
         "access_rules": [(3 * n, *rule) for n, rule in enumerate(_rules(chance, 260, invalid=True))][::-1],
@@ -123,7 +123,8 @@ def _audit(chance):
         for batch, start in runs
         for policy in chance.sample(pool, 100)
     ]
-    return rows + chance.sample(rows, 40)
+    logged_long_after_its_batch_began = (*INVOICES, NAMED[0], "late", "TRUE", at(3, 30), 1, "late", None)
+    return [*rows, *chance.sample(rows, 40), logged_long_after_its_batch_began]
 
 
 def _requests(chance):

@@ -29,6 +29,7 @@ def test_plain_comparisons_are_decided_exactly(chance):
 @given(st.randoms())
 def test_an_answer_about_other_text_is_right_or_left_open(chance):
     atoms = PLAIN_ATOMS + ["n % 2 = 0", "upper(s) = 'a'", "upper(s) <> 'a'", "s LIKE '%s'", "b"] * 4
+    atoms += ["lower(s) = 'a'", "LOWER(s) <> 'b'", "lower(s) = 'A'"] * 4
     before, after = (random_filter(chance, atoms) for _ in range(2))
     for answer, right in zip(compare_filters(before, after, TYPES), truth(before, after)):
         assert answer in (right, None)
@@ -44,6 +45,8 @@ def test_an_answer_about_other_text_is_right_or_left_open(chance):
         ("s = 'a' OR s <> 'a'", "TRUE", (True, False)),
         ("f(s) AND n = 1", "f(s)", (None, False)),
         ("f(s) AND n = 1", "(f(s) AND n = 1) OR n = 2", (True, False)),
+        ("lower(s) = 'a'", "lower(s) IN ('a', 'b')", (True, False)),
+        ("lower(s) = 'a'", "s = 'a'", (None, None)),
         ("gone = 1", "gone = 2", (None, None)),
     ],
 )

@@ -2,11 +2,13 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rowguard.queries.company import ACCOUNTS, INVOICES
 from rowguard.queries.registry import JOBS, sql_of
+from rowguard.session import materialize
 from tests.support.compare import assert_rows, rows_of
 from tests.support.model import Model, grouped
 
@@ -14,9 +16,19 @@ WITH_SQL = [name for name, job in JOBS.items() if sql_of(job)]
 WITH_MODEL = [name for name in JOBS if hasattr(Model, name)]
 
 
-@pytest.fixture
-def run(spark, model):
-    return lambda name: JOBS[name](spark, model.folder)
+@pytest.fixture(scope="module")
+def run(request, spark, model):
+    """A job's result by name. Small jobs leave most cores idle, so the selected batch jobs are started ahead."""
+    tests = (item for item in request.session.items if item.module is request.module and "run" in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params.get("name", test.originalname.removeprefix("test_")) for test in tests)
+
+    def result(name):
+        return materialize(JOBS[name](spark, model.folder))
+
+    pool = ThreadPoolExecutor(3)
+    started = {name: pool.submit(result, name) for name in names if "stream" not in name}
+    yield lambda name: started[name].result() if name in started else result(name)
+    pool.shutdown(cancel_futures=True)
 
 
 def test_no_job_is_untested():
