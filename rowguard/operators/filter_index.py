@@ -3,7 +3,8 @@
 Testing every row against every filter costs rows x filters, and both grow with the company. But most filters tie a
 column to a few values, as in `branch IN (...) AND amount_cents > 500`. So executors restate filters as clauses, each
 clause is filed under the values of its most telling equality, and rows are *joined* to the clauses filed under their
-own values. The rest of a clause is checked by one expression that reads its literals from the joined data.
+own values. A numeric range counts as an equality on the cells that it covers. The rest of a clause is checked by one
+expression that reads its literals from the joined data.
 
 The plan holds only the distinct shapes of comparison, plus a checked handful of filters that are cheaper to write
 into it. The table is not shuffled while the clauses fit in a broadcast.
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from rowguard.functions.arrays import step_lookup
-from rowguard.functions.clauses import VERBATIM, may_hold_subquery, split_filter
+from rowguard.functions.clauses import CELL, VERBATIM, may_hold_subquery, split_filter, with_cells
 from rowguard.operators.joins import lookup_join
 from rowguard.operators.predicates import Comparison, Shape, literal_text, resolve_shapes
 from rowguard.session import Limit, empty_frame, materialize, spread
@@ -133,7 +134,7 @@ def _write_in(filters: list[Row], columns: DataFrame) -> dict[int, list[str]]:
 
 def _index(filters: DataFrame, columns: DataFrame) -> tuple[dict[int, list[str]], list[_Lookup]]:
     spark = filters.sparkSession
-    restated = materialize(filters.select("filter_id", clauses_of("condiciones").alias("clauses")))
+    restated = materialize(filters.select("filter_id", clauses_of("condiciones", cells=True).alias("clauses")))
     shapes = _valid_shapes(restated, columns)
     comparisons = dict(enumerate(shapes.values(), 1))
     clauses = _keyed_clauses(restated, list(shapes), n_keys=sum(each.is_key for each in shapes.values()))
@@ -150,13 +151,14 @@ def _index(filters: DataFrame, columns: DataFrame) -> tuple[dict[int, list[str]]
     return dict(written), lookups
 
 
-def clauses_of(text: Column | str) -> Column:
-    """`split_filter` as a column."""
+def clauses_of(text: Column | str, cells: bool = False) -> Column:
+    """`split_filter` as a column, optionally `with_cells`."""
     clauses_type = DataType.fromDDL(_CLAUSES_TYPE)
     arrow_type = to_arrow_type(clauses_type)
 
     def split(texts):
-        return pa.array([split_filter(one) for one in texts.to_pylist()], arrow_type)
+        filters = map(split_filter, texts.to_pylist())
+        return pa.array([list(map(with_cells, clauses)) if cells else clauses for clauses in filters], arrow_type)
 
     return F.arrow_udf(split, clauses_type)(text)
 
@@ -179,12 +181,17 @@ def _keyed_clauses(restated: DataFrame, shapes: list[Shape], n_keys: int) -> Dat
         shape = F.array_position(names, F.concat_ws(" ", *(test[part] for part in Shape._fields)))
         return F.struct(shape.cast("int").alias("shape"), F.array_distinct(test.literals).alias("literals"))
 
+    def is_needed(test: Column) -> Column:
+        is_cell = test.shape.isin([number for number, shape in enumerate(shapes, 1) if shape.kind == CELL])
+        return ~is_cell | (test.shape == F.col("key_shape"))
+
     best = F.array_min(F.col("tests.shape"))
     return (
         restated.withColumn("clauses", F.transform("clauses", lambda clause: F.transform(clause, numbered)))
         .filter(~F.array_contains(F.flatten("clauses")["shape"], _NO_SHAPE))
         .select("filter_id", F.explode_outer("clauses").alias("tests"))
         .withColumn("key_shape", F.when(best <= n_keys, best).otherwise(_NO_SHAPE))
+        .withColumn("tests", F.filter("tests", is_needed))
     )
 
 

@@ -16,12 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowguard.functions.clauses import QUOTING, VERBATIM
+from rowguard.functions.clauses import CELL, QUOTING, VERBATIM
 
 _THREADS = 16
 _THREAD_NAME = "rowguard-analysis"
-_SAMPLES = {"text": "''", "integer": "0", "decimal": "0.5", "boolean": "TRUE"}
-_LITERAL_TYPES = {"text": "string", "integer": "bigint", "decimal": "decimal(38,18)", "boolean": "boolean"}
+_SAMPLES = {"text": "''", "integer": "0", "decimal": "0.5", "boolean": "TRUE", CELL: "0"}
+_LITERAL_TYPES = {
+    "text": "string",
+    "integer": "bigint",
+    "decimal": "decimal(38,18)",
+    "boolean": "boolean",
+    CELL: "bigint",
+}
 _READ_FROM_TEXT = (T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
 
 

@@ -60,6 +60,17 @@ def test_subqueries_nested_fields_and_other_types(spark, tag):
     assert_rows(tag(rows, texts).select("s", F.explode(MATCHES)), expected)
 
 
+def test_ranges_of_every_width_on_every_kind_of_number(spark, tag):
+    chance = random.Random(6)
+    edges = [sign * (2**bits + step) for sign in (-1, 1) for bits in (0, 4, 8, 20, 51, 59) for step in (-1, 0, 1)]
+    forms = ["{0} BETWEEN {1} AND {2}", "{0} < {2} AND {0} > {1}", "NOT ({0} < {1} OR {0} >= {2})"]
+    ends = [(edge, edge + chance.choice([-1, 0, 1, 15, 16, 300, 2**30])) for edge in edges * 3]
+    texts = [chance.choice(forms).format(chance.choice("nfm"), low, high) for low, high in ends]
+    rows = [(edge, edge + 0.5, edge - Decimal("0.01")) for edge in edges] + [(None, nan, None)]
+    rows = spark.createDataFrame(rows, "n BIGINT, f DOUBLE, m DECIMAL(30,2)")
+    assert_rows(tag(rows, texts).select("n", MATCHES), [(row[0], row[-1]) for row in directly(rows, texts)])
+
+
 def test_an_invalid_filter_matches_nothing_even_where_a_part_of_it_is_true(spark, tag):
     broken = ["nope = 1", "n + 1", "n > 0 junk", "n = 1) OR (1=1", "n = 'x", "n IN (1,)", "", "(n = 1]", "n BETWEEN 1"]
     texts = ["n = 1", *broken, *(f"n = 1 OR {text}" for text in broken)]

@@ -58,6 +58,14 @@ def test_a_policy_of_twenty_thousand_rules_is_a_join(spark):
     assert "BroadcastHashJoin" in final_plan(visible) and visible.count() == 19_999
 
 
+@pytest.mark.parametrize("also, n_pairs", [("TRUE", 3_000_000), ("country = 'C0'", 2_000_000)])
+def test_thousands_of_ranges_are_joined_even_under_one_hot_value(spark, also, n_pairs):
+    rows = sales(spark, 3_000_000, 2)
+    grants = ((f"u{n}", f"{also} AND id BETWEEN {300 * n} AND {300 * n + 299}") for n in range(10_000))
+    counted = Access.on_table(catalog(spark, *grants), SALES, rows).visible(rows).agg(F.count("*"))
+    assert "NestedLoop" not in final_plan(counted) and counted.collect()[0][0] == n_pairs
+
+
 def test_a_grant_copied_to_thousands_is_evaluated_once(spark):
     rows = sales(spark, 3_000_000, 1)
     access = Access.on_table(catalog(spark, *((f"u{n}", "country = 'C0'") for n in range(20_000))), SALES, rows)
