@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.operators.enforce import secure_read
 from rowguard.plans.maintenance import roll_back
+from rowguard.plans.policy_store import PolicyStore
 from rowguard.plans.sync import SyncOptions, preflight, sync
 from rowguard.queries.registry import JOBS
 from rowguard.schemas import DEFAULT_PAIRS, TABLES_SCHEMA, TableName
 from rowguard.session import build_session
 from rowguard.sources.files import read_folder
-from rowguard.sources.policy_store import PolicyStore
 from rowguard.streaming.inbox import InboxWatcher, after_grace
 
 _ARGUMENTS = {
@@ -79,7 +79,7 @@ def _preflight(given: argparse.Namespace) -> None:
 
 def _rollback(given: argparse.Namespace) -> int:
     """Put the previous batch's policies back in force."""
-    batch_id = roll_back(PolicyStore(build_session(), given.store), datetime.now(timezone.utc))
+    batch_id = roll_back(PolicyStore(build_session(), given.store), datetime.now(timezone.utc), given.deprecate)
     print("there is no earlier batch" if batch_id is None else f"restored as batch {batch_id}")
     return int(batch_id is None)
 
@@ -122,7 +122,7 @@ _COMMANDS: dict[Callable[[argparse.Namespace], int | None], str] = {
     _sync: _SYNC_ARGUMENTS,
     _watch: f"{_SYNC_ARGUMENTS} --grace-days",
     _preflight: "--inbox --tables --pairs --output",
-    _rollback: "--store",
+    _rollback: "--store --deprecate",
     _read: "--store --table --data --principal --output",
     _run: "job data_dir --output",
     _jobs: "",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.operators.audit import last_batch_ids
-from rowguard.operators.compile import filter_complete_keys, filter_existing_tables
+from rowguard.operators.compiler import filter_complete_keys, filter_existing_tables
 from rowguard.operators.joins import lookup_join
 from rowguard.schemas import POLICY_COLUMNS, POLICY_KEY, TABLE_KEY, TableName
 

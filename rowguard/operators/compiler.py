@@ -18,17 +18,8 @@ from rowguard.functions.rule_text import (
     render_atom,
     rule_atoms,
 )
-from rowguard.operators.joins import lookup_join, total_before
-from rowguard.schemas import GRANT_KEY, POLICY_COLUMNS, TABLE_KEY, rule_cells
-from rowguard.sources.sheets import Sheets
-
-
-def number_rules(sheets: Sheets) -> DataFrame:
-    """Merge the files of one delivery into a rules table; `rule_no` counts from 1 by path, then by row."""
-    sizes = sheets.files.filter("n_rules > 0").select("file_path", "n_rules")
-    offsets = total_before(sizes, "file_path", F.col("n_rules"), "rules_before").drop("n_rules")
-    rule_no = (F.col("rules_before") + F.col("row_no")).alias("rule_no")
-    return lookup_join(sheets.rules, offsets, ["file_path"]).select(rule_no, *rule_cells(sheets.n_pairs))
+from rowguard.operators.joins import lookup_join
+from rowguard.schemas import GRANT_KEY, POLICY_COLUMNS, TABLE_KEY
 
 
 def filter_complete_keys(rules: DataFrame, keys: Sequence[str] = tuple(GRANT_KEY)) -> DataFrame:

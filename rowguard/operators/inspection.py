@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowguard.functions.filter_text import allowed_values, alternatives, ascii_lower, mentioned_words, plain_column
 from rowguard.functions.naming import normalize_principal
 from rowguard.functions.rule_text import condition_pairs, render_atom
-from rowguard.operators.compile import effective_rules
+from rowguard.operators.compiler import effective_rules
 from rowguard.operators.joins import lookup_join
 from rowguard.schemas import GRANT_KEY, POLICY_KEY, TABLE_KEY
 from rowguard.session import spread

@@ -14,7 +14,7 @@ from rowguard.functions.arrays import bind
 from rowguard.functions.filter_text import blank_literals
 from rowguard.functions.hashing import row_digest
 from rowguard.functions.rule_text import all_filled, condition_pairs, render_atom, rule_atoms
-from rowguard.operators.compile import filter_complete_keys, filter_existing_tables, with_rule_text
+from rowguard.operators.compiler import filter_complete_keys, filter_existing_tables, with_rule_text
 from rowguard.operators.filter_index import clauses_of
 from rowguard.operators.joins import lookup_join
 from rowguard.operators.predicates import are_predicates

@@ -1,16 +1,25 @@
-"""Housekeeping for an inbox of rule sheets. The inbox itself is only ever read."""
+"""Merging, checking and converting an inbox of rule sheets. The inbox itself is only ever read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowguard.schemas import DEFAULT_PAIRS
+from rowguard.operators.joins import lookup_join, total_before
+from rowguard.schemas import DEFAULT_PAIRS, rule_cells
 from rowguard.session import concurrently, materialize
 from rowguard.sources.files import write_folder
 from rowguard.sources.sheets import ACCEPTED, CSV, Sheets, convert_workbooks, read_sheets
 
 
+def number_rules(sheets: Sheets) -> DataFrame:
+    """Merge the files of one delivery into a rules table; `rule_no` counts from 1 by path, then by row."""
+    sizes = sheets.files.filter("n_rules > 0").select("file_path", "n_rules")
+    offsets = total_before(sizes, "file_path", F.col("n_rules"), "rules_before").drop("n_rules")
+    rule_no = (F.col("rules_before") + F.col("row_no")).alias("rule_no")
+    return lookup_join(sheets.rules, offsets, ["file_path"]).select(rule_no, *rule_cells(sheets.n_pairs))
+
+
 def read_and_report(files: DataFrame, report_folder: str, n_pairs: int = DEFAULT_PAIRS) -> Sheets:
     """Read the sheets, and write each refused file's path and reason as JSON lines to a new folder."""
     sheets = read_sheets(files, n_pairs).materialized()

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.hashing import policy_hash
 from rowguard.operators import audit, catalog
-from rowguard.plans.sync import load_rules
-from rowguard.schemas import DEFAULT_PAIRS, POLICY_COLUMNS
-from rowguard.sources.policy_store import (
+from rowguard.plans.policy_store import (
     AUDIT,
     CATALOG,
     CHANGES,
@@ -20,6 +18,8 @@ from rowguard.sources.policy_store import (
     last_batch_id,
     log_batch,
 )
+from rowguard.plans.sync import load_rules
+from rowguard.schemas import DEFAULT_PAIRS, POLICY_COLUMNS
 from rowguard.sources.sheets import read_sheets
 from rowguard.sources.store import Change
 
@@ -75,11 +75,11 @@ def replace_changes(store: PolicyStore, changes: DataFrame) -> None:
     change.commit()
 
 
-def roll_back(store: PolicyStore, run_at: datetime) -> int | None:
+def roll_back(store: PolicyStore, run_at: datetime, deprecate: bool = False) -> int | None:
     """Put the previous batch's policies back in force on every table that it or the latest batch holds.
 
-    The restored policies are logged as a new batch, whose id is returned, so history is only ever added to. With
-    fewer than two batches nothing happens.
+    The restored policies are logged as a new batch, whose id is returned, so history is only ever added to;
+    `deprecate` marks all older batches. With fewer than two batches nothing happens.
     """
     change = store.begin()
     log = change.read(AUDIT)
@@ -90,6 +90,8 @@ def roll_back(store: PolicyStore, run_at: datetime) -> int | None:
     restored = restored.withColumn("hash_id", policy_hash("proyecto", "dataset", "usuario", "condiciones"))
     batch_id = last_batch_id(change) + 1
     logged = log_batch(change, restored, batch_id, run_at)
+    if deprecate:
+        deprecate_below(change, batch_id)
     kept = catalog.without_tables_of(change.read(CATALOG), log.filter(F.col("batch_id").isin(batch_ids)))
     _commit_catalog(change, kept.unionByName(logged.select(*POLICY_COLUMNS)))
     return batch_id

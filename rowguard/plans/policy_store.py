@@ -5,9 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rowguard.operators.audit import audit_records, deprecate_audit
+from rowguard.operators.audit import audit_records, deprecate_audit, next_batch_id
 from rowguard.schemas import AUDIT_SCHEMA, CATALOG_SCHEMA, CHANGES_SCHEMA, rules_schema
 from rowguard.sources.store import Change, Snapshot, Store
 
@@ -54,9 +53,15 @@ class PolicyStore(Store):
 
 
 def last_batch_id(snapshot: Snapshot) -> int:
-    """The highest batch so far, empty ones included; 0 if there is none. A log that cannot be read raises."""
-    noted = F.lit(snapshot.notes.get(_LAST_BATCH)).cast("bigint")
-    return snapshot.read(AUDIT).agg(F.coalesce(F.greatest(F.max("batch_id"), noted), F.lit(0))).first()[0]
+    """The highest batch so far, empty ones included; 0 if there is none, but never for an unreadable log."""
+    if _LAST_BATCH in snapshot.notes:
+        return snapshot.notes[_LAST_BATCH]
+    return next_batch_id(snapshot.read(AUDIT)).first()[0] - 1
+
+
+def recent_audit(snapshot: Snapshot) -> DataFrame:
+    """A part of the log that holds all of the last batch, so that a sync does not get slower as the log grows."""
+    return snapshot.read_newest(AUDIT, 1)
 
 
 def log_batch(change: Change, policies: DataFrame, batch_id: int, run_at: datetime) -> DataFrame:

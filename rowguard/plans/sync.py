@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from rowguard.functions.naming import policy_name
 from rowguard.operators.audit import batch_snapshot, diff_snapshots, diff_snapshots_by_hash
 from rowguard.operators.catalog import installable, name_collisions, revoke_policies
-from rowguard.operators.compile import compile_legacy_policies, compile_policies, effective_rules, number_rules
+from rowguard.operators.compiler import compile_legacy_policies, compile_policies, effective_rules
 from rowguard.operators.validate import HALF_PAIR, INVALID_PREDICATE, OK, validate_rules
-from rowguard.schemas import DEFAULT_PAIRS, GRANT_KEY, POLICY_COLUMNS, TABLE_KEY
-from rowguard.session import concurrently, materialize_with_total
-from rowguard.sources.policy_store import (
-    AUDIT,
+from rowguard.plans.inbox import number_rules
+from rowguard.plans.policy_store import (
     CATALOG,
     CHANGES,
     RULES,
@@ -26,7 +24,10 @@ from rowguard.sources.policy_store import (
     deprecate_below,
     last_batch_id,
     log_batch,
+    recent_audit,
 )
+from rowguard.schemas import DEFAULT_PAIRS, GRANT_KEY, POLICY_COLUMNS, TABLE_KEY
+from rowguard.session import concurrently, materialize_with_total
 from rowguard.sources.sheets import ACCEPTED, Sheets, read_sheets
 from rowguard.sources.store import Change
 
@@ -165,7 +166,7 @@ def prepare_sync(
 
     batch_id = previous_id + 1
     diff = diff_snapshots_by_hash if options.legacy else diff_snapshots
-    previous = batch_snapshot(change.read(AUDIT), previous_id)
+    previous = batch_snapshot(recent_audit(change), previous_id)
     changes = diff(policies.select(*previous.columns), previous, batch_id, run_at)
     steps = [
         lambda: _install(change, rules, policies, options),

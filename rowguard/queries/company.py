@@ -8,12 +8,12 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.operators.access import Access
-from rowguard.operators.compile import compile_policies
+from rowguard.operators.compiler import compile_policies
 from rowguard.operators.validate import usable_rules
+from rowguard.plans.policy_store import PolicyStore
 from rowguard.plans.views import Registry
 from rowguard.schemas import AUDIT_SCHEMA, CATALOG_SCHEMA, TABLES_SCHEMA, TableName, rules_schema
 from rowguard.session import configure, scratch_folder
-from rowguard.sources.policy_store import PolicyStore
 from rowguard.sources.store import Store
 
 INVOICES = TableName("corp-dw", "billing", "invoices")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.operators.compile import compile_wide_records
+from rowguard.operators.compiler import compile_wide_records
 from rowguard.operators.inspection import rule_diff
 from rowguard.plans import maintenance
 from rowguard.plans.inbox import export_workbooks, quarantine_rejects, read_and_report

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.naming import normalize_principal
 from rowguard.operators import enforce
-from rowguard.operators.compile import filter_existing_tables
+from rowguard.operators.compiler import filter_existing_tables
 from rowguard.operators.entitlements import total_of
 from rowguard.operators.validate import usable_rules
 from rowguard.plans.views import PrincipalSession

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.functions.ddl import create_ddl
-from rowguard.operators import catalog, compile, inspection, validate
+from rowguard.operators import catalog, compiler, inspection, validate
 from rowguard.queries.company import Company
 from rowguard.schemas import GRANT_KEY
 from rowguard.session import materialize
@@ -27,13 +27,13 @@ def compile_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet's side-by-side condition pairs, one per row."""
-    return compile.unpivot_conditions(Company(spark, data_dir)["access_rules"])
+    return compiler.unpivot_conditions(Company(spark, data_dir)["access_rules"])
 
 
 def last_rule_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policies with the fingerprint of early logs, which covers only the last rule."""
     company = Company(spark, data_dir)
-    return compile.compile_legacy_policies(company["access_rules"], company["warehouse_tables"])
+    return compiler.compile_legacy_policies(company["access_rules"], company["warehouse_tables"])
 
 
 def last_policy_wins(spark: SparkSession, data_dir: str) -> DataFrame:

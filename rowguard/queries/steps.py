@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.functions import ddl, hashing, naming, rule_text
-from rowguard.operators import audit, compile
+from rowguard.operators import audit, compiler
 from rowguard.plans import maintenance
 from rowguard.queries.company import RUN_AT, Company
 from rowguard.schemas import GRANT_KEY, POLICY_COLUMNS, POLICY_KEY, TABLE_KEY
@@ -24,13 +24,13 @@ def scan_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_complete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that name a table and a user."""
-    return compile.filter_complete_keys(Company(spark, data_dir)["access_rules"])
+    return compiler.filter_complete_keys(Company(spark, data_dir)["access_rules"])
 
 
 def filter_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules on tables that exist."""
     company = Company(spark, data_dir)
-    return compile.filter_existing_tables(company["access_rules"], company["warehouse_tables"])
+    return compiler.filter_existing_tables(company["access_rules"], company["warehouse_tables"])
 
 
 def normalize_principal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def normalize_principal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_complete_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condition pairs that have both cells."""
-    pairs = compile.unpivot_conditions(Company(spark, data_dir)["access_rules"])
-    return compile.filter_complete_pairs(pairs).drop("atom")
+    pairs = compiler.unpivot_conditions(Company(spark, data_dir)["access_rules"])
+    return compiler.filter_complete_pairs(pairs).drop("atom")
 
 
 def render_atom(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +53,12 @@ def render_atom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_empty_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules with at least one full pair."""
-    return compile.drop_empty_rules(Company(spark, data_dir)["access_rules"])
+    return compiler.drop_empty_rules(Company(spark, data_dir)["access_rules"])
 
 
 def and_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each rule that has one."""
-    return compile.with_rule_text(Company(spark, data_dir)["access_rules"]).select("rule_no", "rule_text")
+    return compiler.with_rule_text(Company(spark, data_dir)["access_rules"]).select("rule_no", "rule_text")
 
 
 def sanitize_identifier(spark: SparkSession, data_dir: str) -> DataFrame:

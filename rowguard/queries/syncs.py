@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.operators.catalog import planned_actions
+from rowguard.plans.policy_store import CATALOG, PolicyStore, last_batch_id
 from rowguard.plans.sync import (
     SyncOptions,
     earliest_delivery,
@@ -19,7 +20,6 @@ from rowguard.plans.sync import (
     sync_on_request,
 )
 from rowguard.queries.company import RUN_AT, Company
-from rowguard.sources.policy_store import CATALOG, PolicyStore, last_batch_id
 from rowguard.sources.sheets import read_sheets
 from rowguard.streaming.inbox import InboxWatcher
 from rowguard.streaming.replay import Replay

@@ -40,6 +40,10 @@ class Snapshot:
         """The rows of a table. Raises KeyError if the store has no such table."""
         return self._scan(StructType.fromJson(self.schemas[table]), self.folders[table])
 
+    def read_newest(self, table: str, n_parts: int) -> DataFrame:
+        """The rows of a table's last `n_parts` writes."""
+        return self._scan(StructType.fromJson(self.schemas[table]), self.folders[table][-n_parts:])
+
     def locations(self, table: str) -> list[str]:
         """The folders that hold a table's files, for tools that read them directly."""
         return [self._located(folder) for folder in self.folders[table]]
@@ -136,9 +140,8 @@ class Change(Snapshot):
 
     def compact(self, table: str, n_parts: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the newest `n_parts` appends of a table as one, passing their rows through `combine`."""
-        older, newest = self.folders[table][:-n_parts], self.folders[table][-n_parts:]
-        folder, _ = self._write(table, combine(self._scan(StructType.fromJson(self.schemas[table]), newest)))
-        self.folders[table] = [*older, folder]
+        folder, _ = self._write(table, combine(self.read_newest(table, n_parts)))
+        self.folders[table] = [*self.folders[table][:-n_parts], folder]
 
     def commit(self) -> None:
         """Show everything written so far to readers, at once."""

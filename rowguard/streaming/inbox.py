@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rowguard.plans.policy_store import PolicyStore
 from rowguard.plans.sync import SyncOptions, prepare_sync
-from rowguard.sources.policy_store import PolicyStore
 from rowguard.sources.sheets import Sheets, read_sheets
 from rowguard.sources.store import Change
 from rowguard.streaming.progress import drain, update_store

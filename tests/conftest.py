@@ -30,7 +30,8 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("rowguard-tests", "local[*]", **SETTINGS)
+    """A local session in which, as on a cluster, a failed task is tried again."""
+    session = build_session("rowguard-tests", "local[*,2]", **SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -10,7 +10,7 @@ from rowguard.functions.ddl import create_ddl, drop_ddl
 from rowguard.functions.filter_text import alternatives
 from rowguard.functions.hashing import list_literal
 from rowguard.operators.catalog import installable
-from rowguard.operators.compile import compile_legacy_policies, compile_policies
+from rowguard.operators.compiler import compile_legacy_policies, compile_policies
 from rowguard.operators.predicates import are_predicates
 from rowguard.operators.validate import validate_rules
 from rowguard.sources.warehouse import describe_tables

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowguard.operators.access import Access
-from rowguard.operators.compile import compile_policies
+from rowguard.operators.compiler import compile_policies
 from rowguard.operators.enforce import secure_read
 from rowguard.operators.entitlements import entitlements
 from rowguard.session import materialize

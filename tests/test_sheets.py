@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from rowguard.plans.inbox import export_workbooks, quarantine_rejects, read_and_report
 from rowguard.schemas import sheet_header
@@ -113,6 +114,19 @@ def test_written_files_stay_inside_their_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["o ut"]
 
 
+def test_a_task_that_dies_after_writing_files_can_be_retried(spark, tmp_path, setting):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    files = {f"{number}.csv": csv_sheet(*[RULE] * 2000) for number in range(40)}
+    flaky = inbox(spark, files).coalesce(2)
+    written = write_folder(flaky.mapInArrow(die_once, flaky.schema), f"{tmp_path}/out")
+    assert_rows(written.select("file_path", "content"), files.items())
+
+
 def test_export_never_writes_into_an_existing_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         export_workbooks(inbox(spark, {"r.XLSX": workbook(RULE)}), str(tmp_path))

@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowguard.operators.access import Access
+from rowguard.plans.policy_store import PolicyStore
 from rowguard.sources.files import read_folder
-from rowguard.sources.policy_store import PolicyStore
 from rowguard.sources.store import Store
 from rowguard.streaming import delivery, monitors
 from rowguard.streaming.inbox import LATE_FILES, InboxWatcher

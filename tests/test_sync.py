@@ -4,12 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowguard.cli import main
-from rowguard.operators.compile import compile_policies
+from rowguard.operators.compiler import compile_policies
 from rowguard.plans import maintenance
 from rowguard.plans import sync as syncing
+from rowguard.plans.policy_store import AUDIT, PolicyStore
 from rowguard.plans.sync import SyncOptions, prepare_sync, sync, sync_on_request
 from rowguard.schemas import sheet_header
-from rowguard.sources.policy_store import AUDIT, PolicyStore
 from rowguard.sources.sheets import read_sheets
 from tests.support.builders import SALES, SALES_COLUMNS, STAFF, arrow_table, at, catalog, csv_sheet, inbox, warehouse
 from tests.support.compare import assert_rows, rows_of
@@ -48,9 +48,17 @@ def test_a_second_sheet_and_a_rollback(spark, site, run):
     assert users(site.read(syncing.UNLISTED_POLICIES)) == ["cruz"]
     assert_rows(site.audit().groupBy("batch_id", "estado").count(), [(1, "DEPRECADO", 3), (2, "VIGENTE", 2)])
 
-    assert maintenance.roll_back(site, at(4, 7)) == 3
+    assert maintenance.roll_back(site, at(4, 7), deprecate=True) == 3
     assert users(site.catalog(), "condiciones") == ["ana (id > 1)", "ben (id > 2)", "cruz (id > 3)"]
-    assert_rows(site.audit().groupBy("batch_id").count(), [(1, 3), (2, 2), (3, 3)])
+    logged = [(1, "DEPRECADO", 3), (2, "DEPRECADO", 2), (3, "VIGENTE", 3)]
+    assert_rows(site.audit().groupBy("batch_id", "estado").count(), logged)
+
+
+def test_syncing_the_same_sheet_again_changes_nothing(site, run):
+    for _ in range(2):
+        run(ANA, CRUZ, scope="all")
+    assert users(site.changes(), "estado", "batch_id") == ["ana EXISTENTE 2", "cruz EXISTENTE 2"]
+    assert users(site.catalog()) == ["ana", "cruz"]
 
 
 def test_full_scope_and_empty_batches(site, run):

@@ -4,9 +4,9 @@ import pytest
 
 from rowguard.operators.access import Access
 from rowguard.operators.enforce import secure_read
+from rowguard.plans.policy_store import AUDIT, CATALOG, PolicyStore
 from rowguard.plans.sync import RULE_PROBLEMS, SyncOptions, sync
 from rowguard.schemas import TableName
-from rowguard.sources.policy_store import AUDIT, CATALOG, PolicyStore
 from rowguard.sources.warehouse import describe_tables
 from tests.support.builders import at, inbox
 from tests.support.compare import assert_rows
