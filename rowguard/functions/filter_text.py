@@ -16,6 +16,7 @@ _QUOTED = r"(?s:'(?:[^'\\]++|\\.)*+')"
 # Text in either kind of quotes; or else, in the group, a quote that is never closed.
 _ANY_QUOTED = rf"""{_QUOTED}|(?s:"(?:[^"\\]++|\\.)*+"|(').*)"""
 _QUOTED_TO_THE_END = r"(?s:'(?:[^'\\]++|\\.?)*+(?:'|\z))"
+_LEADING_CALL = rf"\A\s*+\w++\((?:[\w\s,.]++|{_QUOTED})*+\)\s*+"
 _WORD = r"(?<![\w.])\w++"
 
 _GAP = r"[ \t\r\n]*+"
@@ -52,9 +53,14 @@ def allowed_values(condition: Column) -> Column:
 def blank_literals(atom: Column) -> Column:
     """An atom in lower case with its compared values blanked: `Market IN ('A', 'B')` gives `market in ('')`.
 
-    Atoms with the same result are valid or invalid together. The result is null where a value could matter, as in
-    a function's argument or a typed literal, and where the text has comments or unusual names.
+    Atoms with the same result are valid or invalid together. A function call at the start is kept as written, since
+    its arguments can decide that. The result is null where any other value could matter, as in a typed literal, and
+    where the text has comments or unusual names.
     """
+    return F.concat(F.regexp_extract(atom, _LEADING_CALL, 0), _blanked(F.regexp_replace(atom, _LEADING_CALL, "")))
+
+
+def _blanked(atom: Column) -> Column:
     blanked = F.regexp_replace(atom, _ANY_QUOTED, "''$1")
     blanked = F.regexp_replace(blanked, r"(?<![\w.])-?\d{1,18}(?:(\.)\d{1,18})?(?![\w.])", "0$1")
     blanked = F.trim(F.regexp_replace(ascii_lower(blanked), r"\s++", " "))

@@ -145,15 +145,15 @@ def _with_form(atoms: DataFrame) -> DataFrame:
         & (F.size(columns) == 1)
         & name.rlike("^[a-z_]")
         & ~name.isin(_KEYWORDS)
-        & ~blanked.rlike(r"\b(?:select|from|table|values)\b")
-        & ~F.array_contains(F.split(anonymous, r"\W+"), name)
+        & ~blanked.rlike(r"(?i)\b(?:select|from|table|values)\b")
+        & ~F.array_contains(F.split(F.lower(anonymous), r"\W+"), name)
     )
     form = F.when(by_type, row_digest(anonymous.alias("anonymous"), columns["type"])).otherwise(
         row_digest(blanked, F.when(blanked.isNull(), atom), F.sort_array(columns))
     )
     return (
         atoms.withColumn("blanked", blank_literals(atom))
-        .withColumn("columns", bind(F.split(blanked, r"\W+"), occurs))
+        .withColumn("columns", bind(F.split(F.lower(blanked), r"\W+"), occurs))
         .select(*TABLE_KEY, atom, columns, form.alias("form"))
     )
 

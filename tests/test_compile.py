@@ -121,7 +121,7 @@ def test_judging_one_example_per_form_equals_judging_every_atom(spark):
     }
     frames = {name: spark.createDataFrame([], schema) for name, schema in schemas.items()}
     dimensions = ["a", "B ", "`b`", "s", "t", "d", "s.a", "not", "`ñ b`"]
-    dimensions += ["year(d)", "substr(s, 1)", "named_struct('x', a).x"]
+    dimensions += ["YEAR(D)", "substr(s, 1)", "named_struct('x', a).x", "named_struct('y', a).x"]
     conditions = ["= 1", "= -2", "=1 1", "= 1.5", "= 1e999", "<= 3", "< = 3", "= --1", "= 1 -- x", "= 'x'", "= 'x' y"]
     conditions += ["= DATE '2025-01-01'", "= DATE '2025-13-01'", "IN (1,2)", "IN (1,,2)", "IN (1, 'x')", '= "x"', "= a"]
     conditions += ["= 'x", "= '' '", "= ''''", '= "x', '= "x" "y"', '= "it\'s"']

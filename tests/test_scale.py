@@ -6,14 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rowguard.operators import validate
 from rowguard.operators.access import Access
 from rowguard.operators.enforce import secure_read
 from rowguard.operators.entitlements import access_overlap, entitlements, visible_totals
 from rowguard.operators.joins import lookup_join, repeat_rows, total_before
+from rowguard.operators.predicates import are_predicates
 from rowguard.operators.timeline import Timeline
 from rowguard.queries import reads, steps
 from rowguard.session import scratch_folder
-from tests.support.builders import SALES, catalog
+from tests.support.builders import SALES, catalog, rules, warehouse
 from tests.support.compare import assert_rows, final_plan
 
 
@@ -52,6 +54,16 @@ def test_the_plan_does_not_grow_with_the_principals_and_the_table_is_not_shuffle
     assert "NestedLoop" not in large and "Cartesian" not in large
 
 
+def test_the_analyzer_sees_one_example_per_form_however_many_rules_there_are(spark, monkeypatch):
+    analyzed = []
+    monkeypatch.setattr(validate, "are_predicates", lambda cases: analyzed.extend(cases) or are_predicates(cases))
+    pairs = [("id", "< {}"), ("country", 'IN ("{}", "x")'), ("SUBSTR(country, 1, 3)", "= '{}'"), ("country", "= '{}")]
+    sheet = rules(spark, *((*SALES, f"u{n}", left, right.format(n)) for n in range(2000) for left, right in pairs))
+    statuses = validate.validate_rules(sheet, warehouse(spark)).groupBy("status").count()
+    assert_rows(statuses, [("ok", 6000), ("invalid_predicate", 2000)])
+    assert len(analyzed) == len(pairs)
+
+
 def test_a_policy_of_twenty_thousand_rules_is_a_join(spark):
     text = " OR ".join(f"(id = {3 * n} AND country <> 'C{n}')" for n in range(20_000))
     visible = secure_read(sales(spark, 300_000, 9), catalog(spark, ("ana", text)), SALES, "ana")
