@@ -32,6 +32,20 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return totals
 
 
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """For each row, whether it is the first or differs from the one before in any column."""
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for column in columns:
+        changed[1:] |= column[1:] != column[:-1]
+    return changed
+
+
+def run_offsets(is_start: np.ndarray) -> np.ndarray:
+    """The offsets of the items that start at the marked rows."""
+    return np.append(np.flatnonzero(is_start), len(is_start))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit numbers: the last step of the SplitMix64 generator."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -79,9 +93,8 @@ def distinct(items: pa.Array | np.ndarray) -> tuple[pa.Array, np.ndarray]:
 
 def slices(items: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array of strings into stretches of about `size` bytes. No item is cut."""
-    stretch = unpack(items)[1][:-1] // size
-    starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(items)])
+    bounds = run_offsets(changes(unpack(items)[1][:-1] // size)).tolist()
+    return map(slice, bounds, bounds[1:])
 
 
 def map_strings(column: Column | str, start: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Column:
@@ -96,4 +109,4 @@ def map_strings(column: Column | str, start: Callable[[], Callable[[pa.Array], p
             for part in slices(batch):
                 yield function(batch[part])
 
-    return F.arrow_udf(apply, returns, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()(column)
+    return F.arrow_udf(apply, returns).asNondeterministic()(column)

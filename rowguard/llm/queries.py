@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from rowguard.llm import quality, secret_scan
 from rowguard.llm.bpe import BytePairCodec
+from rowguard.llm.jaccard import JaccardJoin
+from rowguard.llm.packing import pack_documents
 from rowguard.llm.sharding import assign_shards
+from rowguard.llm.substrings import find_repeats
 from rowguard.llm.tables import read_documents, whole_text
 from rowguard.llm.token_store import read_token_store, write_token_store
 from rowguard.llm.tokens import tokenizer_file
@@ -15,7 +18,6 @@ from rowguard.session import scratch_folder
 
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 0
-SEQUENCE_LENGTH = 2048
 N_SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
@@ -39,6 +41,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the least id among the near copies that links lead to."""
+    return JaccardJoin().components(read_documents(spark, data_dir))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest for the base rules, from a new ledger."""
 
@@ -57,6 +64,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of a document with its checksum and its place in a training sequence."""
+    return pack_documents(read_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER), BYTE_END_ID).drop("ids")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are balanced by rows, so there is no `grown_shard`."""
     return assign_shards(read_documents(spark, data_dir), N_SHARDS).select(
@@ -75,3 +87,10 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     write_token_store(read_documents(spark, data_dir), folder, tokenizer_file(WORD_TOKENIZER), WORD_END_ID)
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat an earlier document, and a digest of the others, joined by spaces."""
+    single_spaced = F.trim(F.regexp_replace(whole_text(), r"[\x09-\x0D]\s*| \s+", " "))
+    cut = find_repeats(read_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))

@@ -117,10 +117,10 @@ def redact_secrets(docs: DataFrame, ledger_dir: str, rules: Sequence[SecretRule]
 
     Every row stays, and one without findings, null texts included, is unchanged.
     """
-    scanned = scan_versions(docs.select("text", other_columns(docs).alias("others")), ledger_dir, rules)
+    scanned = scan_versions(docs.select("text", other_columns(docs)), ledger_dir, rules)
     changed = F.size("findings") > 0
     text = F.when(changed, _redacted(F.col("text"), F.col("findings"))).otherwise(F.col("text"))
-    return scanned.select(restored_columns(docs, F.col("others"), text, changed))
+    return scanned.withColumn("text", text).select(restored_columns(docs, changed))
 
 
 def _blob() -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.llm.arrays import scramble
-from rowguard.llm.tables import numbered, other_columns
+from rowguard.llm.tables import content_hash, numbered
 
 _FEISTEL_STEPS = 8
 
@@ -65,8 +65,8 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    content = F.xxhash64("text", F.to_json(other_columns(docs)))
-    ranked = numbered(docs.select("doc_id", content.alias("content"), F.struct("*").alias("row")), "doc_id", "content")
+    rows = docs.select("doc_id", content_hash(docs).alias("content"), F.struct("*").alias("row"))
+    ranked = numbered(rows, "doc_id", "content")
     order = Permutation(ranked.count(), seed)
     permuted = F.arrow_udf(lambda ranks: pa.array(order.positions(ranks.to_numpy())), "bigint")
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]

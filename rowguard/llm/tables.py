@@ -33,15 +33,20 @@ def whole_text(column: str = "text") -> Column:
 
 
 def other_columns(docs: DataFrame) -> Column:
-    """A struct of every column but `text`, in which they are safe from the names that an operator uses."""
-    return F.struct(*(named(name) for name in docs.columns if name != "text"))
+    """`others`, a struct of every column but `text`, in which they are safe from the names that an operator uses."""
+    return F.struct(*(named(name) for name in docs.columns if name != "text")).alias("others")
 
 
-def restored_columns(docs: DataFrame, others: Column, text: Column, changed: Column) -> list[Column]:
-    """The columns of `docs` from `other_columns` and a text. Where that has `changed`, `n_chars` follows it."""
-    columns = {name: text if name == "text" else others[name] for name in docs.columns}
+def content_hash(docs: DataFrame) -> Column:
+    """A number that tells apart rows which share a `doc_id`, unless they are equal in every column."""
+    return F.xxhash64(F.isnull("text"), "text", F.to_json(other_columns(docs)))
+
+
+def restored_columns(docs: DataFrame, changed: Column) -> list[Column]:
+    """The columns of `docs` from `others` and `text`. Where that has `changed`, `n_chars` follows it."""
+    columns = {name: F.col(name) if name == "text" else F.col("others")[name] for name in docs.columns}
     if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
-        columns["n_chars"] = F.when(changed, F.length(text)).otherwise(columns["n_chars"])
+        columns["n_chars"] = F.when(changed, F.length("text")).otherwise(columns["n_chars"])
     return [column.alias(name) for name, column in columns.items()]
 
 
