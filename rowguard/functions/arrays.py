@@ -26,3 +26,12 @@ def step_lookup(value: Column, bounds: Sequence[int], results: Sequence[Column])
         return F.when(value < bounds[middle], search(low, middle)).otherwise(search(middle, high))
 
     return F.when(value >= bounds[0], search(0, len(bounds))) if bounds else F.lit(None)
+
+
+def count_up_to(ascending: Column, size: int, value: Column) -> Column:
+    """How many of the `size` items of a sorted array are at most `value`, by binary search; 0 for null."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))]), F.lit(0), advance)

@@ -19,6 +19,12 @@ _QUOTED_TO_THE_END = r"(?s:'(?:[^'\\]++|\\.?)*+(?:'|\z))"
 _LEADING_CALL = rf"\A\s*+\w++\((?:[\w\s,.]++|{_QUOTED})*+\)\s*+"
 _WORD = r"(?<![\w.])\w++"
 
+# Days and times that exist in every year.
+_DAY = r"\d{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_TIME = r"(?: (?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?)?"
+# Quoted text in the first group, or else a typed literal that is certainly valid, with its type in the second.
+_VALID_TYPED = rf"""({_QUOTED}|(?s:"(?:[^"\\]++|\\.)*+"))|(?<![\w.])(?i:(DATE|TIMESTAMP))\s*+'{_DAY}{_TIME}'"""
+
 _GAP = r"[ \t\r\n]*+"
 _PLAIN_LITERAL = r"(?:-?[0-9]++|'[^'\\]*+')"
 _PLAIN_LIST = rf"\({_GAP}{_PLAIN_LITERAL}(?:{_GAP},{_GAP}{_PLAIN_LITERAL})*+{_GAP}\)"
@@ -54,14 +60,15 @@ def blank_literals(atom: Column) -> Column:
     """An atom in lower case with its compared values blanked: `Market IN ('A', 'B')` gives `market in ('')`.
 
     Atoms with the same result are valid or invalid together. A function call at the start is kept as written, since
-    its arguments can decide that. The result is null where any other value could matter, as in a typed literal, and
-    where the text has comments or unusual names.
+    its arguments can decide that. The result is null where any other value could matter, as in an interval or a date
+    that may not exist, and where the text has comments or unusual names.
     """
     return F.concat(F.regexp_extract(atom, _LEADING_CALL, 0), _blanked(F.regexp_replace(atom, _LEADING_CALL, "")))
 
 
 def _blanked(atom: Column) -> Column:
-    blanked = F.regexp_replace(atom, _ANY_QUOTED, "''$1")
+    # A valid typed literal becomes its type with a `#`. Quoted text gets the mark too, and then loses it again.
+    blanked = F.regexp_replace(F.regexp_replace(atom, _VALID_TYPED, "$1$2#"), f"(?:{_ANY_QUOTED})#?", "''$1")
     blanked = F.regexp_replace(blanked, r"(?<![\w.])-?\d{1,18}(?:(\.)\d{1,18})?(?![\w.])", "0$1")
     blanked = F.trim(F.regexp_replace(ascii_lower(blanked), r"\s++", " "))
     # Spaces beside punctuation mean nothing, except between two signs: `< =` is not `<=`.
@@ -70,7 +77,11 @@ def _blanked(atom: Column) -> Column:
 
     def if_safe(text: Column) -> Column:
         rest = F.regexp_replace(text, r"(?:[=<>]|\b(?:like|between|and) |\bin\()(?:'{3}\z|''|0\b)|`[a-z_]\w*+`", " ")
-        return F.when(~rest.rlike(r"""['"`]|\b0\b|/\*|[^ -~]""") & ~atom.contains("--"), text)
+        # Outside calls, a number in a calculation or at the start is as harmless as one after a comparison.
+        calculated = F.regexp_replace(rest, r"(?<![^-+*/%(]) ?0\b", " ")
+        rest = F.when(text.rlike(r"\b(?!(?:and|or|not|in)\()\w++ ?\(|\binterval\b"), rest).otherwise(calculated)
+        unmarked = ~F.regexp_replace(atom, _ANY_QUOTED, "").contains("#")
+        return F.when(~rest.rlike(r"""['"`]|\b0\b|/\*|[^ -~]""") & ~atom.contains("--") & unmarked, text)
 
     return bind(blanked, if_safe)
 

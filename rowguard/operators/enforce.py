@@ -6,6 +6,8 @@ invalid filter all grant nothing.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,10 +23,19 @@ def _policies_of(policies: DataFrame, table: TableName, principal: str) -> DataF
     return policies.filter(table.matches() & (F.col("usuario") == principal))
 
 
+def _sealed(visible: DataFrame) -> DataFrame:
+    """Keep whatever is done with these rows from being done to hidden ones.
+
+    Spark moves later filters and joins below a policy where it can, and an error there would quote a hidden value. It
+    cannot move them below an observed count, which they would change. Columns are still pruned.
+    """
+    return visible.observe(f"visible-{uuid.uuid4().hex}", F.count("*").alias("n_rows"))
+
+
 def allowed_rows(rows: DataFrame, filters: DataFrame, text: str = "condiciones") -> DataFrame:
     """The rows, batch or streaming, for which any filter in the `text` column is true."""
     alternatives = filters.select(F.lit(0).cast("bigint").alias("filter_id"), F.col(text).alias("condiciones"))
-    return FilterIndex.build(alternatives, rows).matching(rows)
+    return _sealed(FilterIndex.build(alternatives, rows).matching(rows))
 
 
 def secure_read(rows: DataFrame, catalog: DataFrame, table: TableName, principal: str) -> DataFrame:
@@ -46,11 +57,19 @@ def secure_read_as_of(
     return visible.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
 
 
-def secure_read_on_arrival(
-    rows: DataFrame, audit: DataFrame, table: TableName, principal: str, arrival: str
-) -> DataFrame:
-    """The rows that the batch in force at their own `arrival` time allowed, each with that `batch_id`."""
+def judge_on_arrival(
+    like: DataFrame, audit: DataFrame, table: TableName, principal: str, arrival: str
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows which the batch in force at their own `arrival` time allowed.
+
+    It takes tables with the columns of `like`, adds the `batch_id`, and does not read the log again.
+    """
     in_force = Timeline.of(audit).in_force(F.col(arrival))
     filters = _policies_of(audit, table, principal).select(F.col("batch_id").alias("filter_id"), "condiciones")
-    tagged = FilterIndex.build(filters.distinct(), rows).tag(rows)
-    return tagged.filter(F.array_contains(MATCHES, in_force)).select(in_force.alias("batch_id"), "*").drop(MATCHES)
+    index = FilterIndex.build(filters.distinct(), like)
+
+    def judge(rows: DataFrame) -> DataFrame:
+        allowed = index.tag(rows).filter(F.array_contains(MATCHES, in_force))
+        return _sealed(allowed.select(in_force.alias("batch_id"), "*").drop(MATCHES))
+
+    return judge

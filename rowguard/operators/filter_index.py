@@ -3,8 +3,8 @@
 Testing every row against every filter costs rows x filters, and both grow with the company. But most filters tie a
 column to a few values, as in `branch IN (...) AND amount_cents > 500`. So executors restate filters as clauses, each
 clause is filed under the values of its most telling equality, and rows are *joined* to the clauses filed under their
-own values. A numeric range counts as an equality on the cells that it covers. The rest of a clause is checked by one
-expression that reads its literals from the joined data.
+own values. A range or a prefix counts as an equality on the cells that it covers. The rest of a clause is checked by
+one expression that reads its literals from the joined data. Only a clause with neither is tried on every row.
 
 The plan holds only the distinct shapes of comparison, plus a checked handful of filters that are cheaper to write
 into it. The table is not shuffled while the clauses fit in a broadcast.
@@ -16,7 +16,10 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -24,17 +27,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from rowguard.functions.arrays import step_lookup
-from rowguard.functions.clauses import CELL, VERBATIM, may_hold_subquery, split_filter, with_cells
+from rowguard.functions.clauses import FAIL, VERBATIM, may_hold_subquery, split_filter
+from rowguard.operators.clause_keys import NO_KEY, file_by_range, key_shape
 from rowguard.operators.joins import lookup_join
+from rowguard.operators.lookup_values import count_lookups, with_lookup_values
 from rowguard.operators.predicates import Comparison, Shape, literal_text, resolve_shapes
-from rowguard.session import Limit, empty_frame, materialize, spread
+from rowguard.session import Limit, empty_frame, materialize, materialize_with_total, spread
 
 MATCHES = "_matches"
 
-_CLAUSES_TYPE = "ARRAY<ARRAY<STRUCT<operand: STRING, op: STRING, kind: STRING, literals: ARRAY<STRING>>>>"
-# Shapes are numbered from 1. This stands for an invalid shape, and for the key of a clause that has no equality.
-_NO_SHAPE = 0
+_TEST_TYPE = "STRUCT<operand: STRING, op: STRING, kind: STRING, literals: ARRAY<STRING>, skips: ARRAY<INT>>"
+# Valid shapes are numbered from 1.
+_INVALID = 0
 # Room for offsets, padding and null bits, when measuring clauses for a broadcast.
 _BYTES_PER_TEST = 96
 _BYTES_PER_LITERAL = 16
@@ -48,30 +52,44 @@ class _Lookup:
     clauses: DataFrame
     n_bytes: int
     comparisons: dict[int, Comparison]
+    has_skips: bool
+    key_type: str | None
 
     def tag(self, rows: DataFrame, name: str) -> DataFrame:
         # Spark allows no subquery inside a lambda, so such tests are evaluated beside it.
-        outside = {
-            f"_test_{number}": comparison.column(None)
-            for number, comparison in self.comparisons.items()
-            if comparison.op == VERBATIM and may_hold_subquery(comparison.left)
-        }
-
-        def holds(test: Column) -> Column:
-            results = [
-                F.col(f"_test_{number}") if f"_test_{number}" in outside else each.column(test[_lane(each.value_type)])
-                for number, each in self.comparisons.items()
-            ]
-            return step_lookup(test.shape, list(self.comparisons), results).cast("boolean")
-
-        keyed = rows.withColumns({"_key": self.key, **outside})
-        passing = F.filter("_clauses", lambda clause: F.forall(clause.tests, holds))["filter_id"]
+        outside, by_shape = {}, []
+        for number, each in self.comparisons.items():
+            test = each.sql_reading(f"_test.{_lane(each.value_type)}")
+            if each.op == VERBATIM and may_hold_subquery(each.left):
+                outside[f"_test_{number}"], test = F.expr(test), f"_test_{number}"
+            by_shape.append((number, test))
+        holds = _by_shape(by_shape) if by_shape else "TRUE"
+        passes = f"forall(_clause.tests, _test -> {holds})"
+        if self.has_skips:
+            skip = f"IF({holds}, coalesce(get(_test.skips, 0), 0), coalesce(get(_test.skips, 1), {FAIL}))"
+            passes = f"aggregate(_clause.tests, 0, (_skip, _test) -> IF(_skip = 0, {skip}, _skip - 1)) = 0"
+        passing = F.expr(f"filter(_clauses, _clause -> {passes}).filter_id")
         return (
-            lookup_join(keyed, self.clauses, ["_key"], "left", self.n_bytes)
+            lookup_join(rows.withColumns({"_key": self.key, **outside}), self.clauses, ["_key"], "left", self.n_bytes)
             .withColumn(name, F.coalesce(F.concat("_certain", passing), F.array()))
             .drop("_key", "_certain", "_clauses", *outside)
         )
 
+    def implied(self) -> Column:
+        """A condition that all matching rows meet, and that is simple enough for a scan to skip data by."""
+        if self.key_type is None:
+            return F.lit(True)
+        ends = self.clauses.agg(F.min("_key").cast("string"), F.max("_key").cast("string")).first()
+        return self.key.between(*(F.lit(end).cast(self.key_type) for end in ends))
+
+
+def _by_shape(tests: list[tuple[int, str]]) -> str:
+    """The one of the numbered tests that has the shape of `_test`, found by binary search."""
+    if len(tests) == 1:
+        return tests[0][1]
+    middle = len(tests) // 2
+    return f"IF(_test.shape < {tests[middle][0]}, {_by_shape(tests[:middle])}, {_by_shape(tests[middle:])})"
+
 
 @dataclass(frozen=True)
 class FilterIndex:
@@ -89,7 +107,8 @@ class FilterIndex:
         columns = empty_frame(rows.sparkSession, rows.schema)
         filters = filters.dropna(subset=["condiciones"])
         few = _collect_if_few(filters)
-        return cls(*_index(filters, columns)) if few is None else cls(_write_in(few, columns))
+        written = None if few is None else _write_in(few, columns)
+        return cls(*_index(filters, columns)) if written is None else cls(written)
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add `MATCHES`: the distinct ids of the filters that are true for the row. Every row stays, once."""
@@ -102,10 +121,10 @@ class FilterIndex:
         return rows.withColumn(MATCHES, F.array_except(every, F.array(F.lit(None).cast("bigint")))).drop(*found)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows for which any filter is true. A few short filters are pushed down into the scan."""
-        if self._lookups:
-            return self.tag(rows).filter(F.size(MATCHES) > 0).drop(MATCHES)
-        return rows.filter(" OR ".join(sum(self._written_in.values(), [])) or "FALSE")
+        """The rows for which any filter is true. Short filters reach the scan whole, long ones by their key ranges."""
+        written = F.expr(" OR ".join(sum(self._written_in.values(), [])) or "FALSE")
+        rows = rows.filter(reduce(or_, (lookup.implied() for lookup in self._lookups), written))
+        return self.tag(rows).filter(F.size(MATCHES) > 0).drop(MATCHES) if self._lookups else rows
 
 
 def explode_once(rows: DataFrame, items: Column | str, name: str) -> DataFrame:
@@ -121,10 +140,13 @@ def _collect_if_few(filters: DataFrame) -> list[Row] | None:
     return found if len(found) <= most and sum(row.length for row in found) <= chars else None
 
 
-def _write_in(filters: list[Row], columns: DataFrame) -> dict[int, list[str]]:
+def _write_in(filters: list[Row], columns: DataFrame) -> dict[int, list[str]] | None:
+    """Each filter's clauses as SQL, or None if some are more than a list of tests that must all hold."""
     restated = [(filter_id, split_filter(text)) for filter_id, text, _ in sorted(set(filters))]
-    shapes = (Shape(*test[:3]) for _, clauses in restated for clause in clauses for test in clause)
-    valid = resolve_shapes(columns, shapes)
+    tests = [test for _, clauses in restated for clause in clauses for test in clause]
+    if any(test.skips for test in tests):
+        return None
+    valid = resolve_shapes(columns, (Shape(*test[:3]) for test in tests))
     written = defaultdict(list)
     for filter_id, clauses in restated:
         if all(test[:3] in valid for clause in clauses for test in clause):
@@ -134,93 +156,111 @@ def _write_in(filters: list[Row], columns: DataFrame) -> dict[int, list[str]]:
 
 def _index(filters: DataFrame, columns: DataFrame) -> tuple[dict[int, list[str]], list[_Lookup]]:
     spark = filters.sparkSession
-    restated = materialize(filters.select("filter_id", clauses_of("condiciones", cells=True).alias("clauses")))
+    restated = _restated(filters, columns)
     shapes = _valid_shapes(restated, columns)
     comparisons = dict(enumerate(shapes.values(), 1))
-    clauses = _keyed_clauses(restated, list(shapes), n_keys=sum(each.is_key for each in shapes.values()))
+    clauses = _numbered_clauses(restated, list(shapes)).withColumn("key_shape", key_shape(comparisons))
+    entries = _entries(clauses, comparisons)
 
     small, lookups = [], []
-    for group in _group_sizes(clauses):
-        if group.n_entries <= Limit.INLINE_FILTERS.of(spark) and group.n_bytes <= Limit.INLINE_CHARS.of(spark):
+    for group in _group_sizes(entries):
+        key, in_group = comparisons.get(group.key_shape), F.col("key_shape") == group.key_shape
+        is_small = group.n_entries <= Limit.INLINE_FILTERS.of(spark) and group.n_bytes <= Limit.INLINE_CHARS.of(spark)
+        if is_small and not group.has_skips:
             small.append(group.key_shape)
+        elif group.key_shape == NO_KEY:
+            lookups += _lookups(entries.filter(in_group).withColumn("_key", F.lit(0)), F.lit(0), group, comparisons)
+        elif key.is_key:
+            filed = entries.filter(in_group).withColumn("_key", literal_text(F.col("_key")).try_cast(key.value_type))
+            lookups += _lookups(filed, F.expr(key.left), group, comparisons, key.value_type)
         else:
-            lookups += _lookups(clauses.filter(F.col("key_shape") == group.key_shape), group, comparisons)
+            filed, cell_of_row = file_by_range(clauses.filter(in_group), key.axis, comparisons)
+            for grid in _group_sizes(filed, "width"):
+                on_grid = filed.filter(F.col("width") == grid.width)
+                lookups += _lookups(on_grid, cell_of_row[grid.width], grid, comparisons)
     written = defaultdict(list)
     for clause in sorted(clauses.filter(F.col("key_shape").isin(small)).collect()) if small else []:
         written[clause.filter_id].append(" AND ".join(comparisons[t.shape].sql(t.literals) for t in clause.tests))
-    return dict(written), lookups
 
+    # The limit for broadcasts holds for all lookups together, so each is measured with all the smaller ones.
+    lookups.sort(key=lambda lookup: lookup.n_bytes)
+    totals = accumulate(lookup.n_bytes for lookup in lookups)
+    return dict(written), [replace(lookup, n_bytes=total) for lookup, total in zip(lookups, totals)]
 
-def clauses_of(text: Column | str, cells: bool = False) -> Column:
-    """`split_filter` as a column, optionally `with_cells`."""
-    clauses_type = DataType.fromDDL(_CLAUSES_TYPE)
+
+def clauses_of(text: Column | str) -> Column:
+    """`split_filter` as a column."""
+    clauses_type = DataType.fromDDL(f"ARRAY<ARRAY<{_TEST_TYPE}>>")
     arrow_type = to_arrow_type(clauses_type)
+    return F.arrow_udf(lambda texts: pa.array(map(split_filter, texts.to_pylist()), arrow_type), clauses_type)(text)
 
-    def split(texts):
-        filters = map(split_filter, texts.to_pylist())
-        return pa.array([list(map(with_cells, clauses)) if cells else clauses for clauses in filters], arrow_type)
 
-    return F.arrow_udf(split, clauses_type)(text)
+def _restated(filters: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each filter's `clauses`. Subqueries on lookup tables, if too many for the plan, give way to their results."""
+    with_clauses = filters.withColumn("clauses", clauses_of("condiciones"))
+    restated, n_lookups = materialize_with_total(with_clauses, count_lookups("condiciones"))
+    if n_lookups <= Limit.INLINE_FILTERS.of(filters.sparkSession):
+        return restated
+    listed = with_lookup_values(restated.drop("clauses"), columns.sparkSession)
+    return materialize(listed.withColumn("clauses", clauses_of("condiciones")))
 
 
 def _valid_shapes(restated: DataFrame, columns: DataFrame) -> dict[Shape, Comparison]:
-    """Shapes that can key a join come first, those with the most distinct values before the others."""
+    """The shapes with the most distinct values come first."""
     tests = restated.select(F.inline(F.flatten("clauses")))
     variety = {
         Shape(*row[:3]): row[3] for row in tests.groupBy(*Shape._fields).agg(F.countDistinct("literals")).collect()
     }
-    valid = resolve_shapes(columns, variety)
-    return dict(sorted(valid.items(), key=lambda item: (not item[1].is_key, -variety[item[0]], item[0])))
+    return resolve_shapes(columns, sorted(variety, key=lambda shape: (-variety[shape], shape)))
 
 
-def _keyed_clauses(restated: DataFrame, shapes: list[Shape], n_keys: int) -> DataFrame:
-    """One row per clause of a valid filter: `filter_id`, its `tests` by shape number, and its `key_shape`."""
+def _numbered_clauses(restated: DataFrame, shapes: list[Shape]) -> DataFrame:
+    """One row per clause of a valid filter: `filter_id`, and its `tests` by shape number."""
     names = F.lit([" ".join(shape) for shape in shapes]).cast("array<string>")
 
     def numbered(test: Column) -> Column:
         shape = F.array_position(names, F.concat_ws(" ", *(test[part] for part in Shape._fields)))
-        return F.struct(shape.cast("int").alias("shape"), F.array_distinct(test.literals).alias("literals"))
-
-    def is_needed(test: Column) -> Column:
-        is_cell = test.shape.isin([number for number, shape in enumerate(shapes, 1) if shape.kind == CELL])
-        return ~is_cell | (test.shape == F.col("key_shape"))
+        return F.struct(shape.cast("int").alias("shape"), test.literals.alias("literals"), test.skips.alias("skips"))
 
-    best = F.array_min(F.col("tests.shape"))
     return (
         restated.withColumn("clauses", F.transform("clauses", lambda clause: F.transform(clause, numbered)))
-        .filter(~F.array_contains(F.flatten("clauses")["shape"], _NO_SHAPE))
+        .filter(~F.array_contains(F.flatten("clauses")["shape"], _INVALID))
         .select("filter_id", F.explode_outer("clauses").alias("tests"))
-        .withColumn("key_shape", F.when(best <= n_keys, best).otherwise(_NO_SHAPE))
-        .withColumn("tests", F.filter("tests", is_needed))
     )
 
 
-def _entries(clauses: DataFrame) -> DataFrame:
-    """One row per clause and `literal` of its key, with the `tests` that remain."""
-    key_at = (F.array_position(F.col("tests.shape"), F.col("key_shape")) - 1).cast("int")
-    return clauses.select(
+def _entries(clauses: DataFrame, comparisons: dict[int, Comparison]) -> DataFrame:
+    """One row per literal (`_key`) of the equality that keys a clause, with the `tests` that remain.
+
+    Any other clause has one row, with all its tests.
+    """
+    by_value = F.col("key_shape").isin([number for number, each in comparisons.items() if each.is_key])
+    required = F.transform("tests", lambda test: F.when(F.size(test.skips) == 0, test.shape))
+    key_at = F.when(by_value, F.array_position(required, F.col("key_shape")).cast("int") - 1).otherwise(-1)
+    return clauses.withColumn("key_at", key_at).select(
         "filter_id",
         "key_shape",
-        F.filter("tests", lambda _, at: at != key_at).alias("tests"),
-        F.get("tests", key_at)["literals"].alias("literal"),
-    ).withColumn("literal", F.explode_outer("literal"))
+        F.explode_outer(F.array_distinct(F.get("tests", F.col("key_at"))["literals"])).alias("_key"),
+        F.filter("tests", lambda _, at: at != F.col("key_at")).alias("tests"),
+    )
 
 
-def _group_sizes(clauses: DataFrame) -> list[Row]:
-    """Per key shape: its entries, their bytes, the most under one value, and the shapes of the remaining tests."""
-    literals = F.array_append(F.flatten(F.col("tests.literals")), F.col("literal"))
+def _group_sizes(entries: DataFrame, by: str = "key_shape") -> list[Row]:
+    """Per group: its entries, their bytes, the most under one value, and the shapes of the remaining tests."""
+    literals = F.array_append(F.flatten(F.col("tests.literals")), F.col("_key").cast("string"))
     overhead = _BYTES_PER_LITERAL * F.size(literals) + _BYTES_PER_TEST * (F.size("tests") + 1)
-    n_bytes = F.octet_length(F.array_join(literals, "")) + overhead
-    shapes = F.array_sort(F.array_distinct(F.flatten(F.collect_set("shapes")))).alias("shapes")
-    return sorted(
-        _entries(clauses)
-        .withColumn("shapes", F.col("tests.shape"))
-        .groupBy("key_shape", "literal")
-        .agg(F.count("*").alias("n"), F.sum(n_bytes).alias("n_bytes"), shapes)
-        .groupBy("key_shape")
-        .agg(F.sum("n").alias("n_entries"), F.sum("n_bytes").alias("n_bytes"), F.max("n").alias("most"), shapes)
-        .collect()
-    )
+    per_entry = {
+        "n_bytes": F.octet_length(F.array_join(literals, "")) + overhead,
+        "shapes": F.col("tests.shape"),
+        "has_skips": F.size(F.flatten("tests.skips")) > 0,
+    }
+    combined = [
+        F.sum("n_bytes").alias("n_bytes"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("shapes")))).alias("shapes"),
+        F.bool_or("has_skips").alias("has_skips"),
+    ]
+    per_value = entries.withColumns(per_entry).groupBy(by, "_key").agg(F.count("*").alias("n"), *combined)
+    return sorted(per_value.groupBy(by).agg(F.sum("n").alias("n_entries"), F.max("n").alias("most"), *combined).collect())
 
 
 def _lane(value_type: str) -> str:
@@ -228,8 +268,10 @@ def _lane(value_type: str) -> str:
     return "as_" + re.sub(r"\W", "_", value_type)
 
 
-def _lookups(clauses: DataFrame, group: Row, comparisons: dict[int, Comparison]) -> Iterator[_Lookup]:
-    """File one group of clauses by value. A crowded value is dealt out over several lookups."""
+def _lookups(
+    entries: DataFrame, row_key: Column, group: Row, comparisons: dict[int, Comparison], key_type: str | None = None
+) -> Iterator[_Lookup]:
+    """File one group of entries by `_key`. A crowded value is dealt out over several lookups."""
     remaining = {number: comparisons[number] for number in group.shapes}
     by_type = defaultdict(list)
     for number, comparison in remaining.items():
@@ -242,16 +284,11 @@ def _lookups(clauses: DataFrame, group: Row, comparisons: dict[int, Comparison])
             F.when(test.shape.isin(numbers), texts.try_cast(f"array<{value_type}>")).alias(_lane(value_type))
             for value_type, numbers in by_type.items()
         )
-        return F.struct(test.shape.alias("shape"), *lanes)
-
-    if group.key_shape == _NO_SHAPE:
-        row_key = filed_key = F.lit(0)
-    else:
-        key = comparisons[group.key_shape]
-        row_key, filed_key = F.expr(key.left), literal_text(F.col("literal")).try_cast(key.value_type)
-    n_parts = math.ceil(group.most / Limit.CLAUSES_PER_KEY.of(clauses.sparkSession))
-    entries = _entries(clauses).select(
-        filed_key.alias("_key"),
+        return F.struct(test.shape.alias("shape"), *lanes, *[test.skips.alias("skips")] * group.has_skips)
+
+    n_parts = math.ceil(group.most / Limit.CLAUSES_PER_KEY.of(entries.sparkSession))
+    dealt = entries.select(
+        "_key",
         F.struct("filter_id", F.transform("tests", typed).alias("tests")).alias("clause"),
         F.pmod(F.xxhash64("filter_id", "tests"), F.lit(n_parts)).alias("part"),
     )
@@ -259,5 +296,5 @@ def _lookups(clauses: DataFrame, group: Row, comparisons: dict[int, Comparison])
     certain = F.collect_set(F.when(is_certain, F.col("clause.filter_id"))).alias("_certain")
     conditional = F.collect_set(F.when(~is_certain, F.col("clause"))).alias("_clauses")
     for part in range(n_parts):
-        filed = entries.filter(F.col("part") == part).groupBy("_key").agg(certain, conditional)
-        yield _Lookup(row_key, filed, group.n_bytes, remaining)
+        filed = dealt.filter(F.col("part") == part).groupBy("_key").agg(certain, conditional)
+        yield _Lookup(row_key, filed, math.ceil(group.n_bytes / n_parts), remaining, group.has_skips, key_type)

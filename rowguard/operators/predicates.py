@@ -16,17 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowguard.functions.clauses import CELL, QUOTING, VERBATIM
+from rowguard.functions.clauses import QUOTING, SLOT, VERBATIM
 
 _THREADS = 16
 _THREAD_NAME = "rowguard-analysis"
-_SAMPLES = {"text": "''", "integer": "0", "decimal": "0.5", "boolean": "TRUE", CELL: "0"}
-_LITERAL_TYPES = {
-    "text": "string",
-    "integer": "bigint",
-    "decimal": "decimal(38,18)",
-    "boolean": "boolean",
-    CELL: "bigint",
+# For each kind of literal, the type in which its values are held, and a sample.
+_LITERALS = {
+    "text": ("string", "''"),
+    "integer": ("bigint", "0"),
+    "decimal": ("decimal(38,18)", "0.5"),
+    "boolean": ("boolean", "TRUE"),
+    "date": ("date", "DATE '2000-01-01'"),
+    "timestamp": ("timestamp", "TIMESTAMP '2000-01-01'"),
 }
 _READ_FROM_TEXT = (T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
 
@@ -62,8 +63,15 @@ class Shape(NamedTuple):
     def sample(self) -> str:
         """Text that is valid exactly if tests of this shape are."""
         if self.op == VERBATIM:
-            return self.operand
-        return f"{self.operand} {self.op}" + (f" ({_SAMPLES[self.kind]})" if self.kind else "")
+            return _filled(self.operand, [f"CAST(NULL AS {sql_type})" for sql_type in self.kind.split()])
+        return f"{self.operand} {self.op}" + (f" ({_LITERALS[self.kind][1]})" if self.kind else "")
+
+
+class Axis(NamedTuple):
+    """An expression whose order agrees with that of some comparisons, and its type."""
+
+    position: str
+    sql_type: str
 
 
 class Comparison(NamedTuple):
@@ -71,34 +79,36 @@ class Comparison(NamedTuple):
 
     Where text meets another type it is converted as Spark would, except that what cannot be converted gives null
     rather than an error. One mistyped date then grants nothing, and does not stop everyone else's read.
+
+    Rows can be joined to it by value if it `is_key`, and by range if it has an `axis`.
     """
 
     left: str
     op: str
     kind: str
-    value_type: str = ""
+    value_type: str = "string"
     is_key: bool = False
+    axis: Axis | None = None
 
     def sql(self, literals: Sequence[str]) -> str:
         """The test with its literals written in."""
-        if not self.kind:
-            return f"({self.left} {self.op})"
-        if self.value_type != _LITERAL_TYPES[self.kind]:
+        if self.op == VERBATIM or not self.kind:
+            return f"({_filled(self.left, literals)} {self.op})"
+        if self.value_type != _LITERALS[self.kind][0]:
             literals = [f"try_cast({literal} AS {self.value_type})" for literal in literals]
         return f"{self.left} {self.op} ({', '.join(literals)})"
 
-    def column(self, values: Column | None) -> Column:
-        """The test with its literals taken from an array of `value_type`."""
-        if not self.kind:
-            return F.expr(self.sql([]))
-        left = F.expr(self.left)
-        if self.op in ("IN", "NOT IN"):
-            holds = F.exists(values, lambda value: left == value)
-        elif self.op in ("LIKE", "NOT LIKE"):
-            holds = F.like(left, values[0])
-        else:
-            holds = F.call_function(f"`{self.op}`", left, values[0])
-        return ~holds if self.op.startswith("NOT") else holds
+    def sql_reading(self, values: str) -> str:
+        """The test with its literals taken from the expression `values`, an array of `value_type`."""
+        if self.op == VERBATIM or not self.kind:
+            return self.sql([f"CAST({values}[{at}] AS {sql_type})" for at, sql_type in enumerate(self.kind.split())])
+        if self.op.endswith("IN"):
+            return f"{self.op.removesuffix('IN')} `exists`({values}, _value -> {self.left} = _value)"
+        return f"{self.left} {self.op} {values}[0]"
+
+
+def _filled(operand: str, values: Sequence[str]) -> str:
+    return "".join(part + value for part, value in zip(operand.split(SLOT, len(values)), [*values, ""]))
 
 
 def literal_text(literal: Column) -> Column:
@@ -111,16 +121,16 @@ def resolve_shapes(frame: DataFrame, shapes: Iterable[Shape]) -> dict[Shape, Com
     distinct = list(dict.fromkeys(shapes))
     verdicts = are_predicates([(frame, shape.sample()) for shape in distinct])
     valid = [shape for shape, verdict in zip(distinct, verdicts) if verdict]
-    operands = sorted({shape.operand for shape in valid if shape.kind})
+    operands = sorted({shape.operand for shape in valid if shape.kind and shape.op != VERBATIM})
     types = {name: field.dataType for name, field in zip(operands, frame.selectExpr(*operands).schema)}
     return {shape: _typed(shape, types.get(shape.operand)) for shape in valid}
 
 
 def _typed(shape: Shape, operand_type: T.DataType | None) -> Comparison:
     left, op, kind = shape
-    if not kind:
+    if op == VERBATIM or not kind:
         return Comparison(*shape)
-    value_type = _LITERAL_TYPES[kind]
+    value_type = _LITERALS[kind][0]
     is_integral = isinstance(operand_type, T.IntegralType)
     if kind == "text" and isinstance(operand_type, T.StringType):
         value_type = operand_type.simpleString()
@@ -132,4 +142,14 @@ def _typed(shape: Shape, operand_type: T.DataType | None) -> Comparison:
     elif kind != "text" and isinstance(operand_type, T.StringType):
         left = f"try_cast({left} AS {'double' if kind == 'decimal' else value_type})"
     same_type = operand_type.simpleString() == value_type or (is_integral and value_type == "bigint")
-    return Comparison(left, op, kind, value_type, is_key=op == "IN" and same_type)
+    return Comparison(left, op, kind, value_type, op == "IN" and same_type, _axis(left, op, value_type, same_type))
+
+
+def _axis(left: str, op: str, value_type: str, same_type: bool) -> Axis | None:
+    if value_type == "string":
+        return Axis(left, value_type) if same_type and op in ("<", "<=", ">", ">=", "LIKE") else None
+    if op not in ("<", "<=", ">", ">="):
+        return None
+    if value_type.startswith(("bigint", "decimal", "double")):
+        return Axis(f"try_cast({left} AS DOUBLE)", "double")
+    return Axis(left, value_type) if value_type.startswith(("date", "timestamp")) else None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import islice
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.functions.arrays import bind
+from rowguard.functions.clauses import SLOT, VERBATIM
 from rowguard.functions.filter_text import blank_literals
 from rowguard.functions.hashing import row_digest
 from rowguard.functions.rule_text import all_filled, condition_pairs, render_atom, rule_atoms
@@ -96,13 +98,14 @@ def invalid_filters(policies: DataFrame, tables: DataFrame) -> DataFrame:
     """The distinct `condiciones` per listed table that are invalid and so grant nothing, each with a `faulty_part`."""
     test = F.col("test")
     literals = F.when(test.kind != "", F.concat(F.lit("("), F.array_join(test.literals, ", "), F.lit(")")))
+    filled = F.zip_with(F.split(test.operand, SLOT), test.literals, lambda part, value: F.concat_ws("", part, value))
+    atom = F.when((test.op == VERBATIM) & (test.kind != ""), F.array_join(filled, "")).otherwise(
+        F.concat_ws(" ", test.operand, F.nullif(test.op, F.lit("")), literals)
+    )
     filters = spread(policies.select(*TABLE_KEY, "condiciones").distinct())
     filters = filters.withColumn("digest", row_digest("condiciones"))
-    parts = materialize(
-        filters.withColumn("test", F.explode(F.flatten(clauses_of("condiciones")))).select(
-            *TABLE_KEY, "digest", F.concat_ws(" ", test.operand, F.nullif(test.op, F.lit("")), literals).alias("atom")
-        )
-    )
+    tests = filters.withColumn("test", F.explode(F.flatten(clauses_of("condiciones"))))
+    parts = materialize(tests.select(*TABLE_KEY, "digest", atom.alias("atom")))
     faulty = lookup_join(parts, invalid_atoms(parts.drop("digest"), tables), [*TABLE_KEY, "atom"], "left_semi")
     first = faulty.groupBy(*TABLE_KEY, "digest").agg(F.min("atom").alias("faulty_part"))
     return filters.join(first, [*TABLE_KEY, "digest"]).drop("digest")
@@ -177,5 +180,5 @@ def _frame_of(spark: SparkSession, columns: tuple[Row, ...]) -> DataFrame:
 
 
 def spark_type_name(type_name: str) -> str:
-    """Spark's name for a column type of the warehouse."""
-    return _TYPE_NAMES.get(type_name.upper(), type_name)
+    """Spark's name for a column type of the warehouse, also within structs and arrays."""
+    return re.sub(r"`[^`]*`|\w+(?=\s*(?:[,>]|$))", lambda word: _TYPE_NAMES.get(word[0].upper(), word[0]), type_name)

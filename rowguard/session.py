@@ -11,7 +11,7 @@ from enum import Enum
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,9 @@ SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # `${...}` in a filter is text, not a way to read settings or the environment.
     "spark.sql.variable.substitute": "false",
-    # Hot join keys are split at run time, even where that costs one more exchange.
+    # Hot join keys are split at run time, also in streams, and even where that costs one more exchange.
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.streaming.stateless.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rule text compresses well and is costly per row, so small shuffles are not merged into a single task.
@@ -104,9 +105,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_with_total(frame: DataFrame, amount: Column) -> tuple[DataFrame, int]:
-    """`materialize`, also giving the sum of `amount` over the rows."""
-    stored = materialize(frame)
-    return stored, stored.agg(F.sum(amount)).first()[0] or 0
+    """`materialize`, also giving the sum of `amount` over the rows, which is taken as they are written."""
+    written = Observation()
+    return materialize(frame.observe(written, F.sum(amount).alias("total"))), written.get["total"] or 0
 
 
 def estimated_bytes(frame: DataFrame) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowguard.operators.access import AUDIENCE, Access
-from rowguard.operators.enforce import secure_read, secure_read_on_arrival
+from rowguard.operators.enforce import judge_on_arrival, secure_read
 from rowguard.operators.entitlements import total_of
 from rowguard.schemas import TableName
 from rowguard.sources.merged_table import MergedTable, append_and_compact
@@ -33,13 +33,19 @@ def secure_stream_live(
 ) -> DataStreamWriter:
     """Append the principal's rows to the store's `DELIVERED` table, following policy changes.
 
-    The log is read anew for each micro-batch, and each row is judged by the batch in force at its `arrival` time, so
-    a delay or a restart changes no decision.
+    Each row is judged by the batch in force at its `arrival` time, so a delay or a restart changes no decision. A log
+    that is kept in files is scanned only when those have changed.
     """
     store.ensure(DELIVERED, stream.select(F.lit(0).cast("bigint").alias("batch_id"), "*").schema)
+    judge, known = None, None
 
     def deliver(change: Change, rows: DataFrame) -> None:
-        append_and_compact(change, DELIVERED, secure_read_on_arrival(rows, read_audit(), table, principal, arrival))
+        nonlocal judge, known
+        audit = read_audit()
+        files = set(audit.inputFiles())
+        if not files or (files, audit.semanticHash()) != known:
+            judge, known = judge_on_arrival(rows, audit, table, principal, arrival), (files, audit.semanticHash())
+        append_and_compact(change, DELIVERED, judge(rows))
 
     return update_store(stream, store, DELIVERED, deliver)
 

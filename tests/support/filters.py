@@ -44,6 +44,11 @@ OTHER_ATOMS = [
     "b",
     "n % 2 = 0",
     "2 < n",
+    "(n + 1) * 0.25 > -0.05 + 1",
+    "n -1 = 2",
+    "d + INTERVAL 1 DAY > DATE'2025-01-03' - 1",
+    "n NOT IN (1, NULL)",
+    "n IN (1, 2.0, '3')",
     "n > 1.5",
     "n = '2'",
     "n IN (1, NULL)",

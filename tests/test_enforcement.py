@@ -101,6 +101,31 @@ def test_anything_else_is_refused(sessions, sales_path, statement):
     assert not Path(f"{sales_path}-copy").exists()
 
 
+@pytest.mark.parametrize(
+    "policy",
+    [
+        "country = 'CL'",
+        "country IN (SELECT code FROM south)",
+        " OR ".join(f"(country = '{code}' AND id > 0)" for code in ["CL", *(f"A{n}" for n in range(1000))]),
+    ],
+    ids=["short", "subquery", "long"],
+)
+def test_a_caller_s_expressions_never_run_on_hidden_rows(spark, sales_path, policy):
+    registry = Registry(
+        protected={"sales": (SALES, lambda session: session.read.parquet(sales_path))},
+        public={"south": lambda session: session.range(1).selectExpr("'CL' AS code")},
+    )
+    session = PrincipalSession(registry, catalog(spark, ("ana", policy)), "ana")
+    for probe in ("raise_error(country) IS NULL", "CAST(country AS INT) > 0"):
+        for statement in (
+            "SELECT id FROM sales WHERE IF(id = 2, {}, TRUE)",
+            "SELECT id FROM sales JOIN VALUES (2), (3) t(n) ON id = n AND IF(id = 2, {}, TRUE)",
+            "SELECT n FROM VALUES (2), (3) t(n), LATERAL (SELECT 1 FROM sales WHERE id = n AND IF(id = 2, {}, TRUE))",
+            "SELECT id FROM sales a WHERE EXISTS (SELECT 1 FROM sales WHERE id = a.id AND IF(id = 2, {}, TRUE))",
+        ):
+            assert ids(session.sql(statement.format(probe))) == [3]
+
+
 def test_rewritten_extracts_leave_none_for_a_revoked_principal(spark, sales, tmp_path):
     store = Store(spark, str(tmp_path))
 

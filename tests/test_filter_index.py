@@ -1,6 +1,7 @@
 """However filters are evaluated, the result is the one Spark gives for each filter's own text."""
 
 import random
+from datetime import date, timedelta
 from decimal import Decimal
 from math import nan
 
@@ -91,4 +92,47 @@ def test_restating_does_not_blow_up():
     assert len(clauses.split_filter(" AND ".join(f"(a = {n} OR b = {n})" for n in range(40)))) <= 16
     assert len(clauses.split_filter("NOT " * 5001 + "a = 1")) == 1
     deep = "(a = 1 OR " * 500 + "a = 2" + ")" * 500
-    assert clauses.split_filter(deep) == [[clauses.Test(deep, clauses.VERBATIM)]]
+    assert len(clauses.split_filter(deep)) == 501
+    tangled = "(a = 1 OR (b = 1 OR b = 2) AND " * 1500 + "a = 2" + ")" * 1500
+    tests = [test for clause in clauses.split_filter(tangled) for test in clause]
+    assert len(tests) <= len(tangled) and {test.op for test in tests} == {"IN"}
+
+
+def test_filters_too_tangled_to_multiply_out(spark, tag):
+    chance = random.Random(7)
+    groups = [[f"({random_filter(chance, PLAIN_ATOMS, 2)} OR n = {n % 5})" for n in range(9)] for _ in range(12)]
+    texts = [f"{prefix}({' AND '.join(group)})" for group in groups for prefix in ("", "NOT ")]
+    assert any(test.skips for text in texts for clause in clauses.split_filter(text) for test in clause)
+    rows = spark.createDataFrame(ROWS, SCHEMA)
+    assert_rows(tag(rows, texts), directly(rows, texts))
+
+
+def test_a_mistyped_value_has_the_same_effect_in_a_filter_of_any_size(spark, tag):
+    mistyped = "(d >= '2025-02-30' OR s IN ('z', 7))"
+    texts = ["(n = 5 OR b) AND " * count + mistyped for count in (0, 3, 4, 12)]
+    texts += ["(" * depth + mistyped + ")" * depth for depth in (50, 62, 2000)]
+    rows = spark.createDataFrame([ROWS[-1]], SCHEMA)
+    assert_rows(tag(rows, [*texts, "s IN ('y', 7)", "s NOT IN ('y', 7)"]).select(MATCHES), [(list(range(7)),)])
+
+
+def test_ranges_and_prefixes_of_times_and_text(spark, tag):
+    chance = random.Random(8)
+    words = ["".join(chance.choices("ab_%é", k=chance.randint(0, 4))) for _ in range(60)]
+    days = [date(2025, 1, 1) + timedelta(chance.randrange(300)) for _ in words]
+    forms = ["s LIKE '{w}%'", "s >= '{w}'", "s BETWEEN '{w}' AND '{w}b'", "d < DATE '{d}'", "t > TIMESTAMP '{d} 00:00:00'"]
+    forms += ["d BETWEEN '{d}' AND '{e}'", "t BETWEEN DATE '{d}' AND '{e} 12:00'", "d > '{e}' AND d <= '{d}'"]
+    spans = [(word, day, day + timedelta(chance.choice([0, 3, 200]))) for word, day in zip(words, days[:40])]
+    texts = [form.format(w=word, d=day, e=end) for word, day, end in spans for form in forms]
+    rows = spark.createDataFrame([*zip(words, days), (None, None)], "s STRING, d DATE").selectExpr("*", "timestamp(d) t")
+    assert_rows(tag(rows, texts), directly(rows, texts))
+
+
+def test_subqueries_that_differ_only_in_a_value(spark, tag):
+    zones = [("a", "x", 1), ("it's", "x", 2), ("b", "y", 2), (None, "y", None)]
+    spark.createDataFrame(zones, "s STRING, zone STRING, n INT").createOrReplaceTempView("zones")
+    wanted = ["zone = 'x'", "zone='y'", "zone IN ('x', 'z')", "zone = 'none'", "n = 2", "n = '2'"]
+    texts = [f"{c} {op} (SELECT {c} FROM zones WHERE {w})" for c in "sn" for op in ("IN", "not in") for w in wanted]
+    texts += ['s = "IN (SELECT s FROM zones WHERE n = 2)"', "s IN (SELECT s FROM zones WHERE b = 'true')"]
+    rows = spark.createDataFrame([(number, *row) for number, row in enumerate(ROWS[::14])], f"id INT, {SCHEMA}")
+    expected = [(row.id, number) for number, text in enumerate(texts) for row in rows.filter(text).collect()]
+    assert_rows(tag(rows, [*texts, "s IN (SELECT s FROM nowhere WHERE n = 2)"]).select("id", F.explode(MATCHES)), expected)

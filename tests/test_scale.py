@@ -1,12 +1,13 @@
 """The properties of plans that matter on large and skewed data."""
 
 import random
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from rowguard.operators import validate
+from rowguard.operators import predicates, validate
 from rowguard.operators.access import Access
 from rowguard.operators.enforce import secure_read
 from rowguard.operators.entitlements import access_overlap, entitlements, visible_totals
@@ -15,6 +16,7 @@ from rowguard.operators.predicates import are_predicates
 from rowguard.operators.timeline import Timeline
 from rowguard.queries import reads, steps
 from rowguard.session import scratch_folder
+from rowguard.sources.warehouse import describe_tables
 from tests.support.builders import SALES, catalog, rules, warehouse
 from tests.support.compare import assert_rows, final_plan
 
@@ -78,6 +80,43 @@ def test_thousands_of_ranges_are_joined_even_under_one_hot_value(spark, also, n_
     assert "NestedLoop" not in final_plan(counted) and counted.collect()[0][0] == n_pairs
 
 
+def test_a_long_policy_reaches_the_scan_as_a_range(spark, data_root, setting):
+    setting("spark.sql.maxMetadataStringLength", 10_000)
+    plan = final_plan(reads.secure_read_large_policy(spark, str(data_root / "sf0.1")))
+    assert "GreaterThanOrEqual(account_" in plan.split("PushedFilters:")[1].split("ReadSchema:")[0]
+
+
+def minute(number):
+    return datetime(2025, 1, 1) + timedelta(minutes=number)
+
+
+VARYING = {
+    "closed": lambda n: ("made", f"BETWEEN '{minute(n)}' AND '{minute(n)}'"),
+    "open": lambda n: ("made", f">= TIMESTAMP '{minute(n)}'"),
+    "prefix": lambda n: ("country", f"LIKE 'C{n}%'"),
+    "subquery": lambda n: ("country", f"IN (SELECT code FROM regions WHERE zone = 'Z{n}')"),
+    "constant": lambda n: (f"id + {n}", f"< 2 * {5 + n % 2}"),
+}
+
+
+@pytest.mark.parametrize("form, n_pairs", zip(VARYING, [10, 55, 10, 10, 60]))
+def test_rules_that_differ_only_in_a_value_cost_the_analyzer_and_the_plan_nothing(spark, monkeypatch, form, n_pairs):
+    analyzed = []
+    for module in (validate, predicates):
+        monkeypatch.setattr(module, "are_predicates", lambda cases: analyzed.extend(cases) or are_predicates(cases))
+    spark.range(9000).selectExpr("'C' || id AS code", "'Z' || id AS zone").createOrReplaceTempView("regions")
+    rows = sales(spark, 10, 5).withColumn("made", F.expr("TIMESTAMP '2025-01-01' + id * INTERVAL 1 MINUTE"))
+    pairs = list(map(VARYING[form], range(10_000)))
+
+    sheet = rules(spark, *((*SALES, "ana", *pair) for pair in pairs))
+    assert validate.validate_rules(sheet, describe_tables(spark, {SALES: rows})).filter("status <> 'ok'").isEmpty()
+    grants = catalog(spark, *((f"u{n}", " ".join(pair)) for n, pair in enumerate(pairs)))
+    counted = Access.on_table(grants, SALES, rows).visible(rows).agg(F.count("*"))
+    plan = final_plan(counted)
+    assert counted.collect()[0][0] == n_pairs and len(analyzed) <= 4 and len(plan) < 300_000
+    assert form == "constant" or "NestedLoop" not in plan
+
+
 def test_a_grant_copied_to_thousands_is_evaluated_once(spark):
     rows = sales(spark, 3_000_000, 1)
     access = Access.on_table(catalog(spark, *((f"u{n}", "country = 'C0'") for n in range(20_000))), SALES, rows)
