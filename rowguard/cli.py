@@ -16,11 +16,21 @@ from rowguard.queries.registry import JOBS
 from rowguard.schemas import DEFAULT_PAIRS, TABLES_SCHEMA, TableName
 from rowguard.session import build_session
 from rowguard.sources.files import read_folder
+from rowguard.sources.warehouse import catalog_tables, describe_tables
 from rowguard.streaming.inbox import InboxWatcher, after_grace
 
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_PAIRS = dict(type=_pair, action="append", default=[])
 _ARGUMENTS = {
-    "--inbox": dict(required=True, help="folder of rule sheets, with one YYYY-MM-DD subfolder per delivery"),
-    "--tables": dict(required=True, help="Parquet list of the tables that exist, with their columns"),
+    "--inbox": dict(required=True, help="a rule sheet, or a folder of them with a YYYY-MM-DD subfolder per delivery"),
+    "--tables": dict(help="Parquet list of the tables that exist, with their columns; by default Spark's catalogs"),
+    "--project": dict(_PAIRS, metavar="PROJECT=CATALOG", help="a project's Spark catalog, if their names differ"),
+    "--lookup": dict(_PAIRS, metavar="NAME=SOURCE", help="a table, or a Parquet path, that filters may query as NAME"),
     "--store": dict(required=True, help="folder of the site's rules, catalog, audit log and change table"),
     "--pairs": dict(type=int, default=DEFAULT_PAIRS, help="condition pairs per sheet row"),
     "--scope": dict(choices=["listed", "all"], default="listed", help="the tables whose policies are replaced"),
@@ -30,13 +40,14 @@ _ARGUMENTS = {
     "--legacy": dict(action="store_true", help="use last-rule hashes and the hash-only diff"),
     "--grace-days": dict(type=int, default=1, help="days to wait for a delivery's late files"),
     "--table": dict(required=True, type=TableName.parse, help="the table's name in the catalog"),
-    "--data": dict(required=True, help="the table's Parquet data"),
+    "--data": dict(help="the table's Parquet data; by default it is read from its project's catalog"),
     "--principal": dict(required=True, help="such as user:ana@example.com"),
     "--output": dict(help="new folder for the result as Parquet; without it, the first rows are shown"),
     "job": dict(choices=sorted(JOBS), metavar="JOB", help="see the jobs command"),
     "data_dir": dict(help="folder of the company's tables"),
 }
-_SYNC_ARGUMENTS = "--inbox --tables --store --pairs --scope --strict --allow-empty --deprecate --legacy"
+_INBOX_ARGUMENTS = "--inbox --tables --project --lookup --pairs"
+_SYNC_ARGUMENTS = f"{_INBOX_ARGUMENTS} --store --scope --strict --allow-empty --deprecate --legacy"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -54,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _sync(given: argparse.Namespace) -> int:
     """Make the newest delivery's policies the ones in force."""
-    spark = build_session()
+    spark = _session_with_lookups(given)
     files, store = read_folder(spark, given.inbox), PolicyStore(spark, given.store)
     report = sync(files, _tables(spark, given), store, options=_options(given))
     print(report)
@@ -63,17 +74,17 @@ def _sync(given: argparse.Namespace) -> int:
 
 def _watch(given: argparse.Namespace) -> None:
     """Take in newly arrived files and sync, in order, every delivery that has closed."""
-    spark = build_session()
+    spark = _session_with_lookups(given)
     store = PolicyStore(spark, given.store)
     watcher = InboxWatcher(store, _tables(spark, given), after_grace(given.grace_days), _options(given))
-    watcher.catch_up(read_folder(spark, given.inbox, streaming=True))
+    watcher.catch_up(read_folder(spark, given.inbox))
     for day, outcome in watcher.deliveries().items():
         print(day, outcome)
 
 
 def _preflight(given: argparse.Namespace) -> None:
     """Count what would block each delivery, changing nothing."""
-    spark = build_session()
+    spark = _session_with_lookups(given)
     _deliver(preflight(read_folder(spark, given.inbox), _tables(spark, given), given.pairs), given.output)
 
 
@@ -86,9 +97,10 @@ def _rollback(given: argparse.Namespace) -> int:
 
 def _read(given: argparse.Namespace) -> None:
     """Read a protected table as one principal."""
-    spark = build_session()
+    spark = _session_with_lookups(given)
     catalog = PolicyStore(spark, given.store).catalog()
-    _deliver(secure_read(spark.read.parquet(given.data), catalog, given.table, given.principal), given.output)
+    rows = spark.read.parquet(given.data) if given.data else spark.table(_in_catalogs(spark, given)[given.table])
+    _deliver(secure_read(rows, catalog, given.table, given.principal), given.output)
 
 
 def _run(given: argparse.Namespace) -> None:
@@ -102,8 +114,21 @@ def _jobs(_: argparse.Namespace) -> None:
         print(f"{name:28} {job.__doc__.splitlines()[0]}")
 
 
+def _session_with_lookups(given: argparse.Namespace) -> SparkSession:
+    spark = build_session()
+    for name, source in given.lookup:
+        (spark.read.parquet(source) if "/" in source else spark.table(source)).createOrReplaceTempView(name)
+    return spark
+
+
+def _in_catalogs(spark: SparkSession, given: argparse.Namespace) -> dict[TableName, str]:
+    return catalog_tables(spark, dict(given.project) or {own.name: own.name for own in spark.catalog.listCatalogs()})
+
+
 def _tables(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    return spark.read.schema(TABLES_SCHEMA).parquet(given.tables)
+    if given.tables:
+        return spark.read.schema(TABLES_SCHEMA).parquet(given.tables)
+    return describe_tables(spark, {name: spark.table(in_sql) for name, in_sql in _in_catalogs(spark, given).items()})
 
 
 def _options(given: argparse.Namespace) -> SyncOptions:
@@ -121,9 +146,9 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 _COMMANDS: dict[Callable[[argparse.Namespace], int | None], str] = {
     _sync: _SYNC_ARGUMENTS,
     _watch: f"{_SYNC_ARGUMENTS} --grace-days",
-    _preflight: "--inbox --tables --pairs --output",
+    _preflight: f"{_INBOX_ARGUMENTS} --output",
     _rollback: "--store --deprecate",
-    _read: "--store --table --data --principal --output",
+    _read: "--store --table --data --project --lookup --principal --output",
     _run: "job data_dir --output",
     _jobs: "",
 }

@@ -1,20 +1,29 @@
-"""Whether each logged edit widened or narrowed access, also on tables whose rows are not at hand."""
+"""Whether each logged edit widened or narrowed access, also on tables whose rows are not at hand.
+
+Both filters of an edit become rows of clauses. Only a clause that the other filter lacks can make a difference, and
+if it ties the edit's most varied column to a value, only clauses that allow this value can make up for it. So joins
+cut an edit into many small questions, one per changed value, which are answered independently.
+"""
 
 from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
 
-from rowguard.functions.containment import compare_filters
+from rowguard.functions.clauses import Test
+from rowguard.functions.containment import INTEGER_TYPES, allows_more
+from rowguard.functions.hashing import row_digest
+from rowguard.operators.filter_index import clauses_of, explode_once
 from rowguard.operators.history import policy_edits
 from rowguard.operators.joins import lookup_join
-from rowguard.operators.validate import invalid_filters, spark_type_name
+from rowguard.operators.predicates import literal_text
+from rowguard.operators.validate import TYPE_NAMES, invalid_filters
 from rowguard.schemas import GRANT_KEY, TABLE_KEY
 from rowguard.session import materialize, spread
 
 _SIDES = {"before": "condiciones_before", "after": "condiciones_after"}
+_QUESTION = ["pair", "is_after", "value"]
 
 
 def policy_containment(audit: DataFrame, tables: DataFrame) -> DataFrame:
@@ -38,22 +47,97 @@ def policy_containment(audit: DataFrame, tables: DataFrame) -> DataFrame:
     for side, text in _SIDES.items():
         edits = lookup_join(edits, invalid.withColumnRenamed("condiciones", text), [*TABLE_KEY, text], "left")
         edits = edits.withColumn(side, F.nvl2("faulty_part", F.lit("FALSE"), text)).drop("faulty_part")
+    compared = compare_filters(lookup_join(edits, tables, TABLE_KEY, "left"))
+    return compared.select("batch_id", *GRANT_KEY, *_SIDES.values(), gains, loses, verdict.alias("verdict"))
+
+
+def compare_filters(edits: DataFrame) -> DataFrame:
+    """Add `gains` and `loses` to rows with two valid filters, `before` and `after`, and their `table_columns`."""
+    edits = materialize(edits.withColumns({"pair": row_digest("before", "after", "table_columns"), "types": _types()}))
+    pairs = edits.select("pair", "before", "after", "types").dropDuplicates(["pair"])
+    sides = pairs.select("pair", "types", F.stack(F.lit(2), F.lit(False), "before", F.lit(True), "after"))
+    clauses = explode_once(sides.toDF("pair", "types", "is_after", "text"), clauses_of("text"), "clause")
+    clauses = materialize(clauses.select("pair", "is_after", "clause", _equalities().alias("equalities")))
+
+    questions = lookup_join(_questions(materialize(_by_value(clauses))), pairs.select("pair", "types"), ["pair"])
+    answered = questions.withColumn("answer", _answer("mine", "theirs", "types"))
+
+    def any_answer(on_side: Column) -> Column:
+        found = F.bool_or(on_side & F.col("answer").eqNullSafe(True))
+        return F.when(found | ~F.bool_or(on_side & F.isnull("answer")), found)
+
+    outcomes = F.struct(any_answer(F.col("is_after")).alias("gains"), any_answer(~F.col("is_after")).alias("loses"))
+    judged = lookup_join(edits, answered.groupBy("pair").agg(outcomes.alias("outcome")), ["pair"], "left")
+    unchanged = {name: F.nvl2("outcome", F.col("outcome")[name], F.lit(False)) for name in ("gains", "loses")}
+    return judged.withColumns(unchanged).drop("pair", "types", "outcome")
+
+
+def _types() -> Column:
+    """The `name` in lower case and the `type` in upper case, as Spark calls it, of each of `table_columns`."""
+    names = F.create_map(*(F.lit(name) for pair in TYPE_NAMES.items() for name in pair))
+
+    def typed(column: Column) -> Column:
+        sql_type = F.coalesce(F.try_element_at(names, F.upper(column.data_type)), F.upper(column.data_type))
+        return F.struct(F.lower(column.column_name).alias("name"), sql_type.alias("type"))
+
+    return F.coalesce(F.transform("table_columns", typed), F.array())
+
+
+def _equalities() -> Column:
+    """The tests by which a clause ties a column of text or whole numbers to listed values."""
+
+    def is_listing(test: Column) -> Column:
+        def fits(column: Column) -> Column:
+            kind = F.when(column["type"] == "STRING", "text").when(column["type"].isin(INTEGER_TYPES), "integer")
+            return (column["name"] == test.operand) & (kind == test.kind)
+
+        return (test.op == "IN") & (F.size(test.skips) == 0) & F.exists("types", fits)
+
+    return F.filter("clause", is_listing)
+
+
+def _by_value(clauses: DataFrame) -> DataFrame:
+    """Each distinct clause, narrowed to each `value` that it allows in its pair's key column, with its `sides`."""
+    listed = clauses.select("pair", F.inline("equalities")).select("pair", "operand", F.explode("literals").alias("one"))
+    variety = listed.groupBy("pair", "operand").agg(F.countDistinct("one").alias("n_values"))
+    keys = variety.groupBy("pair").agg(F.max(F.struct("n_values", "operand"))["operand"].alias("key"))
+    on_key, literal = F.col("on_key"), F.col("literal")
+    narrowed = F.array_prepend(F.array_remove("clause", on_key), on_key.withField("literals", F.array(literal)))
+    value = F.when(on_key.kind == "integer", literal.try_cast("bigint").cast("string")).otherwise(literal_text(literal))
     return (
-        lookup_join(edits, tables, TABLE_KEY, "left")
-        .withColumn("answers", _compare("before", "after", "table_columns"))
-        .withColumns({"gains": F.col("answers")[0], "loses": F.col("answers")[1]})
-        .select("batch_id", *GRANT_KEY, *_SIDES.values(), gains, loses, verdict.alias("verdict"))
+        lookup_join(clauses, keys, ["pair"], "left")
+        .withColumn("on_key", F.get(F.filter("equalities", lambda test: test.operand == F.col("key")), 0))
+        .withColumn("literal", F.explode_outer(on_key.literals))
+        .groupBy("pair", value.alias("value"), F.nvl2(on_key, narrowed, F.col("clause")).alias("clause"))
+        .agg(F.collect_set("is_after").alias("sides"))
     )
 
 
-def _compare(before: str, after: str, table_columns: str) -> Column:
-    def decide(befores, afters, schemas):
-        cases = zip(befores.to_pylist(), afters.to_pylist(), map(_column_types, schemas.to_pylist()))
-        return pa.array([compare_filters(*case) for case in cases], pa.list_(pa.bool_()))
+def _questions(clauses: DataFrame) -> DataFrame:
+    """Per side and value, the clauses that only this side has (`mine`), and those of the other that might cover them."""
+    changed = clauses.filter(F.size("sides") == 1).withColumn("is_after", F.col("sides")[0])
+    asked = changed.groupBy(*_QUESTION).agg(F.collect_list("clause").alias("mine"))
+    others = clauses.withColumn("side", F.explode("sides")).withColumn("is_after", ~F.col("side"))
+    keys, any_value = asked.select(*_QUESTION), F.isnull("value")
+    covering = (
+        keys.join(others, _QUESTION)
+        .unionByName(keys.filter(~any_value).join(others.filter(any_value).drop("value"), ["pair", "is_after"]))
+        .unionByName(keys.filter(any_value).join(others.drop("value"), ["pair", "is_after"]))
+    )
+    gathered = covering.unionByName(asked, allowMissingColumns=True).groupBy(*_QUESTION)
+    return gathered.agg(F.first("mine", ignorenulls=True).alias("mine"), F.collect_list("clause").alias("theirs"))
+
 
-    return F.arrow_udf(decide, ArrayType(BooleanType()))(before, after, table_columns)
+def _answer(mine: str, theirs: str, types: str) -> Column:
+    def as_clauses(rows: list[list[dict]]) -> list[list[Test]]:
+        fields = ([test.values() for test in clause] for clause in rows)
+        return [[Test(*shape, tuple(literals), tuple(skips)) for *shape, literals, skips in own] for own in fields]
 
+    def decide(*columns):
+        answers = (
+            allows_more(as_clauses(own), as_clauses(other), {column["name"]: column["type"] for column in described})
+            for own, other, described in ([cell.as_py() for cell in row] for row in zip(*columns))
+        )
+        return pa.array(answers, pa.bool_())
 
-def _column_types(columns: list[dict] | None) -> dict[str, str]:
-    described = (column for column in columns or [] if column and column["column_name"] and column["data_type"])
-    return {column["column_name"].lower(): spark_type_name(column["data_type"]).upper() for column in described}
+    return F.arrow_udf(decide, "boolean")(mine, theirs, types)

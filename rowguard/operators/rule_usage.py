@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from rowguard.functions.rule_text import and_conditions_enclosed
 from rowguard.operators.access import AUDIENCE, SLOTS, Access
 from rowguard.operators.entitlements import total_of
 from rowguard.operators.joins import lookup_join, total_before
-from rowguard.session import materialize, materialize_with_total
+from rowguard.session import Limit, materialize
 
 _RULE = [AUDIENCE, "slot"]
 _PATTERN = [AUDIENCE, "pattern"]
@@ -71,9 +74,10 @@ def bare_or_leaks(rows: DataFrame, rules: DataFrame, amount: str) -> DataFrame:
 def greedy_rule_cover(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Per principal, the greedy set cover: pick the rule that adds the most rows until none adds any.
 
-    Picking one rule per step would take as many steps as the longest policy has rules. But a rule that beats every
-    rule it shares an uncovered row with is certain to be picked with just its present gain, so each step takes all
-    such rules at once. The picks, ordered by gain and then by rule, are exactly the one-at-a-time sequence.
+    Rows are first reduced to the combinations of rules that they satisfy. If those of an audience fit in a task, it
+    picks them all. Until then the cluster works in steps: a rule that beats every rule it shares an uncovered row with
+    is certain to be picked with just its present gain, so a step takes all such rules at once. The picks, ordered by
+    gain and then by rule, are exactly the one-at-a-time sequence.
     """
     texts = _distinct_rules(rules)
     access = Access(texts, rows)
@@ -82,17 +86,40 @@ def greedy_rule_cover(rows: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("pattern", row_digest(SLOTS))
         .select(*_PATTERN, "n", F.explode(SLOTS).alias("slot"))
     )
-    picks, n_left = [], 1
-    while n_left:
+    picks, too_many = [], F.col("count") > Limit.PATTERNS_PER_TASK.of(rows.sparkSession)
+    while not uncovered.groupBy(AUDIENCE).count().filter(too_many).isEmpty():
         picks.append(materialize(_unbeaten_rules(uncovered)))
         covered = lookup_join(uncovered, picks[-1], _RULE, "left_semi").select(*_PATTERN)
-        uncovered, n_left = materialize_with_total(uncovered.join(covered, _PATTERN, "left_anti"), F.lit(1))
+        uncovered = materialize(uncovered.join(covered, _PATTERN, "left_anti"))
+    pick_columns = f"{AUDIENCE} BIGINT, slot BIGINT, n_added BIGINT"
+    picks.append(materialize(uncovered.groupBy(AUDIENCE).applyInArrow(_pick_one_by_one, pick_columns)))
     picked = reduce(DataFrame.union, picks).withColumn("turn", F.struct(-F.col("n_added"), "slot"))
     chosen = access.to_holders(total_before(picked, "turn", F.lit(1), "n_earlier", per=[AUDIENCE]))
     pick_no, rule_no = (F.col("n_earlier") + 1).cast("int").alias("pick_no"), F.col("first_rule_no").alias("rule_no")
     return chosen.join(texts, ["usuario", "slot"]).select("usuario", pick_no, rule_no, "n_added")
 
 
+def _pick_one_by_one(patterns: pa.Table) -> pa.Table:
+    """The greedy cover of one audience. Gains only fall, so a rule's gain is worked out anew only when it leads."""
+    uncovered, covers = {}, defaultdict(list)
+    for pattern, n_rows, slot in zip(*(patterns[name].to_pylist() for name in ("pattern", "n", "slot"))):
+        uncovered[pattern] = n_rows
+        covers[slot].append(pattern)
+
+    def standing(slot: int) -> tuple[int, int]:
+        return -sum(uncovered[pattern] for pattern in covers[slot]), slot
+
+    queue, picks = sorted(map(standing, covers)), []
+    while queue and queue[0][0]:
+        if (current := standing(queue[0][1])) != queue[0]:
+            heapq.heapreplace(queue, current)
+            continue
+        negated_gain, slot = heapq.heappop(queue)
+        picks.append({AUDIENCE: patterns[AUDIENCE][0].as_py(), "slot": slot, "n_added": -negated_gain})
+        uncovered.update(dict.fromkeys(covers[slot], 0))
+    return pa.Table.from_pylist(picks)
+
+
 def _unbeaten_rules(uncovered: DataFrame) -> DataFrame:
     """The rules that are the best choice for every uncovered row they grant, with their gain as `n_added`."""
     gains = uncovered.groupBy(*_RULE).agg(F.sum("n").alias("n_added"))

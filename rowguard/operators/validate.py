@@ -28,7 +28,7 @@ HALF_PAIR = "half_pair"
 INVALID_PREDICATE = "invalid_predicate"
 
 # Type names that cloud warehouses use, and Spark's names for them.
-_TYPE_NAMES = {
+TYPE_NAMES = {
     "INT64": "BIGINT",
     "FLOAT64": "DOUBLE",
     "BIGNUMERIC": "DECIMAL(38,9)",
@@ -181,4 +181,4 @@ def _frame_of(spark: SparkSession, columns: tuple[Row, ...]) -> DataFrame:
 
 def spark_type_name(type_name: str) -> str:
     """Spark's name for a column type of the warehouse, also within structs and arrays."""
-    return re.sub(r"`[^`]*`|\w+(?=\s*(?:[,>]|$))", lambda word: _TYPE_NAMES.get(word[0].upper(), word[0]), type_name)
+    return re.sub(r"`[^`]*`|\w+(?=\s*(?:[,>]|$))", lambda word: TYPE_NAMES.get(word[0].upper(), word[0]), type_name)

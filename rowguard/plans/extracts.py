@@ -11,6 +11,8 @@ from rowguard.operators.entitlements import entitlements
 from rowguard.sources.store import Store
 
 EXTRACTS = "extracts"
+# The folders of earlier runs, relative to the store. Nothing reads them any more, and retention should remove them.
+SUPERSEDED = "superseded_extracts"
 
 _OWNER = "extract_for"
 _READABLE_CHARS = 48
@@ -27,10 +29,12 @@ def write_extracts(store: Store, rows: DataFrame, access: Access, *measures: Col
 
     The manifest has a row for every principal with a policy: `usuario`, `n_rows`, the `measures` aggregated over
     the extract as read back, and its `folder` under the location of the store's `EXTRACTS` table. A large extract
-    is written by many tasks.
+    is written by many tasks. The same change lists the folders that it replaces in `SUPERSEDED`.
     """
     owned = entitlements(rows, access, _OWNER).withColumn(_OWNER, _owner_key(F.col(_OWNER)))
     change = store.begin()
+    replaced = F.lit(change.folders.get(EXTRACTS, [])).cast("array<string>")
+    change.append(SUPERSEDED, store.spark.range(1).select(F.explode(replaced).alias("folder"), F.now().alias("since")))
     written = change.replace(EXTRACTS, owned.hint("rebalance", _OWNER), partition_by=_OWNER)
     change.commit()
     found = written.groupBy(_OWNER).agg(F.count("*").alias("n_rows"), *measures)

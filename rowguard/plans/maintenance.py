@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.hashing import policy_hash
-from rowguard.operators import audit, catalog
+from rowguard.operators import catalog
 from rowguard.plans.policy_store import (
     AUDIT,
     CATALOG,
@@ -16,6 +16,7 @@ from rowguard.plans.policy_store import (
     PolicyStore,
     deprecate_below,
     last_batch_id,
+    last_two_batch_ids,
     log_batch,
 )
 from rowguard.plans.sync import load_rules
@@ -83,7 +84,7 @@ def roll_back(store: PolicyStore, run_at: datetime, deprecate: bool = False) ->
     """
     change = store.begin()
     log = change.read(AUDIT)
-    batch_ids = audit.last_batch_ids(log, 2)
+    batch_ids = last_two_batch_ids(change)
     if len(batch_ids) < 2:
         return None
     restored = catalog.logged_policies(log.filter(F.col("batch_id") == batch_ids[1]))

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from rowguard.operators.audit import audit_records, deprecate_audit, next_batch_id
+from rowguard.operators.audit import audit_records, deprecate_audit, last_batch_ids, next_batch_id
 from rowguard.schemas import AUDIT_SCHEMA, CATALOG_SCHEMA, CHANGES_SCHEMA, rules_schema
 from rowguard.sources.store import Change, Snapshot, Store
 
@@ -16,6 +16,7 @@ AUDIT = "audit"
 CHANGES = "changes"
 
 _LAST_BATCH = "last_batch_id"
+_BATCH_BEFORE = "batch_id_before_last"
 _DEPRECATED_BELOW = "deprecated_below"
 
 
@@ -59,6 +60,13 @@ def last_batch_id(snapshot: Snapshot) -> int:
     return next_batch_id(snapshot.read(AUDIT)).first()[0] - 1
 
 
+def last_two_batch_ids(snapshot: Snapshot) -> list[int]:
+    """Newest first, and fewer if there are fewer. An empty batch counts, though it has no row in the log."""
+    noted = [snapshot.notes[note] for note in (_LAST_BATCH, _BATCH_BEFORE) if snapshot.notes.get(note) is not None]
+    logged = last_batch_ids(snapshot.read(AUDIT), 2) if len(noted) < 2 else []
+    return sorted({*noted, *logged}, reverse=True)[:2]
+
+
 def recent_audit(snapshot: Snapshot) -> DataFrame:
     """A part of the log that holds all of the last batch, so that a sync does not get slower as the log grows."""
     return snapshot.read_newest(AUDIT, 1)
@@ -66,7 +74,7 @@ def recent_audit(snapshot: Snapshot) -> DataFrame:
 
 def log_batch(change: Change, policies: DataFrame, batch_id: int, run_at: datetime) -> DataFrame:
     """Add compiled policies to the audit log as one batch."""
-    change.notes[_LAST_BATCH] = batch_id
+    change.notes.update({_BATCH_BEFORE: change.notes.get(_LAST_BATCH), _LAST_BATCH: batch_id})
     return change.append(AUDIT, audit_records(policies, batch_id, run_at))
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowguard.functions.naming import policy_name
@@ -28,6 +28,7 @@ from rowguard.plans.policy_store import (
 )
 from rowguard.schemas import DEFAULT_PAIRS, GRANT_KEY, POLICY_COLUMNS, TABLE_KEY
 from rowguard.session import concurrently, materialize_with_total
+from rowguard.sources.files import UNDATED
 from rowguard.sources.sheets import ACCEPTED, Sheets, read_sheets
 from rowguard.sources.store import Change
 
@@ -114,14 +115,17 @@ def sync(
     run_at: datetime | None = None,
     options: SyncOptions = DAILY,
 ) -> SyncReport:
-    """Sync the newest delivery in an inbox.
+    """Sync the newest delivery in an inbox. Undated files beside a dated delivery count as rejected.
 
     Readers see the new catalog, batch and change table at one moment, or not at all if the run stops early; it can
     then simply be run again. A refused run stores the rules and its reports, and leaves the policies alone.
     """
     change = store.create().begin()
-    sheets = read_sheets(latest_delivery(files), options.n_pairs).materialized()
-    report = prepare_sync(change, sheets, tables, run_at or datetime.now(timezone.utc), options)
+    latest = files.agg(F.max("delivery")).first()[0]
+    sheets = read_sheets(files.filter(F.col("delivery") == latest), options.n_pairs)
+    if latest != UNDATED:
+        sheets = sheets.with_strays(files.filter(F.col("delivery") == UNDATED))
+    report = prepare_sync(change, sheets.materialized(), tables, run_at or datetime.now(timezone.utc), options)
     change.commit()
     _log.info("sync of %s: %s", store.root, report)
     return report
@@ -137,29 +141,35 @@ def sync_on_request(files: DataFrame, tables: DataFrame, store: PolicyStore, run
     return Answer(not report.refusals, str(report))
 
 
-def load_rules(change: Change, sheets: Sheets) -> tuple[DataFrame, DataFrame]:
-    """Replace the rules table with one delivery's rules, and list its rejected files. Returns both."""
-    rules, rejected = concurrently(
+def load_rules(change: Change, sheets: Sheets) -> tuple[int, int]:
+    """List one delivery's rejected files, and replace the rules table with its rules. Returns how many of each."""
+    (n_rejected,), (n_rules,) = concurrently(
         change.spark,
-        lambda: change.replace(RULES, number_rules(sheets)),
-        lambda: change.replace(REJECTED_FILES, sheets.rejected),
+        lambda: _replace_counting(change, REJECTED_FILES, sheets.rejected),
+        lambda: _replace_counting(change, RULES, number_rules(sheets)),
     )
-    return rules, rejected
+    return n_rejected, n_rules
+
+
+def _replace_counting(change: Change, table: str, rows: DataFrame, *conditions: Column) -> list[int]:
+    """Replace a table, and count while writing the rows that meet each condition, or else all."""
+    written = Observation()
+    change.replace(table, rows.observe(written, *map(F.count_if, conditions or [F.lit(True)])))
+    return list(written.get.values())
 
 
 def prepare_sync(
     change: Change, sheets: Sheets, tables: DataFrame, run_at: datetime, options: SyncOptions = DAILY
 ) -> SyncReport:
     """Do every write of a sync. None is visible until the caller commits the change."""
-    rules, rejected = load_rules(change, sheets)
-    statuses, (policies, n_policies, n_colliding), previous_id, sizes = concurrently(
+    sizes = load_rules(change, sheets)
+    rules = change.read(RULES)
+    (n_invalid, n_half_pair), (policies, n_policies, n_colliding), previous_id = concurrently(
         change.spark,
-        lambda: {} if options.legacy else _report_problems(change, rules, tables),
+        lambda: (0, 0) if options.legacy else _report_problems(change, rules, tables),
         lambda: _compile(change, rules, tables, options),
         lambda: last_batch_id(change),
-        lambda: (rejected.count(), rules.count()),
     )
-    n_invalid, n_half_pair = statuses.get(INVALID_PREDICATE, 0), statuses.get(HALF_PAIR, 0)
     report = SyncReport(*sizes, n_invalid, n_half_pair, n_policies, n_colliding)
     if refusals := _refusals(report, options):
         return replace(report, refusals=refusals)
@@ -180,15 +190,16 @@ def prepare_sync(
     return replace(report, batch_id=batch_id)
 
 
-def _report_problems(change: Change, rules: DataFrame, tables: DataFrame) -> dict[str, int]:
-    problems = change.replace(RULE_PROBLEMS, validate_rules(rules, tables).filter(F.col("status") != OK))
-    return dict(problems.groupBy("status").count().collect())
+def _report_problems(change: Change, rules: DataFrame, tables: DataFrame) -> list[int]:
+    status = F.col("status")
+    problems = validate_rules(rules, tables).filter(status != OK)
+    return _replace_counting(change, RULE_PROBLEMS, problems, status == INVALID_PREDICATE, status == HALF_PAIR)
 
 
 def _compile(change: Change, rules: DataFrame, tables: DataFrame, options: SyncOptions) -> tuple[DataFrame, int, int]:
     compiled = (compile_legacy_policies if options.legacy else compile_policies)(rules, tables)
     policies, n_policies = materialize_with_total(compiled, F.lit(1))
-    return policies, n_policies, change.replace(NAME_COLLISIONS, name_collisions(policies)).count()
+    return policies, n_policies, *_replace_counting(change, NAME_COLLISIONS, name_collisions(policies))
 
 
 def _refusals(report: SyncReport, options: SyncOptions) -> tuple[str, ...]:

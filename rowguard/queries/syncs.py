@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.operators.catalog import planned_actions
@@ -21,7 +18,7 @@ from rowguard.plans.sync import (
 )
 from rowguard.queries.company import RUN_AT, Company
 from rowguard.sources.sheets import read_sheets
-from rowguard.streaming.inbox import InboxWatcher
+from rowguard.streaming.inbox import InboxWatcher, after_grace
 from rowguard.streaming.replay import Replay
 
 
@@ -85,21 +82,20 @@ def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the inbox by upload time, with a restart half way; returns the audit rows of the accepted deliveries."""
+    """Replay the inbox by upload time, with a restart half way; returns the audit rows of the accepted deliveries.
+
+    Deliveries close by the replay's clock, after as many days of grace as the inbox's slowest upload took.
+    """
     company = Company(spark, data_dir)
     site, files = company.site(), company["rule_files"]
     logged_before = last_batch_id(site.snapshot())
+    grace_days = max(files.agg(F.max(F.datediff("modified_at", "delivery"))).first()[0] or 0, 0)
     replay = Replay(files, "modified_at", company.scratch("inbox"))
     for clock in replay.waves():
-        InboxWatcher(site, company["warehouse_tables"], partial(_first_open, files, clock)).catch_up(replay.stream)
+        InboxWatcher(site, company["warehouse_tables"], after_grace(grace_days, lambda: clock)).catch_up(replay.stream)
     return site.audit().filter(F.col("batch_id") > logged_before)
 
 
-def _first_open(files: DataFrame, clock: Column | None) -> date:
-    """In a replay the future is known: a delivery stays open while any file of it is still to come."""
-    return files.filter(F.col("modified_at") >= clock).agg(F.min("delivery")).first()[0] or date.max
-
-
 def sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What syncing the loaded rules would create, replace, keep and drop."""
     company = Company(spark, data_dir)

@@ -22,16 +22,16 @@ def entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def principal_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each principal an extract of their accounts; returns the manifest."""
+    """Write each principal an extract of their accounts, and replace them all by a rerun; returns its manifest."""
     company = Company(spark, data_dir)
-    return write_extracts(
-        company.new_store(),
-        company["accounts"],
-        company.access(ACCOUNTS),
+    store, accounts, access = company.new_store(), company["accounts"], company.access(ACCOUNTS)
+    write_extracts(store, accounts, access)
+    measures = [
         F.sum("credit_cents").alias("total_credit_cents"),
         F.min("account_id").alias("min_account_id"),
         F.max("account_id").alias("max_account_id"),
-    ).fillna(0, ["total_credit_cents"])
+    ]
+    return write_extracts(store, accounts, access, *measures).fillna(0, ["total_credit_cents"])
 
 
 def visible_totals(spark: SparkSession, data_dir: str) -> DataFrame:

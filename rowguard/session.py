@@ -53,6 +53,7 @@ class Limit(Enum):
     INLINE_FILTERS = ("rowguard.inlineFilters", 48)
     INLINE_CHARS = ("rowguard.inlineChars", 16_000)
     CLAUSES_PER_KEY = ("rowguard.clausesPerKey", 10_000)
+    PATTERNS_PER_TASK = ("rowguard.patternsPerTask", 500_000)
     PARTS_BEFORE_COMPACTION = ("rowguard.partsBeforeCompaction", 16)
 
     def __init__(self, setting: str, default: int):

@@ -19,25 +19,32 @@ from rowguard.sources.filesystem import Folder
 UNDATED = date(1970, 1, 1)
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_LISTED_SCHEMA = pa.schema({"path": pa.string(), "modified_millis": pa.int64(), "content": pa.binary()})
+_GLOB_SIGN = r"[][{}*?\\]"
 _DATED_FOLDER = r"(?:^|/)(\d{4}-\d{2}-\d{2})/"
 
 
-def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Every file under `folder`, with its relative path.
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under `folder` with its relative path, or the one file that it names.
 
     A file belongs to the delivery that a `YYYY-MM-DD` folder on its path names. All other files are one `UNDATED`
-    delivery, so a plain folder of sheets is read whole, and a stray file never outranks a real delivery. A stream
-    takes only dated files. Like all Spark file sources, this skips empty files and names that start with `_` or `.`.
+    delivery, so a plain folder of sheets is read whole, and a stray file never outranks a real delivery. Spark's own
+    reader skips empty files and names that start with `_` or `.`; a separate listing adds them, since a sheet that
+    went missing would revoke its grants.
     """
-    root = Folder(spark, folder).path
-    reader = spark.readStream if streaming else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
-    file_path = F.substr("path", F.lit(len(root) + 2))
-    named_day = F.regexp_extract(file_path, _DATED_FOLDER, 1).try_cast("date")
-    return (files.filter(named_day.isNotNull()) if streaming else files).select(
+    root = Folder(spark, folder)
+    overlooked = pa.Table.from_pylist([file._asdict() for file in root.overlooked_files()], _LISTED_SCHEMA)
+    files = spark.createDataFrame(overlooked).select("path", F.timestamp_millis("modified_millis").alias("at"), "content")
+    if not root.is_hidden():
+        reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+        scanned = reader.load(re.sub(_GLOB_SIGN, r"\\\g<0>", root.path)).drop("length")
+        files = files.union(scanned.join(files, "path", "left_anti"))
+    parent = posixpath.dirname(root.path) if root.is_file() else root.path
+    file_path = F.substr("path", F.lit(len(parent.rstrip("/")) + 2))
+    return files.select(
         file_path.alias("file_path"),
-        F.coalesce(named_day, F.lit(UNDATED)).alias("delivery"),
-        F.col("modificationTime").alias("modified_at"),
+        F.coalesce(F.regexp_extract(file_path, _DATED_FOLDER, 1).try_cast("date"), F.lit(UNDATED)).alias("delivery"),
+        F.col("at").alias("modified_at"),
         "content",
     )
 
@@ -62,7 +69,8 @@ def write_folder(files: DataFrame, folder: str) -> DataFrame:
             yield batch.select(["file_path"])
 
     files.select("file_path", "content").mapInArrow(write, "file_path STRING").count()
-    return read_folder(files.sparkSession, folder).withColumn("file_path", F.url_decode("file_path"))
+    without_drafts = read_folder(files.sparkSession, folder).filter(~F.col("file_path").rlike(r"(?<![^/])\."))
+    return without_drafts.withColumn("file_path", F.url_decode("file_path"))
 
 
 def _stored_path(file_path: str) -> str:

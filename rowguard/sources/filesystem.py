@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class ListedFile(NamedTuple):
+    """A file's whole address, the time of its last change in milliseconds, and its bytes."""
+
+    path: str
+    modified_millis: int
+    content: bytes
+
+
 class Folder:
     """A folder addressed through the session's Hadoop configuration. It need not exist yet."""
 
@@ -32,9 +42,33 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._new_path(self._root, name))
+        return self._read(self._new_path(self._root, name)).decode("utf-8")
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._system.getFileStatus(self._root).isFile()
+
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers ignore this very path because of its name."""
+        return _is_hidden(self._root.getName())
+
+    def overlooked_files(self) -> Iterator[ListedFile]:
+        """The files at any depth that Spark's readers may pass over: empty ones, and those under a hidden name."""
+        folders = [(self._root, self.is_hidden())]
+        while folders:
+            folder, in_hiding = folders.pop()
+            for entry in self._system.listStatus(folder):
+                path = entry.getPath()
+                hidden = in_hiding or _is_hidden(path.getName())
+                if entry.isDirectory():
+                    folders.append((path, hidden))
+                elif hidden or not entry.getLen():
+                    yield ListedFile(path.toString(), entry.getModificationTime(), self._read(path))
+
+    def _read(self, path) -> bytes:
+        stream = self._system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -48,3 +82,7 @@ class Folder:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")

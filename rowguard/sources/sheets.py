@@ -61,9 +61,15 @@ class Sheets:
         """Read the files now, so that using both `files` and `rules` does not read them twice."""
         return Sheets(materialize(self.parsed), self.n_pairs)
 
+    def with_strays(self, files: DataFrame) -> Sheets:
+        """Add a verdict for each of `files`, which lie beside the deliveries and so are not read."""
+        verdict = ["0L AS row_no", "'undated' AS status", "0L AS n_rules", "'it is in no YYYY-MM-DD folder' AS reason"]
+        strays = files.selectExpr("file_path", "delivery", *verdict)
+        return Sheets(self.parsed.unionByName(strays, allowMissingColumns=True), self.n_pairs)
+
     @property
     def files(self) -> DataFrame:
-        """One row per file: `accepted`, `malformed`, `legacy_workbook` or `unsupported`, and why."""
+        """One row per file: `accepted`, `malformed`, `legacy_workbook`, `unsupported` or `undated`, and why."""
         return self.parsed.filter("row_no = 0").select("file_path", "delivery", "status", "n_rules", "reason")
 
     @property

@@ -12,3 +12,22 @@ from rowguard.schemas import TABLES_SCHEMA, TableName
 def describe_tables(spark: SparkSession, tables: Mapping[TableName, DataFrame]) -> DataFrame:
     """The `tables` argument of a sync, from DataFrames at hand. A large warehouse keeps this list as a table."""
     return spark.createDataFrame([(*name, rows.dtypes) for name, rows in tables.items()], TABLES_SCHEMA)
+
+
+def catalog_tables(spark: SparkSession, catalogs: Mapping[str, str]) -> dict[TableName, str]:
+    """The tables and lasting views in Spark catalogs, given by project, each with its name in Spark SQL.
+
+    A dataset is a database of its project's catalog.
+    """
+    found = {}
+    for project, catalog in catalogs.items():
+        for (database,) in spark.sql("SHOW NAMESPACES IN IDENTIFIER(?)", [_quoted(catalog)]).collect():
+            namespace = f"{_quoted(catalog)}.{database}"
+            for table in spark.sql("SHOW TABLES IN IDENTIFIER(?)", [namespace]).filter("NOT isTemporary").collect():
+                name = TableName(project, database.strip("`"), table.tableName)
+                found[name] = f"{namespace}.{_quoted(table.tableName)}"
+    return found
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

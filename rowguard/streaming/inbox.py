@@ -8,10 +8,13 @@ from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from rowguard.plans.policy_store import PolicyStore
 from rowguard.plans.sync import SyncOptions, prepare_sync
+from rowguard.session import scratch_folder
+from rowguard.sources.files import UNDATED
+from rowguard.sources.merged_table import append_and_compact
 from rowguard.sources.sheets import Sheets, read_sheets
 from rowguard.sources.store import Change
 from rowguard.streaming.progress import drain, update_store
@@ -23,9 +26,9 @@ _DELIVERIES = "deliveries"
 _WAITING = "waiting"
 
 
-def after_grace(days: int = 1) -> Callable[[], date]:
+def after_grace(days: int = 1, now: Callable[[], datetime] = lambda: datetime.now(timezone.utc)) -> Callable[[], date]:
     """Close a delivery once its own day and `days` more have passed, in UTC."""
-    return lambda: datetime.now(timezone.utc).date() - timedelta(days=days)
+    return lambda: now().date() - timedelta(days=days)
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class InboxWatcher:
     The files of a delivery are together one version of the sheet, so syncing part of it would revoke real grants.
     Deliveries before the date that `open_from` gives are closed. They are synced in date order, each as its own
     change. A refused one is recorded and takes no batch id. A file that comes after its delivery, or a later one, was
-    synced is listed in `LATE_FILES` and changes no policy.
+    synced is listed in `LATE_FILES` and changes no policy. Undated files count as rejected in every delivery.
     """
 
     store: PolicyStore
@@ -43,37 +46,62 @@ class InboxWatcher:
     open_from: Callable[[], date] = after_grace()
     options: SyncOptions = SyncOptions(deprecate=True)
 
-    def writer(self, files: DataFrame) -> DataStreamWriter:
-        """The stream, ready to start with any trigger."""
-        return update_store(files, self.store.create(), _ARRIVALS, self._on_arrival)
-
     def catch_up(self, files: DataFrame) -> None:
-        """Take in the files that have arrived, sync every delivery that has closed since the last run, and stop."""
-        drain(self.writer(files))
-        self._sync_closed(self.store.begin())
+        """Take in the files that have arrived, sync every delivery that has closed since the last run, and stop.
+
+        `files` is either a stream, or the whole inbox as `read_folder` lists it, of which the unknown paths are new.
+        """
+        self.store.create()
+        if files.isStreaming:
+            drain(update_store(files, self.store, _ARRIVALS, self._take_in))
+            self._sync_closed(strays=None)
+        else:
+            self._take_in_unknown(files.filter(F.col("delivery") != UNDATED))
+            self._sync_closed(strays=files.filter(F.col("delivery") == UNDATED))
+
+    def start(self, read_inbox: Callable[[], DataFrame], every: str = "1 minute") -> StreamingQuery:
+        """Keep catching up. The clock drives this, so a delivery is synced when it closes even if no file follows."""
+        spark = self.store.spark
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.foreachBatch(lambda *_: self.catch_up(read_inbox()))
+        return writer.trigger(processingTime=every).start(checkpointLocation=scratch_folder(spark, "ticks"))
 
     def deliveries(self) -> dict[date, str]:
         """What became of each delivery seen so far."""
         outcomes = self.store.snapshot().notes.get(_DELIVERIES, {})
         return {date.fromisoformat(day): outcome for day, outcome in sorted(outcomes.items())}
 
-    def _on_arrival(self, change: Change, files: DataFrame) -> None:
+    def _take_in_unknown(self, files: DataFrame) -> None:
+        change = self.store.begin()
+        if _ARRIVALS in change.schemas:
+            files = files.join(Sheets(change.read(_ARRIVALS)).files, "file_path", "left_anti")
+        if not files.isEmpty():
+            self._take_in(change, files)
+            change.commit()
+
+    def _take_in(self, change: Change, files: DataFrame) -> None:
         outcomes = change.notes.setdefault(_DELIVERIES, {})
-        settled = max((day for day, outcome in outcomes.items() if outcome != _WAITING), default="")
-        arrived = Sheets(change.append(_ARRIVALS, read_sheets(files, self.options.n_pairs).parsed)).files
-        days = [row.delivery.isoformat() for row in arrived.select("delivery").distinct().collect()]
+        done = (date.fromisoformat(day) for day, outcome in outcomes.items() if outcome != _WAITING)
+        settled, delivery = max(done, default=UNDATED), F.col("delivery")
+
+        def without_settled_rules(parsed: DataFrame) -> DataFrame:
+            return parsed.filter((F.col("row_no") == 0) | (delivery > settled))
+
+        parsed = read_sheets(files, self.options.n_pairs).parsed
+        arrived = Sheets(append_and_compact(change, _ARRIVALS, parsed, without_settled_rules)).files
+        days = [row.delivery for row in arrived.select(delivery).distinct().collect()]
         if any(day <= settled for day in days):
-            change.append(LATE_FILES, arrived.filter(F.col("delivery") <= date.fromisoformat(settled)))
-        outcomes.update({day: _WAITING for day in days if day > settled})
-        change.commit()
-        self._sync_closed(change)
+            change.append(LATE_FILES, arrived.filter(delivery <= settled))
+        outcomes.update({day.isoformat(): _WAITING for day in days if day > settled})
 
-    def _sync_closed(self, change: Change) -> None:
+    def _sync_closed(self, strays: DataFrame | None) -> None:
+        change = self.store.begin()
         outcomes = change.notes.get(_DELIVERIES, {})
         first_open = self.open_from()
         for day in sorted(map(date.fromisoformat, outcomes)):
             if day < first_open and outcomes[day.isoformat()] == _WAITING:
                 sheets = Sheets(change.read(_ARRIVALS).filter(F.col("delivery") == day), self.options.n_pairs)
+                sheets = sheets if strays is None else sheets.with_strays(strays)
                 run_at = datetime.combine(day, time(), timezone.utc)
                 outcomes[day.isoformat()] = str(prepare_sync(change, sheets, self.tables, run_at, self.options))
                 change.commit()

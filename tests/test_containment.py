@@ -1,18 +1,34 @@
 """Comparing filters by their text, against running them on every row that could tell them apart."""
 
+import random
+
 import duckdb
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowguard.functions.containment import compare_filters
+from rowguard.functions.clauses import split_filter
+from rowguard.functions.containment import allows_more
+from rowguard.operators import containment
 from tests.support.filters import PLAIN_ATOMS, ROWS, TYPES, random_filter
 from tests.support.model import in_duckdb_dialect
 
 EVERY_ROW = duckdb.from_arrow(pa.table(dict(zip(TYPES, zip(*ROWS)))))
 
 
+def compare_filters(before, after, types):
+    old, new = split_filter(before), split_filter(after)
+    return allows_more(new, old, types), allows_more(old, new, types)
+
+
+def compare_on_spark(spark, edits):
+    schema = "before STRING, after STRING, table_columns ARRAY<STRUCT<column_name: STRING, data_type: STRING>>"
+    compared = containment.compare_filters(spark.createDataFrame([(*edit, [*TYPES.items()]) for edit in edits], schema))
+    found = {(row.before, row.after): (row.gains, row.loses) for row in compared.collect()}
+    return [found[edit] for edit in edits]
+
+
 def truth(before, after):
     old, new = (f"(({in_duckdb_dialect(text)}) IS TRUE)" for text in (before, after))
     return EVERY_ROW.aggregate(f"bool_or({new} AND NOT {old}), bool_or({old} AND NOT {new})").fetchall()[0]
@@ -57,3 +73,20 @@ def test_examples(before, after, answers):
 def test_a_policy_with_thousands_of_rules():
     rules = [f"(s = 'a{n}' AND n > {n})" for n in range(3000)]
     assert compare_filters(" OR ".join(rules), " OR ".join([*rules[1:], "s = 'a0'"]), TYPES) == (True, False)
+
+
+def test_cutting_edits_into_questions_changes_no_answer(spark):
+    chance = random.Random(9)
+    edits = [tuple(random_filter(chance, PLAIN_ATOMS) for _ in range(2)) for _ in range(400)]
+    groups = [[f"({random_filter(chance, PLAIN_ATOMS, 1)} OR n = {n % 4})" for n in range(12)] for _ in range(30)]
+    edits += [(" AND ".join(group), " AND ".join(group[1:])) for group in groups] + [("n = 1", "(n = 01)")]
+    assert compare_on_spark(spark, edits) == [truth(*edit) for edit in edits]
+
+
+def test_an_edit_of_every_rule_is_decided_at_any_size(spark):
+    def widened(rules):
+        return " OR ".join(f"({rule} AND b = TRUE)" for rule in rules), " OR ".join(rules)
+
+    edits = [widened([f"s = 'A{n}'" for n in range(count)]) for count in (3000, 30_000)]
+    edits.append(widened([f"n BETWEEN {3 * n} AND {3 * n + 1}" for n in range(1000)]))
+    assert compare_on_spark(spark, edits) == [(True, False)] * 3

@@ -107,6 +107,16 @@ def test_a_folder_gives_relative_paths_and_deliveries(spark, tmp_path):
     assert_rows(files, [("2025-04-02/año 100%20.csv", date(2025, 4, 2), b"x"), ("stray.csv", UNDATED, b"y")])
 
 
+def test_a_folder_gives_hidden_and_empty_files_once(spark, tmp_path):
+    files = {"_a.csv": b"a", ".b/c.csv": b"c", "_k=v.csv": b"k", "_metadata": b"m", "d.xlsx": b"", "e.csv": b"e"}
+    (tmp_path / "in [1]" / ".b").mkdir(parents=True)
+    for name, content in files.items():
+        (tmp_path / "in [1]" / name).write_bytes(content)
+    found = read_folder(spark, str(tmp_path / "in [1]"))
+    assert_rows(found.select("file_path", "content"), files.items())
+    assert_rows(write_folder(found, str(tmp_path / "copy")).select("file_path", "content"), files.items())
+
+
 def test_written_files_stay_inside_their_folder(spark, tmp_path):
     names = ["../up.csv", "/root.csv", "a//b", "_x/.y", "c:d+e%41 [f]*.gz", "g._COPYING_", "k=v/ñ"]
     files = {name: name.encode() for name in names}

@@ -1,12 +1,16 @@
 """Streams that stop, restart, repeat a micro-batch and get rows late."""
 
+import time
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowguard.operators.access import Access
+from rowguard.operators.enforce import judge_on_arrival
 from rowguard.plans.policy_store import PolicyStore
+from rowguard.plans.sync import REJECTED_FILES
+from rowguard.session import Limit
 from rowguard.sources.files import read_folder
 from rowguard.sources.store import Store
 from rowguard.streaming import delivery, monitors
@@ -116,7 +120,7 @@ def test_a_delivery_waits_for_its_late_files(spark, tmp_path):
             (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "inbox" / name).write_bytes(content)
         watcher = InboxWatcher(site, warehouse(spark), lambda: date(2025, 4, first_open))
-        watcher.catch_up(read_folder(spark, f"{tmp_path}/inbox", streaming=True))
+        watcher.catch_up(read_folder(spark, f"{tmp_path}/inbox"))
         return [outcome.split(":")[0] for outcome in watcher.deliveries().values()]
 
     ana, ben, eve = ((*SALES, user, "id", "> 0") for user in ("ana", "ben", "eve"))
@@ -126,3 +130,51 @@ def test_a_delivery_waits_for_its_late_files(spark, tmp_path):
     assert watch(9, {"2025-04-02/c.csv": csv_sheet(eve)}) == ["refused", "batch 1"]
     assert_rows(site.audit().select("usuario", "batch_id"), [("user:ana", 1), ("user:ben", 1)])
     assert_rows(site.read(LATE_FILES).select("file_path"), [("2025-04-02/c.csv",)])
+
+
+def test_a_running_watcher_overlooks_no_file_and_syncs_its_last_delivery(spark, tmp_path):
+    (tmp_path / "inbox" / "2025-04-01").mkdir(parents=True)
+    sheet = csv_sheet((*SALES, "ana", "id", "> 0"))
+    for name, content in {"2025-04-01/_a.csv": sheet, "2025-04-01/b.xlsx": b"", "stray.csv": sheet}.items():
+        (tmp_path / "inbox" / name).write_bytes(content)
+    site, days = PolicyStore(spark, f"{tmp_path}/site"), iter([date(2025, 4, 1)])
+    watcher = InboxWatcher(site, warehouse(spark), lambda: next(days, date(2025, 4, 2)))
+    query, deadline = watcher.start(lambda: read_folder(spark, f"{tmp_path}/inbox"), "1 second"), time.time() + 120
+    try:
+        while set(watcher.deliveries().values()) <= {"waiting"} and time.time() < deadline:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert_rows(site.catalog().select("usuario"), [("user:ana",)])
+    rejected = [("2025-04-01/b.xlsx", "malformed"), ("stray.csv", "undated")]
+    assert_rows(site.read(REJECTED_FILES).select("file_path", "status"), rejected)
+
+
+def test_an_unchanged_log_is_not_scanned_again(spark, store, arrive, tmp_path, monkeypatch):
+    scans, log = [], f"{tmp_path}/log"
+    monkeypatch.setattr(delivery, "judge_on_arrival", lambda *given: scans.append(1) or judge_on_arrival(*given))
+    audit(spark, (1, at(1, 1), "id = 1")).write.parquet(log)
+    rows = spark.createDataFrame([(1, at(3, 1)), (2, at(3, 1))], "id INT, arrived TIMESTAMP")
+    writer = delivery.secure_stream_live(arrive(rows), lambda: spark.read.parquet(log), SALES, "ana", "arrived", store)
+    for new_batch in (None, None, (2, at(2, 1), "id = 2")):
+        if new_batch:
+            audit(spark, new_batch).write.mode("append").parquet(log)
+        drain(writer)
+        arrive(rows)
+    assert len(scans) == 2
+    assert_rows(store.read(delivery.DELIVERED).select("batch_id", "id"), [(1, 1), (1, 1), (2, 2)])
+
+
+def test_a_hot_key_of_a_stream_is_split_when_the_clauses_are_too_large_to_broadcast(spark, arrive, setting, tmp_path):
+    setting(Limit.BROADCAST_BYTES.setting, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.shuffle.partitions", 64)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    for _ in range(4):
+        stream = arrive(spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 1000) AS branch"))
+    policies = catalog(spark, ("ana", " OR ".join(f"(branch = {n} AND id > 5)" for n in range(1000))))
+    writer = delivery.secure_stream(stream, policies, SALES, "ana", f"{tmp_path}/out", f"{tmp_path}/progress")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "skew=true" in query._jsq.explainInternal(False)

@@ -5,12 +5,14 @@ import pytest
 
 from rowguard.cli import main
 from rowguard.operators.compiler import compile_policies
+from rowguard.operators.validate import validate_rules
 from rowguard.plans import maintenance
 from rowguard.plans import sync as syncing
 from rowguard.plans.policy_store import AUDIT, PolicyStore
 from rowguard.plans.sync import SyncOptions, prepare_sync, sync, sync_on_request
 from rowguard.schemas import sheet_header
 from rowguard.sources.sheets import read_sheets
+from tests.support import builders
 from tests.support.builders import SALES, SALES_COLUMNS, STAFF, arrow_table, at, catalog, csv_sheet, inbox, warehouse
 from tests.support.compare import assert_rows, rows_of
 
@@ -70,6 +72,13 @@ def test_full_scope_and_empty_batches(site, run):
     assert users(site.changes(), "estado") == ["ana NUEVA"]
 
 
+def test_a_rollback_after_an_empty_batch_restores_the_batch_before_it(site, run):
+    for rules in ([ANA], [BEN], []):
+        run(*rules, scope="all", allow_empty=True)
+    assert maintenance.roll_back(site, at(4, 7)) == 4 and users(site.catalog()) == ["ben"]
+    assert maintenance.roll_back(site, at(4, 8)) == 5 and users(site.catalog()) == []
+
+
 def test_an_invalid_rule_changes_no_policy(site, run):
     run(ANA)
     report = run(BEN, (*SALES, "eve", "id", "= 1) OR (1=1"))
@@ -130,3 +139,37 @@ def test_the_command_line_from_sheet_to_rows(spark, tmp_path, capsys):
     read = f"read --store {tmp_path}/site --table {SALES} --data {tmp_path}/sales --principal user:ben"
     assert main(f"{read} --output {tmp_path}/out".split()) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(3,), (4,)])
+
+
+def test_every_file_of_an_inbox_is_loaded_or_reported(site, tmp_path):
+    (day := tmp_path / "inbox" / "2025-04-01").mkdir(parents=True)
+    for name, content in {"a.csv": csv_sheet(ANA), "_b.csv": csv_sheet(BEN), "c.xlsx": b"", "../d.csv": b"x"}.items():
+        (day / name).write_bytes(content)
+    pq.write_table(arrow_table("warehouse_tables", [(*SALES, SALES_COLUMNS)]), tmp_path / "tables")
+    command = f"sync --tables {tmp_path}/tables --store {site.root} --inbox"
+
+    assert main(f"{command} {tmp_path}/inbox --strict".split()) == 1 and users(site.catalog()) == []
+    rejected = [("2025-04-01/c.xlsx", "malformed"), ("d.csv", "undated")]
+    assert_rows(site.read(syncing.REJECTED_FILES).select("file_path", "status"), rejected)
+    for path, granted in ((day.parent, ["ana", "ben"]), (day / "a.csv", ["ana"]), (day / "_b.csv", ["ben"])):
+        assert main(f"{command} {path}".split()) == 0 and users(site.catalog()) == granted
+
+
+def test_the_command_line_finds_tables_and_lookups_in_the_catalog(spark, site, tmp_path):
+    spark.sql("CREATE DATABASE shop")
+    spark.range(5).selectExpr("id", "named_struct('units', id * 10) AS line").write.saveAsTable("shop.sales")
+    spark.range(3).write.saveAsTable("shop.featured")
+    rule = (*SALES, "ana", "id", "IN (SELECT id FROM featured)", "line.units", "> 5")
+    (tmp_path / "rules.csv").write_bytes(csv_sheet(rule))
+    common = f"--store {site.root} --project demo-1=spark_catalog --lookup featured=shop.featured"
+
+    assert main(f"sync --inbox {tmp_path}/rules.csv --strict {common}".split()) == 0
+    assert main(f"read --table {SALES} --principal user:ana --output {tmp_path}/out {common}".split()) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("id"), [(1,), (2,)])
+
+
+def test_warehouse_type_names_are_understood_at_any_depth(spark):
+    columns = [("s", "STRUCT<a INT64, text ARRAY<STRUCT<bool BOOL>>>")]
+    rules = builders.rules(spark, (*SALES, "ana", "s.a", "= 1", "s.text[0].bool", "IS TRUE"), (*SALES, "ben", "s.b", "= 1"))
+    checked = validate_rules(rules, builders.table(spark, "warehouse_tables", [(*SALES, columns)]))
+    assert users(checked, "status") == ["ana ok", "ben invalid_predicate"]
