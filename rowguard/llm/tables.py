@@ -94,8 +94,11 @@ class Scratch:
 
 
 def range_sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """`rows` in ranges that follow each other in `order`, each sorted. Ties may span ranges, so no key is hot."""
-    return rows.repartitionByRange(*order, F.monotonically_increasing_id()).sortWithinPartitions(*order)
+    """`rows` in ranges that follow each other in `order`, each sorted.
+
+    Ties are divided by the partition that they come from, so no key is hot, and a task that is run again deals alike.
+    """
+    return rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
 
 
 def totals_before(rows: DataFrame, range_no: Column, amount: Column) -> Column:
