@@ -19,12 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.llm.tables import keep, other_columns, restored_columns, whole_text, write_table
+from rowguard.llm.tables import Scratch, keep, other_columns, restored_columns, whole_text, write_table
 from rowguard.operators.joins import lookup_join
+from rowguard.session import Limit
 from rowguard.sources.filesystem import Folder
 
 PLACEHOLDER = "[REDACTED]"
 
+_BLOB_BYTES = 96
 _FOUND = "array<struct<version: string, start: int, end: int>>"
 _LEDGER = f"blob binary, versions array<string>, found {_FOUND}"
 _FINDINGS = "array<struct<kind: string, start: int, end: int>>"
@@ -103,13 +105,23 @@ def update_ledger(versions: DataFrame, ledger_dir: str, rules: Sequence[SecretRu
     def scan(text: str, due: list[str]) -> list[tuple[str, int, int]]:
         return [(version, *span) for version in due for span in by_version[version].spans(text)]
 
-    # Copies of a blob are dropped before the shuffle, and the join with the ledger reuses that shuffle.
-    blobs = versions.groupBy(_blob().alias("blob")).agg(F.first(whole_text()).alias("text"))
     ledger = read_ledger(versions.sparkSession, ledger_dir)
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("seen"))
-    due = F.array_except(F.lit(list(by_version)), F.coalesce("seen", F.array()))
-    unseen = blobs.join(seen, "blob", "left").withColumn("versions", due).filter(F.size("versions") > 0)
-    write_table(unseen.select("blob", "versions", scan("text", "versions").alias("found")), ledger_dir, "append")
+
+    def unseen(blobs: DataFrame) -> DataFrame:
+        due = F.array_except(F.lit(list(by_version)), F.coalesce("seen", F.array()))
+        return blobs.join(seen, "blob", "left").withColumn("versions", due).filter(F.size("versions") > 0)
+
+    texts = versions.select(_blob().alias("blob"), whole_text().alias("text"))
+    with Scratch(versions.sparkSession) as scratch:
+        if not ledger.isEmpty():
+            # Usually little is new, and then the other texts need not be shuffled.
+            new = scratch.keep(unseen(texts.select("blob").distinct()).select("blob"))
+            if new.count() * _BLOB_BYTES <= Limit.BROADCAST_BYTES.of(versions.sparkSession):
+                texts = texts.join(F.broadcast(new), "blob", "left_semi")
+        # Copies of a blob are dropped before the shuffle, and the join with the ledger reuses that shuffle.
+        blobs = unseen(texts.groupBy("blob").agg(F.first("text").alias("text")))
+        write_table(blobs.select("blob", "versions", scan("text", "versions").alias("found")), ledger_dir, "append")
 
 
 def redact_secrets(docs: DataFrame, ledger_dir: str, rules: Sequence[SecretRule] = RULES) -> DataFrame:
