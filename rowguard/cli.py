@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -16,7 +17,7 @@ from rowguard.queries.registry import JOBS
 from rowguard.schemas import DEFAULT_PAIRS, TABLES_SCHEMA, TableName
 from rowguard.session import build_session
 from rowguard.sources.files import read_folder
-from rowguard.sources.warehouse import catalog_tables, describe_tables
+from rowguard.sources.warehouse import discover_tables, namespaces_of, quoted
 from rowguard.streaming.inbox import InboxWatcher, after_grace
 
 
@@ -99,7 +100,8 @@ def _read(given: argparse.Namespace) -> None:
     """Read a protected table as one principal."""
     spark = _session_with_lookups(given)
     catalog = PolicyStore(spark, given.store).catalog()
-    rows = spark.read.parquet(given.data) if given.data else spark.table(_in_catalogs(spark, given)[given.table])
+    in_spark = given.table._replace(proyecto=dict(given.project).get(given.table.proyecto, given.table.proyecto))
+    rows = spark.read.parquet(given.data) if given.data else spark.table(".".join(map(quoted, in_spark)))
     _deliver(secure_read(rows, catalog, given.table, given.principal), given.output)
 
 
@@ -121,14 +123,14 @@ def _session_with_lookups(given: argparse.Namespace) -> SparkSession:
     return spark
 
 
-def _in_catalogs(spark: SparkSession, given: argparse.Namespace) -> dict[TableName, str]:
-    return catalog_tables(spark, dict(given.project) or {own.name: own.name for own in spark.catalog.listCatalogs()})
-
-
 def _tables(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     if given.tables:
         return spark.read.schema(TABLES_SCHEMA).parquet(given.tables)
-    return describe_tables(spark, {name: spark.table(in_sql) for name, in_sql in _in_catalogs(spark, given).items()})
+    catalogs = dict(given.project) or {catalog.name: catalog.name for catalog in spark.catalog.listCatalogs()}
+    tables, unreadable = discover_tables(spark, namespaces_of(spark, catalogs))
+    for *name, reason in unreadable.toLocalIterator():
+        print(f"{TableName(*name)} could not be looked up: {reason}", file=sys.stderr)
+    return tables
 
 
 def _options(given: argparse.Namespace) -> SyncOptions:

@@ -40,7 +40,8 @@ def visible_totals(rows: DataFrame, access: Access, entity: str, amount: str) ->
         .groupBy(AUDIENCE)
         .agg(F.sum("n_rows").alias("n_rows"), F.count(entity).alias("n_entities"), F.sum("total").alias("total"))
     )
-    return for_every_holder(access, totals).withColumn("row_share", F.col("n_rows") / max(rows.count(), 1))
+    n_all = rows.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
+    return for_every_holder(access, totals).withColumn("row_share", F.col("n_rows") / n_all)
 
 
 def top_entities(rows: DataFrame, access: Access, entity: str, amount: str, count: int) -> DataFrame:
@@ -54,6 +55,36 @@ def top_entities(rows: DataFrame, access: Access, entity: str, amount: str, coun
     return access.to_holders(ranked).select(access.holder, "place", entity, "n_rows", "total")
 
 
+def cross_table_gaps(
+    rows: DataFrame, access: Access, parents: DataFrame, parent_access: Access, key: str, amount: str
+) -> DataFrame:
+    """Per principal, what becomes of their visible rows in a join with the `parents` that they may see.
+
+    A row is counted in `n_joined`, in `n_hidden` if its parent exists but is not visible, or in `n_unmatched` if it has
+    none. The hidden ones have `n_hidden_parents` and a `hidden_total` amount. `key` is unique among the parents.
+    """
+    pair = [AUDIENCE, "parent_audience"]
+    holders = access.members.join(parent_access.members.withColumnRenamed(*pair), access.holder, "left")
+    per_parent = _per_entity(rows, access, key, amount)
+    per_parent = lookup_join(per_parent, parents.select(key, F.lit(True).alias("exists")), [key], "left")
+    seen = parent_access.visible(parents).select(key, F.col(AUDIENCE).alias(pair[1]), F.lit(True).alias("seen"))
+    compared = lookup_join(per_parent, holders.select(*pair).distinct(), [AUDIENCE])
+    is_hidden = F.col("exists") & F.isnull("seen")
+    gaps = (
+        lookup_join(compared, seen, [key, pair[1]], "left")
+        .groupBy(F.struct(*pair).alias("pair"))
+        .agg(
+            F.sum(F.when(F.col("seen"), F.col("n_rows"))).alias("n_joined"),
+            F.sum(F.when(is_hidden, F.col("n_rows"))).alias("n_hidden"),
+            F.sum(F.when(F.isnull("exists"), F.col("n_rows"))).alias("n_unmatched"),
+            F.count_if(is_hidden).alias("n_hidden_parents"),
+            F.sum(F.when(is_hidden, F.col("total"))).alias("hidden_total"),
+        )
+    )
+    paired = holders.select(access.holder, F.struct(*pair).alias("pair"))
+    return lookup_join(paired, gaps, ["pair"], "left").drop("pair").fillna(0)
+
+
 def estimate_visible_entities(rows: DataFrame, access: Access, entity: str, period: Column) -> DataFrame:
     """Estimated distinct entities per principal and `period`, and over all periods where `period` is null.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,6 @@ from rowguard.session import Limit, materialize
 _KEY_HASH = "_key_hash"
 _COPIES_PER_BLOCK = 10_000
 _NUMBERING_BUCKETS = 4096
-_CARRIED = pa.schema({"_range": pa.int32(), "_group": pa.string(), "_carried": pa.int64()})
 
 
 def lookup_join(
@@ -35,23 +35,31 @@ def lookup_join(
 
 
 def total_before(rows: DataFrame, order: str, amount: Column, name: str, per: Sequence[str] = ()) -> DataFrame:
-    """Add the sum of `amount` over the earlier rows of each `per` group, by a column `order` that is unique in it.
+    """Add the sum of `amount` over the earlier rows of each `per` group, by a column `order` that is unique in it."""
+    return totals_before(rows, order, {name: amount}, per)
+
+
+def totals_before(rows: DataFrame, order: str, amounts: Mapping[str, Column], per: Sequence[str] = ()) -> DataFrame:
+    """`total_before` for several amounts, by the names of their sums.
 
     A plain window would sort a whole group in one task. Here rows are cut into ranges of equal size, a window runs
     within each range, and one subtotal per range is collected, for the group that may go on in the next.
     """
-    ranged = rows.withColumns({"_group": row_digest(*per), "_amount": amount}).repartitionByRange("_group", order)
-    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
-    subtotals = ranged.groupBy("_range", "_group").agg(F.sum("_amount").alias("subtotal"))
-    last_groups = subtotals.groupBy("_range").agg(F.max(F.struct("_group", "subtotal")))
-    carried, group, total = [], "", 0
-    for range_no, (last_group, subtotal) in sorted(last_groups.collect()):
-        carried.append({"_range": range_no, "_group": group, "_carried": total})
-        group, total = last_group, subtotal + (total if last_group == group else 0)
-    offsets = rows.sparkSession.createDataFrame(pa.Table.from_pylist(carried, _CARRIED))
-    within = F.sum("_amount").over(Window.partitionBy("_range", "_group").orderBy(order)) - F.col("_amount")
-    summed = ranged.withColumn(name, within).join(F.broadcast(offsets), ["_range", "_group"], "left")
-    return summed.select(*rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
+    own, carry = ({name: f"{prefix}_{name}" for name in amounts} for prefix in ("_own", "_carried"))
+    ranged = rows.withColumns({"_group": row_digest(*per), **dict(zip(own.values(), amounts.values()))})
+    ranged = materialize(ranged.repartitionByRange("_group", order).withColumn("_range", F.spark_partition_id()))
+    subtotals = ranged.groupBy("_range", "_group").agg(F.array(*map(F.sum, own.values())).alias("subtotals"))
+    last_groups = subtotals.groupBy("_range").agg(F.max(F.struct("_group", "subtotals")))
+    schema = pa.schema({"_range": pa.int32(), "_group": pa.string(), **dict.fromkeys(carry.values(), pa.int64())})
+    carried, group, totals = [], "", [0] * len(amounts)
+    for range_no, (last_group, added) in sorted(last_groups.collect()):
+        carried.append(dict(zip(schema.names, (range_no, group, *totals))))
+        group, totals = last_group, list(map(add, totals, added)) if last_group == group else added
+    offsets = rows.sparkSession.createDataFrame(pa.Table.from_pylist(carried, schema))
+    within = Window.partitionBy("_range", "_group").orderBy(order)
+    summed = ranged.withColumns({name: F.sum(own[name]).over(within) - F.col(own[name]) for name in amounts})
+    whole = ((F.col(name) + F.coalesce(carry[name], F.lit(0))).alias(name) for name in amounts)
+    return summed.join(F.broadcast(offsets), ["_range", "_group"], "left").select(*rows.columns, *whole)
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.naming import USER_PREFIX
+from rowguard.operators.access import AUDIENCE, Access
 from rowguard.operators.audit import run_timestamp
-from rowguard.operators.joins import lookup_join
+from rowguard.operators.entitlements import total_of
+from rowguard.operators.joins import lookup_join, totals_before
 from rowguard.operators.timeline import Timeline
-from rowguard.schemas import GRANT_KEY, POLICY_KEY
+from rowguard.schemas import GRANT_KEY, POLICY_KEY, TableName
+from rowguard.session import materialize
 
 
 def authorize_requests(requests: DataFrame, audit: DataFrame, timeline: Timeline | None = None) -> DataFrame:
@@ -24,6 +27,36 @@ def authorize_requests(requests: DataFrame, audit: DataFrame, timeline: Timeline
     return lookup_join(dated, grants, key, "left").fillna(False, ["granted"])
 
 
+def read_exposure(
+    requests: DataFrame, audit: DataFrame, table: TableName, rows: DataFrame, arrival: str, amount: str
+) -> DataFrame:
+    """Per distinct request on a table, `n_rows` that it could have returned and their `total` amount.
+
+    Those are the rows that had arrived by then and that the batch then in force allowed. Rows and requests are merged
+    by time into running totals, once for all principals and batches with the same filters, so no request meets a row.
+    """
+    reader = F.concat(F.col("batch_id").cast("string"), F.lit(" "), "usuario")
+    asked = requests.filter(table.matches()).select("request_id", "usuario", "requested_at").distinct()
+    asked = asked.withColumn("batch_id", Timeline.of(audit).in_force(F.col("requested_at")))
+    asked = materialize(asked.withColumn("reader", reader))
+    grants = audit.filter(table.matches()).select(reader.alias("reader"), "condiciones").distinct()
+    access = Access(lookup_join(grants, asked.select("reader").distinct(), ["reader"], "left_semi"), rows, "reader")
+    asked = lookup_join(asked, access.members, ["reader"], "left")
+
+    moment = [AUDIENCE, "requested_at"]
+    arrivals = access.visible(rows.dropna(subset=[arrival])).select(AUDIENCE, arrival, F.lit(False), amount)
+    events = asked.select(*moment, F.lit(True).alias("is_request"), F.lit(0).alias("amount")).dropna().union(arrivals)
+    moments = events.groupBy(*moment).agg(
+        F.bool_or("is_request").alias("is_request"),
+        F.count_if(~F.col("is_request")).alias("n_new"),
+        total_of("amount").alias("added"),
+    )
+    summed = totals_before(moments, "requested_at", {"n_old": F.col("n_new"), "old": F.col("added")}, [AUDIENCE])
+    exposed = summed.filter("is_request").selectExpr(*moment, "n_old + n_new AS n_rows", "old + added AS total")
+    answered = lookup_join(asked, exposed, moment, "left").fillna(0, ["n_rows", "total"])
+    return answered.select("request_id", "usuario", "requested_at", "batch_id", "n_rows", "total")
+
+
 def unused_grants(
     catalog: DataFrame, requests: DataFrame, as_of: datetime, idle_for: timedelta = timedelta(days=30)
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowguard.functions.arrays import step_lookup
+from rowguard.functions.arrays import count_up_to, step_lookup
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _LONGEST_UNROLLED_SEARCH = 64
@@ -85,9 +85,4 @@ def _last_reached(bounds: list[int], value: Column) -> Column:
     """The position of the greatest bound at or below `value`, or null. A long list is searched in a loop."""
     if len(bounds) <= _LONGEST_UNROLLED_SEARCH:
         return step_lookup(value, bounds, [F.lit(at) for at in range(len(bounds))]).cast("int")
-
-    def advance(at: Column, step: Column) -> Column:
-        return F.when(_item(bounds, at + step) <= value, at + step).otherwise(at)
-
-    halving = [1 << power for power in reversed(range(len(bounds).bit_length()))]
-    return F.aggregate(F.lit(halving), F.lit(-1), advance, lambda at: F.when(at >= 0, at))
+    return F.nullif(count_up_to(_array(bounds), len(bounds), value), F.lit(0)) - 1

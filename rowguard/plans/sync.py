@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from typing import Literal, NamedTuple
@@ -28,15 +29,18 @@ from rowguard.plans.policy_store import (
 )
 from rowguard.schemas import DEFAULT_PAIRS, GRANT_KEY, POLICY_COLUMNS, TABLE_KEY
 from rowguard.session import concurrently, materialize_with_total
-from rowguard.sources.files import UNDATED
+from rowguard.sources.files import UNDATED, read_folder
 from rowguard.sources.sheets import ACCEPTED, Sheets, read_sheets
-from rowguard.sources.store import Change
+from rowguard.sources.store import Change, Store
+from rowguard.sources.warehouse import Namespaces, discover_tables
 
 # Report tables that a sync leaves in the store. They describe the latest run that got far enough to write them.
 REJECTED_FILES = "rejected_files"
 RULE_PROBLEMS = "rule_problems"
 NAME_COLLISIONS = "name_collisions"
 UNLISTED_POLICIES = "unlisted_policies"
+KNOWN_TABLES = "known_tables"
+UNREADABLE_TABLES = "unreadable_tables"
 
 _log = logging.getLogger(__name__)
 
@@ -131,6 +135,29 @@ def sync(
     return report
 
 
+def store_table_list(store: Store, namespaces: Namespaces) -> DataFrame:
+    """Look the tables up where they live, store them and those that failed, and return the former read back."""
+    change, found = store.begin(), discover_tables(store.spark, namespaces)
+    change.replace(UNREADABLE_TABLES, found.unreadable.coalesce(1))
+    tables = change.replace(KNOWN_TABLES, found.tables.coalesce(1))
+    change.commit()
+    return tables
+
+
+def sync_sheet(
+    path: str,
+    namespaces: Namespaces,
+    store: PolicyStore,
+    lookups: Mapping[str, DataFrame],
+    run_at: datetime | None = None,
+    options: SyncOptions = DAILY,
+) -> SyncReport:
+    """Sync one sheet against the tables in Spark's catalogs. `lookups` become views, for filters to query."""
+    for name, rows in lookups.items():
+        rows.createOrReplaceTempView(name)
+    return sync(read_folder(store.spark, path), store_table_list(store, namespaces), store, run_at, options)
+
+
 def sync_on_request(files: DataFrame, tables: DataFrame, store: PolicyStore, run_at: datetime | None = None) -> Answer:
     """Sync and deprecate older batches, for a caller that wants an answer rather than an exception."""
     try:

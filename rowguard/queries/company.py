@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cached_property, partial
 
@@ -14,7 +17,9 @@ from rowguard.plans.policy_store import PolicyStore
 from rowguard.plans.views import Registry
 from rowguard.schemas import AUDIT_SCHEMA, CATALOG_SCHEMA, TABLES_SCHEMA, TableName, rules_schema
 from rowguard.session import configure, scratch_folder
+from rowguard.sources.filesystem import Folder
 from rowguard.sources.store import Store
+from rowguard.sources.warehouse import Namespaces
 
 INVOICES = TableName("corp-dw", "billing", "invoices")
 ACCOUNTS = TableName("corp-dw", "billing", "accounts")
@@ -80,6 +85,19 @@ class Company:
             public={"markets": partial(self.load, "markets")},
         )
 
+    @contextmanager
+    def billing_namespace(self) -> Iterator[Namespaces]:
+        """For the time of a `with` block, a new database of external tables that point at the billing data."""
+        database = f"billing_{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE DATABASE {database} LOCATION {self.scratch('database')!r}")
+        try:
+            for table in ("invoices", "accounts", "markets"):
+                location = Folder(self.spark, self._path(table)).path
+                self.spark.catalog.createTable(f"{database}.{table}", location, "parquet")
+            yield {INVOICES[:2]: database}
+        finally:
+            self.spark.sql(f"DROP DATABASE {database} CASCADE")
+
     def scratch(self, purpose: str) -> str:
         """A new path on shared storage."""
         return scratch_folder(self.spark, purpose)

@@ -13,14 +13,20 @@ from rowguard.plans.sync import (
     latest_delivery,
     preflight,
     prepare_sync,
+    store_table_list,
     sync,
     sync_on_request,
+    sync_sheet,
 )
 from rowguard.queries.company import RUN_AT, Company
+from rowguard.schemas import TABLE_KEY
+from rowguard.sources.files import write_folder
 from rowguard.sources.sheets import read_sheets
 from rowguard.streaming.inbox import InboxWatcher, after_grace
 from rowguard.streaming.replay import Replay
 
+_ENDING = r"\.[A-Za-z0-9]+\z"
+
 
 def sync_with_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sync of the newest delivery; returns what changed since the batch before."""
@@ -65,6 +71,27 @@ def sync_full_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     return site.catalog()
 
 
+def discover_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the billing dataset in Spark's catalog and store what it holds; returns one row per table and column."""
+    company = Company(spark, data_dir)
+    with company.billing_namespace() as namespaces:
+        tables = store_table_list(company.new_store(), namespaces)
+    columns = tables.select(*TABLE_KEY, F.posexplode("table_columns").alias("place", "column"))
+    return columns.select(*TABLE_KEY, (F.col("place") + 1).alias("column_no"), "column.*")
+
+
+def sync_named_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync only the newest delivery's first sheet, against the tables found in the catalog; returns the policies."""
+    company = Company(spark, data_dir)
+    site, folder = company.site(), company.scratch("sheet")
+    first = latest_delivery(company["rule_files"]).orderBy("file_path").limit(1)
+    plainly_named = first.withColumn("file_path", F.concat(F.lit("rules"), F.regexp_extract("file_path", _ENDING, 0)))
+    for (name,) in write_folder(plainly_named, folder).select("file_path").collect():
+        with company.billing_namespace() as namespaces:
+            sync_sheet(f"{folder}/{name}", namespaces, site, {"markets": company["markets"]}, RUN_AT)
+    return site.catalog()
+
+
 def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the catalog that readers see after a sync stops short of its commit, and after a rerun."""
     company = Company(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowguard.operators import entitlements as reports
 from rowguard.operators import rule_usage
 from rowguard.operators.audit import batch_pair
+from rowguard.operators.requests import read_exposure
 from rowguard.plans.entitlement_table import EntitlementTable
 from rowguard.plans.extracts import write_extracts
 from rowguard.queries.company import ACCOUNTS, INVOICES, Company
@@ -110,3 +111,19 @@ def approx_visible_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.trunc(F.to_date("received_at"), "month")
     estimates = reports.estimate_visible_entities(company["invoices"], company.access(INVOICES), "account_id", month)
     return estimates.withColumnsRenamed({"period": "month_start", "est_entities": "est_accounts"})
+
+
+def cross_table_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per principal, the visible invoices that a join would lose because their account is hidden or missing."""
+    company = Company(spark, data_dir)
+    invoices, accounts = ((company[table.tabla], company.access(table)) for table in (INVOICES, ACCOUNTS))
+    gaps = reports.cross_table_gaps(*invoices, *accounts, "account_id", "amount_cents")
+    return gaps.withColumnsRenamed({"n_hidden_parents": "n_hidden_accounts", "hidden_total": "hidden_cents"})
+
+
+def logged_read_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and worth of the invoices that each logged read could have returned at its time."""
+    company = Company(spark, data_dir)
+    logs = company["read_requests"], company["policy_audit"]
+    exposure = read_exposure(*logs, INVOICES, company["invoices"], "received_at", "amount_cents")
+    return exposure.withColumnRenamed("total", "total_cents")

@@ -3,31 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.schemas import TABLES_SCHEMA, TableName
 
+# For each project and dataset, the Spark namespace (`catalog.database`) in which its tables live.
+Namespaces = Mapping[tuple[str, str], str]
+
+_UNREADABLE_SCHEMA = "proyecto STRING, dataset STRING, tabla STRING, reason STRING"
+_LOOKUPS_AT_ONCE = 16
+
+
+class Discovery(NamedTuple):
+    """The `tables` argument of a sync, and the tables that are listed but could not be looked up, with the reason."""
+
+    tables: DataFrame
+    unreadable: DataFrame
+
 
 def describe_tables(spark: SparkSession, tables: Mapping[TableName, DataFrame]) -> DataFrame:
     """The `tables` argument of a sync, from DataFrames at hand. A large warehouse keeps this list as a table."""
     return spark.createDataFrame([(*name, rows.dtypes) for name, rows in tables.items()], TABLES_SCHEMA)
 
 
-def catalog_tables(spark: SparkSession, catalogs: Mapping[str, str]) -> dict[TableName, str]:
-    """The tables and lasting views in Spark catalogs, given by project, each with its name in Spark SQL.
+def namespaces_of(spark: SparkSession, catalogs: Mapping[str, str]) -> Namespaces:
+    """Every database of each project's Spark catalog, as the dataset of the same name."""
+    return {
+        (project, database.strip("`")): f"{quoted(catalog)}.{database}"
+        for project, catalog in catalogs.items()
+        for (database,) in spark.sql(f"SHOW NAMESPACES IN {quoted(catalog)}").collect()
+    }
+
+
+def discover_tables(spark: SparkSession, namespaces: Namespaces) -> Discovery:
+    """List the namespaces and look up the columns of every table and lasting view in them. No rows are read."""
+    listed = {
+        TableName(*dataset, table.tableName): f"{namespace}.{quoted(table.tableName)}"
+        for dataset, namespace in namespaces.items()
+        for table in spark.sql("SHOW TABLES IN IDENTIFIER(?)", [namespace]).collect()
+        if not table.isTemporary
+    }
+    found, unreadable = [], []
+
+    def look_up(name: TableName) -> None:
+        try:
+            found.append((*name, spark.table(listed[name]).dtypes))
+        except (PySparkException, Py4JJavaError) as error:
+            unreadable.append((*name, str(error).splitlines()[0]))
 
-    A dataset is a database of its project's catalog.
-    """
-    found = {}
-    for project, catalog in catalogs.items():
-        for (database,) in spark.sql("SHOW NAMESPACES IN IDENTIFIER(?)", [_quoted(catalog)]).collect():
-            namespace = f"{_quoted(catalog)}.{database}"
-            for table in spark.sql("SHOW TABLES IN IDENTIFIER(?)", [namespace]).filter("NOT isTemporary").collect():
-                name = TableName(project, database.strip("`"), table.tableName)
-                found[name] = f"{namespace}.{_quoted(table.tableName)}"
-    return found
+    with ThreadPoolExecutor(_LOOKUPS_AT_ONCE) as pool:
+        list(pool.map(look_up, listed))
+    return Discovery(spark.createDataFrame(found, TABLES_SCHEMA), spark.createDataFrame(unreadable, _UNREADABLE_SCHEMA))
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """Any name as one part of a name in Spark SQL."""
     return "`" + name.replace("`", "``") + "`"

@@ -4,10 +4,11 @@ Everything is brute force in memory, and every filter is run on its own by DuckD
 named like a job gives that job's rows.
 """
 
+import copy
 import re
 from collections import Counter, defaultdict, namedtuple
 from datetime import datetime, time
-from functools import cache, cached_property
+from functools import cache, cached_property, reduce
 from itertools import combinations
 
 import duckdb
@@ -247,6 +248,21 @@ class SyncModel(Tables):
     def sync_full_scope(self):
         return self._catalog(keep_unlisted=False)
 
+    def discover_tables(self):
+        renamed = {"varchar[]": "array<string>", "varchar": "string", " with time zone": "", ", ": ",", " ": ":"}
+        for table in ("invoices", "accounts", "markets"):
+            for number, (name, kind, *_) in enumerate(self.db.sql(f"DESCRIBE {table}").fetchall(), 1):
+                kind = reduce(lambda text, pair: text.replace(*pair), renamed.items(), kind.lower())
+                yield *INVOICES[:2], table, number, name, kind.translate(str.maketrans("()", "<>"))
+
+    def sync_named_sheet(self):
+        alone, found = copy.copy(self), grouped(self.discover_tables(), lambda column: column[:3])
+        alone.warehouse = {table: [(own[4], own[5].upper()) for own in columns] for table, columns in found.items()}
+        latest = [file for file in self.files if file[1] == max(self.deliveries)]
+        alone.deliveries = {day: rules for _, day, _, rules in latest[:1]}
+        alone._policies = alone.accepted(alone.delivered(-1))
+        return alone._catalog(keep_unlisted=True)
+
     def sync_restart(self):
         finished = [("finished", self._last + bool(self._policies), *row) for row in self._catalog(keep_unlisted=True)]
         return [("stopped", self._last, *row) for row in self.rows("live_policies")] + finished
@@ -297,6 +313,22 @@ class ReadModel(Tables):
             for key, rows in grouped(matched, lambda row: (zones.get(row.market), segments[row.account_id])).items():
                 yield employee(name), *key, *totals(rows)
 
+    def cross_table_gaps(self):
+        existing = {account.account_id for account in self.rows("accounts")}
+        for user, invoices in self.visible(INVOICES).items():
+            seen = {account.account_id for account in self.visible(ACCOUNTS).get(user, [])}
+            hidden = [row for row in invoices if row.account_id in existing and row.account_id not in seen]
+            n_joined, n_accounts = sum(row.account_id in seen for row in invoices), len({row[1] for row in hidden})
+            yield user, n_joined, len(hidden), len(invoices) - n_joined - len(hidden), n_accounts, totals(hidden)[1]
+
+    def logged_read_exposure(self):
+        seen = {batch: self.seen(INVOICES, policies) for batch, policies in self.batches.items()}
+        for request in {request for request in self.rows("read_requests") if request[2:5] == INVOICES}:
+            batch = self.in_force(request.requested_at)
+            allowed = self.pick(seen.get(batch, {}).get(request.usuario, []))
+            arrived = [row for row in allowed if row.received_at <= request.requested_at]
+            yield *request[:2], request.requested_at, batch, *totals(arrived)
+
     def secure_adhoc_sql(self):
         names = {row.market: row.market_name for row in self.rows("markets")}
         priced = [row for row in self._own("nerea") if row.amount_cents is not None]

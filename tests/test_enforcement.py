@@ -9,7 +9,7 @@ from rowguard.operators.access import Access
 from rowguard.operators.enforce import secure_read
 from rowguard.operators.entitlements import entitlements, policy_selectivity
 from rowguard.plans.entitlement_table import EntitlementTable
-from rowguard.plans.extracts import read_extract, write_extracts
+from rowguard.plans.extracts import EXTRACTS, SUPERSEDED, read_extract, write_extracts
 from rowguard.plans.views import PrincipalSession, Registry, StatementRefused
 from rowguard.sources.store import Store
 from tests.support.builders import SALES, STAFF, at, catalog, table
@@ -137,6 +137,8 @@ def test_rewritten_extracts_leave_none_for_a_revoked_principal(spark, sales, tmp
     assert_rows(read_extract(store, "a.b"), [(1, "AR"), (1, "AR")])
     assert write(("A_b", "id = 4")) == {"A_b": 1}
     assert (ids(read_extract(store, "a.b")), ids(read_extract(store, "A_b"))) == ([], [4])
+    (superseded,), (current,) = store.read(SUPERSEDED).collect(), store.snapshot().folders[EXTRACTS]
+    assert [len(list((tmp_path / folder).glob("extract_for=*"))) for folder in (superseded.folder, current)] == [2, 1]
 
 
 def test_a_protected_column_named_like_the_principal_is_not_mixed_up_with_it(spark, sales, tmp_path):
