@@ -40,7 +40,7 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id`, `n_shingles`, and `component_id`, the least id that links lead to.
 
-        Rows are linked by their texts alone, even if they share an id. A null id passes links on but names no component.
+        Only texts link rows, even those that share an id. A null id passes links on but names no component.
         """
         return self._leaders(docs).select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
 
@@ -56,8 +56,8 @@ class JaccardJoin:
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link, as pairs of classes of equal sets, and each row's class.
 
-        Pairs have `left_id` <= `right_id`, `n_common` and `n_union`; the membership has `doc_id` and `class_id`. A class
-        is named by its least id. Unlike `components`, this result grows with the square of a group of near copies.
+        Pairs have `left_id` <= `right_id`, `n_common` and `n_union`; rows have `doc_id` and `class_id`. A class is
+        named by its least id. Unlike `components`, this result grows with the square of a group of near copies.
         """
         with Scratch(docs.sparkSession) as scratch:
             profiles, sets, links = self._join(docs, scratch, all_links=True)
@@ -90,8 +90,8 @@ class JaccardJoin:
         )
         hopeful = equal_sets.filter("shingles IS NOT NULL")
         sets = scratch.keep(hopeful.withColumn("set_no", F.monotonically_increasing_id()))
-        join = MetricJoin(self.percent, all_links)
-        return profiles, sets, metric_links(sets, islands(sets, self.percent, scratch), join, scratch, self.part_shingles)
+        join, on_islands = MetricJoin(self.percent, all_links), islands(sets, self.percent, scratch)
+        return profiles, sets, metric_links(sets, on_islands, join, scratch, self.part_shingles)
 
 
 def _key(docs: DataFrame) -> Column:

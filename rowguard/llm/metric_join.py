@@ -118,7 +118,9 @@ def _run_tasks(join: MetricJoin, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _run_task(join: MetricJoin, rows: list[dict]) -> Iterator[dict]:
-    sets = [Member(row["set_no"], row["side"], row["typicality"], np.frombuffer(row["shingles"], "<u8")) for row in rows]
+    sets = [
+        Member(row["set_no"], row["side"], row["typicality"], np.frombuffer(row["shingles"], np.uint64)) for row in rows
+    ]
     pivots = [one for one in sets if one.side == _PIVOT]
     if not pivots:
         yield from (link._asdict() for link in set(join.join(sets)))

@@ -53,7 +53,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     Only a longer document is cut, into full pieces after a first that may be shorter. One row per piece: `doc_id`,
     `piece`, `start` in its document, `length`, `ids_crc32`, `sequence_id`, `offset` in the sequence, and the `ids` as
-    little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone, and repeated rows are packed each time.
+    little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone, and every repeated row is packed.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -72,7 +72,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def best_fit(pieces: DataFrame, capacity: int, ties: Sequence[str] = ("piece_no",)) -> DataFrame:
-    """`piece_no`, `sequence_id` and `offset` for pieces with a unique `piece_no` and a `length` from 1 to `capacity`."""
+    """`piece_no`, `sequence_id` and `offset` for pieces with a unique `piece_no` and a `length` up to `capacity`."""
     with Scratch(pieces.sparkSession) as scratch:
         narrow = pieces.select("piece_no", F.col("length").cast("bigint"), F.struct(*ties).alias("ties"))
         ranked = numbered(narrow, F.desc("length"), "ties", scratch=scratch)
@@ -147,7 +147,7 @@ def _runs(ranked: DataFrame, size: str) -> list[Run]:
 
 
 def _fill(gaps: DataFrame, pieces: DataFrame, matches: list[Match], capacity: int, id_shift: int) -> DataFrame:
-    """Each sequence with the pieces that it has `taken` and what is still `free`. A new one's id is its shifted rank."""
+    """Each sequence with the pieces it has `taken` and what is still `free`. A new one's id is its shifted rank."""
     schema = pa.schema(dict.fromkeys(Match._fields, pa.int64()))
     plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist([match._asdict() for match in matches], schema))
     bids = (

@@ -110,8 +110,8 @@ class LabelModel:
 def signals(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """The `carried` columns and the counts of `SIGNALS`, which are all 0 for a null or blank text.
 
-    `word_chars` counts code points in words, `n_symbols` the characters `#*$%&|<>`, `n_dup_lines` lines with a word that
-    equal an earlier line, and `n_repeat_words` the words in any three-word phrase that the text has more than once.
+    `word_chars` counts code points in words, `n_symbols` the characters `#*$%&|<>`, `n_dup_lines` lines with a word
+    that equal an earlier line, and `n_repeat_words` the words in any three-word phrase that the text has twice or more.
     """
     fields = ", ".join(f"{name} bigint" for name in SIGNALS)
     counted = docs.select(*carried, map_strings(whole_text(), lambda: _count, f"struct<{fields}>").alias("counts"))

@@ -47,8 +47,8 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndar
 def profile_documents(rows: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
     """`rows` without `text`, with each one's `n_shingles` and the `digest` of its set.
 
-    Among the rows whose set might have a partner, at least one per set also has the `shingles`; the `anchors`, which are
-    those of its rarest shingles that occur elsewhere too; and its `typicality`, which says how common the rarest are.
+    Among the rows whose set might have a partner, at least one per set also has the `shingles`; the `anchors`, which
+    are those of its rarest shingles that occur elsewhere too; and its `typicality`, which is how common the rarest are.
     """
     blocks = Blocks(rows, block_bytes)
     return blocks.inquire(_ShingleCounts(width, percent, blocks.parts_for(blocks.n_bytes)))

@@ -25,8 +25,8 @@ MESSAGES_PER_PART = 1000
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per message and stage: `conv_id`, `position` from 0, `turn`, `role`, `n_calls`, `json` and `problems`.
 
-    The JSON has sorted keys at every depth, no white space and no null fields. Nothing is dropped; `problems` names what
-    is wrong: `missing_id`, `duplicate_id` (the first call keeps the id), `missing_result`, `unknown_tool`,
+    The JSON has sorted keys at every depth, no white space and no null fields. Nothing is dropped; `problems` lists
+    the faults: `missing_id`, `duplicate_id` (the first call keeps the id), `missing_result`, `unknown_tool`,
     `malformed_arguments` (they stay as a string), a violation of the schema, `unknown_dependency`, `later_dependency`,
     `cyclic_dependency` (such calls come last), `orphan_result` (it stays in its place) and `duplicate_result`.
 
@@ -58,7 +58,7 @@ def render_conversations(linked: DataFrame, messages_per_part: int = MESSAGES_PE
 
 
 def _link(identifier: Column, fallback: Column) -> Column:
-    """The join key for an identifier. Where that is null, `fallback` makes a key that matches nothing and is not hot."""
+    """An identifier's join key. Where it is null, `fallback` makes a key that matches nothing and is not hot."""
     parts = {"conv_id": F.col("conv_id"), "id": identifier, "unnamed": F.when(identifier.isNull(), fallback)}
     return F.struct(*(part.alias(name) for name, part in parts.items())).alias("link")
 
@@ -152,9 +152,13 @@ def _checked(calls: DataFrame, owners: DataFrame, tools: DataFrame) -> DataFrame
 
 def _stages(checked: DataFrame) -> DataFrame:
     """The calls of each stage of a message, and whether it is the stage that `opens` the message."""
-    calls = F.array_sort(F.collect_list(F.struct("place.stage", "place.call_no", "id", "name", "arguments", "problems")))
-    by_message = checked.groupBy("place.message_no").agg(calls.alias("calls"))
-    stages = F.transform(F.array_distinct("calls.stage"), lambda stage: F.filter("calls", lambda c: c["stage"] == stage))
+
+    def calls_of(stage: Column) -> Column:
+        return F.filter("calls", lambda call: call["stage"] == stage)
+
+    call = F.struct("place.stage", "place.call_no", "id", "name", "arguments", "problems")
+    by_message = checked.groupBy("place.message_no").agg(F.array_sort(F.collect_list(call)).alias("calls"))
+    stages = F.transform(F.array_distinct("calls.stage"), calls_of)
     exploded = by_message.select("message_no", F.posexplode(stages).alias("stage_no", "calls"))
     return exploded.select("message_no", (F.col("stage_no") == 0).alias("opens"), "calls")
 

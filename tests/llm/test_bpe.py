@@ -45,7 +45,8 @@ def test_encoding_and_decoding_match_the_library(spark, name):
 )
 def test_chunks_and_the_cache_change_no_id(name, change):
     definition = json.loads(Tokenizer.from_file(tokenizer_file(name)).to_str()) | change
-    library, encoder, texts = Tokenizer.from_str(json.dumps(definition)), library_encoder(definition), tricky_texts(6000)
+    library, encoder = Tokenizer.from_str(json.dumps(definition)), library_encoder(definition)
+    texts = tricky_texts(6000)
     for some in (texts[:4000], texts[2000:], texts[:10], [""], []):
         expected = [packed(library.encode(text, add_special_tokens=False).ids) for text in some]
         assert encoder(pa.array(some, pa.string())).to_pylist() == expected

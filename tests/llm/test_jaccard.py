@@ -21,7 +21,7 @@ def tangled_rows():
     texts = [original] * 4 + [edited(rng, original, rng.randint(1, 4), choices=2) for _ in range(120)]
     texts += [" ".join(chain[start : start + 70]) for start in range(0, 300, 3) if not 140 < start < 155]
     texts += [f"{template} {prose(rng, rng.randint(1, 8))}" for _ in range(40)]
-    texts += [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in [("p", 14), ("p", 12), ("q", 18), ("q", 15)]]
+    texts += [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in zip("ppqq", [14, 12, 18, 15])]
     rng.shuffle(texts)
     return odd_rows() + list(enumerate(texts, 100))
 

@@ -30,8 +30,8 @@ def test_removal_matches_brute_force(spark, width, block_bytes):
 def test_what_is_not_repeated_stays_as_it_is(spark):
     passage = " ".join("abcdefghijklm")
     untouched = [(1, f" {passage}\n\n{passage} "), (1, passage), (5, passage.upper()), (6, None), (7, " ")]
-    docs = frame(spark, [*untouched, (2, f"Dear  é,\n{passage}\nbye\t"), (None, f"x {passage}\n"), (4, passage)], CLASHING)
-    docs = docs.selectExpr("*", "-1L AS n_chars", "map('k', 1) AS meta")
+    later = [(2, f"Dear  é,\n{passage}\nbye\t"), (None, f"x {passage}\n"), (4, passage)]
+    docs = frame(spark, untouched + later, CLASHING).selectExpr("*", "-1L AS n_chars", "map('k', 1) AS meta")
     left = remove_repeats(docs)
     assert left.dtypes == docs.dtypes
     expected = [*((*row, -1) for row in untouched), (2, "Dear  é,\nbye\t", 13), (None, "x ", 2)]

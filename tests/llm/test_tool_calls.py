@@ -97,7 +97,8 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
 
 def test_json_is_canonical(spark):
     arguments = '{ "b": [1.50, {"y": null, "x": "\\u00e9"}],\n"a": true }'
-    (conversation,) = render_conversations(link(spark, [calls(0, ("k", "any", arguments, [])), result(1, "k")])).collect()
+    linked = link(spark, [calls(0, ("k", "any", arguments, [])), result(1, "k")])
+    (conversation,) = render_conversations(linked).collect()
     assert conversation.json == (
         '[{"role":"assistant","tool_calls":[{"arguments":{"a":true,"b":[1.5,{"x":"é","y":null}]},"id":"k",'
         '"name":"any"}]},{"content":"done","role":"tool","tool_call_id":"k"}]'
