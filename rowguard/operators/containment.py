@@ -98,7 +98,7 @@ def _equalities() -> Column:
 
 def _by_value(clauses: DataFrame) -> DataFrame:
     """Each distinct clause, narrowed to each `value` that it allows in its pair's key column, with its `sides`."""
-    listed = clauses.select("pair", F.inline("equalities")).select("pair", "operand", F.explode("literals").alias("one"))
+    listed = clauses.select("pair", F.inline("equalities")).withColumn("one", F.explode("literals"))
     variety = listed.groupBy("pair", "operand").agg(F.countDistinct("one").alias("n_values"))
     keys = variety.groupBy("pair").agg(F.max(F.struct("n_values", "operand"))["operand"].alias("key"))
     on_key, literal = F.col("on_key"), F.col("literal")
@@ -114,7 +114,7 @@ def _by_value(clauses: DataFrame) -> DataFrame:
 
 
 def _questions(clauses: DataFrame) -> DataFrame:
-    """Per side and value, the clauses that only this side has (`mine`), and those of the other that might cover them."""
+    """Per side and value, the clauses that only this side has (`mine`), and the other's that might cover them."""
     changed = clauses.filter(F.size("sides") == 1).withColumn("is_after", F.col("sides")[0])
     asked = changed.groupBy(*_QUESTION).agg(F.collect_list("clause").alias("mine"))
     others = clauses.withColumn("side", F.explode("sides")).withColumn("is_after", ~F.col("side"))

@@ -260,7 +260,8 @@ def _group_sizes(entries: DataFrame, by: str = "key_shape") -> list[Row]:
         F.bool_or("has_skips").alias("has_skips"),
     ]
     per_value = entries.withColumns(per_entry).groupBy(by, "_key").agg(F.count("*").alias("n"), *combined)
-    return sorted(per_value.groupBy(by).agg(F.sum("n").alias("n_entries"), F.max("n").alias("most"), *combined).collect())
+    groups = per_value.groupBy(by).agg(F.sum("n").alias("n_entries"), F.max("n").alias("most"), *combined)
+    return sorted(groups.collect())
 
 
 def _lane(value_type: str) -> str:

@@ -46,7 +46,8 @@ def with_lookup_values(filters: DataFrame, session: SparkSession) -> DataFrame:
     if not any(results):
         return filters
     answered = lookup_join(uses, reduce(DataFrame.union, filter(None, results)), ["lookup"])
-    lists = answered.groupBy("row_no").agg(F.map_from_entries(F.collect_list(F.struct("lookup", "list"))).alias("lists"))
+    by_lookup = F.map_from_entries(F.collect_list(F.struct("lookup", "list")))
+    lists = answered.groupBy("row_no").agg(by_lookup.alias("lists"))
     replaced = F.transform("tokens", lambda token: F.coalesce(F.try_element_at("lists", token), token))
     return split.join(lists, "row_no", "left").select("filter_id", F.array_join(replaced, "").alias("condiciones"))
 

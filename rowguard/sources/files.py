@@ -34,7 +34,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = Folder(spark, folder)
     overlooked = pa.Table.from_pylist([file._asdict() for file in root.overlooked_files()], _LISTED_SCHEMA)
-    files = spark.createDataFrame(overlooked).select("path", F.timestamp_millis("modified_millis").alias("at"), "content")
+    files = spark.createDataFrame(overlooked).selectExpr("path", "timestamp_millis(modified_millis) AS at", "content")
     if not root.is_hidden():
         reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
         scanned = reader.load(re.sub(_GLOB_SIGN, r"\\\g<0>", root.path)).drop("length")

@@ -119,11 +119,13 @@ def test_ranges_and_prefixes_of_times_and_text(spark, tag):
     chance = random.Random(8)
     words = ["".join(chance.choices("ab_%é", k=chance.randint(0, 4))) for _ in range(60)]
     days = [date(2025, 1, 1) + timedelta(chance.randrange(300)) for _ in words]
-    forms = ["s LIKE '{w}%'", "s >= '{w}'", "s BETWEEN '{w}' AND '{w}b'", "d < DATE '{d}'", "t > TIMESTAMP '{d} 00:00:00'"]
+    forms = ["s LIKE '{w}%'", "s >= '{w}'", "s BETWEEN '{w}' AND '{w}b'", "d < DATE '{d}'"]
+    forms += ["t > TIMESTAMP '{d} 00:00:00'"]
     forms += ["d BETWEEN '{d}' AND '{e}'", "t BETWEEN DATE '{d}' AND '{e} 12:00'", "d > '{e}' AND d <= '{d}'"]
     spans = [(word, day, day + timedelta(chance.choice([0, 3, 200]))) for word, day in zip(words, days[:40])]
     texts = [form.format(w=word, d=day, e=end) for word, day, end in spans for form in forms]
-    rows = spark.createDataFrame([*zip(words, days), (None, None)], "s STRING, d DATE").selectExpr("*", "timestamp(d) t")
+    rows = spark.createDataFrame([*zip(words, days), (None, None)], "s STRING, d DATE")
+    rows = rows.withColumn("t", F.to_timestamp("d"))
     assert_rows(tag(rows, texts), directly(rows, texts))
 
 
@@ -135,4 +137,5 @@ def test_subqueries_that_differ_only_in_a_value(spark, tag):
     texts += ['s = "IN (SELECT s FROM zones WHERE n = 2)"', "s IN (SELECT s FROM zones WHERE b = 'true')"]
     rows = spark.createDataFrame([(number, *row) for number, row in enumerate(ROWS[::14])], f"id INT, {SCHEMA}")
     expected = [(row.id, number) for number, text in enumerate(texts) for row in rows.filter(text).collect()]
-    assert_rows(tag(rows, [*texts, "s IN (SELECT s FROM nowhere WHERE n = 2)"]).select("id", F.explode(MATCHES)), expected)
+    texts.append("s IN (SELECT s FROM nowhere WHERE n = 2)")
+    assert_rows(tag(rows, texts).select("id", F.explode(MATCHES)), expected)

@@ -170,6 +170,7 @@ def test_the_command_line_finds_tables_and_lookups_in_the_catalog(spark, site, t
 
 def test_warehouse_type_names_are_understood_at_any_depth(spark):
     columns = [("s", "STRUCT<a INT64, text ARRAY<STRUCT<bool BOOL>>>")]
-    rules = builders.rules(spark, (*SALES, "ana", "s.a", "= 1", "s.text[0].bool", "IS TRUE"), (*SALES, "ben", "s.b", "= 1"))
+    valid = (*SALES, "ana", "s.a", "= 1", "s.text[0].bool", "IS TRUE")
+    rules = builders.rules(spark, valid, (*SALES, "ben", "s.b", "= 1"))
     checked = validate_rules(rules, builders.table(spark, "warehouse_tables", [(*SALES, columns)]))
     assert users(checked, "status") == ["ana ok", "ben invalid_predicate"]
