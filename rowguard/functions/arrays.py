@@ -30,8 +30,13 @@ def step_lookup(value: Column, bounds: Sequence[int], results: Sequence[Column])
 
 def count_up_to(ascending: Column, size: int, value: Column) -> Column:
     """How many of the `size` items of a sorted array are at most `value`, by binary search; 0 for null."""
+    steps = F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))])
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+    def search(sought: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(F.get(ascending, count + step - 1) <= sought, count + step).otherwise(count)
 
-    return F.aggregate(F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))]), F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # In a join key, Spark can lose track of a column that is named only inside a lambda.
+    return bind(value, search)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.arrays import count_up_to
 from rowguard.operators.predicates import Axis, Comparison, literal_text
+from rowguard.session import materialize
 
 # The `key_shape` of a clause that has neither an equality nor a range.
 NO_KEY = 0
@@ -59,7 +60,7 @@ def file_by_range(
     buckets = {"first": cell(F.col("low"), 1), "last": F.nvl2("high", cell(F.col("high"), 1), F.lit(len(cuts)))}
     cells = F.explode_outer(F.expr("sequence(first DIV width, greatest(first, last) DIV width)")).alias("_key")
     filed = ranges.withColumns(buckets).withColumn("width", width).select("filter_id", "tests", "width", cells)
-    return filed, {width: cell(F.expr(axis.position), width).cast("bigint") for width in widths}
+    return materialize(filed), {width: cell(F.expr(axis.position), width).cast("bigint") for width in widths}
 
 
 def _required(shapes: list[int]) -> Column:
@@ -90,8 +91,7 @@ def _ends(axis: Axis, comparisons: dict[int, Comparison]) -> dict[str, Column]:
 
 
 def _cuts(ranges: DataFrame, axis: Axis) -> list[str]:
-    """The ranges' ends as text, in order. Of too many, some are drawn by lot, which only makes the buckets wider."""
-    text = F.substring(F.col("end").cast("string"), 1, _MAX_CUT_CHARS).alias("text")
-    ends = ranges.select(F.explode(F.array("low", "high")).alias("end")).select(text).dropna().distinct()
-    drawn = ends.orderBy(F.xxhash64("text")).limit(_MAX_BUCKETS - 1)
+    """One end of each range as text, in order. Of too many, some are drawn by lot, which only widens the buckets."""
+    text = F.substring(F.coalesce("low", "high").cast("string"), 1, _MAX_CUT_CHARS).alias("text")
+    drawn = ranges.select(text).dropna().distinct().orderBy(F.xxhash64("text")).limit(_MAX_BUCKETS - 1)
     return [row.text for row in drawn.orderBy(F.col("text").cast(axis.sql_type)).collect()]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from rowguard.functions.clauses import FAIL, VERBATIM, may_hold_subquery, split_filter
+from rowguard.functions.clauses import FAIL, NEVER, VERBATIM, may_hold_subquery, split_filter
 from rowguard.operators.clause_keys import NO_KEY, file_by_range, key_shape
 from rowguard.operators.joins import lookup_join
 from rowguard.operators.lookup_values import count_lookups, with_lookup_values
@@ -215,17 +215,21 @@ def _valid_shapes(restated: DataFrame, columns: DataFrame) -> dict[Shape, Compar
 
 
 def _numbered_clauses(restated: DataFrame, shapes: list[Shape]) -> DataFrame:
-    """One row per clause of a valid filter: `filter_id`, and its `tests` by shape number."""
+    """One row per clause of a valid filter that can be true: `filter_id`, and its `tests` by shape number."""
     names = F.lit([" ".join(shape) for shape in shapes]).cast("array<string>")
 
     def numbered(test: Column) -> Column:
         shape = F.array_position(names, F.concat_ws(" ", *(test[part] for part in Shape._fields)))
         return F.struct(shape.cast("int").alias("shape"), test.literals.alias("literals"), test.skips.alias("skips"))
 
+    def is_possible(clause: Column) -> Column:
+        never = [number for number, shape in enumerate(shapes, 1) if shape == NEVER[:3]]
+        return ~F.exists(clause, lambda test: test.shape.isin(never) & (F.size(test.skips) == 0))
+
     return (
         restated.withColumn("clauses", F.transform("clauses", lambda clause: F.transform(clause, numbered)))
         .filter(~F.array_contains(F.flatten("clauses")["shape"], _INVALID))
-        .select("filter_id", F.explode_outer("clauses").alias("tests"))
+        .select("filter_id", F.explode(F.filter("clauses", is_possible)).alias("tests"))
     )
 
 

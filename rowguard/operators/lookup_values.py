@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowguard.functions.clauses import NO_VALUES
 from rowguard.operators.joins import lookup_join
 from rowguard.session import materialize
 
@@ -67,8 +68,7 @@ def _results(lookups: DataFrame, session: SparkSession, result: str, source: str
     own = lookups.filter((F.array(*_FORM) == F.lit([result, source, compared])) & needs_no_cast)
     joined = lookup_join(own.select("lookup", F.explode(values).alias("value")), pairs, ["value"], "left")
     found = F.nullif(F.array_join(F.array_sort(F.collect_set("found")), ", "), F.lit(""))
-    nothing = F.lit(f"SELECT {result} FROM {source} WHERE FALSE")
-    return joined.groupBy("lookup").agg(F.format_string("IN (%s)", F.coalesce(found, nothing)).alias("list"))
+    return joined.groupBy("lookup").agg(F.format_string("IN (%s)", F.coalesce(found, F.lit(NO_VALUES))).alias("list"))
 
 
 def _as_literal(name: str, sql_type: str) -> Column:

@@ -99,7 +99,7 @@ VARYING = {
 }
 
 
-@pytest.mark.parametrize("form, n_pairs", zip(VARYING, [10, 55, 10, 10, 60]))
+@pytest.mark.parametrize("form, n_pairs", list(zip(VARYING, [10, 55, 10, 10, 65])))
 def test_rules_that_differ_only_in_a_value_cost_the_analyzer_and_the_plan_nothing(spark, monkeypatch, form, n_pairs):
     analyzed = []
     for module in (validate, predicates):
