@@ -1,14 +1,15 @@
-"""The ready-made jobs against brute force, on the sample documents."""
+"""The ready-made jobs against brute force and SQL, on the sample documents."""
 
 import zlib
 from hashlib import sha256
 from itertools import accumulate
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from rowguard.llm import queries
+from rowguard.llm import queries, queries_sql
 from rowguard.llm.tokens import tokenizer_file
 from tests.llm import brute_force
 from tests.llm.corpus import same_rows
@@ -39,6 +40,12 @@ def digest(content):
     return sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
 
+def in_sql(folder, statement):
+    db = duckdb.connect()
+    db.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+    return db.sql(statement).fetchall()
+
+
 def test_quality_scores_agree_with_labels_that_they_never_saw(spark, folder, texts):
     scores = queries.quality_scores(spark, folder)
     expected = [(doc_id, *brute_force.base_counts(text)) for doc_id, text in texts.items()]
@@ -57,7 +64,9 @@ def test_bpe_round_trip(spark, folder, ids, library):
 
 
 def test_near_duplicate_components(spark, folder, texts):
-    same_rows(queries.near_duplicate_components(spark, folder).collect(), brute_force.components(list(texts.items())))
+    found = queries.near_duplicate_components(spark, folder).collect()
+    same_rows(found, brute_force.components(list(texts.items())))
+    same_rows(found, in_sql(folder, queries_sql.NEAR_DUPLICATE_COMPONENTS))
 
 
 def test_secret_findings(spark, folder, texts):
@@ -93,4 +102,6 @@ def test_stored_tokens(spark, folder, ids):
 
 def test_repeated_passages(spark, folder, texts):
     expected = [(*counts, digest(" ".join(kept))) for *counts, kept in brute_force.without_repeats(texts.items())]
-    same_rows(queries.repeated_passages(spark, folder).collect(), expected)
+    found = queries.repeated_passages(spark, folder).collect()
+    same_rows(found, expected)
+    same_rows(found, in_sql(folder, queries_sql.REPEATED_PASSAGES))
