@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -13,7 +13,7 @@ from rowguard.operators.history import unbroken_runs
 from rowguard.operators.joins import lookup_join
 from rowguard.operators.timeline import Timeline
 from rowguard.schemas import GRANT_KEY, TABLE_KEY
-from rowguard.session import materialize, materialize_with_total
+from rowguard.session import materialize, materialize_with_total, scratch_folder
 
 _FEATURES = ["domain", "age", "n_tables", "n_holders"]
 _DOMAIN_BUCKETS = 256
@@ -76,5 +76,8 @@ def _with_score(due: DataFrame, past: DataFrame) -> DataFrame:
         inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES
     )
     learner = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=25, tol=1e-4)
-    scored = learner.fit(hasher.transform(cells)).transform(hasher.transform(due))
+    # A freshly fitted model refers to the session, which Spark cannot send to tasks once it has served an observation.
+    folder = scratch_folder(due.sparkSession, "model")
+    learner.fit(hasher.transform(cells)).write().session(due.sparkSession).save(folder)
+    scored = LogisticRegressionModel.read().session(due.sparkSession).load(folder).transform(hasher.transform(due))
     return scored.withColumn("score", vector_to_array("probability")[1])
