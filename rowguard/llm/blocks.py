@@ -16,7 +16,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,7 @@ _ROW_BYTES = 100
 class Inquiry(Protocol):
     """What blocks ask and how buckets answer. A block is a table sorted by `doc_id`, with null ids last."""
 
+    n_buckets: int
     parcel_columns: Sequence[str]
     result_schema: str
 
@@ -51,6 +52,7 @@ class Blocks:
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
         self.block_bytes = block_bytes
         self._cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), self._cores)
         content = content_hash(rows)
         size = F.octet_length(whole_text()).cast("bigint") + _ROW_BYTES
         sizes = rows.groupBy(content).agg(F.max(size).alias("once"), (F.sum(size) - F.max(size)).alias("again"))
@@ -62,7 +64,8 @@ class Blocks:
             self.rows = counted.select("row.*", "copies")
         else:
             self.rows = rows
-        self._block = F.pmod(F.xxhash64("doc_id", content), F.lit(self.parts_for(self.n_bytes)))
+        self._n_blocks = self.parts_for(self.n_bytes)
+        self._block = F.pmod(F.xxhash64("doc_id", content), F.lit(self._n_blocks)).cast("int")
 
     def parts_for(self, n_bytes: float) -> int:
         """How many blocks or buckets this much data needs."""
@@ -70,8 +73,8 @@ class Blocks:
 
     def inquire(self, inquiry: Inquiry) -> DataFrame:
         """One row per row, with its columns but `text`, and those that the inquiry concludes."""
-        parcel = StructType.fromDDL("block bigint, bucket bigint")
-        reply = StructType.fromDDL("block bigint, bucket bigint, answer binary")
+        parcel = StructType.fromDDL("block int, bucket int")
+        reply = StructType.fromDDL("block int, bucket int, answer binary")
         for name in inquiry.parcel_columns:
             parcel.add(name, "binary")
         carried = self.rows.drop("text").schema
@@ -91,11 +94,15 @@ class Blocks:
             return _table([*block.select(carried.names).columns, *found], result_types)
 
         # Both passes over the blocks read the same shuffle.
-        blocks = self.rows.withColumn("block", self._block).groupBy("block")
-        replies = blocks.applyInArrow(ask, parcel).groupBy("bucket").applyInArrow(answer, reply)
-        concluded = blocks.cogroup(replies.groupBy("block")).applyInArrow(conclude, result)
+        blocks = self._dealt(self.rows.withColumn("block", self._block), "block", self._n_blocks)
+        replies = self._dealt(blocks.applyInArrow(ask, parcel), "bucket", inquiry.n_buckets).applyInArrow(answer, reply)
+        concluded = blocks.cogroup(self._dealt(replies, "block", self._n_blocks)).applyInArrow(conclude, result)
         return repeat_rows(concluded, F.col("copies")).drop("copies") if "copies" in carried.names else concluded
 
+    def _dealt(self, rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+        """Groups of equal size go to the tasks in turn. By hash, some tasks would get several times their share."""
+        return rows.repartitionById(min(n_groups, self.n_tasks), number).groupBy(number)
+
 
 def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
