@@ -5,13 +5,15 @@ have equal minimisers, and so do most neighbouring ones. A run of windows with o
 travels to that minimiser's bucket as a single string, which makes the shuffle about three times the text instead of
 once per word of the window. The bucket sorts the windows by their words, so hashes route but never decide.
 
-A first pass weighs the traffic by minimiser. Windows under one that would overload its bucket travel singly, each
-to the bucket of its own hash.
+A bucket is made of several piles that are sorted one after another, so that its parcels are large enough to compress
+well while memory stays small. A first pass weighs the traffic by minimiser. Windows under one that would overload its
+pile travel singly, each by its own hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -44,8 +46,9 @@ WINDOW_WORDS = 13
 _MINIMISER_WORDS = 3
 _MAX_RUN_WINDOWS = 64
 _TRAFFIC_PER_BYTE = 3
-# Traffic is weighed in this many slots per bucket, so that few ordinary minimisers share the lot of a hot one.
-_SLOTS_PER_BUCKET = 16
+# Traffic is weighed in this many slots per pile, so that few ordinary minimisers share the lot of a hot one.
+_SLOTS_PER_PILE = 16
+_MAX_PILES_PER_BUCKET = 12
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -70,9 +73,11 @@ def _cut(rows: DataFrame, width: int, block_bytes: int) -> DataFrame:
     if width < 1:
         raise ValueError("a window needs at least one word")
     blocks = Blocks(rows, block_bytes)
-    inquiry = _EarlierWindows(width, blocks.parts_for(_TRAFFIC_PER_BYTE * blocks.n_bytes))
+    n_piles = blocks.parts_for(_TRAFFIC_PER_BYTE * blocks.n_bytes)
+    piles_per_bucket = min(math.ceil(n_piles / blocks.n_tasks), _MAX_PILES_PER_BUCKET)
+    inquiry = _EarlierWindows(width, math.ceil(n_piles / piles_per_bucket), piles_per_bucket)
     traffic = blocks.rows.select("text").mapInArrow(inquiry.weigh, "slot bigint, n_bytes bigint")
-    # There are at most two of these for every bucket's worth of traffic.
+    # There are at most two of these for every pile's worth of traffic.
     overloaded = traffic.groupBy("slot").agg(F.sum("n_bytes").alias("load")).filter(F.col("load") > block_bytes / 2)
     return blocks.inquire(replace(inquiry, hot_slots=overloaded.select("slot").toArrow()["slot"].to_numpy()))
 
@@ -83,9 +88,10 @@ class _EarlierWindows:
 
     width: int
     n_buckets: int
+    piles_per_bucket: int
     hot_slots: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
-    parcel_columns = ("strings", "n_windows", "doc_ids")
+    parcel_columns = ("strings", "n_bytes", "n_windows", "piles", "doc_ids")
     result_schema = "n_words bigint, n_removed bigint, text string"
 
     def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,28 +127,37 @@ class _EarlierWindows:
         return starts[bounds[:-1]], np.diff(bounds), slots[bounds[:-1]]
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % (self.n_buckets * _SLOTS_PER_BUCKET)).astype(np.int64)
+        return (hashes % (self.n_buckets * self.piles_per_bucket * _SLOTS_PER_PILE)).astype(np.int64)
 
     def ask(self, block: pa.Table) -> tuple[np.ndarray, list[pa.Array]]:
         runs = _BlockRuns(block, self)
-        sent, compressor = runs.sent, zstandard.ZstdCompressor(level=1)
-        parcels = run_offsets(changes(runs.buckets[sent]))
-        strings = concatenate_groups(runs.strings.take(sent), parcels).to_numpy(zero_copy_only=False)
-        return runs.buckets[sent[parcels[:-1]]], [
-            pa.array(map(compressor.compress, strings), pa.binary()),
+        sent = runs.sent
+        strings, parcels = runs.strings.take(sent), run_offsets(changes(runs.buckets[sent]))
+        contents = [
+            concatenate_groups(strings, parcels),
+            pack(np.diff(unpack(strings)[1]).astype("<u4"), parcels),
             pack(runs.n_windows[sent].astype(np.uint8), parcels),
+            pack(runs.piles[sent].astype(np.uint8), parcels),
             pack(runs.doc_ids[sent], parcels),
         ]
+        compress = zstandard.ZstdCompressor(level=2).compress
+        return runs.buckets[sent[parcels[:-1]]], [_each(compress, column) for column in contents]
 
     def answer(self, parcels: pa.Table) -> pa.Array:
-        strings = map(zstandard.ZstdDecompressor().decompress, parcels["strings"].to_numpy())
-        codes = Words(pa.array(strings, pa.large_binary())).codes
-        n_windows, runs_per_parcel = unpack(parcels["n_windows"])
-        n_windows = n_windows.astype(np.int64)
-        starts = ranges(offsets_of(n_windows + self.width - 1)[:-1], n_windows)
-        doc_ids = np.repeat(unpack(parcels["doc_ids"], "<i8")[0], n_windows)
-        repeated = _seen_earlier(sliding_window_view(codes, self.width)[starts], doc_ids)
-        return pack(repeated.view(np.uint8), offsets_of(n_windows)[runs_per_parcel])
+        def opened(column: str, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
+            return unpack(_each(zstandard.ZstdDecompressor().decompress, parcels[column]), dtype)
+
+        strings = pack(opened("strings")[0], offsets_of(opened("n_bytes", "<u4")[0]))
+        n_windows, doc_ids = opened("n_windows")[0].astype(np.int64), opened("doc_ids", "<i8")[0]
+        (piles, runs_per_parcel), offsets = opened("piles"), offsets_of(n_windows)
+        repeated = np.zeros(offsets[-1], np.uint8)
+        for pile in np.unique(piles):
+            runs = np.flatnonzero(piles == pile)
+            counts = n_windows[runs]
+            starts = ranges(offsets_of(counts + self.width - 1)[:-1], counts)
+            windows = sliding_window_view(Words(strings.take(runs)).codes, self.width)[starts]
+            repeated[ranges(offsets[runs], counts)] = _seen_earlier(windows, np.repeat(doc_ids[runs], counts))
+        return pack(repeated, offsets[runs_per_parcel])
 
     def conclude(self, block: pa.Table, answers: pa.ChunkedArray) -> list:
         runs = _BlockRuns(block, self)
@@ -162,7 +177,7 @@ class _BlockRuns:
     def __init__(self, block: pa.Table, inquiry: _EarlierWindows):
         self.words = words = Words(block["text"])
         self.starts, self.n_windows, slots = inquiry.runs(words)
-        self.buckets = slots % inquiry.n_buckets
+        self.buckets, self.piles = np.divmod(slots // _SLOTS_PER_PILE, inquiry.piles_per_bucket)
         rows = np.searchsorted(words.offsets, self.starts, "right") - 1
         self.doc_ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()[rows]
 
@@ -174,6 +189,10 @@ class _BlockRuns:
         self.sent = firsts[np.argsort(self.buckets[firsts], kind="stable")]
 
 
+def _each(function: Callable[[bytes], bytes], items: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return pa.array((function(item.as_buffer()) for item in items), pa.large_binary())
+
+
 def _seen_earlier(windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """For each row of word codes, whether an equal row has a smaller id."""
     # A quick sort by hash sets aside the windows that certainly occur once. The rest are sorted word by word.
@@ -197,4 +216,4 @@ def _without(words: Words, removed: np.ndarray) -> pa.Array:
     kept = np.ones(len(words.data), bool)
     kept[ranges(starts, ends - starts)] = False
     kept[words.text_offsets[1:] - 1] = False
-    return pack(words.data[kept], offsets_of(sums(kept, words.text_offsets)))
+    return pack(words.data[kept], words.text_offsets - np.searchsorted(np.flatnonzero(~kept), words.text_offsets))
