@@ -77,9 +77,10 @@ def _blanked(atom: Column) -> Column:
 
     def if_safe(text: Column) -> Column:
         rest = F.regexp_replace(text, r"(?:[=<>]|\b(?:like|between|and) |\bin\()(?:'{3}\z|''|0\b)|`[a-z_]\w*+`", " ")
-        # Outside calls, a number in a calculation or at the start is as harmless as one after a comparison.
+        # Outside calls, a small number in a calculation or at the start is as harmless as one after a comparison.
         calculated = F.regexp_replace(rest, r"(?<![^-+*/%(]) ?0\b", " ")
-        rest = F.when(text.rlike(r"\b(?!(?:and|or|not|in)\()\w++ ?\(|\binterval\b"), rest).otherwise(calculated)
+        may_matter = text.rlike(r"\b(?!(?:and|or|not|in)\()\w++ ?\(|\binterval\b") | atom.rlike(r"\d{10}")
+        rest = F.when(may_matter, rest).otherwise(calculated)
         unmarked = ~F.regexp_replace(atom, _ANY_QUOTED, "").contains("#")
         return F.when(~rest.rlike(r"""['"`]|\b0\b|/\*|[^ -~]""") & ~atom.contains("--") & unmarked, text)
 

@@ -63,7 +63,7 @@ def totals_before(rows: DataFrame, order: str, amounts: Mapping[str, Column], pe
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
-    """Repeat each row `copies` times, in blocks, so that no array grows with the count."""
+    """Repeat each row `copies` times, in blocks that are dealt over all tasks, so that a large count loads none."""
 
     def counter(n: Column) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1))
@@ -73,6 +73,7 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
         rows.withColumn("_copies", copies)
         .filter("_copies > 0")
         .withColumn("_block", counter(F.ceil(F.col("_copies") / _COPIES_PER_BLOCK)))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         .withColumn("_copy", counter(F.least(left, F.lit(_COPIES_PER_BLOCK))))
         .drop("_copies", "_block", "_copy")
     )

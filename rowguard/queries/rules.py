@@ -15,7 +15,7 @@ from rowguard.session import materialize
 def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every rule. Those that are not `ok` are also written to a report."""
     company = Company(spark, data_dir)
-    checked = validate.validate_rules(company["access_rules"], company["warehouse_tables"])
+    checked = materialize(validate.validate_rules(company["access_rules"], company["warehouse_tables"]))
     checked.filter(F.col("status") != validate.OK).write.parquet(company.scratch("rule-problems"))
     return checked.select("rule_no", "status")
 

@@ -9,7 +9,7 @@ from rowguard.functions import ddl, hashing, naming, rule_text
 from rowguard.operators import audit, compiler
 from rowguard.plans import maintenance
 from rowguard.queries.company import RUN_AT, Company
-from rowguard.schemas import GRANT_KEY, POLICY_COLUMNS, POLICY_KEY, TABLE_KEY
+from rowguard.schemas import GRANT_KEY, POLICY_COLUMNS, POLICY_KEY, TABLE_KEY, UNCHANGED
 
 
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +139,9 @@ def coalesce_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the early form of the change report, then replace it with the present form; returns the table."""
+    """Store a report of only what changed, then replace it with the full change report; returns the table."""
     site = Company(spark, data_dir).site()
-    for by_hash in (True, False):
-        maintenance.replace_changes(site, audit.diff_batches(site.audit(), RUN_AT, by_hash))
+    changes = audit.diff_batches(site.audit(), RUN_AT)
+    for report in (changes.filter(F.col("estado") != UNCHANGED), changes):
+        maintenance.replace_changes(site, report)
     return site.changes()

@@ -125,6 +125,9 @@ def test_judging_one_example_per_form_equals_judging_every_atom(spark):
     conditions = ["= 1", "= -2", "=1 1", "= 1.5", "= 1e999", "<= 3", "< = 3", "= --1", "= 1 -- x", "= 'x'", "= 'x' y"]
     conditions += ["= DATE '2025-01-01'", "= DATE '2025-13-01'", "IN (1,2)", "IN (1,,2)", "IN (1, 'x')", '= "x"', "= a"]
     conditions += ["= 'x", "= '' '", "= ''''", '= "x', '= "x" "y"', '= "it\'s"']
+    conditions += ["= DATE '2025-02-30'", "= DATE '2024-02-29'", "= date#", "> TIMESTAMP'2025-01-01 23:59'", "= 'x'#"]
+    conditions += ["+ 1 > 2 * 3", "+ 1 1 > 2", "+ INTERVAL -1 DAY > d", "+ INTERVAL -99999999999 DAY > d"]
+    conditions += ["+ 1 > d", "+ 99999999999 > d"]
     cases = [(name, dimension, condition) for name in frames for dimension in dimensions for condition in conditions]
     verdicts = are_predicates([(frames[name], f"{dimension} {condition}") for name, dimension, condition in cases])
     sheet = rules(spark, *((*name, "u", *pair) for name, *pair in cases))
