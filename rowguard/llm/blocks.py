@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowguard.llm.tables import content_hash, whole_text
+from rowguard.llm.tables import content_hash, use_small_batches, whole_text
 from rowguard.operators.joins import repeat_rows
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 
 _ROW_BYTES = 100
 
@@ -50,6 +50,7 @@ class Blocks:
     """Rows with `doc_id`, `text` and columns to carry along, in blocks of about `block_bytes` of text."""
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
+        use_small_batches(rows.sparkSession)
         self.block_bytes = block_bytes
         self._cores = rows.sparkSession.sparkContext.defaultParallelism
         self.n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), self._cores)
@@ -109,4 +110,6 @@ def _in_order(block: pa.Table) -> pa.Table:
 
 
 def _table(columns: Sequence, schema: pa.Schema) -> pa.Table:
+    """A task's result. Arrow's allocator is made to give back what the work needed, since numpy cannot reuse it."""
+    pa.default_memory_pool().release_unused()
     return pa.table(list(columns), names=schema.names).cast(schema)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.llm.arrays import byte_set, distinct, map_strings, sums, unpack
-from rowguard.llm.tables import keep, whole_text
+from rowguard.llm.tables import keep, use_small_batches, whole_text
 from rowguard.llm.words import Words
 
 SIGNALS = (
@@ -113,6 +113,7 @@ def signals(docs: DataFrame, *carried: Column | str) -> DataFrame:
     `word_chars` counts code points in words, `n_symbols` the characters `#*$%&|<>`, `n_dup_lines` lines with a word
     that equal an earlier line, and `n_repeat_words` the words in any three-word phrase that the text has twice or more.
     """
+    use_small_batches(docs.sparkSession)
     fields = ", ".join(f"{name} bigint" for name in SIGNALS)
     counted = docs.select(*carried, map_strings(whole_text(), lambda: _count, f"struct<{fields}>").alias("counts"))
     return counted.select("*", "counts.*").drop("counts")

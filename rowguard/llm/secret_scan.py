@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.llm.tables import Scratch, keep, other_columns, restored_columns, whole_text, write_table
+from rowguard.llm.tables import Scratch, keep, other_columns, restored_columns, use_small_batches, whole_text, write_table
 from rowguard.operators.joins import lookup_join
 from rowguard.session import Limit
 from rowguard.sources.filesystem import Folder
@@ -99,6 +99,7 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 def update_ledger(versions: DataFrame, ledger_dir: str, rules: Sequence[SecretRule] = RULES) -> None:
     """Scan each blob of `versions` with the rule versions that the ledger lacks for it, and add the outcome."""
+    use_small_batches(versions.sparkSession)
     by_version = {rule.version: rule for rule in rules}
 
     @F.udf(returnType=_FOUND, useArrow=True)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,8 @@ _MAX_RUN_WINDOWS = 64
 _TRAFFIC_PER_BYTE = 3
 # Traffic is weighed in this many slots per pile, so that few ordinary minimisers share the lot of a hot one.
 _SLOTS_PER_PILE = 16
-_MAX_PILES_PER_BUCKET = 12
+_MAX_PILES_PER_BUCKET = 8
+_SLICES_PER_SUM = 32
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -95,16 +97,15 @@ class _EarlierWindows:
     result_schema = "n_words bigint, n_removed bigint, text string"
 
     def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes that each batch of texts would send to each slot."""
-        for batch in batches:
-            loads = []
-            for part in slices(batch["text"]):
-                words = Words(batch["text"][part])
-                starts, n_windows, slots = self.runs(words)
-                n_bytes = words.ends[starts + n_windows + self.width - 2] - words.starts[starts]
-                loads.append(pa.table({"slot": slots, "n_bytes": n_bytes}))
-            summed = pa.concat_tables(loads).group_by("slot", use_threads=False).aggregate([("n_bytes", "sum")])
-            yield from summed.rename_columns({"n_bytes_sum": "n_bytes"}).to_batches()
+        """The bytes that a task's texts would send to each slot."""
+        loads = (self._loads(Words(batch["text"][part])) for batch in batches for part in slices(batch["text"]))
+        while some := list(islice(loads, _SLICES_PER_SUM)):
+            yield from _summed(pa.concat_tables(some)).to_batches()
+
+    def _loads(self, words: Words) -> pa.Table:
+        starts, n_windows, slots = self.runs(words)
+        n_bytes = words.ends[starts + n_windows + self.width - 2] - words.starts[starts]
+        return _summed(pa.table({"slot": slots, "n_bytes": n_bytes}))
 
     def runs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word, the number of windows and the slot of each super-k-mer."""
@@ -181,14 +182,18 @@ class _BlockRuns:
         rows = np.searchsorted(words.offsets, self.starts, "right") - 1
         self.doc_ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()[rows]
 
-        n_words = self.n_windows + inquiry.width - 1
-        self.strings = concatenate_groups(words.spelled.take(ranges(self.starts, n_words)), offsets_of(n_words))
+        self.strings = words.phrases(self.starts, self.n_windows + inquiry.width - 1)
         _, codes = distinct(self.strings)
         firsts = np.flatnonzero(changes(np.maximum.accumulate(codes)))
         self.first_copy = firsts[codes]
         self.sent = firsts[np.argsort(self.buckets[firsts], kind="stable")]
 
 
+def _summed(loads: pa.Table) -> pa.Table:
+    by_slot = loads.group_by("slot", use_threads=False)
+    return by_slot.aggregate([("n_bytes", "sum")]).rename_columns({"n_bytes_sum": "n_bytes"})
+
+
 def _each(function: Callable[[bytes], bytes], items: pa.Array | pa.ChunkedArray) -> pa.Array:
     return pa.array((function(item.as_buffer()) for item in items), pa.large_binary())
 

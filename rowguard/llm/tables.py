@@ -10,18 +10,27 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowguard.llm.arrays import SLICE_BYTES
 from rowguard.session import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # `monotonically_increasing_id` counts a partition's rows in this many low bits, below the partition's number.
 _ROW_BITS = 33
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `documents.parquet` of a folder."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few megabytes at a time. Either side holds several copies."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rowguard.llm.arrays import byte_set, concatenate_groups, distinct, offsets_of, pack, unpack
+from rowguard.llm.tables import use_small_batches
 
 ID_TYPE = "<u4"
 
@@ -55,6 +56,7 @@ class SharedTokenizer:
     """A local tokenizer file, sent to the executors with its truncation and padding switched off."""
 
     def __init__(self, spark: SparkSession, path: str):
+        use_small_batches(spark)
         definition = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
         self._shared = spark.sparkContext.broadcast((json.dumps(definition), {}))
 

@@ -7,9 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from rowguard.llm.arrays import as_binary, distinct, offsets_of, pack, ranges, scramble, unpack
+from rowguard.llm.arrays import as_binary, concatenate_groups, distinct, offsets_of, pack, ranges, scramble, unpack
 
 _SPACE = ord(" ")
+_PHRASES_AT_ONCE = 8192
 _NOTHING, _ONE_SPACE = pa.array([b"", b" "], pa.large_binary())
 
 
@@ -62,6 +63,13 @@ class Words:
             hashes = own + scramble(following)
         return hashes
 
+    def phrases(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """For each start, so many words from there on as one string, each followed by a space."""
+        cuts = np.arange(_PHRASES_AT_ONCE, len(starts), _PHRASES_AT_ONCE)
+        parts = zip(np.split(starts, cuts), np.split(lengths, cuts))
+        joined = [concatenate_groups(self.spelled.take(ranges(at, counts)), offsets_of(counts)) for at, counts in parts]
+        return pa.concat_arrays(joined)
+
     def covered(self, window_starts: np.ndarray, width: int) -> np.ndarray:
         """For each word, whether it lies in one of the given windows."""
         covered = np.zeros(len(self), bool)
