@@ -51,6 +51,16 @@ class BytePairCodec:
         """
         return map_strings(ids, partial(self._tokenizer.tool, _decoder), "string")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and what they are `decoded` to. It takes one Python worker per task, not two."""
+        tokenizer = self._tokenizer
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = tokenizer.tool(_encoder)(texts)
+            return pa.StructArray.from_arrays([ids, tokenizer.tool(_decoder)(ids)], ["ids", "decoded"])
+
+        return map_strings(text, lambda: there_and_back, "struct<ids: binary, decoded: string>")
+
 
 def merge_words(words: Iterable[Sequence[int]], merges: Merges) -> list[list[int]]:
     """Apply `merges`, which map a pair of symbols to its rank and the merged symbol, to all words together."""

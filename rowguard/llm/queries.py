@@ -32,12 +32,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and the digests of its ids and of the text that they decode to."""
     codec = BytePairCodec(spark, tokenizer_file(WORD_TOKENIZER))
-    encoded = read_documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = read_documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("trip"))
+    return coded.select(
         "doc_id",
-        F.expr("length(ids) DIV 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.expr("length(trip.ids) DIV 4").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
