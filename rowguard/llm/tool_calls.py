@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.llm.json_schema import violations
-from rowguard.llm.tables import Scratch, numbered
+from rowguard.llm.tables import Scratch, keep, numbered
 from rowguard.operators.joins import lookup_join
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -33,17 +33,21 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     Null conversation ids form one conversation. Null turns come first, equal turns are ordered by their content, and
     repeated rows are kept. Of several schemas for one tool the least text counts. Other columns are left out.
     """
+    stored = _stored(messages)
+    # Messages are linked and ordered without their texts, which join them only at the end.
     with Scratch(messages.sparkSession) as scratch:
-        log = _in_log_order(messages, scratch)
-        calls = _calls(log)
+        log = numbered(stored.drop("text"), "conv_id", "turn", "content", scratch=scratch)
+        log = log.withColumnRenamed("rank", "message_no").select("*", _link(F.col("tool_call_id"), F.col("message_no")))
+        calls = scratch.keep(_calls(log))
         owners = scratch.keep(_owners(calls, log)).hint("shuffle_hash")
         stages = _stages(_checked(calls, owners, tools))
         entries = _entries(lookup_join(log, owners, ["link"], "left").join(stages, "message_no", "left"))
         ordered = numbered(entries, "place")
     firsts = ordered.groupBy("conversation").agg(F.min("rank").alias("first_rank"))
+    placed = lookup_join(ordered, firsts, ["conversation"]).join(stored, "row_no")
     position = (F.col("rank") - F.col("first_rank")).alias("position")
-    placed = lookup_join(ordered, firsts, ["conversation"])
-    return placed.select("conversation.conv_id", position, "turn", "role", "n_calls", "json", "problems")
+    n_calls = F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls")
+    return placed.select("conv_id", position, "turn", "role", n_calls, _json().alias("json"), "problems")
 
 
 def render_conversations(linked: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
@@ -63,7 +67,9 @@ def _link(identifier: Column, fallback: Column) -> Column:
     return F.struct(*(part.alias(name) for name, part in parts.items())).alias("link")
 
 
-def _in_log_order(messages: DataFrame, scratch: Scratch) -> DataFrame:
+def _stored(messages: DataFrame) -> DataFrame:
+    """The messages without null lists, each with a hash of its `content` and a unique `row_no`."""
+
     def tidy(call: Column) -> Column:
         depends_on = F.array_compact(F.coalesce(call["depends_on"], F.array())).alias("depends_on")
         return F.struct(*(call[name].alias(name) for name in ("id", "name", "arguments")), depends_on)
@@ -72,8 +78,7 @@ def _in_log_order(messages: DataFrame, scratch: Scratch) -> DataFrame:
     texts = [F.col(name).cast("string") for name in ("role", "text", "tool_call_id")]
     rows = messages.select("conv_id", "turn", *texts, calls)
     content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
-    log = numbered(rows, "conv_id", "turn", content, scratch=scratch).withColumnRenamed("rank", "message_no")
-    return log.select("*", _link(F.col("tool_call_id"), F.col("message_no")))
+    return keep(rows.withColumns({"content": content, "row_no": F.monotonically_increasing_id()}))
 
 
 def _stage_numbers(needs: Column) -> Column:
@@ -164,17 +169,7 @@ def _stages(checked: DataFrame) -> DataFrame:
 
 
 def _entries(rows: DataFrame) -> DataFrame:
-    """The JSON, the problems and the sort key of each message and stage."""
-
-    def serialised(call: Column) -> Column:
-        return F.struct(F.parse_json(call["arguments"]).alias("arguments"), *(call[n].alias(n) for n in ("id", "name")))
-
-    fields = {
-        "content": F.when(F.coalesce("opens", F.lit(True)), F.col("text")),
-        "role": F.col("role"),
-        "tool_call_id": F.col("tool_call_id"),
-        "tool_calls": F.transform("calls", serialised),
-    }
+    """The sort key and the problems of each message and stage."""
     result_flags = _flags(
         orphan_result=F.isnotnull("tool_call_id") & F.isnull("first_call"),
         duplicate_result=F.col("first_result") != F.col("message_no"),
@@ -185,9 +180,23 @@ def _entries(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.struct("conv_id").alias("conversation"),
         F.struct(follows, "message_no").alias("place"),
-        "turn",
-        "role",
-        F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls"),
-        F.to_json(F.struct(*(value.alias(name) for name, value in fields.items()))).alias("json"),
+        "row_no",
+        "opens",
+        "calls",
         F.concat(result_flags, F.coalesce(F.flatten("calls.problems"), F.array())).alias("problems"),
     )
+
+
+def _json() -> Column:
+    """A message or one stage of it. Fields are listed in sorted order, and a variant keeps its keys sorted."""
+
+    def serialised(call: Column) -> Column:
+        return F.struct(F.parse_json(call["arguments"]).alias("arguments"), *(call[n].alias(n) for n in ("id", "name")))
+
+    fields = {
+        "content": F.when(F.coalesce("opens", F.lit(True)), F.col("text")),
+        "role": F.col("role"),
+        "tool_call_id": F.col("tool_call_id"),
+        "tool_calls": F.transform("calls", serialised),
+    }
+    return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())))
