@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.sources.filesystem import Folder
+from rowguard.sources.filesystem import HIDDEN, Folder
 
 UNDATED = date(1970, 1, 1)
 
@@ -33,14 +33,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     went missing would revoke its grants.
     """
     root = Folder(spark, folder)
+    parent = posixpath.dirname(root.path) if root.is_file() else root.path
+    file_path = F.substr("path", F.lit(len(parent.rstrip("/")) + 2))
     overlooked = pa.Table.from_pylist([file._asdict() for file in root.overlooked_files()], _LISTED_SCHEMA)
     files = spark.createDataFrame(overlooked).selectExpr("path", "timestamp_millis(modified_millis) AS at", "content")
     if not root.is_hidden():
         reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-        scanned = reader.load(re.sub(_GLOB_SIGN, r"\\\g<0>", root.path)).drop("length")
-        files = files.union(scanned.join(files, "path", "left_anti"))
-    parent = posixpath.dirname(root.path) if root.is_file() else root.path
-    file_path = F.substr("path", F.lit(len(parent.rstrip("/")) + 2))
+        scanned = reader.load(re.sub(_GLOB_SIGN, r"\\\g<0>", root.path))
+        files = files.union(scanned.filter(~file_path.rlike(HIDDEN) & (F.col("length") > 0)).drop("length"))
     return files.select(
         file_path.alias("file_path"),
         F.coalesce(F.regexp_extract(file_path, _DATED_FOLDER, 1).try_cast("date"), F.lit(UNDATED)).alias("delivery"),

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Matches a name, or a path through a name, that Spark's readers may take for a file of their own.
+HIDDEN = r"(?<![^/])[._]|\._COPYING_(?![^/])"
+
 
 class ListedFile(NamedTuple):
     """A file's whole address, the time of its last change in milliseconds, and its bytes."""
@@ -50,7 +54,7 @@ class Folder:
 
     def is_hidden(self) -> bool:
         """Whether Spark's readers ignore this very path because of its name."""
-        return _is_hidden(self._root.getName())
+        return bool(re.search(HIDDEN, self._root.getName()))
 
     def overlooked_files(self) -> Iterator[ListedFile]:
         """The files at any depth that Spark's readers may pass over: empty ones, and those under a hidden name."""
@@ -59,7 +63,7 @@ class Folder:
             folder, in_hiding = folders.pop()
             for entry in self._system.listStatus(folder):
                 path = entry.getPath()
-                hidden = in_hiding or _is_hidden(path.getName())
+                hidden = in_hiding or re.search(HIDDEN, path.getName())
                 if entry.isDirectory():
                     folders.append((path, hidden))
                 elif hidden or not entry.getLen():
@@ -82,7 +86,3 @@ class Folder:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
-
-
-def _is_hidden(name: str) -> bool:
-    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
