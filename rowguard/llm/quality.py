@@ -160,7 +160,7 @@ def _expectation_maximisation(rules: tuple[Rule, ...], votes: np.ndarray, counts
         right = documents @ (votes == right_vote) + _PRIOR_ACCURACY * _PRIOR_DOCUMENTS
         return tuple((right / (documents @ (votes != 0) + _PRIOR_DOCUMENTS)).tolist())
 
-    # Most rules pass even a bad document, so the first guess goes by the number of objections, not by the majority.
+    # Even a bad document passes most rules, so the first guess goes by the number of objections, not by the majority.
     p_good = 0.5 ** ((votes < 0).sum(axis=1) ** 2)
     for _ in range(_MAX_ITERATIONS):
         good, bad = counts * p_good, counts * (1 - p_good)

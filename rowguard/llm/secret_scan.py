@@ -19,7 +19,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.llm.tables import Scratch, keep, other_columns, restored_columns, use_small_batches, whole_text, write_table
+from rowguard.llm.tables import (
+    Scratch,
+    keep,
+    other_columns,
+    restored_columns,
+    use_small_batches,
+    whole_text,
+    write_table,
+)
 from rowguard.operators.joins import lookup_join
 from rowguard.session import Limit
 from rowguard.sources.filesystem import Folder

@@ -2,8 +2,8 @@
 
 Rows are numbered in the order of `doc_id`, and a Feistel network sends each number to its position in the shuffle.
 The network permutes a power of four; results beyond the last row are fed in again until they fit (cycle walking;
-Black and Rogaway, 2002). Shard and slot follow from the position, so either way round, they can be computed from the
-seed and the row count alone.
+Black and Rogaway, 2002). Shard and slot follow from the position, so the seed and the row count are enough to
+compute a row's place, or the row at a place.
 """
 
 from __future__ import annotations
