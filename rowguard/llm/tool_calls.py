@@ -6,24 +6,32 @@ have a `name` and their `parameters` as a JSON Schema.
 
 Results are joined to calls by identifier, wherever the log has them. A message whose calls depend on each other is
 split into stages, so that the output is in topological order: each call before its result, and each result before
-the calls that need it. No step holds a whole conversation, so one of any length is spread like many short ones.
+the calls that need it. No step holds more than one part of a conversation, so one of any length is spread like many
+short ones.
+
+Messages are linked and ordered without their texts. Those are read again at the end and shuffled straight to the part
+that they are rendered in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.llm.json_schema import violations
-from rowguard.llm.tables import Scratch, keep, numbered
+from rowguard.llm.tables import Scratch, content_hash, keep, numbered
 from rowguard.operators.joins import lookup_join
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MESSAGES_PER_PART = 1000
 
+_ROW_BYTES = 64
+
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per message and stage: `conv_id`, `position` from 0, `turn`, `role`, `n_calls`, `json` and `problems`.
+def link_tool_calls(messages: DataFrame, tools: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
+    """One row per message and stage: `conv_id`, `part`, `position`, `turn`, `role`, `n_calls`, `json` and `problems`.
+
+    Positions count through a conversation from 0, and each `messages_per_part` of them make a part.
 
     The JSON has sorted keys at every depth, no white space and no null fields. Nothing is dropped; `problems` lists
     the faults: `missing_id`, `duplicate_id` (the first call keeps the id), `missing_result`, `unknown_tool`,
@@ -33,27 +41,28 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     Null conversation ids form one conversation. Null turns come first, equal turns are ordered by their content, and
     repeated rows are kept. Of several schemas for one tool the least text counts. Other columns are left out.
     """
-    stored = _stored(messages)
-    # Messages are linked and ordered without their texts, which join them only at the end.
+    if messages_per_part < 1:
+        raise ValueError("a part must hold at least one message")
+    rows = _tidied(messages)
     with Scratch(messages.sparkSession) as scratch:
-        log = numbered(stored.drop("text"), "conv_id", "turn", "content", scratch=scratch)
+        log = numbered(rows.drop("role", "text"), "conv_id", "turn", "content", scratch=scratch)
         log = log.withColumnRenamed("rank", "message_no").select("*", _link(F.col("tool_call_id"), F.col("message_no")))
         calls = scratch.keep(_calls(log))
         owners = scratch.keep(_owners(calls, log)).hint("shuffle_hash")
         stages = _stages(_checked(calls, owners, tools))
         entries = _entries(lookup_join(log, owners, ["link"], "left").join(stages, "message_no", "left"))
         ordered = numbered(entries, "place")
-    firsts = ordered.groupBy("conversation").agg(F.min("rank").alias("first_rank"))
-    placed = lookup_join(ordered, firsts, ["conversation"]).join(stored, "row_no")
-    position = (F.col("rank") - F.col("first_rank")).alias("position")
+    within_part = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("rank")) - 1
+    position = (F.col("part") * messages_per_part + within_part).alias("position")
     n_calls = F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls")
-    return placed.select("conv_id", position, "turn", "role", n_calls, _json().alias("json"), "problems")
+    placed = _in_parts(ordered.drop("place"), rows, messages_per_part)
+    return placed.select("conv_id", "part", position, "turn", "role", n_calls, _json().alias("json"), "problems")
 
 
-def render_conversations(linked: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
-    """The result of `link_tool_calls` as one JSON array per conversation; a longer one goes on in further parts."""
-    in_order = F.array_sort(F.collect_list(F.struct("position", "json", "problems")))
-    return linked.groupBy("conv_id", F.expr(f"position DIV {messages_per_part}").alias("part")).agg(
+def render_conversations(linked: DataFrame) -> DataFrame:
+    """The result of `link_tool_calls` as one JSON array per conversation and part, with no further shuffle."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "json", "problems")))
+    return linked.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
         F.flatten(in_order["problems"]).alias("problems"),
@@ -67,8 +76,8 @@ def _link(identifier: Column, fallback: Column) -> Column:
     return F.struct(*(part.alias(name) for name, part in parts.items())).alias("link")
 
 
-def _stored(messages: DataFrame) -> DataFrame:
-    """The messages without null lists, each with a hash of its `content` and a unique `row_no`."""
+def _tidied(messages: DataFrame) -> DataFrame:
+    """The messages without null lists, each with a hash of its `content`."""
 
     def tidy(call: Column) -> Column:
         depends_on = F.array_compact(F.coalesce(call["depends_on"], F.array())).alias("depends_on")
@@ -77,8 +86,7 @@ def _stored(messages: DataFrame) -> DataFrame:
     calls = F.coalesce(F.transform("tool_calls", tidy), F.array()).cast(CALLS_TYPE).alias("tool_calls")
     texts = [F.col(name).cast("string") for name in ("role", "text", "tool_call_id")]
     rows = messages.select("conv_id", "turn", *texts, calls)
-    content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
-    return keep(rows.withColumns({"content": content, "row_no": F.monotonically_increasing_id()}))
+    return rows.withColumn("content", content_hash(rows))
 
 
 def _stage_numbers(needs: Column) -> Column:
@@ -180,13 +188,43 @@ def _entries(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.struct("conv_id").alias("conversation"),
         F.struct(follows, "message_no").alias("place"),
-        "row_no",
+        "content",
         "opens",
         "calls",
         F.concat(result_flags, F.coalesce(F.flatten("calls.problems"), F.array())).alias("problems"),
     )
 
 
+def _in_parts(entries: DataFrame, rows: DataFrame, per_part: int) -> DataFrame:
+    """The ranked entries with their `part` and what their message said, partitioned by `conv_id` and `part`.
+
+    Only the texts of conversations with several parts have to look up where they go.
+    """
+    sizes = entries.groupBy("conversation").agg(F.min("rank").alias("first_rank"), F.count("*").alias("n_entries"))
+    long_ones = keep(sizes.filter(F.col("n_entries") > per_part).drop("n_entries"))
+    n_bytes = long_ones.agg(F.sum(F.octet_length(F.to_json("conversation")) + _ROW_BYTES)).first()[0] or 0
+
+    def join_long_ones(frame: DataFrame, how: str) -> DataFrame:
+        return lookup_join(frame, long_ones, ["conversation"], how, n_bytes)
+
+    key = ["conversation", "content"]
+    placed = join_long_ones(entries, "left").withColumn("part", F.expr(f"(rank - first_rank) DIV {per_part}"))
+    said = F.struct("turn", "role", "text", "tool_call_id").alias("said")
+    texts = rows.select(F.struct("conv_id").alias("conversation"), "content", said)
+    if n_bytes:
+        wanted = placed.filter("part IS NOT NULL").select(*key, "part").distinct()
+        addressed = lookup_join(wanted, join_long_ones(texts, "left_semi").dropDuplicates(key), key)
+        texts = join_long_ones(texts, "left_anti").unionByName(addressed, allowMissingColumns=True)
+    return (
+        placed.unionByName(texts, allowMissingColumns=True)
+        .withColumns({"conv_id": F.col("conversation.conv_id"), "part": F.coalesce("part", F.lit(0))})
+        .repartition("conv_id", "part")
+        .withColumn("said", F.first("said", ignorenulls=True).over(Window.partitionBy("conv_id", "part", "content")))
+        .filter("rank IS NOT NULL")
+        .select("conv_id", "part", "rank", "opens", "calls", "problems", "said.*")
+    )
+
+
 def _json() -> Column:
     """A message or one stage of it. Fields are listed in sorted order, and a variant keeps its keys sorted."""
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from rowguard.llm.json_schema import violations
 from rowguard.llm.tool_calls import CALLS_TYPE, link_tool_calls, render_conversations
+from tests.support.compare import final_plan
 
 # All chat turns and tools here are made up for the tests.
 MESSAGES = f"conv_id bigint, turn bigint, role string, text string, tool_calls {CALLS_TYPE}, tool_call_id string"
@@ -31,10 +32,10 @@ def result(turn, call_id, conv_id=1):
     return conv_id, turn, "tool", "done", None, call_id
 
 
-def link(spark, rows):
+def link(spark, rows, **options):
     tools = [("any", "{}"), ("any", "{}"), ("weather", json.dumps(SCHEMA)), (None, None)]
     messages = spark.createDataFrame(rows, MESSAGES).selectExpr("*", "0 rank", "0 link", "0 json", "0 place")
-    return link_tool_calls(messages, spark.createDataFrame(tools, "name string, parameters string"))
+    return link_tool_calls(messages, spark.createDataFrame(tools, "name string, parameters string"), **options)
 
 
 def outline(row):
@@ -108,10 +109,26 @@ def test_json_is_canonical(spark):
 def test_nulls_repeats_and_long_conversations(spark):
     rows = [(None,) * 6] * 2 + [calls(0, ("a", []), conv_id=None), result(0, "a", conv_id=None)]
     rows += [(1, turn // 2, "user", "x" * 100_000 if turn == 7 else "", [], None) for turn in range(25)]
-    parts = render_conversations(link(spark, rows), messages_per_part=10).orderBy("conv_id", "part").collect()
+    parts = render_conversations(link(spark, rows, messages_per_part=10)).orderBy("conv_id", "part").collect()
     summary = [(part.conv_id, part.part, len(json.loads(part.json)), part.problems) for part in parts]
     assert summary == [(None, 0, 4, []), (1, 0, 10, []), (1, 1, 10, []), (1, 2, 5, [])]
 
 
+def test_texts_reach_their_place_in_any_part(spark):
+    rows = [calls(0, ("b", ["a"]), ("a", []), text="first"), *[(1, 1, "user", "again", None, None)] * 7]
+    rows += [(1, 2, "tool", "of b", None, "b"), (1, 3, "tool", "of a", None, "a")]
+    rows += [(conv_id, turn, "user", str(turn), None, None) for conv_id, n in ((2, 3), (None, 4)) for turn in range(n)]
+    texts = {None: "0123", 1: ["first", "of a", None, "of b", *["again"] * 7], 2: "012"}
+    linked = link(spark, rows, messages_per_part=3).orderBy("conv_id", "position").collect()
+    assert [(*row[:3], json.loads(row.json).get("content")) for row in linked] == [
+        (conv_id, at // 3, at, text) for conv_id, own in texts.items() for at, text in enumerate(own)
+    ]
+
+
+def test_texts_are_shuffled_once(spark):
+    rendered = render_conversations(link(spark, [calls(0, ("a", [])), result(1, "a")]))
+    assert final_plan(rendered).count("Exchange hashpartitioning") == 1
+
+
 def test_empty_table(spark):
     assert render_conversations(link(spark, [])).collect() == []
