@@ -140,7 +140,9 @@ def redact_secrets(docs: DataFrame, ledger_dir: str, rules: Sequence[SecretRule]
     """
     scanned = scan_versions(docs.select("text", other_columns(docs)), ledger_dir, rules)
     changed = F.size("findings") > 0
-    text = F.when(changed, _redacted(F.col("text"), F.col("findings"))).otherwise(F.col("text"))
+    # Only the texts that change are sent to Python.
+    redact = F.udf(_redacted, "string", useArrow=True)
+    text = F.coalesce(redact(F.when(changed, F.col("text")), "findings.start", "findings.end"), "text")
     return scanned.withColumn("text", text).select(restored_columns(docs, changed))
 
 
@@ -148,16 +150,13 @@ def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
-def _redacted(text: Column, findings: Column) -> Column:
-    def state(kept: Column, done: Column) -> Column:
-        return F.struct(kept.alias("kept"), done.alias("done"))
-
-    def skip(so_far: Column, finding: Column) -> Column:
-        between = F.substring(text, so_far["done"] + 1, finding["start"] - so_far["done"])
-        kept = F.when(finding["start"] >= so_far["done"], F.array_append(so_far["kept"], between))
-        return state(kept.otherwise(so_far["kept"]), F.greatest(so_far["done"], finding["end"]))
-
-    def finish(so_far: Column) -> Column:
-        return F.array_join(F.array_append(so_far["kept"], F.substr(text, so_far["done"] + 1)), PLACEHOLDER)
-
-    return F.aggregate(findings, state(F.array().cast("array<string>"), F.lit(0)), skip, finish)
+def _redacted(text: str | None, starts: Sequence[int], ends: Sequence[int]) -> str | None:
+    """One pass over the text, however many findings it has. They come in the order of their starts."""
+    if text is None:
+        return None
+    kept, done = [], 0
+    for start, end in zip(starts, ends):
+        if start >= done:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return PLACEHOLDER.join([*kept, text[done:]])
