@@ -3,10 +3,10 @@
 Every paragraph's digest is added to three cells of a small table. Subtracting the tables of two versions cancels the
 paragraphs they share, however many. What remains is peeled: a cell that holds a single digest gives it away, and
 removing that digest from its other cells frees more (Goodrich and Mitzenmacher, 2011). If the versions differ in too
-many paragraphs for the table, peeling stalls and is tried again with tables of twice the size.
+many paragraphs for the table, peeling stalls and is tried again with larger tables.
 
 A paragraph is a line that is not blank, without the white space around it. Repeated paragraphs count each time, and
-their order is ignored. Nothing is shuffled.
+their order is ignored. No text is shuffled: two versions of a corpus meet as sketches.
 """
 
 from __future__ import annotations
@@ -15,14 +15,21 @@ import base64
 import struct
 from collections import Counter
 from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowguard.llm.tables import Scratch, keep, use_small_batches
+from rowguard.operators.joins import lookup_join
+
 CELLS = 24
 
+# A retry across the cluster costs a pass, so there the tables grow faster than by doubling.
+_GROWTH_PER_PASS = 4
+_KEY_BYTES = 64
 _CELLS_PER_DIGEST = 3
 _CELL = "<iQI"
 _PLACEMENT = "<4I"
@@ -128,6 +135,53 @@ def fingerprint_documents(docs: DataFrame, n_cells: int = CELLS) -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint("text", n_cells))
 
 
+def compare_versions(old: DataFrame, new: DataFrame, n_cells: int = CELLS) -> DataFrame:
+    """Per `doc_id` of either version of a corpus, the columns of its `Difference`.
+
+    Only sketches are shuffled, and larger ones only for the documents that did not peel, so the traffic follows the
+    changes rather than the length of the texts. A document that one version lacks is empty there, as is a null text.
+    Null ids are one document. Of rows that share an id, the text with the greatest hash counts.
+    """
+    _check_size(n_cells)
+    use_small_batches(old.sparkSession)
+    with Scratch(old.sparkSession) as scratch:
+        waiting = digests = scratch.keep(_digests(old, "old").union(_digests(new, "new")))
+        peeled = []
+        while True:
+            tried = scratch.keep(_subtracted(waiting, n_cells))
+            peeled.append(tried.filter("difference IS NOT NULL").select("key.doc_id", "difference.*"))
+            stalled = tried.filter("difference IS NULL").select("key")
+            if not (n_stalled := stalled.count()):
+                return keep(reduce(DataFrame.union, peeled))
+            waiting = lookup_join(digests, stalled, ["key"], "left_semi", n_stalled * _KEY_BYTES)
+            n_cells *= _GROWTH_PER_PASS
+
+
+def _digests(docs: DataFrame, version: str) -> DataFrame:
+    return docs.select(
+        F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("key"),
+        F.lit(version).alias("version"),
+        F.xxhash64("text").alias("content"),
+        _udf(paragraph_digests, "array<bigint>")(_utf8("text")).alias("digests"),
+    )
+
+
+def _subtracted(digests: DataFrame, n_cells: int) -> DataFrame:
+    """Per `key`, the `difference` that sketches of this size reveal, or null."""
+
+    def sketch_in(version: str) -> Column:
+        chosen = F.max_by("sketch", F.when(F.col("version") == version, F.col("content")))
+        return F.coalesce(chosen, F.lit("")).alias(version)
+
+    def subtract(*printed: str) -> Difference | None:
+        old, new = (Sketch.parse(one) if one else Sketch.of((), n_cells) for one in printed)
+        return old.difference(new)
+
+    sketches = digests.withColumn("sketch", _udf(lambda own: str(Sketch.of(own, n_cells)), "string")("digests"))
+    met = sketches.groupBy("key").agg(sketch_in("old"), sketch_in("new"))
+    return met.select("key", _udf(subtract, _DIFFERENCE)("old", "new").alias("difference"))
+
+
 def _placement(digest: int) -> tuple[int, int, int, int]:
     """A digest's checksum, and three numbers that choose its cells."""
     return struct.unpack(_PLACEMENT, xxhash.xxh3_128_digest(digest.to_bytes(8, "little")))

@@ -8,6 +8,7 @@ from rowguard.llm.fingerprints import (
     CELLS,
     Sketch,
     compare_texts,
+    compare_versions,
     fingerprint,
     fingerprint_documents,
     paragraph_digests,
@@ -51,6 +52,26 @@ def test_small_sketches_reveal_small_edits_and_large_edits_are_retried(spark):
     assert stalled is None and retried.n_cells > CELLS and retried.likeness == 1 / 3
 
 
+def test_two_versions_of_a_corpus_are_compared_by_sketches_that_grow_only_where_needed(spark):
+    old = {**dict(enumerate(ODD_TEXTS)), None: "a\nb", 100: lines(0, 5000), 101: lines(0, 80), 102: "dropped"}
+    new = {**dict(enumerate(ODD_TEXTS[::-1])), None: "b", 100: lines(1, 5001), 101: lines(40, 120), 103: "added"}
+    versions = (frame(spark, 2 * list(texts.items()), ["key", "version", "sketch"]) for texts in (old, new))
+    rows = compare_versions(*versions).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(old.keys() | new.keys())
+    for row in rows:
+        before, after = (set(paragraph_digests((texts.get(row.doc_id) or "").encode())) for texts in (old, new))
+        assert (row.removed, row.added) == (sorted(before - after), sorted(after - before))
+    sizes = {row.doc_id: row.n_cells for row in rows}
+    assert sizes[100] == CELLS < sizes[101]
+
+
+def test_versions_with_shared_ids_or_no_rows(spark):
+    rows = [(1, "one"), (1, "two"), (1, None)]
+    (same,) = compare_versions(frame(spark, rows), frame(spark, rows[::-1])).collect()
+    assert (same.removed, same.added, same.likeness) == ([], [], 1)
+    assert compare_versions(frame(spark, []), frame(spark, [])).collect() == []
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     rows = fingerprint_documents(frame(spark, odd_rows(), ["fingerprint"])).collect()
     assert len(rows) == len(odd_rows())
