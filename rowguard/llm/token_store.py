@@ -4,20 +4,23 @@ The array runs through the documents in the order of `doc_id` and is stored in s
 are rows of Parquet files, so that Spark commits them on any file system and a retried task leaves nothing twice.
 
 `segments/` holds, per segment: `ids`, little-endian unsigned numbers of `id_bytes` bytes (2 where they fit, else 4);
-`boundaries`, where each document starts and the last ends, in the code of `elias_fano`; the `doc_ids`; and `start`, the
-number of ids before it in its `part`, which is what one task wrote. `parts/` holds the number of ids in each part and
-is written last. A boundary takes about 2 + log2(mean document length) bits, where a table of offsets would take 64.
+`boundaries`, where each document starts and the last ends, in the code of `elias_fano`; the `doc_ids`, which run from
+`first_id` to `last_id`; and `start`, the number of ids before it in its `part`, which is what one task wrote.
+`parts/` holds the number of ids in each part and is written last. A boundary takes about 2 + log2(mean document
+length) bits, where a table of offsets would take 64.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.llm import elias_fano
@@ -27,8 +30,10 @@ from rowguard.llm.tokens import ID_TYPE, SharedTokenizer, library_encoder
 
 SEGMENT_TEXT_BYTES = 2 << 20
 
-_SEGMENT = "part int, start bigint, n_tokens bigint, doc_ids array<bigint>, id_bytes int, ids binary, boundaries binary"
+_SEGMENT = """part int, start bigint, n_tokens bigint, doc_ids array<bigint>, first_id bigint, last_id bigint,
+    id_bytes int, ids binary, boundaries binary"""
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+_RANGES_PER_SCAN = 32
 
 
 def write_token_store(
@@ -47,11 +52,14 @@ def write_token_store(
             for rows in slices(batch["text"], segment_text_bytes):
                 ids, boundaries = tokenizer.tool(library_encoder).with_end(batch["text"][rows], end_id)
                 stored = ids.astype("<u2") if ids.max() < 1 << 16 else ids
+                doc_ids = batch["doc_id"][rows]
                 segment = {
                     "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
                     "start": [start],
                     "n_tokens": [len(ids)],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(boundaries) - 1], batch["doc_id"][rows]),
+                    "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+                    "first_id": pa.array([pc.min(doc_ids)], pa.int64()),
+                    "last_id": pa.array([pc.max(doc_ids)], pa.int64()),
                     "id_bytes": pa.array([stored.itemsize], pa.int32()),
                     "ids": [stored.tobytes()],
                     "boundaries": [elias_fano.encode(boundaries)],
@@ -68,16 +76,27 @@ def write_token_store(
 def read_token_store(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
     """Per stored document: `doc_id`, `start` in the whole array, `n_tokens`, and `ids` as unsigned 32-bit numbers.
 
-    With `doc_ids`, only those documents are read, and only their boundaries are decoded.
+    With `doc_ids`, only those documents are returned, and only their boundaries are decoded. The scan skips the row
+    groups whose ids lie elsewhere.
     """
     segments = spark.read.schema(_SEGMENT).parquet(f"{folder}/segments")
     if doc_ids is not None:
-        segments = segments.filter(F.arrays_overlap("doc_ids", F.lit(list(doc_ids)).cast("array<bigint>")))
+        holds_any = F.arrays_overlap("doc_ids", F.lit(list(doc_ids)).cast("array<bigint>"))
+        segments = segments.filter(_may_hold(doc_ids) & holds_any)
     earlier_parts = totals_before(spark.read.parquet(f"{folder}/parts"), F.col("part"), F.col("n_tokens"))
     placed = segments.withColumn("start", earlier_parts + F.col("start"))
     return placed.mapInArrow(partial(_to_documents, doc_ids), _DOCUMENT)
 
 
+def _may_hold(doc_ids: Sequence[int]) -> Column:
+    """Whether a segment meets one of a few ranges that cover the ids and leave out the widest gaps between them."""
+    ids = sorted(set(doc_ids) - {None})
+    widest = sorted(range(1, len(ids)), key=lambda at: ids[at - 1] - ids[at])[: _RANGES_PER_SCAN - 1]
+    cuts = sorted({0, *widest, len(ids)})
+    meets = ((F.col("last_id") >= ids[at]) & (F.col("first_id") <= ids[end - 1]) for at, end in zip(cuts, cuts[1:]))
+    return reduce(or_, meets, F.lit(False))
+
+
 def _to_documents(wanted: Sequence[int] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wanted = wanted and set(wanted)
     for batch in batches:

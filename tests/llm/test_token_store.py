@@ -11,6 +11,7 @@ from rowguard.llm.token_store import read_token_store, write_token_store
 from rowguard.llm.tokens import tokenizer_file
 from tests.llm.brute_force import packed
 from tests.llm.corpus import frame, odd_rows, same_rows
+from tests.support.compare import final_plan
 
 
 @given(st.lists(st.integers(0, 3) | st.integers(0, 2**45), min_size=1), st.integers(1, 40))
@@ -45,6 +46,16 @@ def test_round_trip(spark, tmp_path, end_id):
     same_rows(read_token_store(spark, folder, [3, 20, 999]).collect(), [row for row in stored if row.doc_id in (3, 20)])
 
 
+def test_a_lookup_reaches_the_scan_however_many_documents_it_wants(spark, tmp_path, setting):
+    setting("spark.sql.maxMetadataStringLength", 10_000)
+    docs, folder = frame(spark, [(number, "some words") for number in range(500)]), str(tmp_path)
+    write_token_store(docs, folder, tokenizer_file(WORD_TOKENIZER), 1, segment_text_bytes=50)
+    for wanted in ([], [7], list(range(0, 500, 7))):
+        found = read_token_store(spark, folder, wanted).select("doc_id", "start")
+        same_rows(found.collect(), [(number, 3 * number) for number in wanted])
+    assert "GreaterThanOrEqual(last_id,7)" in final_plan(read_token_store(spark, folder, [7]))
+
+
 def test_an_empty_store_can_be_read_but_not_overwritten(spark, tmp_path):
     write_token_store(frame(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1)
     assert read_token_store(spark, str(tmp_path)).collect() == []
