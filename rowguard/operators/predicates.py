@@ -5,6 +5,7 @@ Subqueries in a filter resolve against the session, so register public lookup ta
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from logging import LogRecord
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowguard.functions.clauses import QUOTING, SLOT, VERBATIM
+from rowguard.functions.clauses import QUOTING, SLOT, VERBATIM, may_hold_subquery
 
 _THREADS = 16
 _THREAD_NAME = "rowguard-analysis"
@@ -30,6 +31,8 @@ _LITERALS = {
     "timestamp": ("timestamp", "TIMESTAMP '2000-01-01'"),
 }
 _READ_FROM_TEXT = (T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
+# A column, possibly inside functions that accept every value.
+_NEVER_FAILS = re.compile(r"(?:(?:not|lower|upper|[lr]?trim|length) ?\( ?)*(?:[\w.]|`[^`]*`)+(?: ?\))*", re.IGNORECASE)
 
 
 def _is_unexpected(record: LogRecord) -> bool:
@@ -78,7 +81,8 @@ class Comparison(NamedTuple):
     """A valid shape with its types worked out.
 
     Where text meets another type it is converted as Spark would, except that what cannot be converted gives null
-    rather than an error. One mistyped date then grants nothing, and does not stop everyone else's read.
+    rather than an error. One mistyped date then grants nothing, and does not stop everyone else's read. Likewise a
+    test does not hold for a row on which its calculation fails.
 
     Rows can be joined to it by value if it `is_key`, and by range if it has an `axis`.
     """
@@ -93,7 +97,8 @@ class Comparison(NamedTuple):
     def sql(self, literals: Sequence[str]) -> str:
         """The test with its literals written in."""
         if self.op == VERBATIM or not self.kind:
-            return f"({_filled(self.left, literals)} {self.op})"
+            test = f"({_filled(self.left, literals)} {self.op})"
+            return _gives_text(f"IF({test}, '', NULL)") if _needs_guard(self.left) else test
         if self.value_type != _LITERALS[self.kind][0]:
             literals = [f"try_cast({literal} AS {self.value_type})" for literal in literals]
         return f"{self.left} {self.op} ({', '.join(literals)})"
@@ -111,6 +116,24 @@ def _filled(operand: str, values: Sequence[str]) -> str:
     return "".join(part + value for part, value in zip(operand.split(SLOT, len(values)), [*values, ""]))
 
 
+def _needs_guard(expression: str) -> bool:
+    """Whether the expression may raise an error that can be caught. A subquery becomes a join, where none can."""
+    return not _NEVER_FAILS.fullmatch(expression) and not may_hold_subquery(expression)
+
+
+def _gives_text(expression: str) -> str:
+    """SQL that is true unless a text expression is null or raises an error.
+
+    `try_to_binary` also catches the errors of its argument. The lambda keeps Spark from computing shared parts of that
+    beforehand, outside the catch, and the branch keeps a constant that fails from stopping the optimizer.
+    """
+    return f"`exists`(array(TRUE), _tried -> try_to_binary(IF(_tried, {expression}, NULL), 'utf-8') IS NOT NULL)"
+
+
+def _null_on_error(expression: str) -> str:
+    return f"IF({_gives_text(f'CAST(array({expression}) AS STRING)')}, {expression}, NULL)"
+
+
 def literal_text(literal: Column) -> Column:
     """The value of a test's literal as text, without quotes and escapes."""
     return F.regexp_replace(literal, QUOTING, "$1")
@@ -130,6 +153,7 @@ def _typed(shape: Shape, operand_type: T.DataType | None) -> Comparison:
     left, op, kind = shape
     if op == VERBATIM or not kind:
         return Comparison(*shape)
+    left = _null_on_error(left) if _needs_guard(left) else left
     value_type = _LITERALS[kind][0]
     is_integral = isinstance(operand_type, T.IntegralType)
     if kind == "text" and isinstance(operand_type, T.StringType):

@@ -126,6 +126,11 @@ def test_a_caller_s_expressions_never_run_on_hidden_rows(spark, sales_path, poli
             assert ids(session.sql(statement.format(probe))) == [3]
 
 
+def test_a_policy_s_own_calculation_quotes_no_hidden_value(spark, sales):
+    policies = catalog(spark, ("ana", "CAST(country AS INT) > 0 OR 6 / (id - 1) = 3"))
+    assert ids(secure_read(sales, policies, SALES, "ana")) == [3]
+
+
 def test_rewritten_extracts_leave_none_for_a_revoked_principal(spark, sales, tmp_path):
     store = Store(spark, str(tmp_path))
 

@@ -84,6 +84,15 @@ def test_a_value_of_the_wrong_type_grants_nothing_and_stops_nobody(spark, tag):
     assert_rows(tag(rows, texts).select(MATCHES), [([5],)])
 
 
+def test_a_failing_calculation_grants_nothing_and_stops_nobody(spark, tag):
+    rows = spark.createDataFrame([(0, "x"), (2, "7")], "n INT, s STRING")
+    only_second = ["10 / n > 1", "10 / n > 2", "NOT (10 / n > 9)", "n < s", "CAST(s AS INT) = 7", "CAST(s AS INT) > 5"]
+    only_second += ["CAST(s AS INT) NOT IN (1, 2)", "CAST(s AS INT) IS NOT NULL", "element_at(array(1, 2), n) = 2"]
+    neither = ["CAST(s AS INT) IS NULL", "n > 1 / 0", "1 / 0 = 1", "n + 2147483647 + 1 > 0", "isnull(raise_error(s))"]
+    tagged = tag(rows, ["10 / n > 1 OR s = 'x'", *only_second, *neither])
+    assert_rows(tagged.select("n", MATCHES), [(0, [0]), (2, list(range(len(only_second) + 1)))])
+
+
 def test_no_filters(spark, tag):
     assert_rows(tag(spark.range(1), []), [(0, [])])
 
