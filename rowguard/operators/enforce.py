@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from rowguard.operators.audit import run_timestamp
 from rowguard.operators.filter_index import MATCHES, FilterIndex
 from rowguard.operators.timeline import Timeline
 from rowguard.schemas import TableName
+from rowguard.session import materialize
 
 
 def _policies_of(policies: DataFrame, table: TableName, principal: str) -> DataFrame:
@@ -57,16 +59,29 @@ def secure_read_as_of(
     return visible.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
 
 
-def judge_on_arrival(
-    like: DataFrame, audit: DataFrame, table: TableName, principal: str, arrival: str
-) -> Callable[[DataFrame], DataFrame]:
+class PolicyHistory(NamedTuple):
+    """When the batches of a log started, and one principal's `filters` on one table, by batch as `filter_id`."""
+
+    timeline: Timeline
+    filters: DataFrame
+
+    @classmethod
+    def of(cls, audit: DataFrame, table: TableName, principal: str, known: PolicyHistory | None) -> PolicyHistory:
+        """Read a log, or the rows that were added to it since it was `known`. Rows read twice do no harm."""
+        timeline = Timeline.of(audit)
+        filters = _policies_of(audit, table, principal).select(F.col("batch_id").alias("filter_id"), "condiciones")
+        if known:
+            timeline, filters = timeline.merged(known.timeline), filters.union(known.filters)
+        return cls(timeline, materialize(filters.distinct()))
+
+
+def judge_on_arrival(like: DataFrame, history: PolicyHistory, arrival: str) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows which the batch in force at their own `arrival` time allowed.
 
-    It takes tables with the columns of `like`, adds the `batch_id`, and does not read the log again.
+    It takes tables with the columns of `like` and adds the `batch_id`.
     """
-    in_force = Timeline.of(audit).in_force(F.col(arrival))
-    filters = _policies_of(audit, table, principal).select(F.col("batch_id").alias("filter_id"), "condiciones")
-    index = FilterIndex.build(filters.distinct(), like)
+    in_force = history.timeline.in_force(F.col(arrival))
+    index = FilterIndex.build(history.filters, like)
 
     def judge(rows: DataFrame) -> DataFrame:
         allowed = index.tag(rows).filter(F.array_contains(MATCHES, in_force))

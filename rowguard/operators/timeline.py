@@ -31,6 +31,13 @@ class Timeline:
         runs = sorted(audit.groupBy("batch_id").agg(F.unix_micros(F.min("fecha"))).collect())
         return cls([batch_id for batch_id, _ in runs], [start for _, start in runs])
 
+    def merged(self, other: Timeline) -> Timeline:
+        """The timeline of two parts of a log together. A batch may have rows in both."""
+        starts: dict[int, int] = {}
+        for batch_id, start in sorted(zip(self.batch_ids + other.batch_ids, self.starts + other.starts)):
+            starts.setdefault(batch_id, start)
+        return Timeline(list(starts), list(starts.values()))
+
     def __len__(self) -> int:
         return len(self.batch_ids)
 

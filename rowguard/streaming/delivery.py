@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowguard.operators.access import AUDIENCE, Access
-from rowguard.operators.enforce import judge_on_arrival, secure_read
+from rowguard.operators.enforce import PolicyHistory, judge_on_arrival, secure_read
 from rowguard.operators.entitlements import total_of
 from rowguard.schemas import TableName
 from rowguard.sources.merged_table import MergedTable, append_and_compact
@@ -34,22 +35,37 @@ def secure_stream_live(
     """Append the principal's rows to the store's `DELIVERED` table, following policy changes.
 
     Each row is judged by the batch in force at its `arrival` time, so a delay or a restart changes no decision. A log
-    that is kept in files is scanned only when those have changed.
+    that is kept in files is scanned only when those have changed, and if some were just added, only they are read.
     """
     store.ensure(DELIVERED, stream.select(F.lit(0).cast("bigint").alias("batch_id"), "*").schema)
-    judge, known = None, None
+    judge, history, known_files, known_plan = None, None, set(), None
 
     def deliver(change: Change, rows: DataFrame) -> None:
-        nonlocal judge, known
+        nonlocal judge, history, known_files, known_plan
         audit = read_audit()
-        files = set(audit.inputFiles())
-        if not files or (files, audit.semanticHash()) != known:
-            judge, known = judge_on_arrival(rows, audit, table, principal, arrival), (files, audit.semanticHash())
+        files, plan = set(audit.inputFiles()), audit.semanticHash()
+        if not files or (files, plan) != (known_files, known_plan):
+            if known_files and known_files < files and _is_plain_scan(audit):
+                history = PolicyHistory.of(_rows_in(audit, files - known_files), table, principal, known=history)
+            else:
+                history = PolicyHistory.of(audit, table, principal, known=None)
+            judge, known_files, known_plan = judge_on_arrival(rows, history, arrival), files, plan
         append_and_compact(change, DELIVERED, judge(rows))
 
     return update_store(stream, store, DELIVERED, deliver)
 
 
+def _is_plain_scan(frame: DataFrame) -> bool:
+    """Whether the frame is its files' rows as they are, so that a further file can only add to it."""
+    return frame._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+
+
+def _rows_in(scan: DataFrame, files: set[str]) -> DataFrame:
+    """The rows of these files and of any with the same names. Spark does not open the others."""
+    names = {spelling.rpartition("/")[2] for file in files for spelling in (file, unquote(file))}
+    return scan.filter(F.col("_metadata.file_name").isin(names))
+
+
 def entitlements_stream(stream: DataFrame, access: Access, time: str, amount: str, store: Store) -> DataStreamWriter:
     """Keep `DAILY_TOTALS` up to date for every principal.
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from rowguard.operators.access import Access
 from rowguard.operators.enforce import judge_on_arrival
+from rowguard.operators.timeline import Timeline
 from rowguard.plans.policy_store import PolicyStore
 from rowguard.plans.sync import REJECTED_FILES
 from rowguard.session import Limit
@@ -165,6 +166,24 @@ def test_an_unchanged_log_is_not_scanned_again(spark, store, arrive, tmp_path, m
     assert_rows(store.read(delivery.DELIVERED).select("batch_id", "id"), [(1, 1), (1, 1), (2, 2)])
 
 
+def test_only_the_new_files_of_a_log_are_read_until_one_is_withdrawn(spark, store, arrive, monkeypatch, tmp_path):
+    n_read, timeline_of = [], Timeline.of
+    monkeypatch.setattr(Timeline, "of", lambda log: n_read.append(log.count()) or timeline_of(log))
+    logged = [(1, at(1, 1), "id = 1"), (2, at(3, 9), "id = 2"), (2, at(2, 1), "id = 3")]
+    folders = [f"{tmp_path}/log {number}" for number in range(len(logged))]
+    for folder, row in zip(folders, logged):
+        audit(spark, row).write.parquet(folder)
+    rows, live = spark.createDataFrame([(n, at(3, 1)) for n in (1, 2, 3)], "id INT, arrived TIMESTAMP"), []
+    stream = arrive(rows)
+    writer = delivery.secure_stream_live(stream, lambda: spark.read.parquet(*live), SALES, "ana", "arrived", store)
+    for listed in (folders[:1], folders[:2], folders, folders[:2]):
+        live[:] = listed
+        drain(writer)
+        arrive(rows)
+    assert n_read == [1, 1, 1, 2]
+    assert_rows(store.read(delivery.DELIVERED).select("batch_id", "id"), [(1, 1), (1, 1), (2, 2), (2, 3), (1, 1)])
+
+
 def test_a_hot_key_of_a_stream_is_split_when_the_clauses_are_too_large_to_broadcast(spark, arrive, setting, tmp_path):
     setting(Limit.BROADCAST_BYTES.setting, 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
