@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import uuid
@@ -10,16 +11,17 @@ from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.sources.filesystem import HIDDEN, Folder
+from rowguard.session import scratch_folder
+from rowguard.sources.filesystem import HIDDEN, Folder, ListedFile
 
 UNDATED = date(1970, 1, 1)
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_LISTED_SCHEMA = pa.schema({"path": pa.string(), "modified_millis": pa.int64(), "content": pa.binary()})
+_LISTED_SCHEMA = pa.schema({"path": pa.string(), "modified_millis": pa.int64(), "length": pa.int64()})
 _GLOB_SIGN = r"[][{}*?\\]"
 _DATED_FOLDER = r"(?:^|/)(\d{4}-\d{2}-\d{2})/"
 
@@ -35,11 +37,13 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     root = Folder(spark, folder)
     parent = posixpath.dirname(root.path) if root.is_file() else root.path
     file_path = F.substr("path", F.lit(len(parent.rstrip("/")) + 2))
-    overlooked = pa.Table.from_pylist([file._asdict() for file in root.overlooked_files()], _LISTED_SCHEMA)
-    files = spark.createDataFrame(overlooked).selectExpr("path", "timestamp_millis(modified_millis) AS at", "content")
+    overlooked = list(root.overlooked_files())
+    files = _listed(spark, [file for file in overlooked if not file.length]).withColumn("content", F.lit(b""))
+    if hidden := [file for file in overlooked if file.length]:
+        read = _read_in_tasks(spark, root, hidden) if _arrow_reaches(root) else _read_copies(spark, hidden)
+        files = files.union(read)
     if not root.is_hidden():
-        reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-        scanned = reader.load(re.sub(_GLOB_SIGN, r"\\\g<0>", root.path))
+        scanned = _scan(spark, root)
         files = files.union(scanned.filter(~file_path.rlike(HIDDEN) & (F.col("length") > 0)).drop("length"))
     return files.select(
         file_path.alias("file_path"),
@@ -59,7 +63,7 @@ def write_folder(files: DataFrame, folder: str) -> DataFrame:
     if target.exists():
         raise FileExistsError(target.path)
     target.create()
-    uri = re.sub(r"^s3[an]:", "s3:", target.uri)
+    uri = _arrow_uri(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -73,6 +77,54 @@ def write_folder(files: DataFrame, folder: str) -> DataFrame:
     return without_drafts.withColumn("file_path", F.url_decode("file_path"))
 
 
+def _scan(spark: SparkSession, folder: Folder) -> DataFrame:
+    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+    return reader.load(re.sub(_GLOB_SIGN, r"\\\g<0>", folder.path))
+
+
+def _listed(spark: SparkSession, files: list[ListedFile]) -> DataFrame:
+    listing = pa.Table.from_pylist([file._asdict() for file in files], _LISTED_SCHEMA)
+    return spark.createDataFrame(listing).selectExpr("path", "timestamp_millis(modified_millis) AS at")
+
+
+def _arrow_uri(folder: Folder) -> str:
+    return re.sub(r"^s3[an]:", "s3:", folder.uri)
+
+
+def _arrow_reaches(folder: Folder) -> bool:
+    try:
+        system, path = FileSystem.from_uri(_arrow_uri(folder))
+        return system.get_file_info(path).type != FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _read_in_tasks(spark: SparkSession, root: Folder, files: list[ListedFile]) -> DataFrame:
+    """The listed files under `root` with their `content`. A task reads one file at a time."""
+    uri, root_length = _arrow_uri(root), len(root.path)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        for batch in batches:
+            for at, path in enumerate(batch["path"].to_pylist()):
+                inner = path[root_length:].lstrip("/")
+                with system.open_input_stream(posixpath.join(base, inner).rstrip("/"), compression=None) as stream:
+                    yield batch.slice(at, 1).append_column("content", pa.array([stream.read()], pa.binary()))
+
+    dealt = _listed(spark, files).repartition(min(len(files), spark.sparkContext.defaultParallelism))
+    return dealt.mapInArrow(read, "path STRING, at TIMESTAMP, content BINARY")
+
+
+def _read_copies(spark: SparkSession, files: list[ListedFile]) -> DataFrame:
+    """The same for a store that only Hadoop can open: Spark scans copies of the files under plain names."""
+    copies = Folder(spark, scratch_folder(spark, "hidden-files"))
+    for file in files:
+        copies.add_copy(hashlib.sha256(file.path.encode()).hexdigest(), file.path)
+    contents = _scan(spark, copies).select(F.substring_index("path", "/", -1).alias("name"), "content")
+    named = _listed(spark, files).withColumn("name", F.sha2("path", 256))
+    return contents.join(F.broadcast(named), "name").select("path", "at", "content")
+
+
 def _stored_path(file_path: str) -> str:
     encoded = quote(file_path, safe="/" if all(file_path.split("/")) else "")
     return re.sub(r"(?<![^/])[._]|_$", lambda hidden: f"%{ord(hidden[0]):02X}", encoded)

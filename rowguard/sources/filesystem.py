@@ -14,18 +14,19 @@ HIDDEN = r"(?<![^/])[._]|\._COPYING_(?![^/])"
 
 
 class ListedFile(NamedTuple):
-    """A file's whole address, the time of its last change in milliseconds, and its bytes."""
+    """A file's whole address, the time of its last change in milliseconds, and its length in bytes."""
 
     path: str
     modified_millis: int
-    content: bytes
+    length: int
 
 
 class Folder:
     """A folder addressed through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         given = self._new_path(str(path))
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._root = self._system.makeQualified(given)
@@ -67,7 +68,7 @@ class Folder:
                 if entry.isDirectory():
                     folders.append((path, hidden))
                 elif hidden or not entry.getLen():
-                    yield ListedFile(path.toString(), entry.getModificationTime(), self._read(path))
+                    yield ListedFile(path.toString(), entry.getModificationTime(), entry.getLen())
 
     def _read(self, path) -> bytes:
         stream = self._system.open(path)
@@ -76,6 +77,13 @@ class Folder:
         finally:
             stream.close()
 
+    def add_copy(self, name: str, path: str) -> None:
+        """Add a copy of the file at `path` under a new name. It is streamed, so it may have any size."""
+        source, target, settings = self._new_path(path), self._new_path(self._root, name), self._system.getConf()
+        delete_source = overwrite = False
+        system = source.getFileSystem(settings)
+        self._hadoop.FileUtil.copy(system, source, self._system, target, delete_source, overwrite, settings)
+
     def write_new_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. Raises FileExistsError if the name is taken."""
         draft, target = (self._new_path(self._root, entry) for entry in (f".{uuid.uuid4().hex}.draft", name))

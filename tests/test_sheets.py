@@ -12,6 +12,7 @@ from rowguard.plans.inbox import export_workbooks, quarantine_rejects, read_and_
 from rowguard.schemas import sheet_header
 from rowguard.sources.csv_sheet import MalformedSheet, read_csv, write_csv
 from rowguard.sources.files import UNDATED, read_folder, write_folder
+from rowguard.sources.filesystem import Folder
 from rowguard.sources.sheets import read_sheets, route_files
 from rowguard.sources.workbook import read_workbook
 from tests.support.builders import HEADER, SALES, csv_sheet, inbox, workbook, workbook_of
@@ -117,6 +118,21 @@ def test_a_folder_gives_hidden_and_empty_files_once(spark, tmp_path):
     assert_rows(write_folder(found, str(tmp_path / "copy")).select("file_path", "content"), files.items())
 
 
+@pytest.mark.parametrize("hadoop_only", [False, True])
+def test_hidden_files_are_not_loaded_while_they_are_listed(spark, tmp_path, monkeypatch, hadoop_only):
+    monkeypatch.delattr(Folder, "_read")
+    files = {"año 100%20.csv": b"a", "b/_c.gz": b"c", "_d.csv": b"d", "e.csv": b""}
+    folder = tmp_path / "_in [ñ]"
+    (folder / "b").mkdir(parents=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    if hadoop_only:
+        spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.sheets.link./in", tmp_path.as_uri())
+        folder = f"viewfs://sheets/in/{folder.name}"
+    assert_rows(read_folder(spark, str(folder)).select("file_path", "content"), files.items())
+    assert_rows(read_folder(spark, f"{folder}/_d.csv").select("file_path", "content"), [("_d.csv", b"d")])
+
+
 def test_written_files_stay_inside_their_folder(spark, tmp_path):
     names = ["../up.csv", "/root.csv", "a//b", "_x/.y", "c:d+e%41 [f]*.gz", "g._COPYING_", "k=v/ñ"]
     files = {name: name.encode() for name in names}
