@@ -1,8 +1,9 @@
 """Whether each logged edit widened or narrowed access, also on tables whose rows are not at hand.
 
 Both filters of an edit become rows of clauses. Only a clause that the other filter lacks can make a difference, and
-if it ties the edit's most varied column to a value, only clauses that allow this value can make up for it. So joins
-cut an edit into many small questions, one per changed value, which are answered independently.
+if it ties the edit's most varied column to a value, only clauses that allow this value can make up for it. Likewise
+a range or a prefix can only be made up for by those that overlap it. So joins cut an edit into many small questions,
+one per changed value and cell of neighbouring ranges, which are answered independently.
 """
 
 from __future__ import annotations
@@ -12,18 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.clauses import Test
-from rowguard.functions.containment import INTEGER_TYPES, allows_more
+from rowguard.functions.containment import DAY, INSTANT, INTEGER_TYPES, PREFIX_PATTERN, allows_more
 from rowguard.functions.hashing import row_digest
 from rowguard.operators.filter_index import clauses_of, explode_once
 from rowguard.operators.history import policy_edits
-from rowguard.operators.joins import lookup_join
+from rowguard.operators.joins import lookup_join, total_before
 from rowguard.operators.predicates import literal_text
 from rowguard.operators.validate import TYPE_NAMES, invalid_filters
 from rowguard.schemas import GRANT_KEY, TABLE_KEY
 from rowguard.session import materialize, spread
 
 _SIDES = {"before": "condiciones_before", "after": "condiciones_after"}
-_QUESTION = ["pair", "is_after", "value"]
+_QUESTION = ["pair", "is_after", "value", "first"]
+_FROM, _UP_TO = (">", ">=", "LIKE", "IN"), ("<", "<=", "LIKE", "IN")
+# Only the size of the questions depends on this, not their answers.
+_ENDS_PER_CELL = 128
 
 
 def policy_containment(audit: DataFrame, tables: DataFrame) -> DataFrame:
@@ -59,7 +63,9 @@ def compare_filters(edits: DataFrame) -> DataFrame:
     clauses = explode_once(sides.toDF("pair", "types", "is_after", "text"), clauses_of("text"), "clause")
     clauses = materialize(clauses.select("pair", "is_after", "clause", _equalities().alias("equalities")))
 
-    questions = lookup_join(_questions(materialize(_by_value(clauses))), pairs.select("pair", "types"), ["pair"])
+    types = pairs.select("pair", "types")
+    bounded = lookup_join(_by_value(clauses), types, ["pair"]).withColumn("bounds", _bounds()).drop("types")
+    questions = lookup_join(_questions(materialize(_with_cells(materialize(bounded)))), types, ["pair"])
     answered = questions.withColumn("answer", _answer("mine", "theirs", "types"))
 
     def any_answer(on_side: Column) -> Column:
@@ -113,16 +119,80 @@ def _by_value(clauses: DataFrame) -> DataFrame:
     )
 
 
+def _bounds() -> Column:
+    """The `low` and `high` end, taken as included and null where open, of each test that confines a clause's column."""
+
+    def ends(test: Column) -> Column:
+        sql_type = F.get(F.filter("types", lambda column: column["name"] == test.operand), 0)["type"]
+        is_number = sql_type.isin(INTEGER_TYPES) & (test.kind == "integer")
+        is_number |= (sql_type == "DOUBLE") & test.kind.isin("integer", "decimal")
+        is_text = (sql_type == "STRING") & (test.kind == "text")
+
+        def position(number: Column | float = 0.0, text: Column | str = "") -> Column:
+            return F.struct(F.lit(number).alias("number"), F.lit(text).alias("text"))
+
+        def of_value(text: Column) -> Column:
+            time = text.try_cast("timestamp_ntz").cast("string")
+            is_time = (sql_type == "DATE") & text.rlike(rf"\A{DAY.pattern}\z")
+            is_time |= sql_type.isin("TIMESTAMP", "TIMESTAMP_NTZ") & text.rlike(rf"\A{INSTANT.pattern}\z")
+            return (
+                F.when(is_number, position(number=text.try_cast("double")))
+                .when(is_text, position(text=text))
+                .when(is_time & (test.kind == "text") & time.isNotNull(), position(text=time))
+            )
+
+        pattern = literal_text(F.get(test.literals, 0))
+        stem, last = F.left(pattern, F.length(pattern) - 2), F.ascii(F.substring(pattern, -2, 1))
+        around = F.array(*(position(text=F.concat(stem, F.char(last + step))) for step in (0, 1)))
+        values = F.when(test.op != "LIKE", F.transform(test.literals, lambda literal: of_value(literal_text(literal))))
+        values = values.when(is_text & pattern.rlike(rf"\A{PREFIX_PATTERN.pattern}\z"), around)
+        is_known = F.forall(values, lambda value: value.isNotNull())
+        return F.struct(
+            test.operand.alias("operand"),
+            (is_known & (test.op != "IN")).alias("is_range"),
+            F.when(is_known & test.op.isin(*_FROM), F.array_min(values)).alias("low"),
+            F.when(is_known & test.op.isin(*_UP_TO), F.array_max(values)).alias("high"),
+        )
+
+    return F.transform(F.filter("clause", lambda test: test.op.isin(*_FROM, *_UP_TO) & (F.size(test.skips) == 0)), ends)
+
+
+def _with_cells(clauses: DataFrame) -> DataFrame:
+    """Each clause with the `first` and `last` cell that it touches in the column on which its pair has most ranges.
+
+    A cell is a run of that column's sorted ends, so clauses without a cell in common have no row in common.
+    """
+    ranges = clauses.select("pair", F.inline("bounds")).filter("is_range").distinct()
+    variety = ranges.groupBy("pair", "operand").agg(F.count("*").alias("n_ranges"))
+    axes = variety.groupBy("pair").agg(F.max(F.struct("n_ranges", "operand"))["operand"].alias("axis"))
+    on_axis = F.filter("bounds", lambda bound: bound.operand == F.col("axis"))
+    tightest = {"low": F.array_max(on_axis.low), "high": F.array_min(on_axis.high)}
+    placed = materialize(lookup_join(clauses, axes, ["pair"], "left").withColumns(tightest).drop("bounds", "axis"))
+
+    ends = placed.select("pair", F.explode(F.array("low", "high")).alias("end")).filter(F.isnotnull("end")).distinct()
+    ranked = total_before(ends, "end", F.lit(1), "n_lower", ["pair"])
+    cells = ranked.select("pair", "end", F.expr(f"n_lower DIV {_ENDS_PER_CELL} AS cell"))
+    for end, cell in (("low", "first"), ("high", "last")):
+        placed = lookup_join(placed, cells.toDF("pair", end, cell), ["pair", end], "left")
+    placed = lookup_join(placed, cells.groupBy("pair").agg(F.max("cell").alias("top")), ["pair"], "left")
+    first = F.coalesce("first", F.lit(0))
+    last = F.greatest(first, F.coalesce("last", "top"))
+    return placed.select("pair", "value", "clause", "sides", first.alias("first"), last.alias("last"))
+
+
 def _questions(clauses: DataFrame) -> DataFrame:
-    """Per side and value, the clauses that only this side has (`mine`), and the other's that might cover them."""
+    """Per side, value and cell, the clauses that only this side has (`mine`), and the other's that might cover them."""
     changed = clauses.filter(F.size("sides") == 1).withColumn("is_after", F.col("sides")[0])
-    asked = changed.groupBy(*_QUESTION).agg(F.collect_list("clause").alias("mine"))
+    asked = changed.groupBy(*_QUESTION).agg(F.collect_list("clause").alias("mine"), F.max("last").alias("last"))
+    cell = F.explode(F.sequence("first", "last")).alias("cell")
     others = clauses.withColumn("side", F.explode("sides")).withColumn("is_after", ~F.col("side"))
-    keys, any_value = asked.select(*_QUESTION), F.isnull("value")
+    others = others.select("pair", "is_after", "value", "clause", F.col("first").alias("their_first"), cell)
+    keys, any_value, near = asked.select(*_QUESTION, cell), F.isnull("value"), ["pair", "is_after", "cell"]
     covering = (
-        keys.join(others, _QUESTION)
-        .unionByName(keys.filter(~any_value).join(others.filter(any_value).drop("value"), ["pair", "is_after"]))
-        .unionByName(keys.filter(any_value).join(others.drop("value"), ["pair", "is_after"]))
+        keys.join(others, [*near, "value"])
+        .unionByName(keys.filter(~any_value).join(others.filter(any_value).drop("value"), near))
+        .unionByName(keys.filter(any_value).join(others.drop("value"), near))
+        .filter(F.col("cell") == F.greatest("first", "their_first"))
     )
     gathered = covering.unionByName(asked, allowMissingColumns=True).groupBy(*_QUESTION)
     return gathered.agg(F.first("mine", ignorenulls=True).alias("mine"), F.collect_list("clause").alias("theirs"))

@@ -1,12 +1,14 @@
 """Comparing filters by their text, against running them on every row that could tell them apart."""
 
 import random
+from datetime import date, timedelta
 
 import duckdb
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowguard.functions.clauses import split_filter
 from rowguard.functions.containment import allows_more
@@ -90,3 +92,26 @@ def test_an_edit_of_every_rule_is_decided_at_any_size(spark):
     edits = [widened([f"s = 'A{n}'" for n in range(count)]) for count in (3000, 30_000)]
     edits.append(widened([f"n BETWEEN {3 * n} AND {3 * n + 1}" for n in range(1000)]))
     assert compare_on_spark(spark, edits) == [(True, False)] * 3
+
+
+def test_ranges_and_prefixes_are_cut_into_small_questions(spark, monkeypatch):
+    def only_if_small(mine, theirs, types, answer=containment._answer):
+        return F.when(F.size(mine) + F.size(theirs) <= 400, answer(mine, theirs, types))
+
+    monkeypatch.setattr(containment, "_answer", only_if_small)
+    days = [date(2020, 1, 1) + timedelta(3 * n) for n in range(600)]
+    policies = [
+        [f"n BETWEEN {3 * n} AND {3 * n + 1}" for n in range(-300, 300)],
+        [f"d BETWEEN '{day}' AND '{day + timedelta(1)}'" for day in days],
+        [f"s LIKE 'a{n:03d}%'" for n in range(600)],
+    ]
+    edits = [(" OR ".join(f"({rule} AND b = TRUE)" for rule in rules), " OR ".join(rules)) for rules in policies]
+    assert compare_on_spark(spark, edits) == [(True, False)] * 3
+
+
+def test_the_finest_cells_change_no_answer(spark, monkeypatch):
+    monkeypatch.setattr(containment, "_ENDS_PER_CELL", 1)
+    chance = random.Random(10)
+    choices = [PLAIN_ATOMS, *([atom for atom in PLAIN_ATOMS if atom.startswith(column)] for column in "nsd")]
+    edits = [tuple(random_filter(chance, atoms) for _ in range(2)) for atoms in choices for _ in range(100)]
+    assert compare_on_spark(spark, edits) == [truth(*edit) for edit in edits]
