logged_read_exposure: sum rows between requests before sorting

Symptom: A task's memory grew with the invoices that readers may see, until it spilled to disk.
Evidence: Grouping by arrival time merged almost nothing: at 10 times sf0.1, 6.6 million rows went through a hash aggregate, three shuffles and a window sort to answer 10,122 requests.
Fix: Rows stream through a hash join with their audience's request times of that day and are summed per gap between requests, so the running totals sort 114,432 sums. The results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 923 -> 826 s, shuffle 3.93 -> 0.94 GB, spill 0.09 -> 0.00 GB, read 2.08 -> 0.97 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 638 -> 71 MB; at 6 GB of input CPU 4166 -> 2932 s, shuffle 27.12 -> 6.53 GB, spill 0.76 -> 0.00 GB, read 12.78 -> 5.84 GB, longest task 42 -> 59 s, peak JVM execution memory of a task 906 -> 151 MB; with hot keys, at 1 GB of input CPU 1050 -> 764 s, shuffle 4.21 -> 0.95 GB, spill 0.23 -> 0.00 GB, read 2.15 -> 0.93 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 705 -> 69 MB.

@@ -16,6 +16,8 @@ from rowguard.operators.timeline import Timeline
 from rowguard.schemas import GRANT_KEY, POLICY_KEY, TableName
 from rowguard.session import materialize
 
+_MICROS_PER_DAY = 86_400_000_000
+
 
 def authorize_requests(requests: DataFrame, audit: DataFrame, timeline: Timeline | None = None) -> DataFrame:
     """Each distinct request, the `batch_id` in force when it was made, and whether that batch `granted` it."""
@@ -32,8 +34,9 @@ def read_exposure(
 ) -> DataFrame:
     """Per distinct request on a table, `n_rows` that it could have returned and their `total` amount.
 
-    Those are the rows that had arrived by then and that the batch then in force allowed. Rows and requests are merged
-    by time into running totals, once for all principals and batches with the same filters, so no request meets a row.
+    Those are the rows that had arrived by then and that the batch then in force allowed. The rows that arrive between
+    two requests are summed, and running totals go over those sums, once for all principals and batches with the same
+    filters. So no request meets a row, and no task holds the rows.
     """
     reader = F.concat(F.col("batch_id").cast("string"), F.lit(" "), "usuario")
     asked = requests.filter(table.matches()).select("request_id", "usuario", "requested_at").distinct()
@@ -45,8 +48,10 @@ def read_exposure(
 
     moment = [AUDIENCE, "requested_at"]
     arrivals = access.visible(rows.dropna(subset=[arrival])).select(AUDIENCE, arrival, F.lit(False), amount)
-    events = asked.select(*moment, F.lit(True).alias("is_request"), F.lit(0).alias("amount")).dropna().union(arrivals)
-    moments = events.groupBy(*moment).agg(
+    reads = asked.select(*moment, F.lit(True).alias("is_request"), F.lit(0).alias("amount")).dropna()
+    events = _place_among_reads(reads.union(arrivals), reads)
+    moments = events.groupBy(AUDIENCE, "day", "n_earlier").agg(
+        F.max("requested_at").alias("requested_at"),
         F.bool_or("is_request").alias("is_request"),
         F.count_if(~F.col("is_request")).alias("n_new"),
         total_of("amount").alias("added"),
@@ -57,6 +62,24 @@ def read_exposure(
     return answered.select("request_id", "usuario", "requested_at", "batch_id", "n_rows", "total")
 
 
+def _place_among_reads(events: DataFrame, reads: DataFrame) -> DataFrame:
+    """Add each event's `day`, and `n_earlier`: at how many times before it on that day its audience made a request.
+
+    Days divide the work of a busy audience, and keep its lists of times short.
+    """
+    day = F.expr(f"unix_micros(requested_at) DIV {_MICROS_PER_DAY}").alias("day")
+    days = materialize(reads.groupBy(AUDIENCE, day).agg(F.sort_array(F.collect_set("requested_at")).alias("times")))
+    longest = days.agg(F.max(F.size("times"))).first()[0] or 0
+    # Events stream through a hash join, where a merge join would sort them.
+    placed = lookup_join(events.select("*", day), days.hint("shuffle_hash"), [AUDIENCE, "day"], "left")
+    placed, n_earlier = placed.withColumn("n_earlier", F.lit(0)), F.col("n_earlier")
+    # A binary search. For one in a lambda, such as `count_up_to`, Spark would copy the list into every row.
+    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
+        is_earlier = F.get("times", n_earlier + (step - 1)) < F.col("requested_at")
+        placed = placed.withColumn("n_earlier", n_earlier + F.when(is_earlier, step).otherwise(0))
+    return placed.drop("times")
+
+
 def unused_grants(
     catalog: DataFrame, requests: DataFrame, as_of: datetime, idle_for: timedelta = timedelta(days=30)
 ) -> DataFrame:
