read_workbooks: deal workbooks out to tasks by their real size

Symptom: A small inbox was shuffled whole, and a larger one cost far more per workbook, since every four files got their own Python task and output file.
Evidence: Spark counts 4 MB for opening a file, and a workbook has about 5 KB: at 10 times sf0.1, 1,296 workbooks took 324 scan tasks and a shuffle.
Fix: While the sheets are read, opening a file counts as 64 KB unless the session sets its own cost. Tasks follow the bytes and parse what they scan, without a shuffle. The rules and the refused files are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 533 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.19 GB, longest task 18 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2615 -> 1227 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.15 GB, longest task 33 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 730 -> 536 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.19 GB, longest task 14 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowguard.operators.joins import lookup_join, total_before
 from rowguard.schemas import DEFAULT_PAIRS, rule_cells
-from rowguard.session import concurrently, materialize
+from rowguard.session import concurrently, materialize, splits_by_size
 from rowguard.sources.files import write_folder
 from rowguard.sources.sheets import ACCEPTED, CSV, Sheets, convert_workbooks, read_sheets
 
@@ -22,7 +22,8 @@ def number_rules(sheets: Sheets) -> DataFrame:
 
 def read_and_report(files: DataFrame, report_folder: str, n_pairs: int = DEFAULT_PAIRS) -> Sheets:
     """Read the sheets, and write each refused file's path and reason as JSON lines to a new folder."""
-    sheets = read_sheets(files, n_pairs).materialized()
+    with splits_by_size(files.sparkSession):
+        sheets = read_sheets(files, n_pairs).materialized()
     sheets.rejected.write.json(report_folder)
     return sheets
 

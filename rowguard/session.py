@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from enum import Enum
 from typing import TypeVar
 
@@ -42,8 +43,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
-# Spark gives a scan task at least this much, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Spark adds this much to the size of every file, and gives a scan task at least as much, however many cores are idle.
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
 class Limit(Enum):
@@ -119,11 +120,29 @@ def estimated_bytes(frame: DataFrame) -> int:
 def spread(frame: DataFrame) -> DataFrame:
     """Use every core for costly work per row on a small input. A large input is never shuffled for this."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or 2 * estimated_bytes(frame) > cores * _SMALLEST_SPLIT_BYTES:
+    smallest_split = frame.sparkSession._jconf.filesOpenCostInBytes()
+    if frame.isStreaming or 2 * estimated_bytes(frame) > cores * smallest_split:
         return frame
     return frame.repartition(cores)
 
 
+@contextmanager
+def splits_by_size(spark: SparkSession) -> Iterator[None]:
+    """Let the scans that run in a `with` block deal out their files by real size, so that they need no `spread`.
+
+    By default opening a file counts as 4 MB: each handful of tiny files gets a task, and a small table only a few.
+    A cost that the session has set itself is kept.
+    """
+    if spark.conf.get(_OPEN_COST, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_COST, "64k")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_COST)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, with the given columns. Plans that use it are simplified before they run."""
     return spark.sql("SELECT 1").select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)

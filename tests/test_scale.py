@@ -15,7 +15,7 @@ from rowguard.operators.joins import lookup_join, repeat_rows, total_before
 from rowguard.operators.predicates import are_predicates
 from rowguard.operators.timeline import Timeline
 from rowguard.queries import reads, steps
-from rowguard.session import scratch_folder
+from rowguard.session import scratch_folder, splits_by_size
 from rowguard.sources.warehouse import describe_tables
 from tests.support.builders import SALES, catalog, rules, warehouse
 from tests.support.compare import assert_rows, final_plan
@@ -166,6 +166,17 @@ def test_ten_years_of_daily_batches(spark):
     assert_rows(found, [(-1, None, None), *((n, 2 * min(n // 2, 3649), min(n // 2, 3649)) for n in range(8000))])
 
 
+@pytest.mark.parametrize("own", [None, "1m"])
+def test_splitting_by_size_leaves_the_session_as_it_was(spark, setting, own):
+    name = "spark.sql.files.openCostInBytes"
+    if own:
+        setting(name, own)
+    with pytest.raises(OSError), splits_by_size(spark):
+        assert spark.conf.get(name) == (own or "64k")
+        raise OSError("a failure made up for the test")
+    assert spark.conf.get(name, None) == own
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.sparkContext.getCheckpointDir())
 

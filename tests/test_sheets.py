@@ -179,3 +179,21 @@ def test_refused_files_are_reported_and_quarantined(spark, tmp_path):
     assert reported(tmp_path / "reasons")["ragged.csv"] == "record 3 has 2 cells instead of 8"
     assert read_and_report(files, f"{tmp_path}/report").rules.count() == 1
     assert reported(tmp_path / "report").keys() == bad.keys()
+
+
+def test_many_small_workbooks_are_read_by_few_tasks_without_a_shuffle(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "16m")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    good = {f"{number}.xlsx": workbook(RULE, RULE) for number in range(50 * context.defaultParallelism)}
+    bad = {"empty.xlsx": b"", "cut.xlsx": workbook(RULE)[:100]}
+    files = write_folder(inbox(spark, good | bad | {"header.xlsx": workbook()}), f"{tmp_path}/inbox")
+    context.setLocalProperty("spark.jobGroup.id", "small workbooks")
+    try:
+        sheets = read_and_report(files, f"{tmp_path}/report")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(sheets.rules.drop("delivery"), [(name, row_no, *RULE) for name in good for row_no in (1, 2)])
+    assert reported(tmp_path / "report").keys() == bad.keys()
+    stages = [list(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("small workbooks")]
+    assert set(map(len, stages)) == {1}
+    assert all(tracker.getStageInfo(stage).numTasks <= 2 * context.defaultParallelism for (stage,) in stages)
