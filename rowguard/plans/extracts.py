@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.naming import sanitize_identifier
 from rowguard.operators.access import Access
 from rowguard.operators.entitlements import entitlements
+from rowguard.session import has_many_files, splits_by_size
 from rowguard.sources.store import Store
 
 EXTRACTS = "extracts"
@@ -31,11 +34,14 @@ def write_extracts(store: Store, rows: DataFrame, access: Access, *measures: Col
     the extract as read back, and its `folder` under the location of the store's `EXTRACTS` table. A large extract
     is written by many tasks. The same change lists the folders that it replaces in `SUPERSEDED`.
     """
-    owned = entitlements(rows, access, _OWNER).withColumn(_OWNER, _owner_key(F.col(_OWNER)))
     change = store.begin()
     replaced = F.lit(change.folders.get(EXTRACTS, [])).cast("array<string>")
     change.append(SUPERSEDED, store.spark.range(1).select(F.explode(replaced).alias("folder"), F.now().alias("since")))
-    written = change.replace(EXTRACTS, owned.hint("rebalance", _OWNER), partition_by=_OWNER)
+    with splits_by_size(rows.sparkSession) if has_many_files(rows) else nullcontext():
+        gathered = entitlements(rows, access, _OWNER).hint("rebalance", _OWNER)
+        # The folder name is long and compresses badly, so it is added after the shuffle.
+        owned = gathered.withColumn(_OWNER, _owner_key(F.col(_OWNER)))
+        written = change.replace(EXTRACTS, owned, partition_by=_OWNER)
     change.commit()
     found = written.groupBy(_OWNER).agg(F.count("*").alias("n_rows"), *measures)
     return (

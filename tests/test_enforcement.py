@@ -11,7 +11,7 @@ from rowguard.operators.entitlements import entitlements, policy_selectivity
 from rowguard.plans.entitlement_table import EntitlementTable
 from rowguard.plans.extracts import EXTRACTS, SUPERSEDED, read_extract, write_extracts
 from rowguard.plans.views import PrincipalSession, Registry, StatementRefused
-from rowguard.sources.store import Store
+from rowguard.sources.store import Change, Store
 from tests.support.builders import SALES, STAFF, at, catalog, table
 from tests.support.compare import assert_rows
 
@@ -146,6 +146,35 @@ def test_rewritten_extracts_leave_none_for_a_revoked_principal(spark, sales, tmp
     assert [len(list((tmp_path / folder).glob("extract_for=*"))) for folder in (superseded.folder, current)] == [2, 1]
 
 
+def test_extracts_with_nulls_repeats_and_shared_grants(spark, sales, tmp_path):
+    store, grants = Store(spark, str(tmp_path)), [("ana", "id <> 2"), ("Ana", "id <> 2"), ("", "id = 4"), ("ben", None)]
+    access = Access.on_table(catalog(spark, *grants, *grants, (None, "id = 2")), SALES, sales)
+    manifest = write_extracts(store, sales, access)
+    assert_rows(manifest.drop("folder"), [("ana", 4), ("Ana", 4), ("", 1), ("ben", 0), (None, 0)])
+    assert manifest.select(F.lower("folder")).distinct().count() == 5
+    assert_rows(read_extract(store, "Ana"), [(1, "AR"), (1, "AR"), (3, "CL"), (4, None)])
+    assert_rows(write_extracts(store, sales.limit(0), access).select("n_rows"), [(0,)] * 5)
+
+
+def test_extracted_rows_are_shuffled_once_and_without_their_folder_name(spark, tmp_path, monkeypatch):
+    plans, replace = [], Change.replace
+
+    def recording(change, name, rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replace(change, name, rows, **options)
+
+    monkeypatch.setattr(Change, "replace", recording)
+    n_rows = 4000 * spark.sparkContext.defaultParallelism
+    spark.range(n_rows).selectExpr("id % 100 AS branch", "md5(string(id)) AS note").write.parquet(f"{tmp_path}/sales")
+    rows = spark.read.parquet(f"{tmp_path}/sales")
+    access = Access.on_table(catalog(spark, *((f"u{n}", f"branch = {n}") for n in range(100))), SALES, rows)
+    manifest = write_extracts(Store(spark, f"{tmp_path}/store"), rows, access)
+    assert_rows(manifest.drop("folder"), [(f"u{n}", n_rows // 100) for n in range(100)])
+    assert len(list((tmp_path / "store" / EXTRACTS).rglob("*.parquet"))) == 100
+    after_shuffle, before_shuffle = plans[0].split("REBALANCE")
+    assert "sha2(" in after_shuffle and "sha2(" not in before_shuffle and "RoundRobin" not in before_shuffle
+
+
 def test_a_protected_column_named_like_the_principal_is_not_mixed_up_with_it(spark, sales, tmp_path):
     rows, store = sales.withColumnRenamed("country", "Usuario"), Store(spark, str(tmp_path))
     access = Access.on_table(catalog(spark, ("ana", "usuario = 'BR'")), SALES, rows)
